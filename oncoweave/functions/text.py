@@ -17,6 +17,11 @@ def text_array(texts: Sequence[str | None]) -> Column:
     return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
 
 
+def place_in(texts: Sequence[str], text: Column | str) -> Column:
+    """The place of ``text`` among ``texts``, counting from 1; 0 if it is not one of them."""
+    return F.array_position(text_array(texts), column(text)).cast("int")
+
+
 def is_blank(text: Column | str) -> Column:
     """True for null, empty text and text made of spaces."""
     text = column(text)

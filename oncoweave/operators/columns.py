@@ -51,10 +51,13 @@ def sort_columns(df: DataFrame, keys: Sequence[str], ascending: bool = True) ->
     return project_columns(df, [*keys, *others])
 
 
-def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put ``keys`` first and order the rows by them, across range partitions."""
+def sort_rows(df: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Put ``keys`` first and order the rows by them, across ``tasks`` ranges if that is given."""
     others = [name for name in df.columns if name not in keys]
-    return project_columns(df, [*keys, *others]).orderBy(*map(quoted, keys))
+    df, order = project_columns(df, [*keys, *others]), [quoted(key) for key in keys]
+    if tasks:
+        return df.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    return df.orderBy(*order)
 
 
 def empty_to_null(df: DataFrame) -> DataFrame:

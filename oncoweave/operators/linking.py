@@ -1,66 +1,82 @@
-"""The three-way join of libraries, specimens and results."""
+"""The three-way join of libraries, specimens and results.
+
+Libraries have a participant and a specimen id, specimens a specimen id and a date, and results a
+participant and a date. Joining them in that order would pair all libraries under a placeholder id,
+such as null or "unknown", with all specimens under it, only for the second join to discard nearly
+every pair. The work here stays in proportion to the inputs and the links that result.
+"""
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oncoweave.operators.columns import all_present
 from oncoweave.operators.joins import join_on
-from oncoweave.workspace import materialize_counted
-
-# A specimen id with more dates than this is a placeholder, such as null or "unknown".
-DATE_LIMIT = 16
-# Over how many tasks the libraries of one participant and placeholder are spread.
-LANES = 32
+from oncoweave.workspace import materialize_counted, shuffle_partitions
 
+# Over how many tasks the libraries of one participant and specimen id can be spread.
+LANES = 64
 
-def link_through_specimens(
-    libraries: DataFrame,
-    specimens: DataFrame,
-    results: DataFrame,
-    participant: str,
-    specimen: str,
-    date: str,
-    null_safe: bool = False,
-    date_limit: int = DATE_LIMIT,
-) -> DataFrame:
-    """Pair each library with its participant's results on the dates of its specimen id.
 
-    ``libraries`` has ``participant`` and ``specimen``, ``specimens`` has ``specimen`` and ``date``,
-    and ``results`` has ``participant`` and ``date``. Other columns of libraries and results are
-    kept. If those two tables have no repeated rows, neither has the output.
+@dataclass(frozen=True)
+class Linkage:
+    """The names of the three key columns, and whether a null key matches a null key.
 
-    Joining in that order would pair all libraries under a placeholder id with all specimens under
-    it, only for the second join to discard nearly every pair. For such ids the join starts from the
-    other end: the participant's result dates are checked against the placeholder's dates. Both
-    routes are exact, and ``date_limit`` only chooses between them.
+    A specimen id with more than ``date_limit`` dates is treated as a placeholder. That only chooses
+    how its links are found, not which.
     """
-    join = partial(join_on, null_safe=null_safe)
-    dates = specimens.select(specimen, date).distinct()
-    if not null_safe:
-        dates = dates.where(all_present([specimen, date]))
-    placeholders, found = materialize_counted(
-        dates.groupBy(specimen).count().where(F.col("count") > date_limit).drop("count")
-    )
-    if not found:
-        return join(join(libraries, dates, [specimen]), results, [participant, date])
 
-    def split(df: DataFrame) -> list[DataFrame]:
-        return [join(df, placeholders, [specimen], how) for how in ("left_anti", "left_semi")]
+    participant: str
+    specimen: str
+    date: str
+    null_safe: bool = False
+    date_limit: int = 16
+
+    def link(self, libraries: DataFrame, specimens: DataFrame, results: DataFrame) -> DataFrame:
+        """Pair each library with its participant's results on the dates of its specimen id.
+
+        All columns of libraries and results are kept. If those two tables have no repeated rows,
+        neither has the output.
+        """
+        # Libraries with the same keys travel as a few lanes and are joined back last, because that
+        # step can multiply rows. Its partitions are fixed, so that Spark does not merge them for
+        # having small inputs.
+        keys = (self.participant, self.specimen)
+        lane = F.struct(*keys, F.expr(f"pmod(hash(*), {LANES}) AS _number"))
+        libraries = libraries.withColumn("_lane", lane)
+        found = self.results_for(libraries.select("_lane.*").distinct(), specimens, results)
+        found = found.withColumn("_lane", F.struct(*keys, "_number")).drop(*keys, "_number")
+        tasks = shuffle_partitions(libraries.sparkSession)
+        spread = libraries.repartition(tasks, "_lane")
+        return spread.join(found.repartition(tasks, "_lane"), "_lane").drop("_lane")
 
-    named_libraries, vague_libraries = split(libraries)
-    named_dates, vague_dates = split(dates)
+    def results_for(self, ids: DataFrame, specimens: DataFrame, results: DataFrame) -> DataFrame:
+        """Like :meth:`link`, for a table with only a few rows per participant and specimen id."""
+        dates = specimens.select(self.specimen, self.date).distinct()
+        if not self.null_safe:
+            dates = dates.where(all_present(dates.columns))
+        counts = dates.groupBy(self.specimen).count()
+        placeholders, found = materialize_counted(counts.where(F.col("count") > self.date_limit))
+        if found:
+            dated = self._dates_by_either_route(ids, dates, results, placeholders)
+        else:
+            dated = self._join(ids, dates, self.specimen)
+        return self._join(dated, results, self.participant, self.date)
 
-    lane = [participant, specimen, "_lane"]
-    vague_libraries = vague_libraries.withColumn("_lane", F.expr(f"pmod(hash(*), {LANES})"))
-    result_dates = results.select(participant, date).distinct()
-    possible = join(result_dates, vague_libraries.select(*lane).distinct(), [participant])
-    confirmed = join(possible, vague_dates, [specimen, date], "left_semi")
+    def _dates_by_either_route(
+        self, ids: DataFrame, dates: DataFrame, results: DataFrame, placeholders: DataFrame
+    ) -> DataFrame:
+        """A real id takes its few dates; for a placeholder, the participant's dates are checked."""
+        real = self._join(ids, placeholders, self.specimen, how="left_anti")
+        vague = self._join(ids, placeholders, self.specimen, how="left_semi")
+        vague_dates = self._join(dates, placeholders, self.specimen, how="left_semi")
+        result_dates = results.select(self.participant, self.date).distinct()
+        possible = self._join(result_dates, vague, self.participant)
+        confirmed = self._join(possible, vague_dates, self.specimen, self.date, how="left_semi")
+        return self._join(real, dates, self.specimen).unionByName(confirmed)
 
-    dated = join(named_libraries, named_dates, [specimen]).unionByName(
-        join(vague_libraries, confirmed, lane).drop("_lane")
-    )
-    return join(dated, results, [participant, date])
+    def _join(self, rows: DataFrame, side: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+        return join_on(rows, side, keys, how, self.null_safe)

@@ -35,13 +35,12 @@ class Lookups:
     """The lookup lists of a study. No method ever multiplies rows.
 
     Short lists become constants in the plan: decoding is an array access, and a filter on labels
-    is a filter on codes that reaches the scan. Beyond ``inline_limit`` rows, and for a list whose
+    is a filter on codes that reaches the scan. Beyond ``INLINE_LIMIT`` rows, and for a list whose
     codes lie far apart, the same results come from a join.
     """
 
-    def __init__(self, entries: DataFrame, inline_limit: int = INLINE_LIMIT):
+    def __init__(self, entries: DataFrame):
         self.entries = entries
-        self._inline_limit = inline_limit
 
     def rows(self, lookup: Lookup) -> DataFrame:
         """All rows of one list, as stored."""
@@ -108,7 +107,7 @@ class Lookups:
         listed = self._inlined(lookup)
         if listed == {}:
             return df.withColumn(alias, unlisted)
-        if listed and max(listed) - min(listed) < self._inline_limit:
+        if listed and max(listed) - min(listed) < INLINE_LIMIT:
             fill = str if keep_unlisted else lambda _: None
             return df.withColumn(alias, _pick(code, listed, fill).otherwise(unlisted))
         dictionary = self._dictionary(lookup)
@@ -123,8 +122,8 @@ class Lookups:
 
     @cached_property
     def _short_entries(self) -> list[Row] | None:
-        rows = self.entries.where("has_label AND code IS NOT NULL").take(self._inline_limit + 1)
-        if len(rows) > self._inline_limit:
+        rows = self.entries.where("has_label AND code IS NOT NULL").take(INLINE_LIMIT + 1)
+        if len(rows) > INLINE_LIMIT:
             return None
         return sorted(rows, key=lambda row: row.row_ord)
 

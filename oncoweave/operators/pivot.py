@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import product
 from typing import NamedTuple
 
@@ -10,17 +10,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oncoweave.functions.names import collisions, column, quoted
-from oncoweave.operators.columns import all_present, any_present, require_columns, sort_columns
-from oncoweave.operators.dedupe import last_present
+from oncoweave.functions.text import place_in
+from oncoweave.operators.columns import (
+    all_present,
+    any_present,
+    require_columns,
+    sort_columns,
+    sort_rows,
+)
 from oncoweave.operators.filters import filter_in_panel
 
 
 class Cell(NamedTuple):
-    """A column of a wide table, and the attribute and value column that fill it."""
+    """A column of a wide table, and the attribute and value column that fill it.
+
+    It takes the value of the attribute's last row or, with ``skip_nulls``, its last non-null value.
+    """
 
     name: str
     attribute: str
     value: str
+    skip_nulls: bool = False
 
 
 def cell_caption(attribute: str, value: str, value_count: int) -> str:
@@ -33,22 +43,28 @@ def pivot_cells(
     keys: Sequence[str],
     attribute: str,
     cells: Sequence[Cell],
-    aggregates: Mapping[str, Column],
+    order: str = "row_ord",
 ) -> DataFrame:
     """Fill the given ``cells`` in one pre-aggregated pass, with one row for every key of ``df``.
 
-    ``aggregates`` says for each value column how several rows combine.
+    Each row's attribute is looked up once and then compared as a number, which takes about half the
+    time of ``pivot`` with its text comparison in every cell.
     """
     if clashing := collisions([*keys, *(cell.name for cell in cells)]):
         raise ValueError(f"Column names collide: {clashing}")
     if not cells:
         return df.select(*map(quoted, keys)).distinct()
     attributes = list(dict.fromkeys(cell.attribute for cell in cells))
-    slots = {pair: f"_cell_{n}" for n, pair in enumerate(product(attributes, aggregates))}
-    grid = df.groupBy(*map(quoted, keys)).pivot(quoted(attribute), attributes)
-    chosen = [f"{slots[cell.attribute, cell.value]} AS {quoted(cell.name)}" for cell in cells]
-    wide = grid.agg(*aggregates.values()).toDF(*keys, *slots.values())
-    return wide.selectExpr(*map(quoted, keys), *chosen)
+
+    def last(cell: Cell) -> Column:
+        belongs = f"_place = {attributes.index(cell.attribute) + 1}"
+        if cell.skip_nulls:
+            belongs += f" AND {quoted(cell.value)} IS NOT NULL"
+        row = f"struct({quoted(order)} AS position, {quoted(cell.value)} AS value)"
+        return F.expr(f"max(IF({belongs}, {row}, NULL)).value AS {quoted(cell.name)}")
+
+    placed = df.withColumn("_place", place_in(attributes, attribute))
+    return placed.groupBy(*map(quoted, keys)).agg(*map(last, cells))
 
 
 def pivot_last(
@@ -67,23 +83,22 @@ def pivot_last(
     """
     require_columns(df, [*keys, attribute, *values, order])
     cells = [
-        Cell(cell_caption(member, value, len(values)), member, value)
+        Cell(cell_caption(member, value, len(values)), member, value, skip_nulls=True)
         for member, value in product(dict.fromkeys(panel), values)
     ]
     rows = filter_in_panel(df, attribute, panel).where(all_present(keys) & any_present(values))
-    aggregates = {value: last_present(value, order) for value in values}
-    return sort_columns(pivot_cells(rows, keys, attribute, cells, aggregates), keys, ascending)
+    return sort_columns(pivot_cells(rows, keys, attribute, cells, order), keys, ascending)
 
 
 def pivot_sparse(
-    df: DataFrame, keys: Sequence[str], place: str, value: str, places: Sequence[int]
+    df: DataFrame, keys: Sequence[str], place: str, value: str, width: int
 ) -> DataFrame:
-    """Spread ``value`` over thousands of columns, one for each of the integers ``places``.
+    """Spread ``value`` over up to thousands of columns, by its ``place`` from 1 to ``width``.
 
-    ``df`` has at most one row per key and place. A regular pivot tests every input row against
-    every column; this one gathers each key's few cells in a map first.
+    ``df`` has at most one row per key and place. Each key's few cells are gathered in a map and the
+    rows are sorted by key in that form, so the mostly empty wide rows are never shuffled.
     """
     entries = F.collect_list(F.struct(column(place), column(value)))
     gathered = df.groupBy(*map(quoted, keys)).agg(F.map_from_entries(entries).alias("_cells"))
-    spread = [f"try_element_at(_cells, {int(n)}) AS {quoted(f'{value}_{n}')}" for n in places]
-    return gathered.selectExpr(*map(quoted, keys), *spread)
+    spread = [f"_cells[{n}] AS {quoted(f'{value}_{n}')}" for n in range(1, width + 1)]
+    return sort_rows(gathered, keys).selectExpr(*map(quoted, keys), *spread)

@@ -1,7 +1,7 @@
 """Operations along each key's ordered rows that stay parallel when one key is very long.
 
 A window gives all rows of a key to one task. That is the fastest plan for ordinary keys, so they
-get it. A key with more than ``crowd_limit`` rows is cut into segments instead: each segment is
+get it. A key with more than ``CROWD_LIMIT`` rows is cut into segments instead: each segment is
 scanned on its own, starting from a summary of the segments before it.
 """
 
@@ -32,19 +32,13 @@ class Ordering:
     segment: Column
     segmented: bool = False
 
-    def apply(
-        self,
-        df: DataFrame,
-        steps: Callable[[DataFrame, Ordering], DataFrame],
-        crowd_limit: int | None = None,
-    ) -> DataFrame:
+    def apply(self, df: DataFrame, steps: Callable[[DataFrame, Ordering], DataFrame]) -> DataFrame:
         """Run ``steps`` on the ordinary keys and on the crowded ones, and combine the results."""
-        limit = CROWD_LIMIT if crowd_limit is None else crowd_limit
         rows, row_count = materialize_counted(df)
-        if row_count <= limit:
+        if row_count <= CROWD_LIMIT:
             return steps(rows, self)
         sizes = rows.groupBy(*self.keys).count()
-        crowded, found = materialize_counted(sizes.where(F.col("count") > limit).drop("count"))
+        crowded, found = materialize_counted(sizes.where(F.col("count") > CROWD_LIMIT))
         if not found:
             return steps(rows, self)
         short = steps(join_on(rows, crowded, self.keys, "left_anti", null_safe=True), self)

@@ -19,11 +19,11 @@ from oncoweave.plans.views.observations import (
     current_variants,
     having_biopsy,
 )
-from oncoweave.sinks.delimited import write_report
+from oncoweave.sinks.delimited import write_delimited
 from oncoweave.sinks.tables import publish_table
 from oncoweave.sources.study import Study
 from oncoweave.sources.tables import SEQUENCE_VARIANTS, VARIANT_TYPE
-from oncoweave.functions.text import text_array
+from oncoweave.functions.text import place_in
 from oncoweave.workspace import materialize, materialize_measured, output_folder
 
 VARIANT_CELLS = ("variant_type", "protein_variant_type", "result_type")
@@ -78,12 +78,11 @@ def copy_number_matrix(
         calls.select(*BIOPSY, "gene", "copy_number_result"), genes=F.collect_set("gene")
     )
     genes = sorted(seen["genes"], reverse=not ascending)
-    column_no = F.array_position(text_array(genes), F.col("gene")).cast("int").alias("column_no")
+    column_no = place_in(genes, "gene").alias("column_no")
     cells = cells.select(*BIOPSY, "gene", column_no, "copy_number_result")
-    places = range(1, len(genes) + 1)
-    matrix = pivot_sparse(cells, BIOPSY, "column_no", "copy_number_result", places)
+    matrix = pivot_sparse(cells, BIOPSY, "column_no", "copy_number_result", len(genes))
     path = files.join(output_folder(spark, output_dir, "copy_number_matrix"), "matrix")
-    write_report(matrix, path, BIOPSY, [*KEY_CAPTIONS, *genes], "overwrite")
+    write_delimited(matrix, path, "tsv", [*KEY_CAPTIONS, *genes], "overwrite")
     return cells
 
 

@@ -6,7 +6,6 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from oncoweave.functions.text import text_array
 from oncoweave.operators.columns import all_present
+from oncoweave.operators.itemsets import frequent_itemsets
 from oncoweave.plans.views.alterations import participant_alterations
 from oncoweave.plans.views.observations import (
     BIOPSY,
@@ -129,16 +129,12 @@ def frequent_alteration_sets(
     """
     profiles, population = materialize_counted(participant_alterations(Study(spark, data_dir)))
     needed = max(min_participants, math.ceil(Fraction(str(min_support)) * population), 1)
-    # FP-growth takes the ceiling of share * population; half a participant less keeps that exact.
-    share = min((needed - 0.5) / max(population, 1), 1.0)
-    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    miner = FPGrowth(itemsCol="alterations", minSupport=share, numPartitions=groups)
-    candidates = profiles if population >= needed else profiles.where("false")
-    return miner.fit(candidates).freqItemsets.where("size(items) > 1").selectExpr(
-        "array_join(sort_array(items), ';') AS alterations",
-        "size(items) AS set_size",
-        "freq AS participants",
-        f"freq / {population} AS support",
+    sets = frequent_itemsets(profiles, "alterations", needed)
+    return sets.where("size(alterations) > 1").selectExpr(
+        "array_join(alterations, ';') AS alterations",
+        "size(alterations) AS set_size",
+        "count AS participants",
+        f"count / {population} AS support",
     )
 
 

@@ -15,7 +15,7 @@ from oncoweave.functions.text import ascii_upper
 from oncoweave.operators.columns import computed_once
 from oncoweave.operators.filters import filter_equals
 from oncoweave.operators.joins import join_on
-from oncoweave.operators.linking import link_through_specimens
+from oncoweave.operators.linking import Linkage
 from oncoweave.operators.lookups import Lookups
 from oncoweave.plans.views.observations import having_participant
 from oncoweave.plans.views.statuses import long_statuses
@@ -83,12 +83,10 @@ def link_samples(
     """
     study = Study(spark, data_dir)
     libraries = study.read(SEQUENCING_LIBRARIES)
-    links = link_through_specimens(
+    links = Linkage(*RAW_KEYS, null_safe=match_missing).link(
         libraries_to_link(libraries, study.lookups, library_type, sample).distinct(),
         study.read(SPECIMENS),
         results_to_link(study.read(RECEPTOR_RESULTS), study.lookups).distinct(),
-        *RAW_KEYS,
-        null_safe=match_missing,
     )
     return _write_links(links, LINK_CAPTIONS, output_folder(spark, output_dir, "link_samples"))
 
@@ -119,13 +117,10 @@ def link_samples_cleaned(
     specimens = computed_once(
         study.read(SPECIMENS), specimen_key=specimen_key, biopsy_date=parse_date("collection_date")
     )
-    links = link_through_specimens(
+    links = Linkage("participant", "specimen_key", "biopsy_date").link(
         libraries.select("library_id", "specimen_key", "participant").distinct(),
         specimens,
         long_statuses(study),
-        participant="participant",
-        specimen="specimen_key",
-        date="biopsy_date",
     )
     folder = output_folder(spark, output_dir, "link_samples_cleaned")
     return _write_links(links, CLEANED_LINK_CAPTIONS, folder)
@@ -144,8 +139,8 @@ def link_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
         "participant_id", "result_date AS collection_date"
     )
     ids = ["participant_id", "specimen_id"]
-    links = link_through_specimens(
-        libraries.select(*ids).distinct(), specimens, result_dates.distinct(), *RAW_KEYS, True
+    links = Linkage(*RAW_KEYS, null_safe=True).results_for(
+        libraries.select(*ids).distinct(), specimens, result_dates.distinct()
     )
     linked = links.selectExpr(*ids, "true AS linked").distinct()
     counts = specimens.groupBy("specimen_id").agg(F.count("*").alias("specimen_rows"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from oncoweave.operators.lookups import Lookups
 from oncoweave.plans.models.training import (
     fit_classifier,
+    load_model,
     report_metrics,
     save_model,
     split_by_participant,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncoweave.functions.subtypes import LUMINAL_A, LUMINAL_B, TRIPLE_NEGATIVE
-from oncoweave.functions.text import text_array
+from oncoweave.functions.text import place_in, text_array
 from oncoweave.plans.models.training import (
     fit_classifier,
     report_metrics,
@@ -38,7 +38,7 @@ def predict_subtype_from_genomics(
     biopsies = biopsy_alterations(study).join(known, list(BIOPSY), "left")
     biopsies = materialize(biopsies.withColumn("split", split_by_participant("known_subtype")))
 
-    label = F.array_position(text_array(CLASSES), F.col("known_subtype")) - 1
+    label = place_in(CLASSES, "known_subtype") - 1
     model = fit_classifier(
         biopsies.where("split = 'train'").select("alterations", label.alias("label")),
         spark.range(len(CLASSES), numPartitions=1).selectExpr("array() alterations", "id label"),

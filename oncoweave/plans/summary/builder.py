@@ -73,6 +73,7 @@ class Assay:
                 cell_caption(member, value.caption, len(self.values)),
                 self.attribute(member),
                 self.value_column(value.name),
+                skip_nulls=bool(self.locus),
             )
             for member in set(self.panel.members)
             for value in self.values
@@ -142,16 +143,11 @@ class SummaryBuilder:
         # The subtype needs these statuses even if the settings show other marker values.
         status = self._markers.value_column("status")
         receptors = [Cell(f"_{name}", self._markers.attribute(name), status) for name in RECEPTORS]
-        cells = [*self._cells, *receptors]
-        aggregates = {
-            value: F.max_by(value, F.expr(f"IF(by_locus AND {value} IS NULL, NULL, row_ord)"))
-            for value in dict.fromkeys(cell.value for cell in cells)
-        }
         subtype = F.when(
             any_present(cell.name for cell in self._marker_cells),
             Receptors(*(cell.name for cell in receptors)).subtype(),
         )
-        wide = pivot_cells(rows, BIOPSY, "attribute", cells, aggregates)
+        wide = pivot_cells(rows, BIOPSY, "attribute", [*self._cells, *receptors])
         return project_columns(wide.withColumn("subtype", subtype), self.columns)
 
     def has_values(self) -> Column:

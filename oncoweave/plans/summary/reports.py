@@ -108,8 +108,8 @@ def cohort_summary_reports(
     study = Study(spark, data_dir)
     builder = SummaryBuilder(study.lookups, settings)
     members = memberships(Study(spark, members_dir or data_dir))
-    joined = join_on(builder.build(study.read), members, ["participant"])
-    reports = materialize(project_columns(joined, ["cohort", *builder.columns]))
+    joined = join_on(materialize(builder.build(study.read)), members, ["participant"])
+    reports = project_columns(joined, ["cohort", *builder.columns])
     path = files.join(output_folder(spark, output_dir, "cohort_summary_reports"), "cohorts")
     write_reports_by(reports, path, "cohort", BIOPSY, builder.captions, "overwrite")
     return reports

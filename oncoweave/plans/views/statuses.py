@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from oncoweave.functions.names import identifier
 from oncoweave.functions.status import STANDARD_VOCABULARY
@@ -44,7 +43,7 @@ def wide_statuses(study: Study, panel: Sequence[str] = RECEPTORS) -> DataFrame:
 def spread_statuses(results: DataFrame, panel: Sequence[str]) -> DataFrame:
     """One row for every biopsy of ``results``, with the last ``status`` of each panel marker."""
     cells = [Cell(identifier(marker), marker, "status") for marker in panel]
-    return pivot_cells(results, BIOPSY, "marker", cells, {"status": F.max_by("status", "row_ord")})
+    return pivot_cells(results, BIOPSY, "marker", cells)
 
 
 def classified_biopsies(study: Study) -> DataFrame:

@@ -1,18 +1,21 @@
 """CSV and TSV output that other tools read back unchanged.
 
 An output is a folder of part files, each with the header. Null and empty text are both written as
-an empty field. For sorted output, the parts in the order of their names hold the rows in order.
+an empty field, and times as ``2020-03-01 14:30:00``, with a fraction only where they have one. For
+sorted output, the parts in the order of their names hold the rows in order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from oncoweave.functions.names import quoted
 from oncoweave.functions.text import folder_name
 from oncoweave.operators.columns import sort_rows
+from oncoweave.workspace import shuffle_partitions
 
 SEPARATORS = {"csv": ",", "tsv": "\t"}
 
@@ -24,9 +27,7 @@ _CONVENTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "lineSep": "\n",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
-_EXACT_TIMES = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
 def separator(file_format: str) -> str:
@@ -43,13 +44,11 @@ def write_delimited(
     header: Sequence[str] | None = None,
     mode: str = "errorifexists",
 ) -> None:
-    """Write the rows as they are partitioned, without a shuffle.
+    """Write the rows as they are partitioned and ordered, without a shuffle.
 
-    ``header`` replaces the column names, by position. Times keep their fractions of a second.
+    ``header`` gives a caption for each column of ``df``.
     """
-    options = {**_CONVENTIONS, "sep": separator(file_format), "timestampNTZFormat": _EXACT_TIMES}
-    captioned = df.toDF(*header) if header else df
-    captioned.write.options(**options).csv(path, mode=mode)
+    _writer(df, _captions(df.columns, header), file_format).csv(path, mode=mode)
 
 
 def write_report(
@@ -59,11 +58,8 @@ def write_report(
     header: Sequence[str] | None = None,
     mode: str = "errorifexists",
 ) -> None:
-    """Write a TSV report sorted by ``keys``, which become its first columns.
-
-    ``header`` gives a caption for each column of ``df``. Times are written to the second.
-    """
-    _report_writer(df, keys, header).csv(path, mode=mode)
+    """Write a TSV report sorted by ``keys``, which become its first columns."""
+    _writer(sort_rows(df, keys), _captions(df.columns, header), "tsv").csv(path, mode=mode)
 
 
 def write_reports_by(
@@ -77,26 +73,30 @@ def write_reports_by(
     """Write one sorted report per value of ``subject`` in a single pass.
 
     Each goes to the folder ``<subject>=<value>`` and lacks that column, so ``header`` names only
-    the others. Rows are spread by range, so that a large report is written by many tasks.
+    the others. Rows are spread by range, so that many tasks share one large report as well as many
+    small ones.
     """
-    if header:
-        place = df.columns.index(subject)
-        header = [*header[:place], subject, *header[place:]]
+    captions = _captions([name for name in df.columns if name != subject], header)
     named = df.withColumn(subject, folder_name(subject))
-    writer = _report_writer(named, [subject, *keys], header)
-    writer.partitionBy(subject).option("partitionOverwriteMode", "static").csv(path, mode=mode)
+    ordered = sort_rows(named, [subject, *keys], tasks=shuffle_partitions(df.sparkSession))
+    writer = _writer(ordered, {subject: subject, **captions}, "tsv").partitionBy(subject)
+    writer.option("partitionOverwriteMode", "static").csv(path, mode=mode)
 
 
 def read_delimited(
     spark: SparkSession, path: str, schema: StructType | str, file_format: str = "tsv"
 ) -> DataFrame:
     """Read an output of this module back. The columns of ``schema`` are matched by position."""
-    options = {**_CONVENTIONS, "sep": separator(file_format), "timestampNTZFormat": _EXACT_TIMES}
-    return spark.read.schema(schema).options(**options).csv(path, multiLine=True)
+    reader = spark.read.schema(schema).options(**_CONVENTIONS, sep=separator(file_format))
+    return reader.csv(path, multiLine=True)
+
+
+def _captions(names: Sequence[str], header: Sequence[str] | None) -> dict[str, str]:
+    return dict(zip(names, header or names, strict=True))
 
 
-def _report_writer(df: DataFrame, keys: Sequence[str], header: Sequence[str] | None):
-    captions = dict(zip(df.columns, header or df.columns, strict=True))
-    ordered = sort_rows(df, keys)
-    captioned = ordered.toDF(*[captions[name] for name in ordered.columns])
-    return captioned.write.options(**_CONVENTIONS, sep=SEPARATORS["tsv"])
+def _writer(df: DataFrame, captions: dict[str, str], file_format: str) -> DataFrameWriter:
+    times = [name for name, kind in df.dtypes if kind == "timestamp_ntz"]
+    spelled = df.withColumns({name: df[quoted(name)].cast("string") for name in times})
+    captioned = spelled.toDF(*[captions[name] for name in df.columns])
+    return captioned.write.options(**_CONVENTIONS, sep=separator(file_format))

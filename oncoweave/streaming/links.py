@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncoweave.operators.columns import all_present, stack_tables
-from oncoweave.operators.linking import link_through_specimens
+from oncoweave.operators.linking import Linkage
 from oncoweave.plans.linkage.links import (
     LIBRARY_COLUMNS,
     LINK_CAPTIONS,
@@ -83,7 +83,5 @@ def _add_links(store: Store, batch: DataFrame) -> None:
         for place, side in enumerate(_SIDES)
         if earlier and arrived[side]
     ]
-    links = stack_tables(
-        link_through_specimens(*sides, *RAW_KEYS) for sides in combinations or [new]
-    )
+    links = stack_tables(Linkage(*RAW_KEYS).link(*sides) for sides in combinations or [new])
     store.append("links", links.select(*LINK_CAPTIONS))

@@ -43,6 +43,11 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return folder
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and continue from the written table.
 
