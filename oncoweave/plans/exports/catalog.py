@@ -69,8 +69,7 @@ def _export_unless_finished(study: Study, table: TableSpec, folder: str) -> str:
     """Export one table and return the path of its receipt, which marks it as finished."""
     spark = study.spark
     columns = study.describe(table.name, study.read(table).columns)
-    stamps = [files.change_stamp(spark, study.path(read)) for read in (table, LOOKUP_ENTRIES)]
-    inputs = repr((columns, stamps))
+    inputs = repr((columns, study.change_stamp([table, LOOKUP_ENTRIES])))
     receipt = files.join(folder, "receipts", f"{table.name}.json")
     if _receipt_inputs(spark, receipt) != inputs:
         files.write_text(spark, receipt, "{}")

@@ -52,23 +52,22 @@ def incremental_summary_refresh(
     data_dir: str,
     output_dir: str | None = None,
     cutoffs: Sequence[str] = ("2023-01-01", "2024-01-01"),
-    include_rest: bool = True,
     settings: SummarySettings | None = None,
 ) -> DataFrame:
     """Merge newly entered results into a stored main report, and return that report.
 
-    ``cutoffs`` are ISO dates that split the rows into loads by ``entered_at``; rows without an
-    entry time go with the first. ``include_rest`` adds a last load from the last cutoff on. The
-    output folder records the merged loads, so a rerun starts at the first unfinished one. To
-    refresh on a schedule, add a cutoff each time.
+    ``cutoffs`` are past ISO dates that split the rows into loads by ``entered_at``; rows without an
+    entry time go with the first. The output folder records the merged loads, so a rerun starts at
+    the first unfinished one. The last load has no end, and is merged again whenever the tables have
+    changed, which is harmless. Adding a cutoff now and then keeps that load small.
     """
     study = Study(spark, data_dir)
     builder = SummaryBuilder(study.lookups, settings)
     store = Store(spark, output_folder(spark, output_dir, "incremental_summary_refresh"))
     summary = StoredSummary(store, builder)
-    bounds = [None, *sorted(set(map(date.fromisoformat, cutoffs))), *([None] * include_rest)]
+    bounds = [None, *sorted(set(map(date.fromisoformat, cutoffs))), None]
     for start, end in pairwise(bounds):
-        name = f"entered {start or ''}..{end or ''}"
+        name = f"entered {start or ''}..{end or study.change_stamp(OBSERVATION_TABLES)}"
         if name in store.loads:
             continue
         entered = _entered_between(start, end)

@@ -1,8 +1,8 @@
 """CSV and TSV output that other tools read back unchanged.
 
 An output is a folder of part files, each with the header. Null and empty text are both written as
-an empty field, and times as ``2020-03-01 14:30:00``, with a fraction only where they have one. For
-sorted output, the parts in the order of their names hold the rows in order.
+an empty field, and times as ``2020-03-01 14:30:00``, with a fraction only where they have one. Lists
+are written as JSON. For sorted output, the parts in the order of their names hold the rows in order.
 """
 
 from __future__ import annotations
@@ -79,7 +79,7 @@ def write_reports_by(
     captions = _captions([name for name in df.columns if name != subject], header)
     named = df.withColumn(subject, folder_name(subject))
     ordered = sort_rows(named, [subject, *keys], tasks=shuffle_partitions(df.sparkSession))
-    writer = _writer(ordered, {subject: subject, **captions}, "tsv").partitionBy(subject)
+    writer = _writer(ordered, captions, "tsv").partitionBy(subject)
     writer.option("partitionOverwriteMode", "static").csv(path, mode=mode)
 
 
@@ -96,7 +96,14 @@ def _captions(names: Sequence[str], header: Sequence[str] | None) -> dict[str, s
 
 
 def _writer(df: DataFrame, captions: dict[str, str], file_format: str) -> DataFrameWriter:
-    times = [name for name, kind in df.dtypes if kind == "timestamp_ntz"]
-    spelled = df.withColumns({name: df[quoted(name)].cast("string") for name in times})
-    captioned = spelled.toDF(*[captions[name] for name in df.columns])
-    return captioned.write.options(**_CONVENTIONS, sep=separator(file_format))
+    """A writer of the columns in ``captions``; any others must become folder names."""
+    options = {**_CONVENTIONS, "sep": separator(file_format)}
+    spelled = {name: f"string({quoted(name)})" for name, kind in df.dtypes if kind == "timestamp_ntz"}
+    spelled |= {name: f"to_json({quoted(name)})" for name, kind in df.dtypes if "<" in kind}
+    if len(captions) == 1:
+        # A lone empty field would be a blank line, which Spark leaves out.
+        (name,) = captions
+        spelled[name] = f"coalesce(string({spelled.get(name, quoted(name))}), '')"
+        options["emptyValue"] = '""'
+    fields = df.selectExpr(*(spelled.get(name, quoted(name)) for name in df.columns))
+    return fields.toDF(*(captions.get(name, name) for name in df.columns)).write.options(**options)

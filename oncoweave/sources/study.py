@@ -94,6 +94,10 @@ class Study:
 
         concurrently(self.spark, [partial(check, table) for table in tables])
 
+    def change_stamp(self, tables: Sequence[TableSpec]) -> str:
+        """Text that changes when the files of any of ``tables`` do."""
+        return " ".join(files.change_stamp(self.spark, self.path(table)) for table in tables)
+
     def _nested(self, name: str, namespace: str) -> str:
         return files.join(self.data_dir, namespace, f"{name}.parquet")
 
