@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oncoweave.sinks.tables import publish_table
-from oncoweave.sources.responses import (
-    parse_responses,
-    response_rows,
-    row_value,
-    unsound_responses,
-)
+from oncoweave.sources.responses import parse_responses, response_rows, row_value, unsound_responses
 from oncoweave.sources.study import Study
 from oncoweave.sources.tables import SAVED_RESPONSES
 from oncoweave.workspace import concurrently, materialize, output_folder

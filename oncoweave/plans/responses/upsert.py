@@ -15,12 +15,7 @@ from oncoweave.plans.views.observations import marker_results, with_keys
 from oncoweave.plans.views.statuses import RESULT_KEY
 from oncoweave.sinks.store import Store
 from oncoweave.sinks.tables import publish_table
-from oncoweave.sources.responses import (
-    parse_responses,
-    response_rows,
-    row_value,
-    unsound_responses,
-)
+from oncoweave.sources.responses import parse_responses, response_rows, row_value, unsound_responses
 from oncoweave.sources.study import Study
 from oncoweave.sources.tables import MARKER, RECEPTOR_RESULTS
 from oncoweave.workspace import concurrently, materialize, output_folder
