@@ -14,12 +14,13 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import Any, get_args, get_origin, get_type_hints
 
+from oncoweave.formats import DELIMITED_FORMATS
 from oncoweave.functions.status import Vocabulary
 from oncoweave.jobs import Job, find_jobs
 from oncoweave.operators.filters import Filter
 from oncoweave.plans.summary.settings import SummarySettings
 from oncoweave.session import build_session
-from oncoweave.sinks.delimited import SEPARATORS, write_delimited
+from oncoweave.sinks.delimited import write_delimited
 from oncoweave.streaming.runner import Pace
 
 
@@ -59,7 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder with the study's tables")
         command.add_argument("--save", metavar="FOLDER", help="save the result in this new folder")
-        command.add_argument("--save-as", choices=["parquet", *SEPARATORS], default="parquet")
+        command.add_argument("--save-as", choices=["parquet", *DELIMITED_FORMATS], default="parquet")
         _add_options(command, job)
     return parser
 

@@ -44,8 +44,9 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file that does not exist yet."""
     system, location = _locate(spark, path)
-    stream = system.create(location)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
@@ -56,15 +57,28 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that readers see either complete or not at all. It must not exist yet."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_text(spark, draft, text)
-    system, location = _locate(spark, path)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
-        raise FileExistsError(f"{path} was written by someone else")
+    move(spark, draft, path)
 
 
-def new_scratch_folder(spark: SparkSession, parent: str) -> str:
-    """Make a uniquely named folder in ``parent`` that is removed when the application ends."""
-    path = join(parent, f"scratch-{uuid.uuid4().hex}")
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
+    system, location = _locate(spark, target)
+    if system.exists(location):
+        raise FileExistsError(f"{target} already exists")
+    system.mkdirs(system.makeQualified(location).getParent())
+    if not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+class ScratchFolder:
+    """A new, uniquely named folder in ``parent`` that lasts at most until the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = join(parent, f"scratch-{uuid.uuid4().hex}")
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
 
 from oncoweave.functions.names import column
-from oncoweave.operators.columns import project_columns, require_columns
-from oncoweave.operators.joins import join_on
+from oncoweave.operators.columns import require_columns
+from oncoweave.operators.joins import matching
 from oncoweave.operators.lookups import Lookups
 from oncoweave.specs import ColumnDescription
 
@@ -111,7 +111,7 @@ def filter_in_panel(df: DataFrame, name: str, panel: Iterable[Any]) -> DataFrame
 def slice_cohort(df: DataFrame, name: str, members: DataFrame | Iterable[Any]) -> DataFrame:
     """Keep all rows of the members, given as values or as a table with the column ``name``."""
     if isinstance(members, DataFrame):
-        return join_on(df, project_columns(members, [name]).distinct(), [name], "left_semi")
+        return matching(df, members, [name])
     return filter_in_panel(df, name, members)
 
 

@@ -5,6 +5,8 @@ Every pass is written to the shared folder, so plans stay short and a lost execu
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,37 +22,24 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
     has ``node``, ``root``, the ``depth`` below it and ``root_facts``. The last three are null for a
     node whose chain runs into a circle.
 
-    Each pass lets every unfinished node jump to its ancestor's ancestor, which doubles its reach.
-    Depths have no gaps, so once a pass finishes no node, the remaining ones never finish.
+    In each pass an unfinished node takes over the progress of three nodes ahead of it, one after
+    the other, which makes its reach four times as long.
     """
-    nodes = materialize(nodes)
-    known = nodes.selectExpr("node AS parent", "true AS known")
-    step = join_on(nodes, known, ["parent"], "left").selectExpr(
-        "node",
-        "IF(known, parent, node) AS root",
-        "IF(known, 1L, 0L) AS depth",
-        "IF(known, NULL, facts) AS root_facts",
-        "known IS NULL AS finished",
-    )
+    step = nodes.selectExpr("node", "node AS root", "0L AS depth", "facts AS root_facts", "parent")
     finished = []
     while True:
-        step, counts = materialize_measured(
-            step, finished=F.expr("count_if(finished)"), open=F.expr("count_if(NOT finished)")
-        )
-        finished.append(step.where("finished"))
-        unfinished = step.where("NOT finished")
-        if not counts["finished"] or not counts["open"]:
-            return stack_tables([*finished, unfinished.select("node")]).drop("finished")
-        ancestors = stack_tables([*finished, unfinished]).selectExpr(
-            "node AS root", "struct(root, depth, root_facts, finished) AS above"
-        )
-        step = join_on(unfinished, ancestors, ["root"]).selectExpr(
-            "node",
-            "above.root",
-            "depth + above.depth AS depth",
-            "above.root_facts",
-            "above.finished",
+        step, depths = materialize_measured(
+            step,
+            finished=F.expr("max(IF(parent IS NULL, depth, -1))"),
+            unfinished=F.expr("min(IF(parent IS NULL, NULL, depth))"),
         )
+        unfinished = step.where("parent IS NOT NULL")
+        everyone = stack_tables([*finished, step])
+        finished.append(step.where("parent IS NULL"))
+        # A chain that ends has a node at every depth, so beyond a gap there are only circles.
+        if depths["unfinished"] is None or depths["unfinished"] > depths["finished"] + 1:
+            return stack_tables([*finished, unfinished.select("node")]).drop("parent")
+        step = reduce(_jump, [everyone] * 3, unfinished)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -69,6 +58,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.unionByName(centers).withColumnRenamed("other", "component")
 
 
+def _jump(walkers: DataFrame, everyone: DataFrame) -> DataFrame:
+    """Extend each unfinished walk by that of the next node. An unknown next node ends the walk."""
+    onward = everyone.selectExpr("node AS via", "struct(root, depth, root_facts, parent) AS ahead")
+    # A finished walk looks itself up, so that not all of them meet under a null key.
+    joined = join_on(walkers.withColumn("via", F.coalesce("parent", "node")), onward, ["via"], "left")
+    return joined.withColumn("ahead", F.expr("IF(parent IS NULL, NULL, ahead)")).selectExpr(
+        "node",
+        "coalesce(ahead.root, root) AS root",
+        "depth + coalesce(ahead.depth + 1, 0) AS depth",
+        "IF(ahead IS NULL, root_facts, ahead.root_facts) AS root_facts",
+        "ahead.parent AS parent",
+    )
+
+
 def _lowest_neighbors(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("other").alias("lowest"))
 

@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oncoweave.functions.names import column, quoted, suffix_shared
-from oncoweave.operators.columns import all_present, rename_columns, require_columns
+from oncoweave.operators.columns import (
+    all_present,
+    project_columns,
+    rename_columns,
+    require_columns,
+)
 
 
 def join_on(
@@ -37,6 +42,14 @@ def join_on(
     return rows.join(side.withColumnsRenamed(twins), F.expr(equal), how).drop(*twins.values())
 
 
+def matching(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], null_safe: bool = False
+) -> DataFrame:
+    """The ``rows`` whose ``keys`` occur in ``others``, where they may repeat any number of times."""
+    wanted = project_columns(others, keys).distinct()
+    return join_on(rows, wanted, keys, "left_semi", null_safe)
+
+
 def join_tables(
     left: DataFrame,
     right: DataFrame,

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oncoweave.operators.columns import all_present
-from oncoweave.operators.joins import join_on
-from oncoweave.workspace import materialize_counted, shuffle_partitions
+from oncoweave.operators.joins import join_on, matching
+from oncoweave.workspace import materialize, materialize_counted, task_count
 
 # Over how many tasks the libraries of one participant and specimen id can be spread.
 LANES = 64
@@ -49,10 +49,19 @@ class Linkage:
         libraries = libraries.withColumn("_lane", lane)
         found = self.results_for(libraries.select("_lane.*").distinct(), specimens, results)
         found = found.withColumn("_lane", F.struct(*keys, "_number")).drop(*keys, "_number")
-        tasks = shuffle_partitions(libraries.sparkSession)
+        tasks = task_count(libraries.sparkSession)
         spread = libraries.repartition(tasks, "_lane")
         return spread.join(found.repartition(tasks, "_lane"), "_lane").drop("_lane")
 
+    def link_few(self, libraries: DataFrame, specimens: DataFrame, results: DataFrame) -> DataFrame:
+        """Like :meth:`link`, for a small part of all libraries: unrelated rows are not shuffled."""
+        libraries = materialize(libraries)
+        return self.link(
+            libraries,
+            matching(specimens, libraries, [self.specimen], self.null_safe),
+            matching(results, libraries, [self.participant], self.null_safe),
+        )
+
     def results_for(self, ids: DataFrame, specimens: DataFrame, results: DataFrame) -> DataFrame:
         """Like :meth:`link`, for a table with only a few rows per participant and specimen id."""
         dates = specimens.select(self.specimen, self.date).distinct()

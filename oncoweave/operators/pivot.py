@@ -19,6 +19,7 @@ from oncoweave.operators.columns import (
     sort_rows,
 )
 from oncoweave.operators.filters import filter_in_panel
+from oncoweave.workspace import task_count
 
 
 class Cell(NamedTuple):
@@ -101,4 +102,5 @@ def pivot_sparse(
     entries = F.collect_list(F.struct(column(place), column(value)))
     gathered = df.groupBy(*map(quoted, keys)).agg(F.map_from_entries(entries).alias("_cells"))
     spread = [f"_cells[{n}] AS {quoted(f'{value}_{n}')}" for n in range(1, width + 1)]
-    return sort_rows(gathered, keys).selectExpr(*map(quoted, keys), *spread)
+    ordered = sort_rows(gathered, keys, tasks=task_count(df.sparkSession))
+    return ordered.selectExpr(*map(quoted, keys), *spread)

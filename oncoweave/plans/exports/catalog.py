@@ -14,6 +14,7 @@ from oncoweave import files
 from oncoweave.operators.columns import project_columns
 from oncoweave.operators.dedupe import keep_last
 from oncoweave.sinks.delimited import write_delimited, write_report
+from oncoweave.sinks.replacing import new_output
 from oncoweave.sources.study import Study
 from oncoweave.sources.tables import COLUMN_MODELS, LAB_TABLES, LOOKUP_ENTRIES
 from oncoweave.specs import ColumnDescription, TableSpec
@@ -21,8 +22,10 @@ from oncoweave.workspace import concurrently, output_folder
 
 log = logging.getLogger(__name__)
 
-_RECEIPT_SCHEMA = """columns array<struct<source_table: string, column_no: int, data_index: string,
-    caption: string, row_count: bigint, null_count: bigint, labeled_count: bigint>>"""
+_MANIFEST_SCHEMA = """source_table string, column_no int, data_index string, caption string,
+    row_count bigint, null_count bigint, labeled_count bigint"""
+# Written last into a table's export. It says what was exported, and holds the manifest lines.
+_RECEIPT = "_receipt.json"
 
 
 def export_study_catalog(
@@ -37,10 +40,11 @@ def export_study_catalog(
     study = Study(spark, data_dir)
     folder = output_folder(spark, output_dir, "export_study_catalog")
     exports = [partial(_export_unless_finished, study, table, folder) for table in LAB_TABLES]
-    *receipts, _ = concurrently(spark, [*exports, partial(_report_problems, study, folder)])
-    manifest = spark.read.schema(_RECEIPT_SCHEMA).json(receipts).select(F.inline("columns"))
+    *lines, _ = concurrently(spark, [*exports, partial(_report_problems, study, folder)])
+    listed = F.from_json(F.lit(json.dumps(sum(lines, []))), f"array<struct<{_MANIFEST_SCHEMA}>>")
+    manifest = spark.tvf.inline(listed)
     keys = ["source_table", "column_no"]
-    write_report(manifest, files.join(folder, "manifest"), keys, mode="overwrite")
+    write_report(manifest, files.join(folder, "manifest"), keys, replace=True)
     return manifest
 
 
@@ -60,38 +64,31 @@ def catalog_problems(study: Study) -> DataFrame:
 def _report_problems(study: Study, folder: str) -> None:
     seen = Observation()
     problems = catalog_problems(study).observe(seen, F.count("*").alias("problems"))
-    write_delimited(problems, files.join(folder, "catalog_problems"), mode="overwrite")
+    write_delimited(problems, files.join(folder, "catalog_problems"), replace=True)
     if count := seen.get["problems"]:
         log.warning("The column catalog has %d problems; see catalog_problems in %s", count, folder)
 
 
-def _export_unless_finished(study: Study, table: TableSpec, folder: str) -> str:
-    """Export one table and return the path of its receipt, which marks it as finished."""
-    spark = study.spark
+def _export_unless_finished(study: Study, table: TableSpec, folder: str) -> list[dict]:
+    """Make sure that one table's export is current, and return its manifest lines."""
+    spark, path = study.spark, files.join(folder, table.name)
     columns = study.describe(table.name, study.read(table).columns)
     inputs = repr((columns, study.change_stamp([table, LOOKUP_ENTRIES])))
-    receipt = files.join(folder, "receipts", f"{table.name}.json")
-    if _receipt_inputs(spark, receipt) != inputs:
-        files.write_text(spark, receipt, "{}")
-        manifest = _export(study, table, columns, folder) if columns else []
-        files.write_text(spark, receipt, json.dumps({"inputs": inputs, "columns": manifest}))
-    return receipt
-
-
-def _receipt_inputs(spark: SparkSession, receipt: str) -> str | None:
-    if not files.exists(spark, receipt):
-        return None
-    try:
-        return json.loads(files.read_text(spark, receipt)).get("inputs")
-    except json.JSONDecodeError:
-        # The run was stopped while it wrote the receipt.
-        return None
+    if files.exists(spark, files.join(path, _RECEIPT)):
+        receipt = json.loads(files.read_text(spark, files.join(path, _RECEIPT)))
+        if receipt["inputs"] == inputs:
+            return receipt["columns"]
+    with new_output(spark, path, replace=True) as target:
+        lines = _export(study, table, columns, target) if columns else []
+        receipt = {"inputs": inputs, "columns": lines}
+        files.publish_text(spark, files.join(target, _RECEIPT), json.dumps(receipt))
+    return lines
 
 
 def _export(
-    study: Study, table: TableSpec, columns: Sequence[ColumnDescription], folder: str
+    study: Study, table: TableSpec, columns: Sequence[ColumnDescription], path: str
 ) -> list[dict]:
-    """Write one table, counting its cells in the same pass, and return its manifest lines."""
+    """Write one table, counting its cells in the same pass."""
     rows = study.read(table)
     counts = ["count(1) AS rows"]
     for number, column in enumerate(columns, start=1):
@@ -101,12 +98,8 @@ def _export(
             counts.append(f"count(_label_{number}) AS labeled_{number}")
     seen = Observation()
     rows = study.lookups.decode_all(rows, columns).observe(seen, *map(F.expr, counts))
-    write_delimited(
-        project_columns(rows, [column.name for column in columns]),
-        files.join(folder, table.name),
-        header=[column.caption for column in columns],
-        mode="overwrite",
-    )
+    shown = project_columns(rows, [column.name for column in columns])
+    write_delimited(shown, path, header=[column.caption for column in columns])
     totals = seen.get
     return [
         {

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oncoweave.operators.columns import apply_captions, project_visible
+from oncoweave.operators.columns import apply_captions, project_columns, project_visible
 from oncoweave.operators.filters import Filter, apply_filters
+from oncoweave.operators.joins import join_on
 from oncoweave.operators.lookups import Lookups, build_dictionary
 from oncoweave.plans.views.observations import COPY_NUMBER_PANEL
 from oncoweave.sources.study import Study
@@ -38,6 +39,15 @@ def readable(rows: DataFrame, columns: Sequence[ColumnDescription], lookups: Loo
     return lookups.decode_all(project_visible(rows, columns), columns)
 
 
+def code_uses(study: Study, table: TableSpec, column: str) -> tuple[DataFrame, Lookup]:
+    """The number of ``uses`` of each ``code`` in a coded column, and the column's list."""
+    described = table.describe(column)
+    if described.lookup is None:
+        raise ValueError(f"{table.name}.{described.name} has no lookup")
+    codes = project_columns(study.read(table), [described.name]).toDF("code")
+    return codes.groupBy("code").count().toDF("code", "uses"), described.lookup
+
+
 def scan_table(
     spark: SparkSession,
     data_dir: str,
@@ -71,16 +81,25 @@ def scan_labeled(
 
 
 def scan_lookup(
-    spark: SparkSession, data_dir: str, list_name: str = "gene", list_schema: str | None = None
+    spark: SparkSession, data_dir: str, table: str = "sequence_variants", column: str = "gene_id"
 ) -> DataFrame:
-    """Read all rows of one lookup list, replaced and unlabeled ones included."""
-    return Study(spark, data_dir).lookups.rows(Lookup(list_name, list_schema))
+    """Read all rows of the list behind a coded column, with how many ``uses`` each code has there.
+
+    Replaced and unlabeled rows are included, which shows what an edit of the list would affect.
+    """
+    study = Study(spark, data_dir)
+    uses, lookup = code_uses(study, study.find(table), column)
+    listed = join_on(study.lookups.rows(lookup), uses, ["code"], "left")
+    return listed.fillna({"uses": 0})
 
 
 def scan_filtered_table(
     spark: SparkSession, data_dir: str, filters: Sequence[Filter] = PANEL_AMPLIFICATIONS
 ) -> DataFrame:
-    """List copy-number calls by filter, with their gene; by default, reported amplifications."""
+    """List copy-number calls by filter, with their gene; by default, reported amplifications.
+
+    ``scan_table`` takes the same filters for a table of any name and namespace.
+    """
     study = Study(spark, data_dir)
     calls = filtered(study, COPY_NUMBER_CALLS, filters)
     return study.lookups.label(calls, "gene_id", GENE, "gene").select(

@@ -37,7 +37,7 @@ def export_table(
     rows = filter_equals(study.read(spec), "sample_code", sample)
     exported = empty_to_null(readable(rows, visible, study.lookups))
     path = files.join(output_folder(spark, output_dir, "export_table"), spec.name)
-    write_delimited(exported, path, file_format, [c.caption for c in visible], "overwrite")
+    write_delimited(exported, path, file_format, [c.caption for c in visible], replace=True)
     return exported.toDF(*(column.readable_name for column in visible))
 
 

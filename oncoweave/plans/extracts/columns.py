@@ -10,9 +10,10 @@ from oncoweave.functions.keys import parse_date, participant_number
 from oncoweave.functions.status import STANDARD_VOCABULARY, Vocabulary
 from oncoweave.operators import columns
 from oncoweave.operators.lookups import build_dictionary
+from oncoweave.plans.exports.scans import code_uses
 from oncoweave.sources.study import Study
 from oncoweave.sources.tables import RECEPTOR_RESULTS
-from oncoweave.specs import Lookup, TableSpec
+from oncoweave.specs import TableSpec
 
 
 def project_visible(spark: SparkSession, data_dir: str, table: str = "specimens") -> DataFrame:
@@ -80,10 +81,14 @@ def recode_values(
     return results.select("row_ord", "status", vocabulary.recode("status").alias("recoded"))
 
 
-def build_lookup(spark: SparkSession, data_dir: str, list_name: str = "gene") -> DataFrame:
-    """The label of each code in one lookup list."""
-    rows = Study(spark, data_dir).lookups.rows(Lookup(list_name))
-    return build_dictionary(rows, ()).select("code", "label")
+def build_lookup(
+    spark: SparkSession, data_dir: str, table: str = "copy_number_calls", column: str = "gene_id"
+) -> DataFrame:
+    """The code book of one column: the label of each listed code that occurs in it."""
+    study = Study(spark, data_dir)
+    uses, lookup = code_uses(study, study.find(table), column)
+    dictionary = build_dictionary(study.lookups.rows(lookup), list_keys=())
+    return dictionary.join(uses, "code").select("code", "label", "uses")
 
 
 def decode_lookups(

@@ -32,7 +32,7 @@ def write_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Write everyone's statuses and subtypes to ``subtypes``, sorted by participant and date."""
     biopsies = classified_biopsies(Study(spark, data_dir))
     path = files.join(output_folder(spark, output_dir, "write_report"), "subtypes")
-    delimited.write_report(biopsies, path, BIOPSY, mode="overwrite")
+    delimited.write_report(biopsies, path, BIOPSY, replace=True)
     return delimited.read_delimited(spark, path, biopsies.schema)
 
 
@@ -44,12 +44,12 @@ def write_entity_reports(
     members = memberships(study).where(F.col("cohort") == cohort)
     biopsies = slice_cohort(classified_biopsies(study), "participant", members)
     path = files.join(output_folder(spark, output_dir, "write_entity_reports"), "timelines")
-    delimited.write_reports_by(biopsies, path, "participant", ["biopsy_date"], mode="overwrite")
+    delimited.write_reports_by(biopsies, path, "participant", ["biopsy_date"], replace=True)
     return delimited.read_delimited(spark, path, biopsies.schema).select(*biopsies.columns)
 
 
 def _dump(study: Study, table: str, folder: str, file_format: str) -> DataFrame:
     spec = study.find(table)
     path = files.join(folder, spec.name)
-    delimited.write_delimited(study.read(spec), path, file_format, mode="overwrite")
+    delimited.write_delimited(study.read(spec), path, file_format, replace=True)
     return delimited.read_delimited(study.spark, path, spec.schema, file_format)

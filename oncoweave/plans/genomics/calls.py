@@ -82,7 +82,7 @@ def copy_number_matrix(
     cells = cells.select(*BIOPSY, "gene", column_no, "copy_number_result")
     matrix = pivot_sparse(cells, BIOPSY, "column_no", "copy_number_result", len(genes))
     path = files.join(output_folder(spark, output_dir, "copy_number_matrix"), "matrix")
-    write_delimited(matrix, path, "tsv", [*KEY_CAPTIONS, *genes], "overwrite")
+    write_delimited(matrix, path, "tsv", [*KEY_CAPTIONS, *genes], replace=True)
     return cells
 
 

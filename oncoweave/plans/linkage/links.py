@@ -83,7 +83,9 @@ def link_samples(
     """
     study = Study(spark, data_dir)
     libraries = study.read(SEQUENCING_LIBRARIES)
-    links = Linkage(*RAW_KEYS, null_safe=match_missing).link(
+    linkage = Linkage(*RAW_KEYS, null_safe=match_missing)
+    link = linkage.link_few if sample else linkage.link
+    links = link(
         libraries_to_link(libraries, study.lookups, library_type, sample).distinct(),
         study.read(SPECIMENS),
         results_to_link(study.read(RECEPTOR_RESULTS), study.lookups).distinct(),
@@ -158,5 +160,5 @@ def link_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write_links(links: DataFrame, captions: dict[str, str], folder: str) -> DataFrame:
     links = materialize(links.select(*captions))
-    write_delimited(links, files.join(folder, "links"), "tsv", list(captions.values()), "overwrite")
+    write_delimited(links, files.join(folder, "links"), "tsv", list(captions.values()), replace=True)
     return links

@@ -59,7 +59,7 @@ def predict_call_reported(
         regularization,
     )
     folder = output_folder(spark, output_dir, "predict_call_reported")
-    save_model(model, folder)
+    save_model(spark, model, folder)
     # A freshly fitted binary model holds on to the session, which cannot always be sent to tasks.
     scored = score_calls(load_model(folder), calls, study.lookups)
     scored = materialize(scored.select("row_ord", "split", "reported", "score"))

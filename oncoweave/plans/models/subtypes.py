@@ -47,7 +47,7 @@ def predict_subtype_from_genomics(
     )
     scored = score_biopsies(model, biopsies).drop("alterations")
     folder = output_folder(spark, output_dir, "predict_subtype_from_genomics")
-    concurrently(spark, [lambda: save_model(model, folder), lambda: _report(scored, folder)])
+    concurrently(spark, [lambda: save_model(spark, model, folder), lambda: _report(scored, folder)])
     return scored.select(*BIOPSY, "split", "known_subtype", "predicted_subtype")
 
 

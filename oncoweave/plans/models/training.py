@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncoweave import files
+from oncoweave.sinks.replacing import new_output
 from oncoweave.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -46,8 +47,9 @@ def fit_classifier(
     return PipelineModel([*encoders, learner.fit(encoded)])
 
 
-def save_model(model: PipelineModel, folder: str) -> None:
-    model.write().overwrite().save(files.join(folder, "model"))
+def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
+    with new_output(spark, files.join(folder, "model"), replace=True) as target:
+        model.save(target)
 
 
 def load_model(folder: str) -> PipelineModel:
@@ -58,4 +60,5 @@ def load_model(folder: str) -> PipelineModel:
 def report_metrics(spark: SparkSession, folder: str, **metrics: float | None) -> None:
     """Log the quality on the test rows and write it to ``metrics.json``."""
     log.info("Quality on the test rows: %s", metrics)
-    files.write_text(spark, files.join(folder, "metrics.json"), json.dumps(metrics))
+    with new_output(spark, files.join(folder, "metrics.json"), replace=True) as target:
+        files.write_text(spark, target, json.dumps(metrics))

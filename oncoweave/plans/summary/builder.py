@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from oncoweave.functions.keys import participant_number
 from oncoweave.functions.names import collisions, identifier, suffix_shared
-from oncoweave.functions.subtypes import Receptors
+from oncoweave.functions.subtypes import UNDETERMINED, Receptors
 from oncoweave.operators.columns import (
     any_present,
     project_columns,
@@ -159,7 +159,7 @@ class SummaryBuilder:
         status = self._markers.value_column("status")
         shown = {cell.attribute: cell.name for cell in self._marker_cells if cell.value == status}
         statuses = [shown.get(self._markers.attribute(name), F.lit(None)) for name in RECEPTORS]
-        return F.col("subtype").eqNullSafe("Undetermined") & Receptors(*statuses).lacks_information()
+        return F.col("subtype").eqNullSafe(UNDETERMINED) & Receptors(*statuses).lacks_information()
 
     def _selected(self, assay: Assay, source: RowSource) -> DataFrame:
         rows = filter_reported(source(assay.table), assay.panel.reported_only)

@@ -11,7 +11,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oncoweave.operators.joins import join_on
+from oncoweave.operators.joins import matching
 from oncoweave.plans.summary.builder import SummaryBuilder
 from oncoweave.plans.summary.settings import SummarySettings
 from oncoweave.plans.views.observations import BIOPSY
@@ -40,8 +40,7 @@ class StoredSummary:
         is_first = not store.has_table("observations")
         relevant = store.append("observations", observations)
         if not is_first:
-            touched = relevant.select(*BIOPSY).distinct()
-            relevant = join_on(store.read("observations"), touched, BIOPSY, "left_semi")
+            relevant = matching(store.read("observations"), relevant, BIOPSY)
         store.merge("summary", builder.pivot(relevant), BIOPSY, deleted=~builder.has_values())
 
     def read(self) -> DataFrame:

@@ -63,7 +63,7 @@ def participant_summary(
                 "them, and unmapped_status_values shows spellings that the vocabulary lacks",
                 seen["open"],
             )
-        write_report(summary, files.join(folder, "summary"), BIOPSY, builder.captions, "overwrite")
+        write_report(summary, files.join(folder, "summary"), BIOPSY, builder.captions, replace=True)
         return summary
 
     def write_quarantine() -> DataFrame:
@@ -111,7 +111,7 @@ def cohort_summary_reports(
     joined = join_on(materialize(builder.build(study.read)), members, ["participant"])
     reports = project_columns(joined, ["cohort", *builder.columns])
     path = files.join(output_folder(spark, output_dir, "cohort_summary_reports"), "cohorts")
-    write_reports_by(reports, path, "cohort", BIOPSY, builder.captions, "overwrite")
+    write_reports_by(reports, path, "cohort", BIOPSY, builder.captions, replace=True)
     return reports
 
 
@@ -141,7 +141,7 @@ def single_participant_report(
     timeline = materialize(timeline)
     folder = output_folder(spark, output_dir, "single_participant_report")
     path = files.join(folder, f"participant_{participant}")
-    write_report(timeline, path, ["biopsy_date"], builder.captions[1:], "overwrite")
+    write_report(timeline, path, ["biopsy_date"], builder.captions[1:], replace=True)
     return timeline
 
 
@@ -168,7 +168,7 @@ def per_participant_reports(
     path = files.join(output_folder(spark, output_dir, "per_participant_reports"), "participants")
     reports = project_columns(numbered, builder.columns)
     write_reports_by(
-        reports, path, "participant", ["biopsy_date"], builder.captions[1:], "overwrite"
+        reports, path, "participant", ["biopsy_date"], builder.captions[1:], replace=True
     )
     numbered = numbered.withColumn("line_no", F.col("line_no").cast("int"))
     return project_columns(numbered, ["participant", "line_no", *builder.columns[1:]])

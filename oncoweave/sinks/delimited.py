@@ -1,40 +1,23 @@
 """CSV and TSV output that other tools read back unchanged.
 
 An output is a folder of part files, each with the header. Null and empty text are both written as
-an empty field, and times as ``2020-03-01 14:30:00``, with a fraction only where they have one. Lists
-are written as JSON. For sorted output, the parts in the order of their names hold the rows in order.
+an empty field, lists as JSON, and times as ``2020-03-01 14:30:00``, with a fraction only where they
+have one. For sorted output, the parts in the order of their names hold the rows in order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType, TimestampNTZType
 
+from oncoweave.formats import delimited_format
 from oncoweave.functions.names import quoted
 from oncoweave.functions.text import folder_name
 from oncoweave.operators.columns import sort_rows
-from oncoweave.workspace import shuffle_partitions
-
-SEPARATORS = {"csv": ",", "tsv": "\t"}
-
-# Spark's defaults would trim spaces, escape quotes with a backslash and write empty text as "".
-_CONVENTIONS = {
-    "header": True,
-    "escape": '"',
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "lineSep": "\n",
-}
-
-
-def separator(file_format: str) -> str:
-    """The separator of a format, whose name may be in any case."""
-    if file_format.lower() not in SEPARATORS:
-        raise ValueError(f"Unknown format {file_format!r}; use one of: {', '.join(SEPARATORS)}")
-    return SEPARATORS[file_format.lower()]
+from oncoweave.sinks.replacing import new_output
+from oncoweave.workspace import task_count
 
 
 def write_delimited(
@@ -42,13 +25,13 @@ def write_delimited(
     path: str,
     file_format: str = "tsv",
     header: Sequence[str] | None = None,
-    mode: str = "errorifexists",
+    replace: bool = False,
 ) -> None:
     """Write the rows as they are partitioned and ordered, without a shuffle.
 
     ``header`` gives a caption for each column of ``df``.
     """
-    _writer(df, _captions(df.columns, header), file_format).csv(path, mode=mode)
+    _write(df, path, file_format, _captions(df.columns, header), replace)
 
 
 def write_report(
@@ -56,10 +39,10 @@ def write_report(
     path: str,
     keys: Sequence[str],
     header: Sequence[str] | None = None,
-    mode: str = "errorifexists",
+    replace: bool = False,
 ) -> None:
     """Write a TSV report sorted by ``keys``, which become its first columns."""
-    _writer(sort_rows(df, keys), _captions(df.columns, header), "tsv").csv(path, mode=mode)
+    _write(sort_rows(df, keys), path, "tsv", _captions(df.columns, header), replace)
 
 
 def write_reports_by(
@@ -68,7 +51,7 @@ def write_reports_by(
     subject: str,
     keys: Sequence[str],
     header: Sequence[str] | None = None,
-    mode: str = "errorifexists",
+    replace: bool = False,
 ) -> None:
     """Write one sorted report per value of ``subject`` in a single pass.
 
@@ -78,32 +61,42 @@ def write_reports_by(
     """
     captions = _captions([name for name in df.columns if name != subject], header)
     named = df.withColumn(subject, folder_name(subject))
-    ordered = sort_rows(named, [subject, *keys], tasks=shuffle_partitions(df.sparkSession))
-    writer = _writer(ordered, captions, "tsv").partitionBy(subject)
-    writer.option("partitionOverwriteMode", "static").csv(path, mode=mode)
+    ordered = sort_rows(named, [subject, *keys], tasks=task_count(df.sparkSession))
+    _write(ordered, path, "tsv", captions, replace)
 
 
 def read_delimited(
     spark: SparkSession, path: str, schema: StructType | str, file_format: str = "tsv"
 ) -> DataFrame:
     """Read an output of this module back. The columns of ``schema`` are matched by position."""
-    reader = spark.read.schema(schema).options(**_CONVENTIONS, sep=separator(file_format))
-    return reader.csv(path, multiLine=True)
+    options = delimited_format(file_format) | {"enforceSchema": True}
+    return spark.read.schema(schema).load(path, **options)
 
 
 def _captions(names: Sequence[str], header: Sequence[str] | None) -> dict[str, str]:
     return dict(zip(names, header or names, strict=True))
 
 
-def _writer(df: DataFrame, captions: dict[str, str], file_format: str) -> DataFrameWriter:
-    """A writer of the columns in ``captions``; any others must become folder names."""
-    options = {**_CONVENTIONS, "sep": separator(file_format)}
-    spelled = {name: f"string({quoted(name)})" for name, kind in df.dtypes if kind == "timestamp_ntz"}
-    spelled |= {name: f"to_json({quoted(name)})" for name, kind in df.dtypes if "<" in kind}
+def _write(
+    df: DataFrame, path: str, file_format: str, captions: dict[str, str], replace: bool
+) -> None:
+    """Write the columns that have ``captions``; any others become folder names."""
+    options = delimited_format(file_format)
+    fields = {field.name: _spelled(field) for field in df.schema}
     if len(captions) == 1:
         # A lone empty field would be a blank line, which Spark leaves out.
         (name,) = captions
-        spelled[name] = f"coalesce(string({spelled.get(name, quoted(name))}), '')"
+        fields[name] = f"coalesce(string({fields[name]}), '')"
         options["emptyValue"] = '""'
-    fields = df.selectExpr(*(spelled.get(name, quoted(name)) for name in df.columns))
-    return fields.toDF(*(captions.get(name, name) for name in df.columns)).write.options(**options)
+    captioned = df.selectExpr(*fields.values()).toDF(*(captions.get(name, name) for name in fields))
+    folders = [name for name in fields if name not in captions]
+    with new_output(df.sparkSession, path, replace) as target:
+        captioned.write.save(target, partitionBy=folders or None, **options)
+
+
+def _spelled(field: StructField) -> str:
+    if isinstance(field.dataType, TimestampNTZType):
+        return f"string({quoted(field.name)})"
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        return f"to_json({quoted(field.name)})"
+    return quoted(field.name)

@@ -1,8 +1,8 @@
 """Parquet tables that change load by load, with each load applied completely and only once.
 
-A load only ever adds files. It becomes visible when its manifest, a small JSON file that lists the
-folders of every table, is published. A stop at any earlier point leaves the tables as they were.
-A store takes one writer at a time.
+A load only ever adds folders, called pieces. It becomes visible when its manifest, a small JSON
+file that lists the pieces of every table, is published. A stop at any earlier point leaves the
+tables as they were. A store takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,63 +13,80 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from oncoweave import files
 from oncoweave.operators.dedupe import keep_last
-from oncoweave.operators.joins import join_on
+from oncoweave.operators.joins import join_on, matching
 from oncoweave.sinks.tables import write_parquet
 
-# A merged table is rewritten as one piece once it consists of this many.
-MAX_PIECES = 32
+# So many pieces of one generation are rewritten as one piece of the next. Both the number of pieces
+# and the times that a row is rewritten then grow only with the logarithm of the number of loads.
+PIECES_PER_GENERATION = 16
+REMEMBERED_LOADS = 10_000
+
+
+@dataclass
+class _Table:
+    schema: str
+    keys: list[str]
+    # Each piece's folder and generation, oldest first.
+    pieces: dict[str, int] = field(default_factory=dict)
+
+
+@dataclass
+class _Manifest:
+    number: int = 0
+    loads: list[str] = field(default_factory=list)
+    settings: dict[str, str] = field(default_factory=dict)
+    tables: dict[str, _Table] = field(default_factory=dict)
 
 
 class Store:
     """The tables kept in ``folder``, as of the latest load when the store was opened."""
 
-    def __init__(self, spark: SparkSession, folder: str, max_pieces: int = MAX_PIECES):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
-        self._max_pieces = max_pieces
-        self._state = {"loads": [], "tables": {}, "settings": {}}
-        if count := self._count_manifests():
-            self._state = json.loads(files.read_text(spark, self._manifest(count)))
+        self._manifest = self._latest_manifest()
 
     @property
     def loads(self) -> list[str]:
         """The names of the finished loads, in order."""
-        return list(self._state["loads"])
+        return list(self._manifest.loads)
 
     def has_table(self, table: str) -> bool:
-        return table in self._state["tables"]
+        return table in self._manifest.tables
 
     def require_setting(self, name: str, value: str) -> None:
         """Refuse to go on if earlier loads were made with another ``value``."""
-        earlier = self._state["settings"].setdefault(name, value)
+        earlier = self._manifest.settings.setdefault(name, value)
         if earlier != value:
             raise ValueError(f"{self.folder} was built with other {name} settings: {earlier}")
 
     @contextmanager
     def load(self, name: str) -> Iterator[None]:
         """Group the changes made in the block into one load. Reads in the block see them."""
-        if name in self._state["loads"]:
+        if name in self._manifest.loads:
             raise ValueError(f"Load {name!r} is already in {self.folder}")
-        before = copy.deepcopy(self._state)
+        before = self._manifest
+        self._manifest = after = copy.deepcopy(before)
+        after.number += 1
         try:
             yield
-            self._state["loads"].append(name)
-            manifest = self._manifest(len(self._state["loads"]))
-            files.publish_text(self.spark, manifest, json.dumps(self._state))
+            after.loads = [*before.loads, name][-REMEMBERED_LOADS:]
+            text = json.dumps(asdict(after))
+            files.publish_text(self.spark, self._manifest_path(after.number), text)
         except BaseException:
-            self._state = before
+            self._manifest = before
             raise
 
     def append(self, table: str, rows: DataFrame, split_by: str | None = None) -> DataFrame:
         """Add rows to a table and return them as written."""
-        return self._scan(table, [self._add_piece(table, rows, (), split_by)])
+        return self._scan(table, [self._add(table, rows, [], split_by)])
 
     def merge(
         self, table: str, changes: DataFrame, keys: Sequence[str], deleted: Column | None = None
@@ -78,66 +95,80 @@ class Store:
 
         Only the changes are written, so the cost follows the load and not the table.
         """
-        self._add_piece(table, self._versioned(changes, deleted), keys)
-        entry = self._state["tables"][table]
-        if len(entry["pieces"]) >= self._max_pieces:
-            entry["pieces"] = [self._add_piece(table, self._versioned(self.read(table)), keys)]
+        flag = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
+        versioned = changes.withColumns({"_load": F.lit(self._manifest.number), "_deleted": flag})
+        self._add(table, versioned, list(keys))
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table."""
         if not self.has_table(table):
             raise ValueError(f"Unknown table {table!r} in {self.folder}")
-        entry = self._state["tables"][table]
-        keys, pieces = entry["keys"], entry["pieces"]
+        keys, (first, *later) = self._table(table).keys, self._table(table).pieces
         if not keys:
-            return self._scan(table, pieces)
-        current = self._scan(table, pieces[:1])
-        if pieces[1:]:
-            # The first piece is the bulk of the table; small changes are applied without moving it.
-            changes = self._scan(table, pieces[1:])
+            return self._scan(table, [first, *later])
+        current = self._scan(table, [first])
+        if later:
+            # The first piece is the bulk of the table, and small changes do not move it.
+            changes = self._scan(table, later)
             untouched = join_on(current, changes.select(*keys), keys, "left_anti", null_safe=True)
-            current = untouched.unionByName(keep_last(changes, keys, "_version"))
-        return current.where("NOT _deleted").drop("_version", "_deleted")
+            current = untouched.unionByName(keep_last(changes, keys, "_load"))
+        return current.where("NOT _deleted").drop("_load", "_deleted")
 
     def unseen(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those ``rows`` whose ``keys`` do not occur in the table yet."""
         if not self.has_table(table):
             return rows
-        return join_on(rows, self.read(table).select(*keys), keys, "left_anti", null_safe=True)
-
-    def _versioned(self, rows: DataFrame, deleted: Column | None = None) -> DataFrame:
-        flag = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
-        return rows.withColumns({"_version": F.lit(len(self._state["loads"])), "_deleted": flag})
-
-    def _add_piece(
-        self, table: str, rows: DataFrame, keys: Sequence[str], split_by: str | None = None
+        # Narrowing the table down first spares it a shuffle when there are few rows.
+        seen = matching(self.read(table), rows, keys, null_safe=True)
+        return join_on(rows, seen.select(*keys), keys, "left_anti", null_safe=True)
+
+    def _table(self, table: str) -> _Table:
+        return self._manifest.tables[table]
+
+    def _add(
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: list[str],
+        split_by: str | None = None,
+        generation: int = 0,
     ) -> str:
-        entry = self._state["tables"].setdefault(
-            table, {"schema": rows.schema.jsonValue(), "keys": list(keys), "pieces": []}
-        )
-        stored = StructType.fromJson(entry["schema"]).simpleString()
-        if (stored, entry["keys"]) != (rows.schema.simpleString(), list(keys)):
-            raise ValueError(f"Table {table!r} is stored as {stored} with keys {entry['keys']}")
-        piece = f"{len(self._state['loads']) + 1:08d}-{uuid.uuid4().hex}"
-        write_parquet(rows, files.join(self.folder, table, piece), split_by, mode="errorifexists")
-        entry["pieces"].append(piece)
+        schema = rows.schema.toNullable().toDDL()
+        stored = self._manifest.tables.setdefault(table, _Table(schema, keys))
+        if (stored.schema, stored.keys) != (schema, keys):
+            raise ValueError(f"Table {table!r} is stored as {stored.schema} with keys {stored.keys}")
+        piece = f"{self._manifest.number:08d}-{uuid.uuid4().hex}"
+        write_parquet(rows, files.join(self.folder, table, piece), split_by)
+        stored.pieces[piece] = generation
+
+        peers = [name for name, age in stored.pieces.items() if age == generation]
+        if len(peers) >= PIECES_PER_GENERATION:
+            combined = self._scan(table, peers)
+            combined = keep_last(combined, keys, "_load") if keys else combined
+            stored.pieces = {name: age for name, age in stored.pieces.items() if age != generation}
+            self._add(table, combined, keys, split_by, generation + 1)
         return piece
 
     def _scan(self, table: str, pieces: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self._state["tables"][table]["schema"])
         paths = [files.join(self.folder, table, piece) for piece in pieces]
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        reader = self.spark.read.schema(self._table(table).schema)
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
-    def _manifest(self, number: int) -> str:
+    def _manifest_path(self, number: int) -> str:
         return files.join(self.folder, "_loads", f"{number:08d}.json")
 
-    def _count_manifests(self) -> int:
+    def _latest_manifest(self) -> _Manifest:
         """Manifests are numbered without gaps, so a few probes find the last of thousands."""
 
         def missing(number: int) -> bool:
-            return not files.exists(self.spark, self._manifest(number))
+            return not files.exists(self.spark, self._manifest_path(number))
 
         beyond = 1
         while not missing(beyond):
             beyond *= 2
-        return bisect_left(range(1, beyond), True, key=missing)
+        latest = bisect_left(range(1, beyond), True, key=missing)
+        if not latest:
+            return _Manifest()
+        saved = json.loads(files.read_text(self.spark, self._manifest_path(latest)))
+        tables = {name: _Table(**table) for name, table in saved.pop("tables").items()}
+        return _Manifest(**saved, tables=tables)

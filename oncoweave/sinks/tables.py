@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 
 from oncoweave import files
 from oncoweave.functions.text import folder_name
+from oncoweave.sinks.replacing import new_output
 
 
-def write_parquet(df: DataFrame, path: str, split_by: str | None, mode: str) -> None:
-    """Write ``df``, with a subfolder ``part=<value>`` for each value of ``split_by``.
+def write_parquet(df: DataFrame, path: str, split_by: str | None = None) -> None:
+    """Write ``df`` to a new folder, with a subfolder ``part=<value>`` per value of ``split_by``.
 
     The column also stays in the files, since a folder name cannot hold every text.
     """
     if split_by:
-        writer = df.withColumn("part", folder_name(split_by)).write.partitionBy("part")
+        df.withColumn("part", folder_name(split_by)).write.partitionBy("part").parquet(path)
     else:
-        writer = df.write
-    writer.option("partitionOverwriteMode", "static").parquet(path, mode=mode)
+        df.write.parquet(path)
 
 
 def publish_table(df: DataFrame, folder: str, name: str, split_by: str | None = None) -> DataFrame:
@@ -26,5 +26,6 @@ def publish_table(df: DataFrame, folder: str, name: str, split_by: str | None =
     Returns the written rows, so that using them does not repeat the work.
     """
     path = files.join(folder, f"{name}.parquet")
-    write_parquet(df, path, split_by, mode="overwrite")
+    with new_output(df.sparkSession, path, replace=True) as target:
+        write_parquet(df, target, split_by)
     return df.sparkSession.read.schema(df.schema).parquet(path, recursiveFileLookup=True)

@@ -5,23 +5,27 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from functools import cached_property, partial
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from oncoweave import files
+from oncoweave.formats import FILE_FORMATS
 from oncoweave.operators.columns import require_columns
 from oncoweave.operators.lookups import Lookups
 from oncoweave.sources.tables import COLUMN_MODELS, DECLARED_TABLES, LOOKUP_ENTRIES
 from oncoweave.specs import ColumnDescription, Lookup, TableSpec
 from oncoweave.workspace import concurrently
 
+DEFAULT_NAMESPACE = "study"
+
 
 class Study:
-    """A folder of Parquet tables.
+    """A folder of tables.
 
-    A table is the file or folder ``<name>.parquet``, either directly in ``data_dir`` or in a
-    subfolder named for its namespace.
+    A table is a file or folder named ``<table>.parquet``, or the same with ``.orc``, ``.csv`` or
+    ``.tsv``. It lies in a subfolder named for its namespace, or directly in ``data_dir``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -32,24 +36,20 @@ class Study:
     def lookups(self) -> Lookups:
         return Lookups(self.read(LOOKUP_ENTRIES))
 
-    def path(self, table: TableSpec) -> str:
-        return self._locate(table.name, table.namespace)
-
     def read(self, table: TableSpec) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self.path(table))
+        """The table with its declared schema."""
+        return self._load(self.spark.read.schema(table.schema), table.name, table.namespace)
 
     def stream(self, table: TableSpec, max_files: int | None = None) -> DataFrame:
         """The table as a stream of the files that land in it, at most ``max_files`` per batch."""
-        reader = self.spark.readStream.schema(table.schema)
-        # By default Spark passes over a file that is a week older than the newest one it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        path = self.path(table)
+        path, extension = self._locate(table.name, table.namespace)
         if not files.is_folder(self.spark, path):
             # A file stream needs a folder or a pattern, so name a lone file by a pattern.
-            path = re.sub(r"(.)\Z", r"[\1]", path)
-        return reader.parquet(path)
+            path = f"{path[:-1]}[{path[-1]}]"
+        # By default Spark passes over a file that is a week older than the newest one it has seen.
+        options = {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": max_files} if max_files else {})
+        reader = self.spark.readStream.schema(table.schema)
+        return reader.load(path, **FILE_FORMATS[extension], **options)
 
     def find(self, name: str, namespace: str | None = None) -> TableSpec:
         """Look a table up by name.
@@ -57,15 +57,11 @@ class Study:
         A table that the library does not declare takes its schema from its files and its column
         descriptions from the study's catalog.
         """
-        declared = DECLARED_TABLES.get(name)
-        if declared and namespace in (None, declared.namespace):
-            return declared
-        if declared and not files.exists(self.spark, self._nested(name, namespace)):
-            raise ValueError(f"Unknown table {namespace}.{name}; try {declared.namespace}.{name}")
-        namespace = namespace or "study"
-        stored = self.spark.read.parquet(self._locate(name, namespace))
-        columns = self.describe(name, stored.columns)
-        return TableSpec(name, namespace, stored.schema.toDDL(), columns)
+        namespace = namespace or _home_of(name)
+        if name in DECLARED_TABLES and namespace == _home_of(name):
+            return DECLARED_TABLES[name]
+        stored = self._load(self.spark.read, name, namespace)
+        return TableSpec(name, namespace, stored.schema.toDDL(), self.describe(name, stored.columns))
 
     def describe(self, name: str, columns: Sequence[str]) -> tuple[ColumnDescription, ...]:
         """The catalog's descriptions of those of a table's ``columns`` that are visible.
@@ -87,23 +83,35 @@ class Study:
         )
 
     def check_columns(self, tables: Sequence[TableSpec]) -> None:
-        """Fail if a table's files lack a declared column, which Parquet would read as null."""
+        """Fail if a table's files lack a declared column, which Spark would read as null."""
 
         def check(table: TableSpec) -> None:
-            require_columns(self.spark.read.parquet(self.path(table)), self.read(table).columns)
+            stored = self._load(self.spark.read, table.name, table.namespace)
+            require_columns(stored, self.read(table).columns)
 
         concurrently(self.spark, [partial(check, table) for table in tables])
 
     def change_stamp(self, tables: Sequence[TableSpec]) -> str:
         """Text that changes when the files of any of ``tables`` do."""
-        return " ".join(files.change_stamp(self.spark, self.path(table)) for table in tables)
-
-    def _nested(self, name: str, namespace: str) -> str:
-        return files.join(self.data_dir, namespace, f"{name}.parquet")
-
-    def _locate(self, name: str, namespace: str) -> str:
-        if re.fullmatch(r"[\w-]+", name):
-            for path in (self._nested(name, namespace), files.join(self.data_dir, f"{name}.parquet")):
+        paths = [self._locate(table.name, table.namespace)[0] for table in tables]
+        return " ".join(files.change_stamp(self.spark, path) for path in paths)
+
+    def _load(self, reader: DataFrameReader, name: str, namespace: str) -> DataFrame:
+        path, extension = self._locate(name, namespace)
+        return reader.load(path, **FILE_FORMATS[extension])
+
+    def _locate(self, name: str, namespace: str) -> tuple[str, str]:
+        """A table's path and file name extension."""
+        folders = [files.join(self.data_dir, namespace)]
+        if namespace == _home_of(name):
+            folders.append(self.data_dir)
+        if re.fullmatch(r"[\w-]+", name + namespace):
+            for extension, folder in product(FILE_FORMATS, folders):
+                path = files.join(folder, f"{name}.{extension}")
                 if files.exists(self.spark, path):
-                    return path
+                    return path, extension
         raise ValueError(f"Unknown table {namespace}.{name} in {self.data_dir}")
+
+
+def _home_of(name: str) -> str:
+    return DECLARED_TABLES[name].namespace if name in DECLARED_TABLES else DEFAULT_NAMESPACE

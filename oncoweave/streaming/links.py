@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncoweave.operators.columns import all_present, stack_tables
+from oncoweave.operators.joins import matching
 from oncoweave.operators.linking import Linkage
 from oncoweave.plans.linkage.links import (
     LIBRARY_COLUMNS,
@@ -22,9 +23,10 @@ from oncoweave.sinks.store import Store
 from oncoweave.sources.study import Study
 from oncoweave.sources.tables import RECEPTOR_RESULTS, SEQUENCING_LIBRARIES, SPECIMENS
 from oncoweave.streaming.runner import CATCH_UP, Pace, run_into_store
-from oncoweave.workspace import concurrently, materialize_measured, output_folder
+from oncoweave.workspace import concurrently, materialize, output_folder
 
 _SIDES = {"libraries": LIBRARY_COLUMNS, "specimens": SPECIMEN_COLUMNS, "results": RESULT_COLUMNS}
+_LINKAGE = Linkage(*RAW_KEYS)
 
 
 def stream_link_samples(
@@ -50,26 +52,21 @@ def stream_link_samples(
         "specimens": specimens.select(*SPECIMEN_COLUMNS),
         "results": results_to_link(results, study.lookups),
     }
-    arriving = stack_tables(
-        rows.where(all_present(key for key in RAW_KEYS if key in _SIDES[side])).withColumn(
-            "side", F.lit(side)
-        )
-        for side, rows in sides.items()
-    )
+    arriving = stack_tables(_tagged(side, rows) for side, rows in sides.items())
     store = Store(spark, output_folder(spark, output_dir, "stream_link_samples"))
     store.require_setting("library_type", library_type or "")
     run_into_store(arriving, store, partial(_add_links, store), pace)
     return store.read("links")
 
 
-def _add_links(store: Store, batch: DataFrame) -> None:
-    """Store the batch's unseen rows, and append the links that they complete.
+def _tagged(side: str, rows: DataFrame) -> DataFrame:
+    keys = [key for key in RAW_KEYS if key in _SIDES[side]]
+    return rows.where(all_present(keys)).withColumn("side", F.lit(side))
 
-    A link is one distinct row from each side. It is new if one of these is new, and it is produced
-    only for the first side on which that is so. No link can therefore be appended twice.
-    """
-    counts = {side: F.count_if(F.col("side") == side) for side in _SIDES}
-    batch, arrived = materialize_measured(batch.distinct(), **counts)
+
+def _add_links(store: Store, batch: DataFrame) -> None:
+    """Store the batch's unseen rows, and append the links that they complete."""
+    batch = materialize(batch.distinct())
     earlier = [store.read(side) for side in _SIDES if store.has_table(side)]
 
     def keep(side: str) -> DataFrame:
@@ -77,11 +74,22 @@ def _add_links(store: Store, batch: DataFrame) -> None:
         return store.append(side, store.unseen(side, rows, _SIDES[side]))
 
     new = concurrently(store.spark, [partial(keep, side) for side in _SIDES])
-    every = [store.read(side) for side in _SIDES]
-    combinations = [
-        [*earlier[:place], new[place], *every[place + 1 :]]
-        for place, side in enumerate(_SIDES)
-        if earlier and arrived[side]
-    ]
-    links = stack_tables(Linkage(*RAW_KEYS).link(*sides) for sides in combinations or [new])
+    links = _new_links(store, earlier, new) if earlier else _LINKAGE.link(*new)
     store.append("links", links.select(*LINK_CAPTIONS))
+
+
+def _new_links(store: Store, earlier: list[DataFrame], new: list[DataFrame]) -> DataFrame:
+    """A link is one distinct row from each side, and it is new if any of the three is.
+
+    It is produced only for the first side on which that is so, and therefore never twice.
+    """
+    old_libraries, old_specimens, _ = earlier
+    new_libraries, new_specimens, new_results = new
+    specimens, results = store.read("specimens"), store.read("results")
+    cases = [
+        (new_libraries, specimens, results),
+        (matching(old_libraries, new_specimens, ["specimen_id"]), new_specimens, results),
+        (matching(old_libraries, new_results, ["participant_id"]), old_specimens, new_results),
+    ]
+    searches = [partial(_LINKAGE.link_few, *sides) for sides in cases]
+    return stack_tables(concurrently(store.spark, searches))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from oncoweave import files
 from oncoweave.sinks.store import Store
+from oncoweave.workspace import short_lived_scratch, task_count
 
 # Results can be corrected years later, so state never expires and must not live on the heap.
 _STATE_SETTINGS = {
@@ -56,11 +57,11 @@ def run_into_store(
             # Spark saves a batch's state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.load(name):
+        with short_lived_scratch(), store.load(name):
             apply_batch(batch)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _default_settings(spark, _STATE_SETTINGS):
+    with _state_settings(spark):
         query = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", files.join(store.folder, "_checkpoint"))
@@ -80,11 +81,12 @@ def run_into_store(
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Within the block, supply those ``settings`` that the session leaves open."""
-    supplied = [name for name in settings if spark.conf.get(name, None) is None]
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Choose how a query that starts within the block keeps state, where the session has not."""
+    wanted = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}
+    supplied = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in supplied:
-        spark.conf.set(name, settings[name])
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:

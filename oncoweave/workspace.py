@@ -5,18 +5,21 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from oncoweave import files
 
 log = logging.getLogger(__name__)
 T = TypeVar("T")
+_short_lived: ContextVar[list[files.ScratchFolder]] = ContextVar("short_lived_scratch")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,9 +46,30 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return folder
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession) -> int:
+    """How many partitions to use where Spark must not merge small ones.
+
+    That is the session's number of shuffle partitions. On one machine, more than its cores would
+    only add files.
+    """
+    context = spark.sparkContext
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if context.master.startswith("local["):
+        return min(configured, context.defaultParallelism)
+    return configured
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the tables materialized within the block when it ends, for jobs that run for long."""
+    made: list[files.ScratchFolder] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for scratch in made:
+            scratch.discard()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -55,7 +79,9 @@ def materialize(df: DataFrame) -> DataFrame:
     size for choosing joins. The files last until the application ends.
     """
     spark = df.sparkSession
-    path = files.join(files.new_scratch_folder(spark, shared_folder(spark)), "rows")
+    scratch = files.ScratchFolder(spark, shared_folder(spark))
+    _short_lived.get([]).append(scratch)
+    path = files.join(scratch.path, "rows")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -73,9 +99,17 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return table, metrics["rows"]
 
 
+def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
+    """Fetch a result that is small by nature, and fail rather than run out of memory if it is not."""
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"There are more than {limit} {what}")
+    return rows
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [action.result() for action in running]

@@ -7,14 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from oncoweave.errors import DataQualityError
+from oncoweave.operators.filters import Filter
 from oncoweave.plans.exports import catalog
-from oncoweave.plans.exports.scans import scan_table
+from oncoweave.plans.exports.scans import scan_labeled, scan_table
 from oncoweave.plans.exports.tables import export_one_sample, export_table, export_table_csv
 from oncoweave.plans.genomics.calls import copy_number_matrix
 from oncoweave.plans.linkage.links import link_samples
 from oncoweave.plans.linkage.specimens import backfill_specimen_ids
 from oncoweave.plans.markers.classification import classify_receptor_group
 from oncoweave.plans.quality.keys import quarantine_bad_keys
+from oncoweave.sources.study import Study
+from oncoweave.sources.tables import LOOKUP_ENTRIES
 from tests.comparison import as_text, assert_rows, bag, read_parts
 from tests.studies import DAY, copy_number, library, result, specimen
 
@@ -61,6 +64,18 @@ def test_an_undeclared_table_is_exported_as_the_catalog_describes_it(spark, stud
     assert read_parts(out / "doses") == (["Dose", "Target"], [["20", "ERBB2"]])
 
 
+def test_a_study_may_mix_file_formats(spark, study, tmp_path):
+    folder = tmp_path / "mixed"
+    Study(spark, study.path).read(LOOKUP_ENTRIES).write.orc(str(folder / "lists/lookup_entries.orc"))
+    header = "row_ord,participant_id,document_date,doc_type_id,file_name,description,entered_at"
+    line = '1,007,2020/01/01,2,a.pdf,"two ""short""\nlines",2020-03-08 02:30:00'
+    (folder / "document_store.csv").write_bytes(f"{header}\r\n{line}\r\n".encode())
+    assert_rows(
+        scan_labeled(spark, folder, "document_store", filters=[Filter("entered_at", "gt", DAY)]),
+        [("007", "2020/01/01", "Sequencing Report", "a.pdf", 'two "short"\nlines')],
+    )
+
+
 @pytest.mark.parametrize(
     ("table", "namespace"), [("absent", None), ("specimens", "lists"), ("../specimens", None)]
 )
@@ -82,8 +97,8 @@ def test_catalog_export_reports_problems_and_keeps_finished_tables(spark, study,
 
     def fail_once_on_specimens(df, path, **options):
         write(df, path, **options)
-        written.append(Path(path).name)
-        if Path(path).name == "specimens" and written.count("specimens") == 1:
+        written.append(Path(path).name.split("-")[0])
+        if Path(path).name == "specimens":
             raise InterruptedError
 
     monkeypatch.setattr(catalog, "write_delimited", fail_once_on_specimens)

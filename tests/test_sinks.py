@@ -4,9 +4,10 @@ from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from oncoweave import files
 from oncoweave.sinks.delimited import (
     read_delimited,
     write_delimited,
@@ -14,7 +15,7 @@ from oncoweave.sinks.delimited import (
     write_reports_by,
 )
 from oncoweave.sinks.store import Store
-from oncoweave.workspace import materialize, shared_folder
+from oncoweave.workspace import concurrently, materialize, shared_folder, short_lived_scratch
 from tests.awkward_rows import TEXTS
 from tests.comparison import as_text, assert_rows, bag, read_parts
 
@@ -38,10 +39,22 @@ def test_any_text_survives_a_round_trip(spark, out, file_format, separator):
 def test_unknown_formats_and_existing_folders_are_refused(spark, out, tmp_path):
     with pytest.raises(ValueError, match="Unknown format"):
         write_delimited(spark.range(1), str(out), "xlsx")
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         write_delimited(spark.range(1), str(tmp_path))
 
 
+def test_an_output_is_replaced_only_by_a_complete_one_and_is_kept(spark, out):
+    report = out / "report"
+    write_delimited(spark.sql("SELECT 'old' AS a"), str(report))
+    with pytest.raises(PySparkException, match="broken"):
+        broken = spark.range(1).selectExpr("string(raise_error('broken')) AS a")
+        write_delimited(broken, str(report), replace=True)
+    assert read_parts(report) == (["a"], [["old"]])
+    write_delimited(spark.sql("SELECT array('new') AS a"), str(report), replace=True)
+    assert read_parts(report) == (["a"], [['["new"]']])
+    assert [read_parts(kept) for kept in (out / "_replaced").iterdir()] == [(["a"], [["old"]])]
+
+
 def test_a_report_is_sorted_across_its_files(spark, out, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(500).selectExpr("'x' AS value", "id * 7 % 500 AS key")
@@ -62,11 +75,12 @@ def pairs(spark, values):
     return spark.sql(f"SELECT int(col1) AS key, string(col2) AS value FROM VALUES {values}")
 
 
-@pytest.mark.parametrize("max_pieces", [2, 32])
-def test_merges_insert_update_and_delete(spark, out, max_pieces):
+@pytest.mark.parametrize("pieces_per_generation", [2, 16])
+def test_merges_insert_update_and_delete(spark, out, monkeypatch, pieces_per_generation):
+    monkeypatch.setattr("oncoweave.sinks.store.PIECES_PER_GENERATION", pieces_per_generation)
     loads = ["(1, 'a'), (2, 'b'), (NULL, 'n'), (5, 'e')", "(1, 'A'), (2, NULL), (3, 'c')"]
     for number, values in enumerate([*loads, "(2, 'back'), (3, NULL), (NULL, 'N')"]):
-        store = Store(spark, out, max_pieces)
+        store = Store(spark, out)
         with store.load(str(number)):
             store.merge("t", pairs(spark, values), ["key"], deleted=F.col("value").isNull())
     reopened = Store(spark, out)
@@ -74,6 +88,20 @@ def test_merges_insert_update_and_delete(spark, out, max_pieces):
     assert_rows(reopened.read("t"), [(1, "A"), (2, "back"), (None, "N"), (5, "e")])
 
 
+def test_many_loads_are_read_from_few_pieces(spark, out, monkeypatch):
+    monkeypatch.setattr("oncoweave.sinks.store.PIECES_PER_GENERATION", 2)
+    store = Store(spark, out)
+    for number in range(6):
+        with store.load(str(number)):
+            store.append("log", pairs(spark, f"({number}, 'x')"), split_by="value")
+            changes = pairs(spark, f"({number}, 'x'), ({number - 2}, NULL)")
+            store.merge("last_two", changes, ["key"], deleted=F.col("value").isNull())
+    log = Store(spark, out).read("log")
+    assert_rows(log, [(number, "x") for number in range(6)])
+    assert len({file.rsplit("/", 1)[0] for file in log.inputFiles()}) == 2
+    assert_rows(Store(spark, out).read("last_two"), [(4, "x"), (5, "x")])
+
+
 def test_a_failed_load_leaves_no_trace_and_can_be_repeated(spark, out):
     store = Store(spark, out)
     with store.load("first"):
@@ -107,6 +135,16 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_short_lived_scratch_removes_only_its_own_tables(spark):
+    def new_file():
+        return materialize(spark.range(1).coalesce(1)).inputFiles()[0]
+
+    lasting = new_file()
+    with short_lived_scratch():
+        passing = [new_file(), *concurrently(spark, [new_file])]
+    assert [files.exists(spark, file) for file in (lasting, *passing)] == [True, False, False]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
