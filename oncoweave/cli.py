@@ -34,6 +34,7 @@ def _filter(text: str) -> Filter:
     return Filter(column, operator, value.split(",") if operator == "in" else value)
 
 
+_SAVE_FORMATS = ("parquet", *DELIMITED_FORMATS)
 # For each parameter type: how its text is read, and what the help calls it.
 _READERS: dict[type, tuple[Callable[[str], Any], str]] = {
     str: (str, "TEXT"),
@@ -60,7 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder with the study's tables")
         command.add_argument("--save", metavar="FOLDER", help="save the result in this new folder")
-        command.add_argument("--save-as", choices=["parquet", *DELIMITED_FORMATS], default="parquet")
+        command.add_argument("--save-as", choices=_SAVE_FORMATS, default="parquet")
         _add_options(command, job)
     return parser
 

@@ -32,7 +32,7 @@ def collisions(names: Sequence[str]) -> list[str]:
 
 
 def suffix_shared(left: Sequence[str], right: Sequence[str]) -> tuple[list[str], list[str]]:
-    """Tell apart the names that two tables share, with ``_x`` on the left and ``_y`` on the right."""
+    """Mark the names that two tables share with ``_x`` on the left and ``_y`` on the right."""
     shared = {name.lower() for name in left} & {name.lower() for name in right}
     return (
         [f"{name}_x" if name.lower() in shared else name for name in left],

@@ -94,7 +94,7 @@ def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
 def where_any_present(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Keep the rows of a wide table in which at least one of the named columns is not null.
 
-    The test is hidden from the optimizer. Otherwise a later join would make it derive one constraint
+    The test is hidden from the optimizer. Otherwise a later join would make it derive a constraint
     for every subset of these columns that has been renamed, which for twenty is a million.
     """
     return computed_once(df, _present=any_present(names)).where("_present").drop("_present")

@@ -62,7 +62,8 @@ def _jump(walkers: DataFrame, everyone: DataFrame) -> DataFrame:
     """Extend each unfinished walk by that of the next node. An unknown next node ends the walk."""
     onward = everyone.selectExpr("node AS via", "struct(root, depth, root_facts, parent) AS ahead")
     # A finished walk looks itself up, so that not all of them meet under a null key.
-    joined = join_on(walkers.withColumn("via", F.coalesce("parent", "node")), onward, ["via"], "left")
+    walkers = walkers.withColumn("via", F.coalesce("parent", "node"))
+    joined = join_on(walkers, onward, ["via"], "left")
     return joined.withColumn("ahead", F.expr("IF(parent IS NULL, NULL, ahead)")).selectExpr(
         "node",
         "coalesce(ahead.root, root) AS root",

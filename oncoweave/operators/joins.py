@@ -45,7 +45,7 @@ def join_on(
 def matching(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], null_safe: bool = False
 ) -> DataFrame:
-    """The ``rows`` whose ``keys`` occur in ``others``, where they may repeat any number of times."""
+    """The ``rows`` whose ``keys`` occur in ``others``, however often they repeat there."""
     wanted = project_columns(others, keys).distinct()
     return join_on(rows, wanted, keys, "left_semi", null_safe)
 

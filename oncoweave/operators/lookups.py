@@ -150,7 +150,7 @@ def _code(df: DataFrame, name: str) -> Column:
 
 
 def _pick(code: Column, listed: dict[int, str | None], fill: Callable[[int], str | None]) -> Column:
-    """Look ``code`` up in a constant array that spans the listed codes; ``fill`` closes its gaps."""
+    """Look ``code`` up in a constant array over the listed codes; ``fill`` closes its gaps."""
     low, high = min(listed), max(listed)
     texts = text_array([listed.get(key, fill(key)) for key in range(low, high + 1)])
     return F.when(code.between(low, high), F.get(texts, (code - low).cast("int")))

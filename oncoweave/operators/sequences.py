@@ -61,7 +61,7 @@ class Ordering:
         return self._scan(df, name, F.min, self._neighbor(values, among), backward=True)
 
     def running_count(self, df: DataFrame, name: str, among: Column | None = None) -> DataFrame:
-        """Add the number of rows up to and including this one, or of those where ``among`` holds."""
+        """Add the count of rows up to and including this one, or of those ``among`` them."""
         step = F.lit(1) if among is None else F.when(among, 1).otherwise(0)
         before = self._scan(df, name, F.sum, step.cast("long"), backward=False)
         return before.withColumn(name, F.coalesce(name, F.lit(0)) + step)

@@ -18,8 +18,12 @@ def summarize_in_two_levels(
 ) -> DataFrame:
     """Aggregate ``df`` to one row: ``partial`` per group of tasks, then ``final`` over the groups.
 
-    Both are SQL aggregate expressions. A plain global aggregate would send the sketches of all input
-    tasks, of which there may be a million, to a single task.
+    Both are SQL aggregate expressions. A plain global aggregate would send the sketches of all
+    input tasks, of which there may be a million, to a single task.
     """
     groups = df.withColumn("_group", F.expr(f"spark_partition_id() DIV {FAN_IN}")).groupBy("_group")
-    return groups.agg(*map(F.expr, partial)).selectExpr(*final)
+    sketches = groups.agg(*map(F.expr, partial)).drop("_group")
+    # Not every kind of sketch can be merged from nothing. A summary of no rows ensures that there
+    # is one to merge, and grouping by a constant keeps empty partitions from taking part.
+    at_least_one = sketches.unionByName(df.limit(0).selectExpr(*partial))
+    return at_least_one.groupBy(F.lit(True).alias("_all")).agg(*map(F.expr, final)).drop("_all")

@@ -29,7 +29,7 @@ def export_table(
 
     The files go to a subfolder named for the table, and a rerun replaces them. ``sample`` keeps
     only the rows with exactly that sample code. ``columns`` replaces the table's own descriptions.
-    The result holds the written rows; empty text is null in it, as the files cannot tell them apart.
+    The result holds the written rows; as in the files, empty text and null are the same in it.
     """
     study = Study(spark, data_dir)
     spec = study.find(table)

@@ -75,12 +75,12 @@ def tumor_clone_reconstruction(
         "clone_no",
         "parent_clone_no",
         "clone_size",
-        "round(aggregate(fractions, 0D, (sum, x) -> sum + x) / size(fractions), 6) AS cell_fraction",
+        "round(aggregate(fractions, 0D, (a, b) -> a + b) / size(fractions), 6) AS cell_fraction",
     )
 
 
 def _cell_fractions(study: Study) -> DataFrame:
-    """Each current somatic call with its ``phase`` and its ``share`` of that phase's mean fraction."""
+    """Each current somatic call with its ``phase`` and its ``share`` of the phase's mean."""
     complete = having_gene(study.read(SEQUENCE_VARIANTS), study.lookups).where(all_present(LOCUS))
     calls = materialize(
         keep_last(having_biopsy(complete, SEQUENCE_VARIANTS), [*BIOPSY, *VARIANT])

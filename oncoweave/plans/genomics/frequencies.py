@@ -30,7 +30,7 @@ from oncoweave.workspace import collect_at_most, materialize_counted
 
 
 def gene_prevalence_by_subtype(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the share of each subtype's sequenced biopsies that have a reported variant in a gene."""
+    """Give the share of each subtype's sequenced biopsies with a reported variant in a gene."""
     study = Study(spark, data_dir)
     calls = having_biopsy(study.read(SEQUENCE_VARIANTS), SEQUENCE_VARIANTS)
     # The gene list bounds each set.

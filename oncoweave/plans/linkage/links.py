@@ -57,8 +57,8 @@ def libraries_to_link(
 ) -> DataFrame:
     """The ids of the libraries of one type and sample; an absent or empty filter keeps all."""
     typed = lookups.decode(libraries, "library_type_id", LIBRARY_TYPE, "library_type")
-    chosen = filter_equals(filter_equals(typed, "sample_code", sample), "library_type", library_type)
-    return chosen.select(*LIBRARY_COLUMNS)
+    of_type = filter_equals(typed, "library_type", library_type)
+    return filter_equals(of_type, "sample_code", sample).select(*LIBRARY_COLUMNS)
 
 
 def results_to_link(results: DataFrame, lookups: Lookups) -> DataFrame:
@@ -160,5 +160,5 @@ def link_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write_links(links: DataFrame, captions: dict[str, str], folder: str) -> DataFrame:
     links = materialize(links.select(*captions))
-    write_delimited(links, files.join(folder, "links"), "tsv", list(captions.values()), replace=True)
+    write_delimited(links, files.join(folder, "links"), header=[*captions.values()], replace=True)
     return links

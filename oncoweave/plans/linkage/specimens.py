@@ -55,7 +55,7 @@ def backfill_specimen_ids(
 
 
 def ambiguous_biopsy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the participants and dates with several primary specimens, which reports treat as one."""
+    """List the biopsies with several primary specimens, which the reports treat as one."""
     study = Study(spark, data_dir)
     primary = having_biopsy(current_specimens(study).where("parent_specimen_id IS NULL"), SPECIMENS)
     return (

@@ -39,8 +39,8 @@ def predict_call_reported(
 ) -> DataFrame:
     """Learn which variant calls get reported, and give every call its probability as ``score``.
 
-    The output folder gets the ``model``, for use with :func:`score_calls`, and ``metrics.json`` with
-    the area under the ROC curve on held-out participants.
+    The output folder gets the ``model``, for use with :func:`score_calls`, and ``metrics.json``
+    with the area under the ROC curve on held-out participants.
     """
     study = Study(spark, data_dir)
     calls = having_participant(study.read(SEQUENCE_VARIANTS))

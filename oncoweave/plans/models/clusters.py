@@ -41,7 +41,7 @@ def cluster_genomic_profiles(
 
 
 def _centers(members: DataFrame) -> DataFrame:
-    # Every member also counts under a null alteration, which makes that the cluster's largest count.
+    # Every member also counts under a null alteration, which thus has the cluster's size.
     return (
         members.selectExpr("cluster_no", "explode(array_append(alterations, NULL)) AS alteration")
         .groupBy("cluster_no", "alteration")

@@ -52,7 +52,7 @@ def predict_subtype_from_genomics(
 
 
 def score_biopsies(model: PipelineModel, biopsies: DataFrame) -> DataFrame:
-    """Add ``predicted_subtype`` to rows with ``alterations``, as ``biopsy_alterations`` gives them."""
+    """Add ``predicted_subtype`` to rows with ``alterations``, such as ``biopsy_alterations``."""
     predicted = F.get(text_array(CLASSES), F.col("prediction").cast("int"))
     return model.transform(biopsies).select(*biopsies.columns, predicted.alias("predicted_subtype"))
 

@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 
 def split_by_participant(label: str) -> Column:
-    """``unlabeled`` without a label; otherwise ``test`` for every fifth participant, else ``train``.
+    """A row's role: ``unlabeled``, ``test`` for every fifth participant, or else ``train``.
 
     Splitting by participant keeps one person's repeated findings out of both sides at once.
     """

@@ -66,12 +66,13 @@ def _profile(study: Study, table: TableSpec) -> DataFrame:
         hashed = f"IF({name} IS NULL, NULL, xxhash64({name}))"
         partial.append(f"count_if({name} IS NULL) AS {name}_nulls")
         partial.append(f"hll_sketch_agg({hashed}, {HLL_PRECISION}) AS {name}_values")
-        lines.append(f"'{name}', sum({name}_nulls), hll_union_agg({name}_values)")
-    stacked = f"stack({len(lines)}, {', '.join(lines)}) AS (column_name, nulls, sketch)"
-    return summarize_in_two_levels(rows, partial, ["sum(rows) AS rows", stacked]).selectExpr(
-        f"'{table.name}' AS source_table",
-        "column_name",
-        "coalesce(rows, 0) AS row_count",
-        "coalesce(nulls, 0) AS null_count",
-        "hll_sketch_estimate(sketch) AS distinct_estimate",
-    )
+        lines.append(
+            f"""struct(
+                '{table.name}' AS source_table,
+                '{name}' AS column_name,
+                sum(rows) AS row_count,
+                sum({name}_nulls) AS null_count,
+                hll_sketch_estimate(hll_union_agg({name}_values)) AS distinct_estimate)"""
+        )
+    summary = summarize_in_two_levels(rows, partial, [f"array({', '.join(lines)}) AS lines"])
+    return summary.select(F.inline("lines"))

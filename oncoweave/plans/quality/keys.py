@@ -24,7 +24,7 @@ CHECKED_TABLES = (*OBSERVATION_TABLES, SPECIMENS)
 def quarantine_bad_keys(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Split the observation tables and the specimens into valid and faulty rows, and list the faults.
+    """Split the observations and the specimens into valid and faulty rows, and list the faults.
 
     Each table is written in one pass to ``checked/<table>.parquet``, where every row lands whole in
     either ``part=valid`` or ``part=faulty``. A problem is ``missing`` or ``malformed``. With

@@ -18,11 +18,13 @@ _SHOWN_COLUMNS = """transform(
         place + 1 AS column_no,
         c.caption AS caption,
         c.data_index AS data_index,
-        try_element_at(filter(fields, f -> f.has_lookup AND f.name = c.data_index), -1) AS lookup))"""
+        try_element_at(filter(fields, f -> f.has_lookup AND f.name = c.data_index), -1) AS lookup
+    ))"""
 
 # The distinct forms in a response, and one null that stands for the response itself.
 _FORMS = """array_append(
-    array_distinct(filter(columns, c -> c.data_index IS NOT NULL AND c.caption IS NOT NULL)), NULL)"""
+    array_distinct(filter(columns, c -> c.data_index IS NOT NULL AND c.caption IS NOT NULL)),
+    NULL)"""
 
 
 def export_saved_responses(

@@ -59,7 +59,7 @@ def summary_row_accounting(
     """Count the input rows of the main report by table and fate.
 
     A row's fate is the first that applies of ``no_participant``, ``no_date``, ``unreported``,
-    ``off_panel`` and ``superseded``, and otherwise ``kept``. Each table's counts add up to its size.
+    ``off_panel`` and ``superseded``, and otherwise ``kept``. A table's counts add up to its size.
     """
     study = Study(spark, data_dir)
     settings = settings or SummarySettings()

@@ -28,7 +28,7 @@ def subtype_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         steps.where("before IS NOT NULL")
-        .groupBy(F.col("before.subtype").alias("from_subtype"), F.col("subtype").alias("to_subtype"))
+        .groupBy(F.expr("before.subtype AS from_subtype"), F.expr("subtype AS to_subtype"))
         .agg(
             F.count("*").alias("transitions"),
             F.count_distinct("participant").alias("participants"),

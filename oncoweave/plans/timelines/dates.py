@@ -30,14 +30,14 @@ from oncoweave.sources.tables import (
 def nearest_marker_date(spark: SparkSession, data_dir: str, max_days: int = 30) -> DataFrame:
     """Give each biopsy with a reported call the known subtype from the nearest marker date.
 
-    That date may be up to ``max_days`` before or after. A tie goes to the earlier one. Both kinds of
-    date share one timeline, so each biopsy only looks at its two neighbors.
+    That date may be up to ``max_days`` before or after. A tie goes to the earlier one. Both kinds
+    of date share one timeline, so each biopsy only looks at its two neighbors.
     """
     study = Study(spark, data_dir)
     sequenced = stack_tables(
-        having_biopsy(filter_reported(study.read(table)), table).selectExpr(*BIOPSY, "true AS called")
+        having_biopsy(filter_reported(study.read(table)), table).select(*BIOPSY)
         for table in (COPY_NUMBER_CALLS, SEQUENCE_VARIANTS)
-    )
+    ).withColumn("called", F.lit(True))
     typed = F.col("subtype").isNotNull()
 
     def look_both_ways(rows: DataFrame, timeline: Ordering) -> DataFrame:
@@ -87,9 +87,10 @@ def biopsy_episodes(spark: SparkSession, data_dir: str, max_gap_days: int = 14)
 
 
 def biopsies_without_report(spark: SparkSession, data_dir: str, max_days: int = 30) -> DataFrame:
-    """Find biopsies with marker results but no pathology report from that day to ``max_days`` later.
+    """Find biopsies with marker results but no pathology report to verify them against.
 
-    ``next_report_date`` is the participant's first report after that span, if there is one.
+    A report counts if it is dated from the biopsy's day to ``max_days`` later. ``next_report_date``
+    is the participant's first report after that span, if there is one.
     """
     study = Study(spark, data_dir)
     results = having_biopsy(study.read(RECEPTOR_RESULTS), RECEPTOR_RESULTS)

@@ -83,7 +83,7 @@ def select_cohort(
     """Select participants by latest known subtype, a required variant and an excluded gain.
 
     Any reported call of the participant counts, even an undated or superseded one. The id list is
-    written to the subfolder ``selection``, which ``cohort_summary_reports`` takes as ``members_dir``.
+    written to the subfolder ``selection``, a ``members_dir`` for ``cohort_summary_reports``.
     """
     study = Study(spark, data_dir)
     latest = (

@@ -28,7 +28,8 @@ def alteration_calls(study: Study) -> DataFrame:
         *shared, "IF(copy_number_result IN ('Gain', 'Loss'), copy_number_result, NULL) AS kind"
     )
     calls = study.lookups.label(variants.unionByName(copy_numbers), "gene_id", GENE, "gene")
-    return calls.selectExpr("participant_id", "collection_date", "gene || ' ' || kind AS alteration")
+    alteration = "gene || ' ' || kind AS alteration"
+    return calls.selectExpr("participant_id", "collection_date", alteration)
 
 
 def participant_alterations(study: Study) -> DataFrame:

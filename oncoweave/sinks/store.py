@@ -136,7 +136,7 @@ class Store:
         schema = rows.schema.toNullable().toDDL()
         stored = self._manifest.tables.setdefault(table, _Table(schema, keys))
         if (stored.schema, stored.keys) != (schema, keys):
-            raise ValueError(f"Table {table!r} is stored as {stored.schema} with keys {stored.keys}")
+            raise ValueError(f"Table {table!r} is stored as {stored.schema}, keys {stored.keys}")
         piece = f"{self._manifest.number:08d}-{uuid.uuid4().hex}"
         write_parquet(rows, files.join(self.folder, table, piece), split_by)
         stored.pieces[piece] = generation

@@ -47,7 +47,9 @@ class Study:
             # A file stream needs a folder or a pattern, so name a lone file by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
         # By default Spark passes over a file that is a week older than the newest one it has seen.
-        options = {"maxFileAge": "36500d"} | ({"maxFilesPerTrigger": max_files} if max_files else {})
+        options = {"maxFileAge": "36500d"}
+        if max_files:
+            options["maxFilesPerTrigger"] = str(max_files)
         reader = self.spark.readStream.schema(table.schema)
         return reader.load(path, **FILE_FORMATS[extension], **options)
 
@@ -61,7 +63,8 @@ class Study:
         if name in DECLARED_TABLES and namespace == _home_of(name):
             return DECLARED_TABLES[name]
         stored = self._load(self.spark.read, name, namespace)
-        return TableSpec(name, namespace, stored.schema.toDDL(), self.describe(name, stored.columns))
+        columns = self.describe(name, stored.columns)
+        return TableSpec(name, namespace, stored.schema.toDDL(), columns)
 
     def describe(self, name: str, columns: Sequence[str]) -> tuple[ColumnDescription, ...]:
         """The catalog's descriptions of those of a table's ``columns`` that are visible.

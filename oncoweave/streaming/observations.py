@@ -64,7 +64,7 @@ def stream_current_marker_results(
     rows = having_marker(study.stream(RECEPTOR_RESULTS, pace.max_files), study.lookups)
     current = last_results(having_biopsy(rows, RECEPTOR_RESULTS)).drop("raw_status")
     store = Store(spark, output_folder(spark, output_dir, "stream_current_marker_results"))
-    run_into_store(current, store, lambda changed: store.merge("results", changed, RESULT_KEY), pace)
+    run_into_store(current, store, lambda rows: store.merge("results", rows, RESULT_KEY), pace)
     return store.read("results")
 
 
@@ -84,7 +84,9 @@ def stream_daily_intake(
     has_biopsy = all_present(BIOPSY)
     late = days_between("biopsy_date", "entered_at") > overdue_days
     entries = stack_tables(
-        with_keys(study.stream(table, pace.max_files).where("entered_at IS NOT NULL"), table).select(
+        with_keys(study.stream(table, pace.max_files), table)
+        .where("entered_at IS NOT NULL")
+        .select(
             F.lit(table.name).alias("source_table"),
             F.col("entered_at").cast("date").alias("entry_day"),
             (~has_biopsy).alias("faulty"),

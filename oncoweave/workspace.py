@@ -100,7 +100,7 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
-    """Fetch a result that is small by nature, and fail rather than run out of memory if it is not."""
+    """Fetch a result that is small by nature, and fail clearly if it turns out not to be."""
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"There are more than {limit} {what}")

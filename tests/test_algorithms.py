@@ -64,7 +64,8 @@ def test_roots_of_long_chains_circles_and_unknown_parents(spark, rng):
 
 def test_components_of_paths_stars_and_random_edges(spark, rng):
     edges = [*pairwise(range(60)), *pairwise(rng.sample(range(100, 200), 100))]
-    edges += [(399, n) for n in range(300, 340)] + [(500, 500), (0, 1), (1, 0), (10**18, 10**18 + 1)]
+    edges += [(399, n) for n in range(300, 340)]
+    edges += [(500, 500), (0, 1), (1, 0), (10**18, 10**18 + 1)]
     edges += [(rng.randrange(600, 800), rng.randrange(600, 800)) for _ in range(110)]
     groups = {}
     for a, b in edges:
@@ -131,7 +132,8 @@ def test_similar_sets_misses_no_pair(spark, rng, threshold):
 
 
 def test_frequent_itemsets(spark, rng):
-    baskets = [rng.sample(["a", "a;b", "b", "c", "é", "", "g"], rng.randint(0, 6)) for _ in range(80)]
+    items = ["a", "a;b", "b", "c", "é", "", "g"]
+    baskets = [rng.sample(items, rng.randint(0, 6)) for _ in range(80)]
     counts = Counter(
         subset
         for basket in baskets

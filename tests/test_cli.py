@@ -41,7 +41,10 @@ def test_a_job_runs_with_filters_and_saves_its_result(spark, study, out):
 
 @pytest.mark.parametrize(
     ("options", "complaint"),
-    [(["--table", "absent"], "Unknown table"), (["--filters", "status like x"], "Unknown operator")],
+    [
+        (["--table", "absent"], "Unknown table"),
+        (["--filters", "status like x"], "Unknown operator"),
+    ],
 )
 def test_mistakes_are_explained(spark, study, capsys, options, complaint):
     with pytest.raises(SystemExit, match="2"):

@@ -66,7 +66,8 @@ def test_an_undeclared_table_is_exported_as_the_catalog_describes_it(spark, stud
 
 def test_a_study_may_mix_file_formats(spark, study, tmp_path):
     folder = tmp_path / "mixed"
-    Study(spark, study.path).read(LOOKUP_ENTRIES).write.orc(str(folder / "lists/lookup_entries.orc"))
+    entries = Study(spark, study.path).read(LOOKUP_ENTRIES)
+    entries.write.orc(str(folder / "lists/lookup_entries.orc"))
     header = "row_ord,participant_id,document_date,doc_type_id,file_name,description,entered_at"
     line = '1,007,2020/01/01,2,a.pdf,"two ""short""\nlines",2020-03-08 02:30:00'
     (folder / "document_store.csv").write_bytes(f"{header}\r\n{line}\r\n".encode())
@@ -137,11 +138,11 @@ def test_links_are_distinct_raw_and_written(spark, study, out, match_missing):
         result("100", "PR", "Positive", "2020/01/01"),
         *(result(who, "PR", "Positive") for who in ("101", "102", "104")),
     )
-    expected = [("100", DAY, "L1", "X1", "ER", status) for status in ("Negative", "High Expression")]
+    expected = [("100", DAY, "L1", "X1", "ER", raw) for raw in ("Negative", "High Expression")]
     expected += [("101", DAY, "L3", None, "PR", "Positive")] * match_missing
     assert_rows(link_samples(spark, study.path, out, match_missing=match_missing), expected)
     header, written = read_parts(out / "links")
-    assert header == "Participant ID,Collection Date,Library ID,Specimen ID,Marker,Status".split(",")
+    assert ",".join(header) == "Participant ID,Collection Date,Library ID,Specimen ID,Marker,Status"
     assert bag(written) == bag(as_text(expected))
 
 

@@ -61,7 +61,8 @@ def test_call_model_ranks_reported_calls_first(spark, samples, out):
 def test_every_call_with_a_participant_gets_a_score(spark, awkward_study):
     scores = predict_call_reported(spark, awkward_study)
     calls = f"SELECT row_ord FROM ({statement('variant_rows')}) WHERE participant IS NOT NULL"
-    assert_rows(scores.where("score BETWEEN 0 AND 1").select("row_ord"), query(awkward_study, calls))
+    scored = scores.where("score BETWEEN 0 AND 1").select("row_ord")
+    assert_rows(scored, query(awkward_study, calls))
 
 
 def test_held_out_decisions_do_not_influence_scores(spark, study):
@@ -72,7 +73,8 @@ def test_held_out_decisions_do_not_influence_scores(spark, study):
 
 def test_clusters_are_settled_and_tighter_than_one_group(spark, samples, out):
     data = str(samples / "sf0.01")
-    members = frame(cluster_genomic_profiles(spark, data, out)).set_index("participant").sort_index()
+    members = frame(cluster_genomic_profiles(spark, data, out))
+    members = members.set_index("participant").sort_index()
     pairs = pd.DataFrame(query(data, statement("participant_alterations")))
     profiles = pd.crosstab(pairs[0], pairs[1])
     assert members.alteration_count.to_dict() == profiles.sum(axis=1).to_dict()

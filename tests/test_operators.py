@@ -109,7 +109,8 @@ def test_row_slices(spark):
 
 def test_renaming_is_simultaneous_and_checked(spark):
     rows = spark.sql("SELECT 1 AS a, 2 AS b")
-    assert columns.rename_columns(rows, {"a": "b", "b": "c.d"}).first().asDict() == {"b": 1, "c.d": 2}
+    renamed = columns.rename_columns(rows, {"a": "b", "b": "c.d"})
+    assert renamed.first().asDict() == {"b": 1, "c.d": 2}
     with pytest.raises(ValueError, match="collide"):
         columns.rename_columns(rows, {"a": "B"})
     with pytest.raises(ValueError, match="Unknown column"):

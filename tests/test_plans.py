@@ -14,7 +14,8 @@ from oncoweave.sources.study import Study
 
 @pytest.fixture
 def plan_of(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "99"})
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    configure({"spark.sql.debug.maxToStringFields": "99"})
 
     def explain(df) -> str:
         df.explain()
@@ -51,7 +52,8 @@ def test_decoding_and_label_filters_move_no_rows(spark, data, plan_of):
 
 
 def test_a_stratum_is_trimmed_before_it_is_shuffled(spark, data, plan_of):
-    assert re.search(r"WindowGroupLimit.*50, Partial", plan_of(stratified_review_sample(spark, data)))
+    plan = plan_of(stratified_review_sample(spark, data))
+    assert re.search(r"WindowGroupLimit.*50, Partial", plan)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

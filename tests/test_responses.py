@@ -25,7 +25,8 @@ def response(number, text, year=2020, table="receptor_results"):
 
 def test_only_exactly_one_well_formed_object_is_sound(spark, study):
     good = body([{"a": 1}])
-    sound = [good, f" \n{good}\n", body([]), body([{"a": [1, {}]}]), good[:-1] + ', "checksum": "x"}']
+    sound = [good, f" \n{good}\n", body([]), body([{"a": [1, {}]}])]
+    sound += [good[:-1] + ', "checksum": "x"}']
     unsound = [good + good, good + ",{}", f"[{good}]", good.replace('"', "'"), good[:-1]]
     unsound += [good.replace("1", "NaN"), good.replace("1", "01"), good.replace("}]", "},]")]
     unsound += [body([], [1]), body([], [], [None]), '{"rows": []}', good + ',{"checksum": 0}] x']

@@ -68,7 +68,8 @@ def test_late_rows_and_restarts_do_not_matter(spark, study, out, monkeypatch, na
     if name == "stream_new_variant_alerts":
         expected = query(study.path, statement(name))
         assert_rows(final.drop("row_ord", "biopsy_date"), [row[:-2] for row in expected])
-        calls = f"SELECT {', '.join(final.columns)} FROM ({statement('variant_rows')}) WHERE reported"
+        names = ", ".join(final.columns)
+        calls = f"SELECT {names} FROM ({statement('variant_rows')}) WHERE reported"
         assert set(map(tuple, final.collect())) <= set(query(study.path, calls))
     else:
         assert assert_matches_sql(final, study.path, name) > 0

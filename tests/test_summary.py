@@ -163,7 +163,8 @@ def test_single_report_is_named_for_its_participant(spark, case, out):
 
 def test_a_rerun_leaves_one_report_per_listed_participant(spark, case, out):
     listed = ["100", " 0100", "101", "105", "x"]
-    case.add("cohort_members", *({"participant_id": who, "cohort": "tumor_board"} for who in listed))
+    lines = [{"participant_id": who, "cohort": "tumor_board"} for who in listed]
+    case.add("cohort_members", *lines)
     for leftover in ("participant=100", "participant=999"):
         (out / "participants" / leftover).mkdir(parents=True)
         (out / "participants" / leftover / "part-0.csv").write_text("Date\ncut off")
