@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import Any, get_args, get_origin, get_type_hints
 
+from oncoweave.errors import DataQualityError
 from oncoweave.formats import DELIMITED_FORMATS
 from oncoweave.functions.status import Vocabulary
 from oncoweave.jobs import Job, find_jobs
@@ -77,6 +78,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = job(build_session(), **options)
     except ValueError as mistake:
         parser.error(str(mistake))
+    except DataQualityError as finding:
+        parser.exit(1, f"{parser.prog}: {finding}\n")
     if not path:
         result.show()
     elif file_format == "parquet":

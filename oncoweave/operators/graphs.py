@@ -14,6 +14,9 @@ from oncoweave.operators.columns import stack_tables
 from oncoweave.operators.joins import join_on
 from oncoweave.workspace import materialize, materialize_measured
 
+# The steps taken per pass. They share the table that they look into, and mean fewer written passes.
+HOPS = 3
+
 
 def trace_roots(nodes: DataFrame) -> DataFrame:
     """Follow each node's chain of parents to the last node that is in the table.
@@ -22,8 +25,8 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
     has ``node``, ``root``, the ``depth`` below it and ``root_facts``. The last three are null for a
     node whose chain runs into a circle.
 
-    In each pass an unfinished node takes over the progress of three nodes ahead of it, one after
-    the other, which makes its reach four times as long.
+    In each pass an unfinished node takes over the progress of ``HOPS`` nodes ahead of it, one
+    after the other, which multiplies its reach.
     """
     step = nodes.selectExpr("node", "node AS root", "0L AS depth", "facts AS root_facts", "parent")
     finished = []
@@ -39,7 +42,7 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
         # A chain that ends has a node at every depth, so beyond a gap there are only circles.
         if depths["unfinished"] is None or depths["unfinished"] > depths["finished"] + 1:
             return stack_tables([*finished, unfinished.select("node")]).drop("parent")
-        step = reduce(_jump, [everyone] * 3, unfinished)
+        step = reduce(_jump, [everyone] * HOPS, unfinished)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -78,11 +81,12 @@ def _lowest_neighbors(links: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move the lower end of each link on to that node's own lowest neighbor."""
+    """Move the lower end of each link on to that node's own lowest neighbor, ``HOPS`` times."""
     onward = _lowest_neighbors(links).withColumnRenamed("node", "other")
-    return join_on(links, onward, ["other"], "left").selectExpr(
-        "node", "coalesce(lowest, other) AS other"
-    )
+    for _ in range(HOPS):
+        moved = join_on(links, onward, ["other"], "left")
+        links = moved.selectExpr("node", "coalesce(lowest, other) AS other")
+    return links
 
 
 def _small_star(links: DataFrame) -> DataFrame:

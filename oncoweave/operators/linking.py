@@ -83,9 +83,12 @@ class Linkage:
         vague = self._join(ids, placeholders, self.specimen, how="left_semi")
         vague_dates = self._join(dates, placeholders, self.specimen, how="left_semi")
         result_dates = results.select(self.participant, self.date).distinct()
-        possible = self._join(result_dates, vague, self.participant)
+        pairs = vague.select(self.participant, self.specimen).distinct()
+        possible = self._join(result_dates, pairs, self.participant)
         confirmed = self._join(possible, vague_dates, self.specimen, self.date, how="left_semi")
-        return self._join(real, dates, self.specimen).unionByName(confirmed)
+        return self._join(real, dates, self.specimen).unionByName(
+            self._join(confirmed, vague, self.participant, self.specimen)
+        )
 
     def _join(self, rows: DataFrame, side: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
         return join_on(rows, side, keys, how, self.null_safe)

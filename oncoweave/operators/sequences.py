@@ -60,11 +60,15 @@ class Ordering:
         """Like :meth:`previous`, from the nearest later row."""
         return self._scan(df, name, F.min, self._neighbor(values, among), backward=True)
 
+    def running_total(self, df: DataFrame, name: str, amount: Column) -> DataFrame:
+        """Add the sum of a whole, non-null ``amount`` up to and including this row."""
+        before = self._scan(df, name, F.sum, amount.cast("long"), backward=False)
+        return before.withColumn(name, F.coalesce(name, F.lit(0)) + amount)
+
     def running_count(self, df: DataFrame, name: str, among: Column | None = None) -> DataFrame:
         """Add the count of rows up to and including this one, or of those ``among`` them."""
         step = F.lit(1) if among is None else F.when(among, 1).otherwise(0)
-        before = self._scan(df, name, F.sum, step.cast("long"), backward=False)
-        return before.withColumn(name, F.coalesce(name, F.lit(0)) + step)
+        return self.running_total(df, name, step)
 
     def _neighbor(self, values: Sequence[str], among: Column | None) -> Column:
         row = F.struct(self.order, *values)

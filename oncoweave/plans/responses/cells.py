@@ -11,19 +11,11 @@ from oncoweave.sources.study import Study
 from oncoweave.sources.tables import SAVED_RESPONSES
 from oncoweave.workspace import concurrently, materialize, output_folder
 
-# Each visible column with the last field description of that name that has a lookup.
-_SHOWN_COLUMNS = """transform(
-    filter(columns, c -> NOT c.hidden),
-    (c, place) -> struct(
-        place + 1 AS column_no,
-        c.caption AS caption,
-        c.data_index AS data_index,
-        try_element_at(filter(fields, f -> f.has_lookup AND f.name = c.data_index), -1) AS lookup
-    ))"""
-
 # The distinct forms in a response, and one null that stands for the response itself.
 _FORMS = """array_append(
-    array_distinct(filter(columns, c -> c.data_index IS NOT NULL AND c.caption IS NOT NULL)),
+    array_distinct(transform(
+        filter(columns, c -> c.data_index IS NOT NULL AND c.caption IS NOT NULL),
+        c -> struct(c.data_index, c.caption, c.hidden))),
     NULL)"""
 
 
@@ -39,13 +31,14 @@ def export_saved_responses(
     study = Study(spark, data_dir)
     folder = output_folder(spark, output_dir, "export_saved_responses")
     parsed = materialize(parse_responses(study.read(SAVED_RESPONSES)))
+    shown = parsed.withColumn("shown", F.expr("filter(columns, c -> NOT c.hidden)"))
     cells = (
-        response_rows(parsed.withColumn("shown", F.expr(_SHOWN_COLUMNS)), "shown")
-        .select("response_id", "source_table", "row_no", "row", F.inline("shown"))
-        .withColumn("cell", row_value(F.col("data_index")))
+        response_rows(shown, "shown")
+        .selectExpr("*", "posexplode(shown) AS (place, c)")
+        .withColumn("cell", row_value(F.col("c.data_index")))
     )
-    decoded = study.lookups.decode_by_row(cells, "cell", F.col("lookup")).select(
-        "response_id", "source_table", "row_no", "column_no", "caption", "cell"
+    decoded = study.lookups.decode_by_row(cells, "cell", F.col("c.lookup")).selectExpr(
+        "response_id", "source_table", "row_no", "place + 1 AS column_no", "c.caption", "cell"
     )
     written, _ = concurrently(
         spark,

@@ -16,7 +16,6 @@ from oncoweave.sources.responses import (
     read_response_files,
     response_rows,
     row_value,
-    typed_rows,
     unsound_responses,
 )
 from oncoweave.sources.study import Study
@@ -79,17 +78,6 @@ def ingest_saved_responses(
     return store.read("rows")
 
 
-def ingest_envelopes(
-    spark: SparkSession,
-    data_dir: str,
-    table: str = "copy_number_calls",
-    json_dir: str | None = None,
-) -> DataFrame:
-    """Read the rows of any table's saved responses in that table's own columns and types."""
-    study = Study(spark, data_dir)
-    return typed_rows(parse_responses(responses_of(study, table, json_dir)), study.find(table))
-
-
 def _typed_marker_rows(parsed: DataFrame) -> DataFrame:
     return response_rows(parsed).select(
         "response_id",

@@ -167,6 +167,8 @@ class SummaryBuilder:
         rows = self.lookups.where_label(rows, member.name, member.lookup, assay.panel.members)
         if self.settings.id_range:
             rows = filter_range(rows, participant_number("participant_id"), *self.settings.id_range)
+        if (listed := self.settings.participants) is not None:
+            rows = rows.where(participant_number("participant_id").isin(*listed))
         return rows
 
     def _long_form(self, assay: Assay, source: RowSource) -> DataFrame:

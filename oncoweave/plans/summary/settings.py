@@ -30,7 +30,11 @@ class Panel:
 
 @dataclass(frozen=True)
 class SummarySettings:
-    """The three panels, the status vocabulary and an optional half-open range of participants."""
+    """The three panels and the status vocabulary.
+
+    The report covers everyone unless ``id_range``, which excludes its upper end, or the list
+    ``participants`` narrows it down.
+    """
 
     markers: Panel = Panel(MARKER_PANEL, ("status",))
     copy_numbers: Panel = Panel(COPY_NUMBER_PANEL, ("copy_number_result",), reported_only=True)
@@ -39,12 +43,15 @@ class SummarySettings:
     )
     vocabulary: Vocabulary = STANDARD_VOCABULARY
     id_range: tuple[int, int] | None = None
+    participants: Sequence[int] | None = None
 
     def __post_init__(self):
         if self.markers.reported_only:
             raise ValueError("Marker results have no reported flag")
         if self.id_range is not None and [type(end) for end in self.id_range] != [int, int]:
             raise ValueError(f"id_range must be two integers, not {self.id_range!r}")
+        if not all(isinstance(number, int) for number in self.participants or ()):
+            raise ValueError(f"participants must be a list of integers, not {self.participants!r}")
 
     @classmethod
     def from_dict(cls, overrides: Mapping[str, Any]) -> SummarySettings:

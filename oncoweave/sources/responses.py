@@ -11,10 +11,8 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from oncoweave.operators.columns import computed_once
-from oncoweave.specs import TableSpec
 
 # Descriptor fields are variants so that "true" stays apart from true, and 7 from "7".
 BODY_SCHEMA = """
@@ -45,8 +43,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """Parse each response once, however often it was saved.
 
     A body is ``sound`` if it is exactly one JSON object whose ``columnModel``, ``metaData.fields``
-    and ``rows`` are arrays of objects. A sound response gets ``columns``, ``fields`` and ``rows``;
-    any other keeps its ``body`` for the quarantine.
+    and ``rows`` are arrays of objects. A sound response gets ``rows`` and ``columns``, which has
+    each column's ``data_index``, ``caption``, ``hidden`` and ``lookup``. Any other keeps its
+    ``body`` for the quarantine.
     """
     # from_json ignores whatever follows the first value. Inside an array that ends in a marker,
     # text after the object either breaks the parse or shows up as a further element.
@@ -67,8 +66,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "fetched_at",
         "sound",
         F.when(~sound, F.col("body")).alias("body"),
-        F.when(sound, F.transform(model, _column_description)).alias("columns"),
-        F.when(sound, F.transform(fields, _field_description)).alias("fields"),
+        F.when(sound, _column_descriptions(model, fields)).alias("columns"),
         F.when(sound, rows).alias("rows"),
     )
 
@@ -94,35 +92,31 @@ def row_value(key: Column | str) -> Column:
     return F.try_element_at("row", F.lit(key))
 
 
-def typed_rows(parsed: DataFrame, table: TableSpec) -> DataFrame:
-    """Response rows as the visible columns of ``table``; a value of the wrong type is null."""
-    types = StructType.fromDDL(table.schema)
-    values = [
-        row_value(column.name).try_cast(types[column.name].dataType).alias(column.name)
-        for column in table.columns
-        if not column.hidden
-    ]
-    return response_rows(parsed).select("response_id", "row_no", *values)
-
-
 def _if_type(value: Column, sql_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == sql_type, value.try_cast(sql_type))
 
 
-def _column_description(element: Column) -> Column:
-    return F.struct(
-        _if_type(element["dataIndex"], "STRING").alias("data_index"),
-        _if_type(element["header"], "STRING").alias("caption"),
-        _if_type(element["hidden"], "BOOLEAN").eqNullSafe(True).alias("hidden"),
-    )
+def _column_descriptions(model: Column, fields: Column) -> Column:
+    """Each element of the column model, with the last lookup that ``fields`` give for its name."""
 
+    def has_lookup_for(field: Column, name: Column) -> Column:
+        is_object = F.schema_of_variant(field["lookup"]).startswith("OBJECT")
+        return is_object.eqNullSafe(True) & (_if_type(field["name"], "STRING") == name)
 
-def _field_description(element: Column) -> Column:
-    lookup = element["lookup"]
-    return F.struct(
-        _if_type(element["name"], "STRING").alias("name"),
-        F.schema_of_variant(lookup).startswith("OBJECT").alias("has_lookup"),
-        F.try_variant_get(lookup, "$.schema", "string").alias("list_schema"),
-        F.try_variant_get(lookup, "$.queryName", "string").alias("list_name"),
-        F.try_variant_get(lookup, "$.keyColumn", "string").alias("key"),
-    )
+    def lookup(field: Column) -> Column:
+        parts = {"list_schema": "$.schema", "list_name": "$.queryName", "key": "$.keyColumn"}
+        return F.struct(
+            *(F.try_variant_get(field["lookup"], at, "string").alias(n) for n, at in parts.items())
+        )
+
+    def describe(element: Column) -> Column:
+        name = _if_type(element["dataIndex"], "STRING")
+        lookups = F.transform(F.filter(fields, lambda field: has_lookup_for(field, name)), lookup)
+        return F.struct(
+            name.alias("data_index"),
+            _if_type(element["header"], "STRING").alias("caption"),
+            _if_type(element["hidden"], "BOOLEAN").eqNullSafe(True).alias("hidden"),
+            F.try_element_at(lookups, F.lit(-1)).alias("lookup"),
+        )
+
+    return F.transform(model, describe)

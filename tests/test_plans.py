@@ -33,7 +33,7 @@ def test_the_main_report_needs_two_shuffles_and_no_join(spark, data, plan_of):
     study = Study(spark, data)
     plan = plan_of(SummaryBuilder(study.lookups).build(study.read))
     assert plan.count("Exchange") == 2
-    assert "Join" not in plan and "Python" not in plan
+    assert "Join" not in plan and "Python" not in plan and "from_json" not in plan
     assert len(re.findall(r"PushedFilters: \[[^\n]*In\((?:marker|gene)_id", plan)) == 3
     assert plan.count("EqualTo(reported,true)") == 2
     assert "notes" not in plan and "allele_fraction" not in plan

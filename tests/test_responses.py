@@ -3,13 +3,17 @@
 import json
 from datetime import datetime
 
+from oncoweave.operators import sequences
+from oncoweave.plans.extracts.columns import decode_lookups
 from oncoweave.plans.responses.cells import export_saved_responses
+from oncoweave.plans.responses.conversion import ingest_envelopes, lookup_entries_from
 from oncoweave.plans.responses.ingest import ingest_saved_responses
 from oncoweave.plans.responses.upsert import upsert_marker_results
 from oncoweave.sinks.store import Store
-from oncoweave.sources.responses import parse_responses
+from oncoweave.sources.responses import parse_responses, read_response_files
 from oncoweave.sources.study import Study
 from oncoweave.sources.tables import SAVED_RESPONSES
+from oncoweave.specs import Lookup
 from tests.comparison import assert_rows
 from tests.studies import result
 
@@ -77,6 +81,33 @@ def test_a_folder_of_files_is_loaded_once(spark, study, out, tmp_path):
     assert_rows(Store(spark, out).read("quarantine").select("body"), [('{"rows": [',)])
 
 
+def test_a_study_can_be_built_from_saved_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sequences, "CROWD_LIMIT", 1)
+    labels = [{"id": 1, "display_name": "Old"}, {"id": 1, "display_name": "ER"}]
+    labels += [{"id": 2, "display_name": None}, {"id": 3}]
+    bodies = {
+        "markers/list.json": body(labels),
+        "results/1.json": body([{"participant_id": 100, "marker_id": 1}, {"marker_id": "2"}]),
+        "results/2.json": body([]),
+        "results/10.json": body([{"marker_id": 3}, {"marker_id": 9}, {"marker_id": "x"}]),
+    }
+    for name, text in bodies.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+
+    built = tmp_path / "built"
+    results = ingest_envelopes(spark, built, "receptor_results", str(tmp_path / "results"))
+    results.write.parquet(str(built / "receptor_results.parquet"))
+    markers = read_response_files(spark, str(tmp_path / "markers"), "marker")
+    entries = lookup_entries_from(markers, Lookup("marker", "lists", "marker/id"))
+    entries.write.parquet(str(built / "lookup_entries.parquet"))
+    decoded = decode_lookups(spark, built, "receptor_results")
+    assert_rows(
+        decoded.select("row_ord", "participant_id", "marker_id"),
+        [(1, "100", "ER"), (2, None, None), (3, None, "3"), (4, None, "9"), (5, None, None)],
+    )
+
+
 def test_upsert_can_be_repeated_and_takes_later_responses(spark, study, out):
     entered = datetime(2021, 1, 1)
     study.add("receptor_results", *(result(n, "ER", "stored", entered_at=entered) for n in "123"))

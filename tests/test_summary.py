@@ -119,7 +119,8 @@ def test_other_panels_and_value_columns(spark, case):
             "markers": {"members": ["ER", "EGFR"], "values": ["Status", "percent_stained"]},
             "copy_numbers": {"members": ["ERBB2"], "reported_only": False},
             "variants": {"members": []},
-            "id_range": [100, 101],
+            "id_range": [100, 102],
+            "participants": [100, 104],
         }
     )
     assert filled_cells(participant_summary(spark, case.path, settings=settings)) == {
