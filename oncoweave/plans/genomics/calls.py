@@ -12,9 +12,9 @@ from oncoweave.functions.text import place_in
 from oncoweave.operators.columns import any_present
 from oncoweave.operators.dedupe import last_present
 from oncoweave.operators.pivot import pivot_sparse
-from oncoweave.plans.summary.builder import KEY_CAPTIONS
 from oncoweave.plans.views.observations import (
     BIOPSY,
+    BIOPSY_CAPTIONS,
     VARIANT,
     current_copy_numbers,
     current_variants,
@@ -82,7 +82,7 @@ def copy_number_matrix(
     cells = cells.select(*BIOPSY, "gene", column_no, "copy_number_result")
     matrix = pivot_sparse(cells, BIOPSY, "column_no", "copy_number_result", len(genes))
     path = files.join(output_folder(spark, output_dir, "copy_number_matrix"), "matrix")
-    write_delimited(matrix, path, "tsv", [*KEY_CAPTIONS, *genes], replace=True)
+    write_delimited(matrix, path, "tsv", [*BIOPSY_CAPTIONS, *genes], replace=True)
     return cells
 
 

@@ -2,12 +2,14 @@
 
 Variants of one clone are in the same cells, so their cell fractions rise and fall together, and a
 clone is never in more cells than its ancestor. The method is a coarse screen built on those two
-facts. It does not weigh read depth, so a missed call can split a variant off from its clone.
+facts; it does not weigh read depth or compare alternative trees.
 
 1. An allele fraction becomes a *cell fraction* by correcting for the biopsy's purity and the gene's
    copy number.
 2. A participant's biopsies are divided into at most ``PHASES`` consecutive phases.
-3. In each phase a variant has a level: absent, minor, major or clonal.
+3. In each phase a variant has a level: absent, minor, major or clonal. Calls get missed, so a
+   variant counts as present between two sightings, and one that is clonal in most biopsies is on
+   the *trunk*, that is, clonal throughout.
 4. Variants with the same levels in all phases are a clone.
 5. A clone's parent is the smallest other clone that is at least as high in every phase.
 
@@ -17,9 +19,10 @@ participant, and there are fewer than ``4 ** PHASES`` of those.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oncoweave.functions.measurements import as_fraction
 from oncoweave.operators.columns import all_present
 from oncoweave.operators.dedupe import keep_last
 from oncoweave.operators.joins import join_on
@@ -42,60 +45,43 @@ PHASES = 3
 MAJOR, CLONAL = 0.3, 0.7
 MIN_PURITY = 0.2
 
-_FRACTION = "IF(allele_fraction > 1, allele_fraction / 100, allele_fraction)"
-
-# Among the clones that rank before this one and contain it, the last is the smallest.
-_WITH_PARENTS = """transform(clones, (clone, place) -> struct(
-    place + 1 AS clone_no,
-    array_max(transform(clones, (other, rank) -> IF(
-        rank < place AND array_min(zip_with(other.levels, clone.levels, (a, b) -> a >= b)),
-        rank + 1,
-        NULL))) AS parent_clone_no,
-    clone.size AS clone_size,
-    clone.levels AS levels,
-    clone.fractions AS clone_fractions))"""
-
 
 def tumor_clone_reconstruction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Assign each participant's somatic variants to clones, and give each clone its parent.
 
-    Clones are numbered from 1, the largest first, so a parent has a lower number than its children.
-    A clone without a parent is a founder; several founders suggest unrelated tumors or a swapped
-    sample. ``cell_fraction`` is the variant's mean over the phases. The tree, with each clone's
-    course over the phases, is also written to ``clones.parquet``.
+    Clones are numbered from 1, the most widespread first, so a parent has a lower number than its
+    children. A clone without a parent is a founder; several founders suggest unrelated tumors or a
+    swapped sample. ``cell_fraction`` is the variant's mean over the biopsies that show it. The
+    tree, with each clone's course over the phases, is also written to ``clones.parquet``.
     """
     courses = materialize(_courses(_cell_fractions(Study(spark, data_dir))))
     folder = output_folder(spark, output_dir, "tumor_clone_reconstruction")
     clones = publish_table(_clone_trees(courses), folder, "clones")
-    return join_on(courses, clones, ["participant", "levels"]).selectExpr(
-        "participant",
-        *VARIANT,
-        "clone_no",
-        "parent_clone_no",
-        "clone_size",
-        "round(aggregate(fractions, 0D, (a, b) -> a + b) / size(fractions), 6) AS cell_fraction",
+    return join_on(courses, clones, ["participant", "levels"]).select(
+        "participant", *VARIANT, "clone_no", "parent_clone_no", "clone_size", "cell_fraction"
     )
 
 
 def _cell_fractions(study: Study) -> DataFrame:
-    """Each current somatic call with its ``phase`` and its ``share`` of the phase's mean."""
+    """Each current somatic call with its biopsy's ``phase`` and its share of tumor ``cells``."""
     complete = having_gene(study.read(SEQUENCE_VARIANTS), study.lookups).where(all_present(LOCUS))
     calls = materialize(
         keep_last(having_biopsy(complete, SEQUENCE_VARIANTS), [*BIOPSY, *VARIANT])
-        .where("result_type = 'Somatic' AND allele_fraction > 0 AND allele_fraction <= 100")
-        .selectExpr(*BIOPSY, *VARIANT, f"{_FRACTION} AS fraction")
+        .where("result_type = 'Somatic'")
+        .select(*BIOPSY, *VARIANT, as_fraction("allele_fraction").alias("fraction"))
+        .where("fraction > 0")
     )
     copies = current_copy_numbers(study).where("copy_number BETWEEN 0 AND 1000")
     calls_with_copies = join_on(
         calls, copies.select(*BIOPSY, "gene", "copy_number"), [*BIOPSY, "gene"], "left"
     )
-    # One mutated copy among all copies of the locus in tumor and normal cells.
+    # One mutated copy among all copies of the locus in tumor and normal cells. Decimals add up the
+    # same in any order, so that no level depends on partitioning.
     alleles = "purity * greatest(coalesce(copy_number, 2), 1) + 2 * (1 - purity)"
-    return join_on(calls_with_copies, _phased_biopsies(calls), BIOPSY).withColumn(
-        "share", F.expr(f"least(1, fraction * ({alleles}) / purity) / phase_size")
-    )
+    cells = F.expr(f"least(1, fraction * ({alleles}) / purity)").cast("decimal(7, 6)")
+    return join_on(calls_with_copies, _phased_biopsies(calls), BIOPSY).withColumn("cells", cells)
 
 
 def _phased_biopsies(calls: DataFrame) -> DataFrame:
@@ -105,40 +91,63 @@ def _phased_biopsies(calls: DataFrame) -> DataFrame:
         calls.groupBy(*BIOPSY).agg(purity),
         lambda rows, timeline: timeline.running_count(rows, "place"),
     )
-    totals = numbered.groupBy("participant").agg(
-        F.expr("count(1) AS biopsies"), F.expr(f"int(least(count(1), {PHASES})) AS phases")
-    )
+    totals = numbered.groupBy("participant").agg(F.count("*").alias("biopsies"))
     return (
         join_on(numbered, totals, ["participant"])
+        .withColumn("phases", F.expr(f"int(least(biopsies, {PHASES}))"))
         .withColumn("phase", F.expr("(place - 1) * phases DIV biopsies"))
-        .withColumn(
-            "phase_size",
-            F.expr("ceil((phase + 1) * biopsies / phases) - ceil(phase * biopsies / phases)"),
-        )
     )
 
 
 def _courses(cell_fractions: DataFrame) -> DataFrame:
     """One row per participant and variant with its ``fractions`` and ``levels`` by phase."""
-    # Whole billionths add up the same in any order, so levels do not depend on partitioning.
-    by_phase = ", ".join(
-        f"sum(IF(phase = {phase}, ceil(share * 1e9), 0)) / 1e9" for phase in range(PHASES)
+    cells, phase = F.col("cells"), F.col("phase")
+    by_phase = F.array(*(F.avg(F.when(phase == number, cells)) for number in range(PHASES)))
+    variants = cell_fractions.groupBy("participant", *VARIANT).agg(
+        F.slice(by_phase, 1, F.max("phases")).cast("array<double>").alias("seen"),
+        F.avg(cells).cast("double").alias("cell_fraction"),
+        F.min(phase).alias("first_phase"),
+        F.max(phase).alias("last_phase"),
+        (2 * F.count_if(cells >= CLONAL) > F.max("biopsies")).alias("on_trunk"),
     )
-    level = f"x -> int(x > 0) + int(x >= {MAJOR}) + int(x >= {CLONAL})"
+    on_trunk = F.col("on_trunk")
+
+    def filled(seen: Column, number: Column) -> Column:
+        missed = on_trunk | number.between(F.col("first_phase"), F.col("last_phase"))
+        return F.coalesce(seen, F.when(missed, F.col("cell_fraction")), F.lit(0.0))
+
+    def level(fraction: Column) -> Column:
+        clonal = on_trunk | (fraction >= CLONAL)
+        return F.when(clonal, 3).when(fraction >= MAJOR, 2).when(fraction > 0, 1).otherwise(0)
+
     return (
-        cell_fractions.groupBy("participant", *VARIANT)
-        .agg(F.expr(f"slice(array({by_phase}), 1, max(phases)) AS fractions"))
-        .withColumn("levels", F.expr(f"transform(fractions, {level})"))
+        variants.withColumn("fractions", F.transform("seen", filled))
+        .withColumn("levels", F.transform("fractions", level))
+        .select("participant", *VARIANT, "cell_fraction", "fractions", "levels")
     )
 
 
 def _clone_trees(courses: DataFrame) -> DataFrame:
-    means = ", ".join(f"avg(get(fractions, {phase}))" for phase in range(PHASES))
-    ranked = "struct(aggregate(levels, 0, (sum, x) -> sum + x) AS height, size, levels, fractions)"
-    return (
+    means = F.array_compact(F.array(*(F.avg(F.get("fractions", n)) for n in range(PHASES))))
+    height = F.aggregate("levels", F.lit(0), lambda total, level: total + level).alias("height")
+    ranked = F.collect_list(F.struct(height, "clone_size", "levels", "clone_fractions"))
+    numbered = (
         courses.groupBy("participant", "levels")
-        .agg(F.expr("count(1) AS size"), F.expr(f"array_compact(array({means})) AS fractions"))
+        .agg(F.count("*").alias("clone_size"), means.alias("clone_fractions"))
         .groupBy("participant")
-        .agg(F.expr(f"sort_array(collect_list({ranked}), false) AS clones"))
-        .selectExpr("participant", f"inline({_WITH_PARENTS})")
+        .agg(F.sort_array(ranked, asc=False).alias("clones"))
+        .selectExpr("*", "posexplode(clones) AS (place, clone)")
+    )
+
+    def number_if_ancestor(levels: Column, place: Column) -> Column:
+        at_least = F.zip_with(levels, "clone.levels", lambda theirs, own: theirs >= own)
+        return F.when((place < F.col("place")) & F.array_min(at_least), place + 1)
+
+    return numbered.select(
+        "participant",
+        (F.col("place") + 1).alias("clone_no"),
+        F.array_max(F.transform("clones.levels", number_if_ancestor)).alias("parent_clone_no"),
+        "clone.clone_size",
+        "clone.levels",
+        "clone.clone_fractions",
     )

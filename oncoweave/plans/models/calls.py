@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oncoweave.functions.measurements import as_fraction
 from oncoweave.operators.lookups import Lookups
 from oncoweave.plans.models.training import (
     fit_classifier,
@@ -22,13 +23,7 @@ from oncoweave.sources.tables import GENE, SEQUENCE_VARIANTS, VARIANT_TYPE
 from oncoweave.workspace import materialize, output_folder
 
 # The two measurements count by band, so their effect may bend and a missing one adds nothing.
-# Bands are narrow at low allele fractions. A fraction above 1 was typed as a percentage.
-BANDS = {
-    "fraction_band": """CASE
-        WHEN allele_fraction BETWEEN 0 AND 1 THEN floor(12 * sqrt(allele_fraction))
-        WHEN allele_fraction BETWEEN 1 AND 100 THEN floor(12 * sqrt(allele_fraction / 100)) END""",
-    "depth_band": "floor(log2(read_depth))",
-}
+BANDS = ("fraction_band", "depth_band")
 FEATURES = ("gene", "variant_type", "protein_variant_type", "result_type", *BANDS)
 FEATURE_SLOTS = 2**13
 SCORE_STEPS = 2_000
@@ -77,7 +72,9 @@ def score_calls(model: PipelineModel, calls: DataFrame, lookups: Lookups) -> Dat
 def _with_features(calls: DataFrame, lookups: Lookups) -> DataFrame:
     calls = lookups.decode(calls, "gene_id", GENE, "gene")
     calls = lookups.decode(calls, "variant_type_id", VARIANT_TYPE, "variant_type")
-    return calls.withColumns({name: F.expr(band) for name, band in BANDS.items()})
+    # The square root makes the bands narrow at low fractions, where decisions change fastest.
+    fraction_band = F.floor(12 * F.sqrt(as_fraction("allele_fraction")))
+    return calls.withColumns(dict(zip(BANDS, (fraction_band, F.floor(F.log2("read_depth"))))))
 
 
 def _area_under_curve(scored: DataFrame) -> tuple[int, float | None]:

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oncoweave.functions.names import quoted
+from oncoweave.functions.names import column
+from oncoweave.functions.text import text_array
 from oncoweave.operators.columns import stack_tables
 from oncoweave.plans.summary.builder import SummaryBuilder
+from oncoweave.plans.summary.layout import Assay, Layout
 from oncoweave.plans.summary.refresh import entered_before
-from oncoweave.plans.summary.settings import Panel, SummarySettings
-from oncoweave.plans.views.observations import BIOPSY, LOCUS, with_keys
+from oncoweave.plans.summary.settings import SummarySettings
+from oncoweave.plans.views.observations import BIOPSY, with_keys
 from oncoweave.sources.study import Study
-from oncoweave.sources.tables import COPY_NUMBER_CALLS, RECEPTOR_RESULTS, SEQUENCE_VARIANTS
-from oncoweave.specs import TableSpec
 
 
 def summary_changes_since_freeze(
@@ -33,14 +32,15 @@ def summary_changes_since_freeze(
     study = Study(spark, data_dir)
     builder = SummaryBuilder(study.lookups, settings)
     frozen = entered_before(date.fromisoformat(freeze))
-    cells = f"array({', '.join(f'string({quoted(name)})' for name in builder.value_columns)})"
+    names = builder.layout.value_columns
+    cells = F.array(*(column(name).cast("string") for name in names))
     old = builder.build(lambda table: study.read(table).where(frozen))
     new = builder.build(study.read)
     return (
-        old.selectExpr(*BIOPSY, f"{cells} AS old")
-        .join(new.selectExpr(*BIOPSY, f"{cells} AS new"), list(BIOPSY), "full")
+        old.select(*BIOPSY, cells.alias("old"))
+        .join(new.select(*BIOPSY, cells.alias("new")), list(BIOPSY), "full")
         .where("NOT old <=> new")
-        .select("*", F.posexplode(F.lit(builder.value_columns)).alias("place", "column_name"))
+        .select("*", F.posexplode(text_array(names)).alias("place", "column_name"))
         .selectExpr(
             *BIOPSY,
             "column_name",
@@ -59,24 +59,18 @@ def summary_row_accounting(
     """Count the input rows of the main report by table and fate.
 
     A row's fate is the first that applies of ``no_participant``, ``no_date``, ``unreported``,
-    ``off_panel`` and ``superseded``, and otherwise ``kept``. A table's counts add up to its size.
+    ``off_panel`` and ``superseded``, and otherwise ``kept``. A table's counts add up to its size,
+    so a range or list of participants in ``settings`` has no effect here.
     """
     study = Study(spark, data_dir)
-    settings = settings or SummarySettings()
-    return stack_tables(
-        [
-            _count_fates(study, RECEPTOR_RESULTS, "marker_id", settings.markers),
-            _count_fates(study, COPY_NUMBER_CALLS, "gene_id", settings.copy_numbers),
-            _count_fates(study, SEQUENCE_VARIANTS, "gene_id", settings.variants, LOCUS),
-        ]
-    )
+    layout = Layout(settings or SummarySettings())
+    return stack_tables(_count_fates(study, assay) for assay in layout.assays)
 
 
-def _count_fates(
-    study: Study, table: TableSpec, code: str, panel: Panel, locus: Sequence[str] = ()
-) -> DataFrame:
+def _count_fates(study: Study, assay: Assay) -> DataFrame:
+    table, panel = assay.table, assay.panel
     rows = with_keys(study.read(table), table)
-    rows = study.lookups.label(rows, code, table.describe(code).lookup, "member")
+    rows = study.lookups.label(rows, assay.member.name, assay.member.lookup, "member")
     unreported = ~F.col("reported").eqNullSafe(True) if panel.reported_only else F.lit(False)
     dropped_as = (
         F.when(F.col("participant").isNull(), "no_participant")
@@ -85,7 +79,8 @@ def _count_fates(
         .when(~F.col("member").isin(list(panel.members)).eqNullSafe(True), "off_panel")
     )
     # Dropped rows form one group per reason. Each other group is one kept row and its forerunners.
-    identity = [F.expr(f"IF(dropped IS NULL, {key}, NULL)") for key in (*BIOPSY, "member", *locus)]
+    keys = (*BIOPSY, "member", *assay.locus)
+    identity = [F.expr(f"IF(dropped IS NULL, {key}, NULL)") for key in keys]
     groups = rows.withColumn("dropped", dropped_as).groupBy("dropped", *identity).count()
     fates = "IF(dropped IS NULL, map('kept', 1L, 'superseded', count - 1), map(dropped, count))"
     return (

@@ -7,14 +7,11 @@ in a single pre-aggregated shuffle, where separate pivots would need two outer j
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oncoweave.functions.keys import participant_number
-from oncoweave.functions.names import collisions, identifier, suffix_shared
 from oncoweave.functions.subtypes import UNDETERMINED, Receptors
 from oncoweave.operators.columns import (
     any_present,
@@ -25,8 +22,9 @@ from oncoweave.operators.columns import (
 from oncoweave.operators.dedupe import keep_last
 from oncoweave.operators.filters import filter_range, filter_reported
 from oncoweave.operators.lookups import Lookups
-from oncoweave.operators.pivot import Cell, cell_caption, pivot_cells
-from oncoweave.plans.summary.settings import Panel, SummarySettings
+from oncoweave.operators.pivot import pivot_cells
+from oncoweave.plans.summary.layout import Assay, Layout
+from oncoweave.plans.summary.settings import SummarySettings
 from oncoweave.plans.views.observations import (
     BIOPSY,
     LOCUS,
@@ -35,100 +33,40 @@ from oncoweave.plans.views.observations import (
     with_key_problems,
 )
 from oncoweave.plans.views.statuses import RECEPTORS
-from oncoweave.sources.tables import COPY_NUMBER_CALLS, RECEPTOR_RESULTS, SEQUENCE_VARIANTS
-from oncoweave.specs import ColumnDescription, TableSpec
-
-KEY_CAPTIONS = ("Participant ID", "Date")
-SUBTYPE_CAPTION = "Subtype"
+from oncoweave.specs import TableSpec
 
 # Gives the rows of an observation table: all of them, one load's, or a stream's.
 RowSource = Callable[[TableSpec], DataFrame]
 
 
-@dataclass(frozen=True)
-class Assay:
-    """One observation table's part of the report."""
-
-    name: str
-    table: TableSpec
-    member_column: str
-    panel: Panel
-    # Columns that tell several findings in one gene of one biopsy apart.
-    locus: tuple[str, ...] = ()
-
-    @property
-    def values(self) -> list[ColumnDescription]:
-        return list(dict.fromkeys(self.table.describe(value) for value in self.panel.values))
-
-    def attribute(self, member: str) -> str:
-        return f"{self.name}:{member}"
-
-    def value_column(self, value: str) -> str:
-        return f"{self.name}_{value}"
-
-    def cells(self) -> list[Cell]:
-        """This assay's report columns, named by caption and sorted."""
-        return sorted(
-            Cell(
-                cell_caption(member, value.caption, len(self.values)),
-                self.attribute(member),
-                self.value_column(value.name),
-                skip_nulls=bool(self.locus),
-            )
-            for member in set(self.panel.members)
-            for value in self.values
-        )
-
-
 class SummaryBuilder:
-    """Turns observation rows into the report that ``settings`` describe.
-
-    ``captions`` are the report's headers and ``columns`` the matching DataFrame column names. A
-    name that two panels share gets ``_x`` in the earlier one and ``_y`` in the later one.
-    """
+    """Turns observation rows into the report that ``settings`` describe."""
 
     def __init__(self, lookups: Lookups, settings: SummarySettings | None = None):
         self.lookups = lookups
         self.settings = settings or SummarySettings()
-        self._markers = Assay("marker", RECEPTOR_RESULTS, "marker_id", self.settings.markers)
-        self._assays = (
-            self._markers,
-            Assay("copies", COPY_NUMBER_CALLS, "gene_id", self.settings.copy_numbers),
-            Assay("call", SEQUENCE_VARIANTS, "gene_id", self.settings.variants, LOCUS),
-        )
-        cells = [cell for assay in self._assays for cell in assay.cells()]
-        captions = reduce(
-            lambda left, right: sum(suffix_shared(left, right), []),
-            ([cell.name for cell in assay.cells()] for assay in self._assays),
-        )
-        self._cells = [c._replace(name=identifier(name)) for c, name in zip(cells, captions)]
-        self._marker_cells = self._cells[: len(self._markers.cells())]
-        captions.insert(len(self._marker_cells), SUBTYPE_CAPTION)
-        self.captions = [*KEY_CAPTIONS, *captions]
-        self.value_columns = [identifier(caption) for caption in captions]
-        self.columns = [*BIOPSY, *self.value_columns]
-        if clashing := collisions(self.columns):
-            raise ValueError(f"The panels give report columns with the same name: {clashing}")
+        self.layout = Layout(self.settings)
 
     def build(self, source: RowSource) -> DataFrame:
         """The report: one row per biopsy with at least one value."""
         return self.report(self.observations(source))
 
-    def report(self, observations: DataFrame) -> DataFrame:
-        """The report for the given :meth:`observations`."""
-        return where_any_present(self.pivot(observations), [cell.name for cell in self._cells])
-
     def observations(self, source: RowSource) -> DataFrame:
         """The rows that count for the report, typed, decoded and stacked. Works on streams too."""
-        return stack_tables(self._long_form(assay, source) for assay in self._assays)
+        return stack_tables(self._long_form(assay, source) for assay in self.layout.assays)
 
     def rejected(self, source: RowSource) -> DataFrame:
         """The rows that would count but for their participant id or date, with the reason."""
         return stack_tables(
             key_faults(with_key_problems(self._selected(assay, source), assay.table), assay.table)
-            for assay in self._assays
+            for assay in self.layout.assays
         )
 
+    def report(self, observations: DataFrame) -> DataFrame:
+        """The report for the given :meth:`observations`."""
+        cells = [cell.name for cell in self.layout.cells]
+        return where_any_present(self.pivot(observations), cells)
+
     def pivot(self, observations: DataFrame) -> DataFrame:
         """One report row for every biopsy in ``observations``, even if no value is left in it.
 
@@ -136,48 +74,44 @@ class SummaryBuilder:
         have several variants: each is reduced to its last row, and a cell then takes the last value
         among those that is not null.
         """
-        by_locus = F.col("by_locus")
+        layout, by_locus = self.layout, F.col("by_locus")
         rows = observations.where(~by_locus).unionByName(
             keep_last(observations.where(by_locus), [*BIOPSY, "attribute", *LOCUS])
         )
         # The subtype needs these statuses even if the settings show other marker values.
-        status = self._markers.value_column("status")
-        receptors = [Cell(f"_{name}", self._markers.attribute(name), status) for name in RECEPTORS]
+        receptors = [layout.markers.cell(f"_{name}", name, "status") for name in RECEPTORS]
         subtype = F.when(
-            any_present(cell.name for cell in self._marker_cells),
+            any_present(cell.name for cell in layout.marker_cells),
             Receptors(*(cell.name for cell in receptors)).subtype(),
         )
-        wide = pivot_cells(rows, BIOPSY, "attribute", [*self._cells, *receptors])
-        return project_columns(wide.withColumn("subtype", subtype), self.columns)
+        wide = pivot_cells(rows, BIOPSY, "attribute", [*layout.cells, *receptors])
+        return project_columns(wide.withColumn("subtype", subtype), layout.columns)
 
     def has_values(self) -> Column:
         """Whether a pivoted row belongs in the report."""
-        return any_present(cell.name for cell in self._cells)
+        return any_present(cell.name for cell in self.layout.cells)
 
     def is_unclassified(self) -> Column:
         """Whether a report row has markers, but too little information for a subtype."""
-        status = self._markers.value_column("status")
-        shown = {cell.attribute: cell.name for cell in self._marker_cells if cell.value == status}
-        statuses = [shown.get(self._markers.attribute(name), F.lit(None)) for name in RECEPTORS]
-        return F.col("subtype").eqNullSafe(UNDETERMINED) & Receptors(*statuses).lacks_information()
+        shown = Receptors(*(self.layout.status_column(name) or F.lit(None) for name in RECEPTORS))
+        return F.col("subtype").eqNullSafe(UNDETERMINED) & shown.lacks_information()
 
     def _selected(self, assay: Assay, source: RowSource) -> DataFrame:
+        member, number = assay.member, participant_number("participant_id")
         rows = filter_reported(source(assay.table), assay.panel.reported_only)
-        member = assay.table.describe(assay.member_column)
         rows = self.lookups.where_label(rows, member.name, member.lookup, assay.panel.members)
         if self.settings.id_range:
-            rows = filter_range(rows, participant_number("participant_id"), *self.settings.id_range)
-        if (listed := self.settings.participants) is not None:
-            rows = rows.where(participant_number("participant_id").isin(*listed))
+            rows = filter_range(rows, number, *self.settings.id_range)
+        if self.settings.participants is not None:
+            rows = rows.where(number.isin(*self.settings.participants))
         return rows
 
     def _long_form(self, assay: Assay, source: RowSource) -> DataFrame:
-        member = assay.table.describe(assay.member_column)
         rows = having_biopsy(self._selected(assay, source), assay.table)
-        rows = self.lookups.label(rows, member.name, member.lookup, "member")
+        rows = self.lookups.label(rows, assay.member.name, assay.member.lookup, "member")
         rows = self.lookups.decode_all(rows, assay.values)
         values = [value.name for value in assay.values]
-        if assay is self._markers:
+        if assay is self.layout.markers:
             rows = rows.withColumn("status", self.settings.vocabulary.recode("status"))
             values = list(dict.fromkeys([*values, "status"]))
         return rows.selectExpr(

@@ -63,7 +63,8 @@ def participant_summary(
                 "them, and unmapped_status_values shows spellings that the vocabulary lacks",
                 seen["open"],
             )
-        write_report(summary, files.join(folder, "summary"), BIOPSY, builder.captions, replace=True)
+        path = files.join(folder, "summary")
+        write_report(summary, path, BIOPSY, builder.layout.captions, replace=True)
         return summary
 
     def write_quarantine() -> DataFrame:
@@ -109,9 +110,9 @@ def cohort_summary_reports(
     builder = SummaryBuilder(study.lookups, settings)
     members = memberships(Study(spark, members_dir or data_dir))
     joined = join_on(materialize(builder.build(study.read)), members, ["participant"])
-    reports = project_columns(joined, ["cohort", *builder.columns])
+    reports = project_columns(joined, ["cohort", *builder.layout.columns])
     path = files.join(output_folder(spark, output_dir, "cohort_summary_reports"), "cohorts")
-    write_reports_by(reports, path, "cohort", BIOPSY, builder.captions, replace=True)
+    write_reports_by(reports, path, "cohort", BIOPSY, builder.layout.captions, replace=True)
     return reports
 
 
@@ -141,7 +142,7 @@ def single_participant_report(
     timeline = materialize(timeline)
     folder = output_folder(spark, output_dir, "single_participant_report")
     path = files.join(folder, f"participant_{participant}")
-    write_report(timeline, path, ["biopsy_date"], builder.captions[1:], replace=True)
+    write_report(timeline, path, ["biopsy_date"], builder.layout.captions[1:], replace=True)
     return timeline
 
 
@@ -166,9 +167,9 @@ def per_participant_reports(
         lambda rows, timeline: timeline.running_count(rows, "line_no"),
     )
     path = files.join(output_folder(spark, output_dir, "per_participant_reports"), "participants")
-    reports = project_columns(numbered, builder.columns)
+    reports = project_columns(numbered, builder.layout.columns)
     write_reports_by(
-        reports, path, "participant", ["biopsy_date"], builder.captions[1:], replace=True
+        reports, path, "participant", ["biopsy_date"], builder.layout.captions[1:], replace=True
     )
     numbered = numbered.withColumn("line_no", F.col("line_no").cast("int"))
-    return project_columns(numbered, ["participant", "line_no", *builder.columns[1:]])
+    return project_columns(numbered, ["participant", "line_no", *builder.layout.columns[1:]])

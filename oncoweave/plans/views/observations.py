@@ -29,6 +29,7 @@ from oncoweave.sources.tables import (
 from oncoweave.specs import Lookup, TableSpec
 
 BIOPSY = ("participant", "biopsy_date")
+BIOPSY_CAPTIONS = ("Participant ID", "Date")
 LOCUS = ("position_start", "position_end", "reference_base", "variant_base")
 VARIANT = ("gene", *LOCUS)
 ASSAY_ROW_COUNTS = ("marker_rows", "copy_number_rows", "variant_rows")

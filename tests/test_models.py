@@ -107,6 +107,7 @@ def test_a_planted_clone_tree_is_recovered(spark, study):
         "MYC": (0, 0.1, 0.5),
         "BRCA1": (0.5, 0, 0),
     }
+    missed_calls = {("TP53", 0, "2020-01-01"), ("TP53", 1, "2022-01-01"), ("KRAS", 0, "2021-01-01")}
     calls, gains = [], []
     for gene, course in clones.items():
         copies = 6 if gene == "ERBB2" else 2
@@ -117,7 +118,7 @@ def test_a_planted_clone_tree_is_recovered(spark, study):
                 variant("1", gene, position, date=date, result_type="Somatic")
                 | {"allele_fraction": fraction * rng.uniform(0.92, 1.08)}
                 for position in range(4)
-                if cells
+                if cells and (gene, position, date) not in missed_calls
             ]
     inherited = variant("1", "BRCA2", 1, result_type="Germline", allele_fraction=0.5)
     study.add("sequence_variants", *calls, inherited).add("copy_number_calls", *gains)
