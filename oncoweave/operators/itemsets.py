@@ -2,7 +2,8 @@
 
 Spark's FP-growth builds all of an item's transactions into one tree in one task, and overflows the
 stack on a transaction with a few hundred frequent items. Here every step is a pre-aggregated count
-or a join, so neither a common item nor a long transaction lands on a single task.
+or a join, so neither a common item nor a long transaction lands on a single task. Only
+frequent items ever extend a prefix, and candidate sets are counted where they arise, not shuffled.
 """
 
 from __future__ import annotations

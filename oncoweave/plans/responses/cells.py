@@ -9,7 +9,7 @@ from oncoweave.sinks.tables import publish_table
 from oncoweave.sources.responses import parse_responses, response_rows, row_value, unsound_responses
 from oncoweave.sources.study import Study
 from oncoweave.sources.tables import SAVED_RESPONSES
-from oncoweave.workspace import concurrently, materialize, output_folder
+from oncoweave.workspace import concurrently, output_folder
 
 # The distinct forms in a response, and one null that stands for the response itself.
 _FORMS = """array_append(
@@ -30,7 +30,7 @@ def export_saved_responses(
     """
     study = Study(spark, data_dir)
     folder = output_folder(spark, output_dir, "export_saved_responses")
-    parsed = materialize(parse_responses(study.read(SAVED_RESPONSES)))
+    parsed = parse_responses(study.read(SAVED_RESPONSES))
     shown = parsed.withColumn("shown", F.expr("filter(columns, c -> NOT c.hidden)"))
     cells = (
         response_rows(shown, "shown")
@@ -55,7 +55,7 @@ def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``share`` is relative to all sound responses of the source table.
     """
-    parsed = parse_responses(Study(spark, data_dir).read(SAVED_RESPONSES))
+    parsed = parse_responses(Study(spark, data_dir).read(SAVED_RESPONSES), with_rows=False)
     forms = (
         parsed.where("sound")
         .selectExpr("source_table", "fetched_at", f"inline({_FORMS})")

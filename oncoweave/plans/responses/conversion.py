@@ -14,7 +14,6 @@ from oncoweave.sources.responses import parse_responses, response_rows, row_valu
 from oncoweave.sources.study import Study
 from oncoweave.sources.tables import SAVED_RESPONSES
 from oncoweave.specs import Lookup
-from oncoweave.workspace import materialize
 
 
 def ingest_envelopes(
@@ -42,8 +41,8 @@ def response_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``row_ord`` counts the columns within each table.
     """
-    parsed = parse_responses(Study(spark, data_dir).read(SAVED_RESPONSES)).where("sound")
-    fetched = parsed.withColumn("fetch", F.struct("fetched_at", "response_id"))
+    parsed = parse_responses(Study(spark, data_dir).read(SAVED_RESPONSES), with_rows=False)
+    fetched = parsed.where("sound").withColumn("fetch", F.struct("fetched_at", "response_id"))
     return (
         keep_last(fetched, ["source_table"], "fetch")
         .selectExpr("source_table", "posexplode(columns) AS (place, c)")
@@ -76,7 +75,7 @@ def lookup_entries_from(responses: DataFrame, lookup: Lookup) -> DataFrame:
 
 def _rows_in_fetch_order(responses: DataFrame) -> DataFrame:
     """Number all rows from 1 without sorting them, from the row counts of the earlier responses."""
-    parsed = materialize(parse_responses(responses).where("sound").drop("body", "columns"))
+    parsed = parse_responses(responses).where("sound")
     sizes = parsed.selectExpr(
         "source_table", "response_id", "struct(fetched_at, response_id) AS fetch", "size(rows) AS n"
     )

@@ -20,7 +20,7 @@ from oncoweave.sources.responses import (
 )
 from oncoweave.sources.study import Study
 from oncoweave.sources.tables import RECEPTOR_RESULTS, SAVED_RESPONSES
-from oncoweave.workspace import concurrently, materialize, output_folder
+from oncoweave.workspace import concurrently, output_folder
 
 
 def responses_of(study: Study, table: str, json_dir: str | None = None) -> DataFrame:
@@ -41,7 +41,7 @@ def load_responses(
     ``to_rows`` turns the parsed responses into what is added to the table ``rows``. Responses that
     are not sound go to ``quarantine`` with their bodies. Known responses are never parsed.
     """
-    parsed = materialize(parse_responses(store.unseen("ledger", responses, ["response_id"])))
+    parsed = parse_responses(store.unseen("ledger", responses, ["response_id"]))
     participants = F.transform(
         "rows", lambda row: participant_number(F.try_element_at(row, F.lit("participant_id")))
     )

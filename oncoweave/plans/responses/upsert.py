@@ -18,7 +18,7 @@ from oncoweave.sinks.tables import publish_table
 from oncoweave.sources.responses import parse_responses, response_rows, row_value, unsound_responses
 from oncoweave.sources.study import Study
 from oncoweave.sources.tables import MARKER, RECEPTOR_RESULTS
-from oncoweave.workspace import concurrently, materialize, output_folder
+from oncoweave.workspace import concurrently, output_folder
 
 # A fetched row's origin. Structs compare field by field with null first, so the largest is newest.
 _ORIGIN = "struct<fetched_at: timestamp_ntz, response_id: bigint, row_no: int>"
@@ -42,8 +42,9 @@ def upsert_marker_results(
     """
     study = Study(spark, data_dir)
     store = Store(spark, output_folder(spark, output_dir, "upsert_marker_results"))
-    responses = parse_responses(responses_of(study, RECEPTOR_RESULTS.name, json_dir))
-    parsed, _ = concurrently(spark, [lambda: materialize(responses), lambda: _seed(store, study)])
+    responses = responses_of(study, RECEPTOR_RESULTS.name, json_dir)
+    preparations = [lambda: parse_responses(responses), lambda: _seed(store, study)]
+    parsed, _ = concurrently(spark, preparations)
     fetched = _keyed_rows(parsed, study.lookups)
     has_key = all_present(RESULT_KEY)
 

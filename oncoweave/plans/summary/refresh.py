@@ -60,6 +60,9 @@ def incremental_summary_refresh(
     entry time go with the first. The output folder records the merged loads, so a rerun starts at
     the first unfinished one. The last load has no end, and is merged again whenever the tables have
     changed, which is harmless. Adding a cutoff now and then keeps that load small.
+
+    A row that only lands after its own load was merged is not picked up. Where that happens, use
+    ``stream_participant_summary``, which goes by files instead of entry times.
     """
     study = Study(spark, data_dir)
     builder = SummaryBuilder(study.lookups, settings)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +22,16 @@ def build_session(
     """Start or reuse a session. Leave ``master`` out when running under ``spark-submit``."""
     builder = SparkSession.builder.appName("oncoweave").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, supply those ``settings`` that the session has not set itself."""
+    supplied = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in supplied:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in supplied:
+            spark.conf.unset(name)

@@ -13,12 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncoweave.operators.columns import computed_once
+from oncoweave.session import default_settings
+from oncoweave.workspace import materialize
 
 # Descriptor fields are variants so that "true" stays apart from true, and 7 from "7".
 BODY_SCHEMA = """
     columnModel array<struct<dataIndex: variant, header: variant, hidden: variant>>,
     metaData struct<fields: array<struct<name: variant, lookup: variant>>>,
     rows array<map<string, string>>"""
+# A body can have half a megabyte, so Spark's usual batch of 4,096 rows could take two gigabytes.
+SMALL_READ_BATCHES = {"spark.sql.parquet.columnarReaderBatchSize": "64"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -29,7 +33,7 @@ def read_response_files(spark: SparkSession, folder: str, source_table: str) ->
     from its name. ``fetched_at`` is the time at which the file was last modified, in UTC.
     """
     name = F.col("_metadata.file_name")
-    number = F.regexp_extract(name, r"\A([0-9]{1,18})\.json\z", 1).try_cast("long")
+    number = F.regexp_extract(name, r"\A(0|[1-9][0-9]{0,17})\.json\z", 1).try_cast("long")
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     return spark.read.text(folder, wholetext=True, pathGlobFilter="*.json").select(
         F.coalesce(number, F.xxhash64(name)).alias("response_id"),
@@ -39,36 +43,19 @@ def read_response_files(spark: SparkSession, folder: str, source_table: str) ->
     )
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """Parse each response once, however often it was saved.
+def parse_responses(responses: DataFrame, with_rows: bool = True) -> DataFrame:
+    """Parse each response once into a table in the shared folder, however often it was saved.
 
     A body is ``sound`` if it is exactly one JSON object whose ``columnModel``, ``metaData.fields``
     and ``rows`` are arrays of objects. A sound response gets ``rows`` and ``columns``, which has
     each column's ``data_index``, ``caption``, ``hidden`` and ``lookup``. Any other keeps its
     ``body`` for the quarantine.
     """
-    # from_json ignores whatever follows the first value. Inside an array that ends in a marker,
-    # text after the object either breaks the parse or shows up as a further element.
-    framed = F.expr("""concat('[', body, ',{"checksum":', crc32(body), '}]')""")
-    values = F.from_json(framed, f"array<struct<{BODY_SCHEMA}, checksum bigint>>", _STRICT_JSON)
-    parsed = computed_once(responses.dropDuplicates(["response_id"]), values=values)
-
-    document = F.get("values", 0)
-    model, fields, rows = document["columnModel"], document["metaData"]["fields"], document["rows"]
-    checks = [F.expr("size(values) = 2 AND get(values, 1).checksum = crc32(body)")]
-    checks += [F.forall(part, lambda item: item.isNotNull()) for part in (model, fields, rows)]
-    judged = computed_once(parsed, sound=reduce(and_, checks).eqNullSafe(True))
-
-    sound = F.col("sound")
-    return judged.select(
-        "response_id",
-        "source_table",
-        "fetched_at",
-        "sound",
-        F.when(~sound, F.col("body")).alias("body"),
-        F.when(sound, _column_descriptions(model, fields)).alias("columns"),
-        F.when(sound, rows).alias("rows"),
-    )
+    # Copies are equal in every column. Hashing collapses them as they are read, whereas choosing
+    # one row per id would sort all of their bodies.
+    parsed = _parse(responses.distinct())
+    with default_settings(responses.sparkSession, SMALL_READ_BATCHES):
+        return materialize(parsed if with_rows else parsed.drop("rows"))
 
 
 def unsound_responses(parsed: DataFrame) -> DataFrame:
@@ -92,6 +79,31 @@ def row_value(key: Column | str) -> Column:
     return F.try_element_at("row", F.lit(key))
 
 
+def _parse(responses: DataFrame) -> DataFrame:
+    # from_json ignores whatever follows the first value. Inside an array that ends in a marker,
+    # text after the object either breaks the parse or shows up as a further element.
+    framed = F.expr("""concat('[', body, ',{"checksum":', crc32(body), '}]')""")
+    values = F.from_json(framed, f"array<struct<{BODY_SCHEMA}, checksum bigint>>", _STRICT_JSON)
+    parsed = computed_once(responses, values=values)
+
+    document = F.get("values", 0)
+    model, fields, rows = document["columnModel"], document["metaData"]["fields"], document["rows"]
+    checks = [F.expr("size(values) = 2 AND get(values, 1).checksum = crc32(body)")]
+    checks += [F.forall(part, lambda item: item.isNotNull()) for part in (model, fields, rows)]
+    judged = computed_once(parsed, sound=reduce(and_, checks).eqNullSafe(True))
+
+    sound = F.col("sound")
+    return judged.select(
+        "response_id",
+        "source_table",
+        "fetched_at",
+        "sound",
+        F.when(~sound, F.col("body")).alias("body"),
+        F.when(sound, _column_descriptions(model, fields)).alias("columns"),
+        F.when(sound, rows).alias("rows"),
+    )
+
+
 def _if_type(value: Column, sql_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == sql_type, value.try_cast(sql_type))
 

@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from oncoweave.plans.responses.ingest import load_responses
+from oncoweave.session import default_settings
 from oncoweave.sinks.store import Store
-from oncoweave.sources.responses import response_rows
+from oncoweave.sources.responses import SMALL_READ_BATCHES, response_rows
 from oncoweave.sources.study import Study
 from oncoweave.sources.tables import SAVED_RESPONSES
 from oncoweave.streaming.runner import CATCH_UP, Pace, run_into_store
@@ -27,5 +28,6 @@ def stream_response_ingest(
     responses = Study(spark, data_dir).stream(SAVED_RESPONSES, pace.max_files)
     store = Store(spark, output_folder(spark, output_dir, "stream_response_ingest"))
     load = partial(load_responses, store, to_rows=response_rows, split_by="source_table")
-    run_into_store(responses, store, load, pace)
+    with default_settings(spark, SMALL_READ_BATCHES):
+        run_into_store(responses, store, load, pace)
     return store.read("ledger")

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oncoweave import files
+from oncoweave.session import default_settings
 from oncoweave.sinks.store import Store
 from oncoweave.workspace import short_lived_scratch, task_count
 
@@ -61,7 +61,9 @@ def run_into_store(
             apply_batch(batch)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _state_settings(spark):
+    partitions = {"spark.sql.shuffle.partitions": str(task_count(spark))}
+    # A query keeps the settings that it starts with.
+    with default_settings(spark, {**_STATE_SETTINGS, **partitions}):
         query = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", files.join(store.folder, "_checkpoint"))
@@ -78,17 +80,3 @@ def run_into_store(
         no_rows = [F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema]
         with store.load("empty tables"):
             apply_batch(spark.range(0).select(*no_rows))
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Choose how a query that starts within the block keeps state, where the session has not."""
-    wanted = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}
-    supplied = [name for name in wanted if spark.conf.get(name, None) is None]
-    for name in supplied:
-        spark.conf.set(name, wanted[name])
-    try:
-        yield
-    finally:
-        for name in supplied:
-            spark.conf.unset(name)

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from oncoweave import files
+from oncoweave.session import default_settings
 from oncoweave.sinks.delimited import (
     read_delimited,
     write_delimited,
@@ -145,6 +146,14 @@ def test_short_lived_scratch_removes_only_its_own_tables(spark):
     assert [files.exists(spark, file) for file in (lasting, *passing)] == [True, False, False]
 
 
+def test_default_settings_are_temporary_and_yield_to_the_session(spark):
+    chosen, left_open = "spark.sql.shuffle.partitions", "spark.sql.parquet.columnarReaderBatchSize"
+    before = [spark.conf.get(chosen), spark.conf.get(left_open)]
+    with default_settings(spark, {chosen: "3", left_open: "5"}):
+        assert [spark.conf.get(chosen), spark.conf.get(left_open)] == [before[0], "5"]
+    assert [spark.conf.get(chosen), spark.conf.get(left_open)] == before
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})

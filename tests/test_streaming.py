@@ -28,6 +28,11 @@ INPUTS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def two_state_stores(configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+
+
 def three_deliveries(table, rng):
     rows = random_responses(rng) if table == "saved_responses" else random_rows(table, rng)
     rows = [{**row, "row_ord": place} for place, row in enumerate(rows)]
