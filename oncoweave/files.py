@@ -26,6 +26,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def change_stamp(spark: SparkSession, path: str) -> str:
     """Text that changes when a file, or the set of files in a folder, changes."""
     system, location = _locate(spark, path)
@@ -43,16 +49,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that does not exist yet."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that readers see either complete or not at all. It must not exist yet."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
