@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncoweave import files
+from oncoweave.session import default_settings
 
 # A Parquet file below this size usually has one row group, which only one task can read.
 ROW_GROUP_BYTES = 128 << 20
@@ -27,6 +29,11 @@ def read_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return docs
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark frees the shuffle files of each step once its table is written."""
+    return default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def whole_text() -> Column:
     """The column ``text``, with null as the empty text."""
     return F.coalesce(F.col("text"), F.lit(""))

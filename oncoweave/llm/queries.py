@@ -5,13 +5,19 @@ Large outputs are reduced to counts and digests, so that two runs can be compare
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncoweave.llm.bpe import encode_and_decode, load_tokenizer
-from oncoweave.llm.corpus import read_documents
+from oncoweave.llm.corpus import read_documents, read_table
+from oncoweave.llm.license_scan import scan_licenses
 from oncoweave.llm.line_dedup import apply_bitmaps, keep_bitmaps
+from oncoweave.llm.near_duplicates import near_duplicate_classes
+from oncoweave.llm.neighbors import build_index, search_index
 from oncoweave.llm.packing import plan_sequences
+from oncoweave.llm.secret_scan import KNOWN, RANDOM, find_secrets
+from oncoweave.llm.toxicity import THRESHOLD, is_held_out, labelled_examples, score_toxicity
+from oncoweave.workspace import materialize
 
 
 def bpe_digests(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -25,14 +31,74 @@ def bpe_digests(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def duplicate_classes(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one that stays."""
+    return near_duplicate_classes(read_documents(spark, corpus_dir))
+
+
+def training_examples(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The labelled documents that the toxicity classifier may learn from."""
+    labels = read_table(spark, corpus_dir, "labels").where(~is_held_out(F.col("doc_id")))
+    return labelled_examples(read_documents(spark, corpus_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, with its telling terms and nearest examples as JSON."""
+    scores = score_toxicity(read_documents(spark, corpus_dir), training_examples(spark, corpus_dir))
+    return scores.select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        F.to_json(F.struct("terms", "neighbors")).alias("evidence"),
+    )
+
+
+def document_licenses(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The licenses that each document states, their category, and the sentences that show it."""
+    return scan_licenses(read_documents(spark, corpus_dir)).select(
+        "doc_id",
+        F.array_join("licenses", ",").alias("licenses"),
+        "license_category",
+        F.array_join("sentence_ids", ",").alias("sentence_ids"),
+    )
+
+
+def secret_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known kinds."""
+    counts = (
+        F.expr(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}")
+        for kind in KNOWN
+    )
+    known = F.filter("spans", lambda span: span["kind"] != RANDOM)
+    return find_secrets(read_documents(spark, corpus_dir)).select(
+        "doc_id",
+        *counts,
+        F.sha2(_spelled(known), 256).alias("base_sha256"),
+        _spelled(F.col("spans")).alias("spans"),
+    )
+
+
 def packing_plan(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     return plan_sequences(read_documents(spark, corpus_dir), load_tokenizer())
 
 
+def nearest_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, for each one whose id is divisible by 50."""
+    embeddings = read_table(spark, corpus_dir, "embeddings")
+    index = materialize(build_index(embeddings))
+    return search_index(index, embeddings.where("vec_id % 50 = 0"), k=5)
+
+
 def line_dedup_digests(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How many lines each document has and loses as repeats, with a digest of what stays."""
     docs = read_documents(spark, corpus_dir).select("doc_id", "text")
     return apply_bitmaps(docs, keep_bitmaps(docs)).select(
         "doc.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def _spelled(spans: Column) -> Column:
+    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(each, ",")
