@@ -12,6 +12,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from itertools import product
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -67,15 +68,15 @@ def canonical_turns(
     """The columns ``keep``, and the ``fingerprint``, ``layout`` and ``turns`` of each JSON ``record``.
 
     Every row stays, repeated or not. A record that fits no layout has null for the last two; count
-    those by fingerprint to see which declarations are missing. So has a record that is null or not
-    JSON. A null or missing role or text is empty, and fields that no layout names are ignored.
+    those by fingerprint to see which declarations are missing. So has a record that is null, not
+    JSON or nested hundreds deep. A null or missing role or text is empty, and fields that no layout
+    names are ignored.
     """
 
     def convert(batch: pa.Array) -> list[pa.Array]:
         selected: dict[str, Layout | None] = {}
         fingerprints, names, turns = [], [], []
-        for record in map(_parse_json, batch.to_pylist()):
-            paths = field_paths(record)
+        for record, paths in map(_parse, batch.to_pylist()):
             fingerprint = xxh3_64_hexdigest(json.dumps(sorted(paths)).encode())
             if fingerprint not in selected:
                 fitting = (layout for layout in layouts if paths.issuperset(layout.required))
@@ -139,8 +140,9 @@ def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataF
     )
 
 
-def _parse_json(text: str | None):
+def _parse(text: str | None) -> tuple[Any, set[str]]:
     try:
-        return json.loads(text or "null")
+        record = json.loads(text or "null")
+        return record, field_paths(record)
     except (ValueError, RecursionError):
-        return None
+        return None, set()
