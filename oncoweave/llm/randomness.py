@@ -35,10 +35,11 @@ VETO = 4.5
 
 
 class Outcome(NamedTuple):
-    """A test statistic in standard errors: how far it is from random, and from ordinary."""
+    """In standard errors: a statistic's distance from random and from ordinary, and theirs."""
 
     from_random: float
     from_ordinary: float
+    separation: float
 
 
 def infer_encoding(token: str) -> str | None:
@@ -52,9 +53,15 @@ def uniformity_test(token: str, encoding: str) -> Outcome:
     n, size = len(token), len(_places(encoding))
     chi_squared = size / n * sum(count**2 for count in Counter(token).values()) - n
     error = math.sqrt(2 * (size - 1) * (n - 1) / n)
-    excess, margin = chi_squared - (size - 1), size * (n - 1) * EXCESS_COINCIDENCE
-    ordinary_error = error * math.sqrt(1 + size * EXCESS_COINCIDENCE)
-    return Outcome(abs(excess) / error, (margin - excess) / ordinary_error)
+
+    def below_ordinary(statistic: float) -> float:
+        # The statistic counts the pairs of equal characters. They are few, so nearly Poisson.
+        pairs = n * (statistic + n - size) / (2 * size)
+        ordinary = n * (n - 1) / 2 * (1 / size + EXCESS_COINCIDENCE)
+        return 2 * (math.sqrt(ordinary + 3 / 8) - math.sqrt(pairs + 3 / 8))
+
+    from_random = abs(chi_squared - (size - 1)) / error
+    return Outcome(from_random, below_ordinary(chi_squared), below_ordinary(size - 1))
 
 
 def runs_test(token: str, encoding: str) -> Outcome:
@@ -63,10 +70,10 @@ def runs_test(token: str, encoding: str) -> Outcome:
     changes = sum(places[a][1] != places[b][1] for a, b in pairwise(token))
     random = 1 - sum((len(kind) / len(places)) ** 2 for kind in ENCODINGS[encoding])
 
-    def beyond(rate: float) -> float:
-        return (changes - steps * rate) / math.sqrt(steps * rate * (1 - rate))
+    def beyond(count: float, rate: float = CHANGE_SHARE * random) -> float:
+        return (count - steps * rate) / math.sqrt(steps * rate * (1 - rate))
 
-    return Outcome(abs(beyond(random)), beyond(CHANGE_SHARE * random))
+    return Outcome(abs(beyond(changes, random)), beyond(changes), beyond(steps * random))
 
 
 def serial_correlation_test(token: str, encoding: str) -> Outcome:
@@ -75,11 +82,14 @@ def serial_correlation_test(token: str, encoding: str) -> Outcome:
     values = [places[letter][0] - (len(places) - 1) / 2 for letter in token]
     correlation = sum(a * b for a, b in pairwise(values)) / sum(value**2 for value in values)
     scale = math.sqrt(len(token))
-    return Outcome(abs(correlation) * scale, (CORRELATION - correlation) * scale)
+    return Outcome(abs(correlation) * scale, (CORRELATION - correlation) * scale, CORRELATION * scale)
 
 
 def surprise(token: str) -> float:
-    """Minus the decimal logarithm of the p-value that ``token`` is ordinary, over all three tests."""
+    """Minus the decimal logarithm of the p-value that ``token`` is ordinary.
+
+    The three tests are combined by Stouffer's method, weighted by their power for this encoding.
+    """
     encoding = infer_encoding(token)
     if encoding is None:
         return 0.0
@@ -87,7 +97,8 @@ def surprise(token: str) -> float:
     outcomes = [test(token, encoding) for test in tests]
     if any(outcome.from_random > VETO for outcome in outcomes):
         return 0.0
-    combined = sum(outcome.from_ordinary for outcome in outcomes) / math.sqrt(len(outcomes))
+    weighted = sum(outcome.separation * outcome.from_ordinary for outcome in outcomes)
+    combined = weighted / math.hypot(*(outcome.separation for outcome in outcomes))
     return -math.log10(max(math.erfc(combined / math.sqrt(2)) / 2, 1e-30))
 
 
