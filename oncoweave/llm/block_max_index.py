@@ -60,6 +60,7 @@ class BlockMaxIndex:
 
     def _score(self, cells: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         postings = ranges(self._starts[cells], self._lengths[cells])
-        rows, place = np.unique(self._rows[postings], return_inverse=True)
         products = self._weights[postings] * np.repeat(factors, self._lengths[cells])
-        return rows, np.bincount(place, products).round(DIGITS)
+        scores = np.bincount(self._rows[postings], products)
+        rows = np.flatnonzero(scores > 0)
+        return rows, scores[rows].round(DIGITS)

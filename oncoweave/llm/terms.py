@@ -16,53 +16,71 @@ from pyspark.sql import functions as F
 
 from oncoweave.llm.batches import as_lists, join_lists, map_batches, map_column
 from oncoweave.llm.corpus import whole_text
+from oncoweave.workspace import materialize_counted
 
 STEM_LENGTHS = range(3, 8)
 BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 
 
 def term_vectors(docs: DataFrame, vocabulary: list[str], keep: list[str]) -> DataFrame:
-    """``keep``, with the places in ``vocabulary`` of each text's ``terms`` and their ``counts``."""
+    """``keep``, with the places in ``vocabulary`` of each text's ``terms`` and their ``counts``.
+
+    A text that has any of them gets one more term, just beyond the vocabulary, which counts all of
+    its words. So a cosine can tell a lone term in a long text from a text full of it.
+    """
     known = pa.array(vocabulary, pa.string())
 
     def count(texts: pa.Array) -> list[pa.Array]:
-        rows, terms, counts, _ = _count_terms(texts, known)
+        chunks = pc.ascii_split_whitespace(texts)
+        rows, terms, counts, _ = _count_terms(chunks, known)
         lengths = np.bincount(rows, minlength=len(texts))
-        return [as_lists(terms, lengths), as_lists(counts, lengths)]
+        ends, words = np.cumsum(lengths)[lengths > 0], chunks.value_lengths().filter(lengths > 0)
+        columns = np.insert(terms, ends, len(known)), np.insert(counts, ends, words)
+        return [as_lists(values, lengths + (lengths > 0)) for values in columns]
 
     return map_column(docs, whole_text(), count, "terms array<long>, counts array<long>", keep)
 
 
-def telling_terms(
-    examples: DataFrame, toxic: int, clean: int, min_odds_ratio: float, limit: int
-) -> list[str]:
+def telling_terms(examples: DataFrame, min_odds_ratio: float, limit: int) -> list[str]:
     """The terms that are significantly and substantially more common in toxic ``examples``.
 
-    ``toxic`` and ``clean`` count the examples. Significance is a G statistic of twice the logarithm
-    of their number. Of more than ``limit`` such terms, the most significant are taken.
+    A term is *sure* if its G statistic reaches twice the logarithm of the number of terms, which
+    chance hardly does. A weaker one must hold up on the toxic examples that have no sure term. Of
+    more than ``limit`` terms, the most significant are taken.
     """
+    toxic, clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
+    if not toxic or not clean:
+        return []
+
+    def significance(in_toxic: Column, of_toxic: int) -> Column:
+        a, b = in_toxic, F.col("in_clean")
+        c, d = of_toxic - a, clean - b
+        g = 2 * (_log_likelihood(a, b) + _log_likelihood(c, d) - _log_likelihood(a + c, b + d))
+        return F.when((a + 0.5) * (d + 0.5) >= min_odds_ratio * (b + 0.5) * (c + 0.5), g)
+
+    def strongest(terms: DataFrame) -> list[str]:
+        return [row.term for row in terms.orderBy(F.desc("g"), "term").limit(limit).collect()]
+
+    tallies, n_terms = materialize_counted(_tally(examples))
+    weak, is_sure = 2 * math.log(toxic + clean), F.col("g") >= 2 * math.log(1 + n_terms)
+    rated = tallies.withColumn("g", significance(F.col("in_toxic"), toxic)).where(F.col("g") >= weak)
+    sure = term_vectors(examples.where("toxic"), strongest(rated.where(is_sure)), ["text", "toxic"])
+    rest, unexplained = materialize_counted(sure.where("size(terms) = 0"))
+    retried = rated.join(_tally(rest).selectExpr("term", "in_toxic AS in_rest"), "term", "left")
+    return strongest(retried.where(is_sure | (significance(F.col("in_rest"), unexplained) >= weak)))
+
+
+def _tally(examples: DataFrame) -> DataFrame:
+    """In how many toxic and clean examples each term occurs."""
 
     def tally(texts: pa.Array, labels: pa.Array) -> list[pa.Array]:
-        rows, terms, _, vocabulary = _count_terms(texts)
+        rows, terms, _, vocabulary = _count_terms(pc.ascii_split_whitespace(texts))
         is_toxic = labels.to_numpy(zero_copy_only=False)[rows]
         sides = (terms[is_toxic], terms[~is_toxic])
         return [vocabulary, *(np.bincount(side, minlength=len(vocabulary)) for side in sides)]
 
-    if not toxic or not clean:
-        return []
-    tallies = map_batches(examples.select("text", "toxic"), tally, "term string, a long, b long")
-    a, b = F.sum("a"), F.sum("b")
-    c, d = toxic - a, clean - b
-    g = 2 * (_log_likelihood(a, b) + _log_likelihood(c, d) - _log_likelihood(a + c, b + d))
-    odds_ratio = (a + 0.5) * (d + 0.5) / ((b + 0.5) * (c + 0.5))
-    chosen = (
-        tallies.groupBy("term")
-        .agg(g.alias("g"), odds_ratio.alias("odds_ratio"))
-        .where((F.col("g") >= 2 * math.log(toxic + clean)) & (F.col("odds_ratio") >= min_odds_ratio))
-        .orderBy(F.desc("g"), "term")
-        .limit(limit)
-    )
-    return [row.term for row in chosen.collect()]
+    batches = map_batches(examples.select("text", "toxic"), tally, "term string, a long, b long")
+    return batches.groupBy("term").agg(F.sum("a").alias("in_toxic"), F.sum("b").alias("in_clean"))
 
 
 def _log_likelihood(hits: Column, misses: Column) -> Column:
@@ -71,10 +89,12 @@ def _log_likelihood(hits: Column, misses: Column) -> Column:
 
 
 def _count_terms(
-    texts: pa.Array, vocabulary: pa.Array | None = None
+    chunks: pa.ListArray, vocabulary: pa.Array | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """Row, term and count of each term in each text, and the vocabulary; by default, all terms."""
-    chunks = pc.ascii_split_whitespace(texts)
+    """Row, term and count of each term in texts split at white space, and the vocabulary used.
+
+    Without a ``vocabulary`` all terms count. Each different chunk is analyzed only once.
+    """
     coded = chunks.flatten().dictionary_encode()
     split = pc.split_pattern_regex(pc.utf8_lower(coded.dictionary), BETWEEN_WORDS)
     words, chunk_of = split.flatten(), split.value_parent_indices().to_numpy()

@@ -22,11 +22,14 @@ from oncoweave.llm.batches import map_batches, offsets_of
 from oncoweave.llm.block_max_index import BlockMaxIndex
 from oncoweave.llm.corpus import whole_text
 from oncoweave.llm.terms import telling_terms, term_vectors
-from oncoweave.workspace import materialize, materialize_counted, materialize_measured
+from oncoweave.workspace import materialize, materialize_counted
 
 THRESHOLD = 0.3
-# One clean vote of this weight is always cast, so that only distant neighbors decide nothing.
-DOUBT = 0.25
+# A neighbor's vote weighs (cosine / (cosine distance + NEAR))². One clean vote of weight DOUBT is
+# always cast, so that distant neighbors alone decide nothing.
+NEAR, DOUBT = 0.1, 1.0
+# The inverse frequency given to the term that counts all words: that of a common word.
+ANY_WORD_IDF = 2.0
 EVIDENCE_ROWS = 3
 EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "toxic": pa.bool_(), "cosine": pa.float64()}))
 SCORES = (
@@ -53,7 +56,8 @@ class Voters:
         columns = (examples[name].combine_chunks() for name in ("terms", "counts"))
         vectors = list(self.weigh(*columns))
         # Examples with the same heaviest term share blocks, which makes the blocks' bounds tight.
-        order = np.argsort([terms[weights.argmax()] for terms, weights in vectors], kind="stable")
+        heaviest = [(terms[weights[:-1].argmax()], weights[-1]) for terms, weights in vectors]
+        order = sorted(range(len(vectors)), key=heaviest.__getitem__)
         self._doc_ids = examples["doc_id"].to_numpy()[order]
         self._toxic = examples["toxic"].to_numpy()[order]
         self._row_of = {doc_id: row for row, doc_id in enumerate(self._doc_ids.tolist())}
@@ -75,11 +79,12 @@ class Voters:
     def vote(
         self, terms: np.ndarray, weights: np.ndarray, without: int | None = None
     ) -> tuple[float, list[tuple]]:
-        """The toxic share of votes, each weighing (1 - cosine distance)², and the nearest voters."""
+        """The toxic share of the neighbors' votes, and the nearest of them."""
         if not terms.size:
             return 0.0, []
         rows, cosines = self._index.nearest(terms, weights, self._k, self._row_of.get(without, -1))
-        share = cosines**2 @ self._toxic[rows] / (cosines @ cosines + DOUBT)
+        votes = (cosines / (1 - cosines + NEAR)) ** 2
+        share = votes @ self._toxic[rows] / (votes.sum() + DOUBT)
         shown = rows[:EVIDENCE_ROWS]
         return share, list(zip(self._doc_ids[shown], self._toxic[shown].tolist(), cosines))
 
@@ -115,12 +120,8 @@ def score_toxicity(
     without telling terms, such as a null or empty one, gets the chance for such examples. Without
     toxic examples all scores are 0. Repeated rows and rows without an id are scored like others.
     """
-    examples, counted = materialize_measured(
-        examples, toxic=F.count_if("toxic"), clean=F.count_if(~F.col("toxic"))
-    )
-    vocabulary = telling_terms(
-        examples, counted["toxic"], counted["clean"], settings.min_odds_ratio, settings.max_terms
-    )
+    examples = materialize(examples)
+    vocabulary = telling_terms(examples, settings.min_odds_ratio, settings.max_terms)
     texts = docs.select(F.col("doc_id").cast("long"), "text", _text_hash().alias("text_hash"))
     vectors, total = materialize_counted(term_vectors(texts, vocabulary, ["doc_id", "text_hash"]))
     examples = materialize(term_vectors(examples, vocabulary, ["doc_id", "toxic"]))
@@ -138,7 +139,8 @@ def score_toxicity(
 
     def score(doc_ids: pa.Array, text_hashes: pa.Array, *vector: pa.Array) -> list[pa.Array]:
         votes, neighbors = zip(*(voters.value.vote(*row) for row in voters.value.weigh(*vector)))
-        terms = [[vocabulary[term] for term in row[:EVIDENCE_ROWS]] for row in vector[0].to_pylist()]
+        telling = (row[:-1][:EVIDENCE_ROWS] for row in vector[0].to_pylist())
+        terms = [[vocabulary[term] for term in row] for row in telling]
         scores = _sigmoid(slope * np.array(votes) + intercept)
         evidence = pa.array(terms, pa.list_(pa.string())), pa.array(neighbors, EVIDENCE)
         return [doc_ids, text_hashes, pa.array(scores), *evidence]
@@ -184,7 +186,7 @@ def _text_hash() -> Column:
 
 
 def _inverse_frequencies(vectors: DataFrame, total: int, n_terms: int) -> np.ndarray:
-    frequencies = np.zeros(n_terms)
+    frequencies = np.zeros(n_terms + 1)
     for term, count in vectors.select(F.explode("terms")).groupBy("col").count().collect():
         frequencies[term] = count
-    return np.log((1 + total) / (1 + frequencies)) + 1
+    return np.append(np.log((1 + total) / (1 + frequencies[:-1])) + 1, ANY_WORD_IDF)
