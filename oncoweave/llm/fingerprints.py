@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from oncoweave.llm.corpus import let, number_array
 
 # Thai, Lao, Chinese and Japanese are written without spaces, so each of their signs is a word.
-UNSPACED = r"฀-໿⺀-鿿"
+UNSPACED = r"\u0e00-\u0eff\u2e80-\u9fff"
 WORD = rf"[^\s{UNSPACED}]+|[{UNSPACED}]"
 
 # A k-mer is one number: its hash in the high bits and its position, from 1, in the low ones.
