@@ -26,6 +26,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder with anything in it that Spark does not hide."""
+    system, location = _locate(spark, path)
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        if not entries.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files under a folder."""
     system, location = _locate(spark, path)

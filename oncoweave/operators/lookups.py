@@ -5,8 +5,9 @@ A code's *entry* is the last row of its list that has a label field, even if the
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from oncoweave.operators.joins import join_on
 from oncoweave.specs import PARTICIPANT_KEY, ColumnDescription, Lookup
 
 LIST_KEYS = ("list_schema", "list_name", "key_column")
+OWN_LIST_COLUMNS = ("row_ord", "has_label", "display_name")
 # Lists are built into the plan if all of them together have at most this many rows.
 INLINE_LIMIT = 50_000
 
@@ -37,13 +39,22 @@ class Lookups:
     Short lists become constants in the plan: decoding is an array access, and a filter on labels
     is a filter on codes that reaches the scan. Beyond ``INLINE_LIMIT`` rows, and for a list whose
     codes lie far apart, the same results come from a join.
+
+    ``own_list`` gives the table of a list that is not kept in ``entries``, because it grows with
+    the study or has text keys. Such a list is always joined, and its keys match as exact text.
     """
 
-    def __init__(self, entries: DataFrame):
+    def __init__(
+        self, entries: DataFrame, own_list: Callable[[Lookup], DataFrame | None] = lambda _: None
+    ):
         self.entries = entries
+        self._own_list = cache(own_list)
 
     def rows(self, lookup: Lookup) -> DataFrame:
-        """All rows of one list, as stored."""
+        """All rows of one list, with its key as ``code``."""
+        if (own := self._own_list(lookup)) is not None:
+            code = column(lookup.key_column).cast("string").alias("code")
+            return own.select(code, *OWN_LIST_COLUMNS)
         rows = self.entries
         for name, value in _list_identity(lookup).items():
             rows = rows.where(F.col(name) == value)
@@ -69,15 +80,39 @@ class Lookups:
     def where_label(
         self, df: DataFrame, name: str, lookup: Lookup, labels: Sequence[str]
     ) -> DataFrame:
-        """Keep the rows whose code in ``name`` has one of ``labels``."""
-        code = _code(df, name)
+        """Keep the rows whose code in ``name`` has one of ``labels``. A null label matches none."""
+        code = self.code(df, name, lookup)
         listed = self._inlined(lookup)
         if listed is not None:
-            wanted = set(labels)
+            wanted = set(labels) - {None}
             return df.where(code.isin([key for key, label in listed.items() if label in wanted]))
         codes = self._dictionary(lookup).where(F.col("_label").isin(list(labels)))
         return join_on(df.withColumn("_code", code), codes, ["_code"], "left_semi").drop("_code")
 
+    def where_decoded(
+        self, df: DataFrame, name: str, lookup: Lookup, values: Sequence[str]
+    ) -> DataFrame:
+        """Keep the rows whose code in ``name`` decodes to one of ``values``, still coded.
+
+        Unlike :meth:`where_label`, this also finds a code without entry by its decimal text.
+        """
+        listed = self._inlined(lookup)
+        if listed is None or not isinstance(df.schema[name].dataType, IntegralType):
+            decoded = self.decode(df, name, lookup, "_decoded")
+            return decoded.where(F.col("_decoded").isin(list(values))).drop("_decoded")
+        wanted = {str(value) for value in values if value is not None}
+        spelled = {int(text): text for text in wanted if re.fullmatch("0|-?[1-9][0-9]{,18}", text)}
+        codes = [code for code, text in (spelled | listed).items() if text in wanted]
+        return df.where(column(name).isin([code for code in codes if -(2**63) <= code < 2**63]))
+
+    def code(self, df: DataFrame, name: str, lookup: Lookup) -> Column:
+        """The value in ``name``, in the type of the list's codes."""
+        if self._own_list(lookup) is not None:
+            return column(name).cast("string")
+        if isinstance(df.schema[name].dataType, IntegralType):
+            return column(name)
+        return spelled_code(column(name).cast("string"))
+
     def decode_by_row(self, df: DataFrame, name: str, lookup: Column) -> DataFrame:
         """Decode a text column whose list differs from row to row.
 
@@ -102,7 +137,7 @@ class Lookups:
     def _translate(
         self, df: DataFrame, name: str, lookup: Lookup, alias: str, keep_unlisted: bool
     ) -> DataFrame:
-        code = _code(df, name)
+        code = self.code(df, name, lookup)
         unlisted = (column(name) if keep_unlisted else F.lit(None)).cast("string")
         listed = self._inlined(lookup)
         if listed == {}:
@@ -128,7 +163,7 @@ class Lookups:
         return sorted(rows, key=lambda row: row.row_ord)
 
     def _inlined(self, lookup: Lookup) -> dict[int, str | None] | None:
-        if self._short_entries is None:
+        if self._own_list(lookup) is not None or self._short_entries is None:
             return None
         identity = _list_identity(lookup).items()
         return {
@@ -143,12 +178,6 @@ def _list_identity(lookup: Lookup) -> dict[str, str]:
     return {name: value for name, value in parts if value is not None}
 
 
-def _code(df: DataFrame, name: str) -> Column:
-    if isinstance(df.schema[name].dataType, IntegralType):
-        return column(name)
-    return spelled_code(column(name).cast("string"))
-
-
 def _pick(code: Column, listed: dict[int, str | None], fill: Callable[[int], str | None]) -> Column:
     """Look ``code`` up in a constant array over the listed codes; ``fill`` closes its gaps."""
     low, high = min(listed), max(listed)

@@ -72,7 +72,8 @@ def _report_problems(study: Study, folder: str) -> None:
 def _export_unless_finished(study: Study, table: TableSpec, folder: str) -> list[dict]:
     """Make sure that one table's export is current, and return its manifest lines."""
     spark, path = study.spark, files.join(folder, table.name)
-    columns = study.describe(table.name, study.read(table).columns)
+    stored = study.read(table).columns
+    columns = tuple(column for column in study.describe(table.name) if column.name in stored)
     inputs = repr((columns, study.change_stamp([table, LOOKUP_ENTRIES])))
     if files.exists(spark, files.join(path, _RECEIPT)):
         receipt = json.loads(files.read_text(spark, files.join(path, _RECEIPT)))

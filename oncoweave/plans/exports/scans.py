@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oncoweave.operators.columns import apply_captions, project_columns, project_visible
+from oncoweave.operators.columns import apply_captions, project_visible
 from oncoweave.operators.filters import Filter, apply_filters
 from oncoweave.operators.joins import join_on
 from oncoweave.operators.lookups import Lookups, build_dictionary
@@ -44,7 +44,8 @@ def code_uses(study: Study, table: TableSpec, column: str) -> tuple[DataFrame, L
     described = table.describe(column)
     if described.lookup is None:
         raise ValueError(f"{table.name}.{described.name} has no lookup")
-    codes = project_columns(study.read(table), [described.name]).toDF("code")
+    rows = study.read(table)
+    codes = rows.select(study.lookups.code(rows, described.name, described.lookup).alias("code"))
     return codes.groupBy("code").count().toDF("code", "uses"), described.lookup
 
 
@@ -72,10 +73,11 @@ def scan_labeled(
 ) -> DataFrame:
     """Read any study table with hidden columns removed, codes decoded and captions as names.
 
-    Filters name the stored columns and apply before decoding.
+    The column catalog says which those are. Filters name the stored columns and apply before
+    decoding.
     """
     study = Study(spark, data_dir)
-    spec = study.find(table, namespace)
+    spec = study.current(table, namespace)
     rows = readable(filtered(study, spec, filters), spec.columns, study.lookups)
     return apply_captions(rows, spec.columns)
 

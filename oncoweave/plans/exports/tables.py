@@ -12,6 +12,7 @@ from oncoweave.operators.filters import filter_equals
 from oncoweave.plans.exports.scans import readable
 from oncoweave.sinks.delimited import write_delimited
 from oncoweave.sources.study import Study
+from oncoweave.sources.tables import DECLARED_TABLES
 from oncoweave.specs import ColumnDescription
 from oncoweave.workspace import output_folder
 
@@ -28,12 +29,13 @@ def export_table(
     """Export any study table with hidden columns removed, codes decoded and captions as header.
 
     The files go to a subfolder named for the table, and a rerun replaces them. ``sample`` keeps
-    only the rows with exactly that sample code. ``columns`` replaces the table's own descriptions.
-    The result holds the written rows; as in the files, empty text and null are the same in it.
+    only the rows with exactly that sample code. Without ``columns``, the column catalog's current
+    descriptions apply, and a visible column that the table lacks is an error. The result holds the
+    written rows; as in the files, empty text and null are the same in it.
     """
     study = Study(spark, data_dir)
-    spec = study.find(table)
-    visible = [column for column in columns or spec.columns if not column.hidden]
+    spec = study.current(table, columns=columns)
+    visible = [column for column in spec.columns if not column.hidden]
     rows = filter_equals(study.read(spec), "sample_code", sample)
     exported = empty_to_null(readable(rows, visible, study.lookups))
     path = files.join(output_folder(spark, output_dir, "export_table"), spec.name)
@@ -47,8 +49,8 @@ def export_table_tsv(
     output_dir: str | None = None,
     table: str = "sequence_variants",
 ) -> DataFrame:
-    """Export a whole table as TSV; by default, the sequence variants."""
-    return export_table(spark, data_dir, output_dir, table)
+    """Export a whole table as TSV in its standard layout; by default, the sequence variants."""
+    return export_table(spark, data_dir, output_dir, table, columns=_standard_layout(table))
 
 
 def export_table_csv(
@@ -57,8 +59,8 @@ def export_table_csv(
     output_dir: str | None = None,
     table: str = "sequencing_libraries",
 ) -> DataFrame:
-    """Export a whole table as CSV; by default, the sequencing libraries with their notes."""
-    return export_table(spark, data_dir, output_dir, table, file_format="csv")
+    """Export a whole table as CSV in its standard layout; by default, the sequencing libraries."""
+    return export_table(spark, data_dir, output_dir, table, None, "csv", _standard_layout(table))
 
 
 def export_one_sample(
@@ -69,4 +71,24 @@ def export_one_sample(
     table: str = "receptor_results",
 ) -> DataFrame:
     """Export one sample's rows as TSV; by default, the receptor results of a control sample."""
-    return export_table(spark, data_dir, output_dir, table, sample)
+    return export_table(spark, data_dir, output_dir, table, sample, columns=_standard_layout(table))
+
+
+def export_with_text_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = "variant_read_counts",
+    columns: Sequence[ColumnDescription] | None = None,
+) -> DataFrame:
+    """Export a table whose lookup list has text keys; by default, the counts of tracked variants.
+
+    Such a list is a table of its own that grows with the study, so it is joined rather than built
+    into the plan. Keys match as exact text, and a key that the list lacks stays as it is.
+    """
+    return export_table(spark, data_dir, output_dir, table, columns=columns)
+
+
+def _standard_layout(table: str) -> Sequence[ColumnDescription] | None:
+    """The declared descriptions, which keep a recurring export stable while the catalog changes."""
+    return DECLARED_TABLES[table].columns if table in DECLARED_TABLES else None

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property, partial
 from itertools import product
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from oncoweave import files
 from oncoweave.formats import FILE_FORMATS
-from oncoweave.operators.columns import require_columns
-from oncoweave.operators.lookups import Lookups
+from oncoweave.operators.lookups import OWN_LIST_COLUMNS, Lookups
 from oncoweave.sources.tables import COLUMN_MODELS, DECLARED_TABLES, LOOKUP_ENTRIES
 from oncoweave.specs import ColumnDescription, Lookup, TableSpec
 from oncoweave.workspace import concurrently
 
 DEFAULT_NAMESPACE = "study"
+# A table that stores its parsed keys can be filtered on them in the scan.
+TYPED_KEYS = {"participant": "bigint", "biopsy_date": "timestamp_ntz"}
 
 
 class Study:
@@ -31,14 +34,27 @@ class Study:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir)
+        self._stored_schemas: dict[tuple[str, str], StructType] = {}
 
     @cached_property
     def lookups(self) -> Lookups:
-        return Lookups(self.read(LOOKUP_ENTRIES))
+        return Lookups(self.read(LOOKUP_ENTRIES), self._own_list)
 
-    def read(self, table: TableSpec) -> DataFrame:
-        """The table with its declared schema."""
-        return self._load(self.spark.read.schema(table.schema), table.name, table.namespace)
+    def read(self, table: TableSpec, only: Sequence[str] | None = None) -> DataFrame:
+        """The table with its declared schema, or ``only`` some of its files.
+
+        A declared column that the files lack is an error, since Spark would read it as null.
+        """
+        path, extension = self._locate(table.name, table.namespace)
+        reader = self.spark.read.schema(self._checked_schema(table))
+        rows = reader.load(list(only or [path]), **FILE_FORMATS[extension])
+        return rows if only is None or only else rows.limit(0)
+
+    def path(self, table: TableSpec) -> str:
+        return self._locate(table.name, table.namespace)[0]
+
+    def has(self, table: TableSpec) -> bool:
+        return self._search(table.name, table.namespace) is not None
 
     def stream(self, table: TableSpec, max_files: int | None = None) -> DataFrame:
         """The table as a stream of the files that land in it, at most ``max_files`` per batch."""
@@ -50,32 +66,50 @@ class Study:
         options = {"maxFileAge": "36500d"}
         if max_files:
             options["maxFilesPerTrigger"] = str(max_files)
-        reader = self.spark.readStream.schema(table.schema)
+        reader = self.spark.readStream.schema(self._checked_schema(table))
         return reader.load(path, **FILE_FORMATS[extension], **options)
 
     def find(self, name: str, namespace: str | None = None) -> TableSpec:
-        """Look a table up by name.
-
-        A table that the library does not declare takes its schema from its files and its column
-        descriptions from the study's catalog.
+        """Look a table up by name: as the library declares it, or else as it is :meth:`current`."""
+        return _declared(name, namespace) or self.current(name, namespace)
+
+    def current(
+        self,
+        name: str,
+        namespace: str | None = None,
+        columns: Sequence[ColumnDescription] | None = None,
+    ) -> TableSpec:
+        """A table with the columns that its files have now, described as the catalog does now.
+
+        Declared columns keep their types. A table that the catalog does not mention keeps its
+        declared descriptions, and ``columns`` take the place of both.
         """
-        namespace = namespace or _home_of(name)
-        if name in DECLARED_TABLES and namespace == _home_of(name):
-            return DECLARED_TABLES[name]
-        stored = self._load(self.spark.read, name, namespace)
-        columns = self.describe(name, stored.columns)
-        return TableSpec(name, namespace, stored.schema.toDDL(), columns)
-
-    def describe(self, name: str, columns: Sequence[str]) -> tuple[ColumnDescription, ...]:
-        """The catalog's descriptions of those of a table's ``columns`` that are visible.
+        table = _declared(name, namespace) or TableSpec(name, namespace or _home_of(name), "")
+        declared = {field.name: field for field in table.schema and StructType.fromDDL(table.schema)}
+        fields = [declared.get(field.name, field) for field in self._stored_schema(table)]
+        schema = StructType(fields).toDDL() if fields else table.schema
+        if not columns and self.has(COLUMN_MODELS):
+            columns = self.describe(name)
+            if not columns and not self._descriptions(name).isEmpty():
+                return replace(table, schema=schema, columns=())
+        return replace(table, schema=schema, columns=tuple(columns or table.columns))
+
+    def including(self, table: TableSpec, names: Sequence[str]) -> TableSpec:
+        """``table``, extended by what was added to it since, if it does not know all ``names``."""
+        if all(any(column.answers_to(name) for column in table.columns) for name in names):
+            return table
+        current = self.current(table.name, table.namespace)
+        return replace(current, columns=table.columns + current.columns)
+
+    def describe(self, name: str) -> tuple[ColumnDescription, ...]:
+        """The catalog's descriptions of a table's visible columns.
 
         Where several describe one column, the first gives its place and the last its content.
         """
         content = F.struct("caption", "lookup_list", "lookup_schema", "lookup_key")
         one_per_column = (
-            self.read(COLUMN_MODELS)
-            .where(F.col("source_table") == name)
-            .where(~F.col("hidden") & F.col("data_index").isin(list(columns)))
+            self._descriptions(name)
+            .where("NOT hidden")
             .groupBy("data_index")
             .agg(F.min("row_ord").alias("place"), F.max_by(content, "row_ord").alias("content"))
             .select("place", "data_index", "content.*")
@@ -86,24 +120,50 @@ class Study:
         )
 
     def check_columns(self, tables: Sequence[TableSpec]) -> None:
-        """Fail if a table's files lack a declared column, which Spark would read as null."""
-
-        def check(table: TableSpec) -> None:
-            stored = self._load(self.spark.read, table.name, table.namespace)
-            require_columns(stored, self.read(table).columns)
-
-        concurrently(self.spark, [partial(check, table) for table in tables])
+        """Fail now if any of ``tables`` lacks a declared column. They are looked at side by side."""
+        concurrently(self.spark, [partial(self._checked_schema, table) for table in tables])
 
     def change_stamp(self, tables: Sequence[TableSpec]) -> str:
         """Text that changes when the files of any of ``tables`` do."""
-        paths = [self._locate(table.name, table.namespace)[0] for table in tables]
-        return " ".join(files.change_stamp(self.spark, path) for path in paths)
-
-    def _load(self, reader: DataFrameReader, name: str, namespace: str) -> DataFrame:
-        path, extension = self._locate(name, namespace)
-        return reader.load(path, **FILE_FORMATS[extension])
+        return " ".join(files.change_stamp(self.spark, self.path(table)) for table in tables)
+
+    def _descriptions(self, name: str) -> DataFrame:
+        return self.read(COLUMN_MODELS).where(F.col("source_table") == name)
+
+    def _own_list(self, lookup: Lookup) -> DataFrame | None:
+        """The table that is named like the list and has its key and labels, if there is one."""
+        table = TableSpec(lookup.list_name, lookup.schema or _home_of(lookup.list_name), "")
+        if lookup.key is None or not self.has(table):
+            return None
+        rows = self.read(self.find(table.name, table.namespace))
+        return rows if {lookup.key_column, *OWN_LIST_COLUMNS} <= set(rows.columns) else None
+
+    def _checked_schema(self, table: TableSpec) -> StructType:
+        schema, stored = StructType.fromDDL(table.schema), self._stored_schema(table)
+        if stored.names and (absent := [name for name in schema.names if name not in stored.names]):
+            raise ValueError(f"Unknown column(s) {absent} in {table.name}, which has {stored.names}")
+        added = {f.name: f.dataType.simpleString() for f in stored if f.name not in schema.names}
+        if TYPED_KEYS.items() <= added.items():
+            return StructType([*schema, *(stored[name] for name in TYPED_KEYS)])
+        return schema
+
+    def _stored_schema(self, table: TableSpec) -> StructType:
+        """The schema of the table's first file, with no fields if there is no file yet."""
+        key = (table.name, table.namespace)
+        if key not in self._stored_schemas:
+            path, extension = self._locate(*key)
+            schema = StructType()
+            if files.has_data(self.spark, path):
+                schema = self.spark.read.load(path, **FILE_FORMATS[extension]).schema
+            self._stored_schemas[key] = schema
+        return self._stored_schemas[key]
 
     def _locate(self, name: str, namespace: str) -> tuple[str, str]:
+        if found := self._search(name, namespace):
+            return found
+        raise ValueError(f"Unknown table {namespace}.{name} in {self.data_dir}")
+
+    def _search(self, name: str, namespace: str) -> tuple[str, str] | None:
         """A table's path and file name extension."""
         folders = [files.join(self.data_dir, namespace)]
         if namespace == _home_of(name):
@@ -113,7 +173,11 @@ class Study:
                 path = files.join(folder, f"{name}.{extension}")
                 if files.exists(self.spark, path):
                     return path, extension
-        raise ValueError(f"Unknown table {namespace}.{name} in {self.data_dir}")
+        return None
+
+
+def _declared(name: str, namespace: str | None) -> TableSpec | None:
+    return DECLARED_TABLES.get(name) if namespace in (None, _home_of(name)) else None
 
 
 def _home_of(name: str) -> str:

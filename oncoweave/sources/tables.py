@@ -15,6 +15,7 @@ LIBRARY_TYPE = Lookup("library_type")
 INSTRUMENT = Lookup("instrument")
 TISSUE_SITE = Lookup("tissue_site")
 DOC_TYPE = Lookup("doc_type")
+TRACKED_VARIANT = Lookup("variant_catalog", key="variant_key")
 
 _ROW_ORD = ColumnDescription("row_ord", "Row", hidden=True)
 _PARTICIPANT = ColumnDescription("participant_id", "Participant ID")
@@ -152,6 +153,33 @@ DOCUMENT_STORE = TableSpec(
     date_column="document_date",
 )
 
+VARIANT_READ_COUNTS = TableSpec(
+    "variant_read_counts",
+    namespace="study",
+    schema="""row_ord bigint, participant_id string, collection_date string, sample_code string,
+        variant_key string, alt_reads int, read_depth int, local_copies double,
+        entered_at timestamp_ntz""",
+    columns=(
+        _ROW_ORD,
+        _PARTICIPANT,
+        _COLLECTED,
+        _SAMPLE,
+        ColumnDescription("variant_key", "Variant", TRACKED_VARIANT),
+        ColumnDescription("alt_reads", "Alt Reads"),
+        ColumnDescription("read_depth", "Read Depth"),
+        ColumnDescription("local_copies", "Local Copies"),
+        _ENTERED,
+    ),
+    date_column="collection_date",
+)
+
+VARIANT_CATALOG = TableSpec(
+    "variant_catalog",
+    namespace="lists",
+    schema="""row_ord bigint, variant_key string, has_label boolean, display_name string,
+        entered_at timestamp_ntz""",
+)
+
 COHORT_MEMBERS = TableSpec(
     "cohort_members", namespace="study", schema="participant_id string, cohort string"
 )
@@ -183,6 +211,8 @@ DECLARED_TABLES = {
     for table in (
         *LAB_TABLES,
         DOCUMENT_STORE,
+        VARIANT_READ_COUNTS,
+        VARIANT_CATALOG,
         COHORT_MEMBERS,
         SAVED_RESPONSES,
         LOOKUP_ENTRIES,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 # The key of the participant list. Ids are identifiers, so they are never replaced by labels.
@@ -13,7 +14,7 @@ class Lookup:
     """The list that gives a coded column its labels.
 
     ``schema`` and ``key`` narrow the list down when several share a name. A key may be written
-    as a path: ``marker/id`` means ``id``.
+    as a path: ``marker/id`` means ``id``. A list with a key may also be a table of its own.
     """
 
     list_name: str
@@ -44,8 +45,11 @@ class ColumnDescription:
 
     @property
     def readable_name(self) -> str:
-        """The column's name once decoded: ``gene_id`` becomes ``gene``."""
-        return self.name.removesuffix("_id") if self.is_coded else self.name
+        """The column's name once decoded: ``gene_id`` and ``gene_key`` become ``gene``."""
+        return re.sub("_(id|key)$", "", self.name) if self.is_coded else self.name
+
+    def answers_to(self, name: str) -> bool:
+        return name in (self.name, self.readable_name, self.caption)
 
 
 @dataclass(frozen=True)
@@ -61,7 +65,7 @@ class TableSpec:
     def describe(self, name: str) -> ColumnDescription:
         """Find a column by its storage name, readable name or caption."""
         for column in self.columns:
-            if name in (column.name, column.readable_name, column.caption):
+            if column.answers_to(name):
                 return column
         known = ", ".join(column.readable_name for column in self.columns)
         raise ValueError(f"Unknown column {name!r} in {self.name}; it has: {known}")

@@ -35,6 +35,7 @@ CODES = [*[1, 2, 3, 4, 5] * 3, *range(6, 15), 401, 402, 403, 404, 900, 901, 0, -
 FLAGS = [True, True, True, False, None]
 NUMBERS = [None, 0.0, -0.0, 0.05, 0.25, 0.5, 1.0, 4.0, 20.0, 45.0, -1.0, 1e308]
 NUMBERS += [float("nan"), float("inf")]
+VARIANT_KEYS = [None, "", "7", "007", "VK-1", "vk-1", "VK-1 ", "7.0", "unlisted"]
 
 SHARED = {
     "participant_id": IDS,
@@ -95,6 +96,19 @@ POOLS = {
         "participant_id": IDS,
         "cohort": ["tumor_board", "pilot", "registry", "Registry", "a/b", "..", "é" * 300, *TEXTS],
     },
+    "variant_catalog": {
+        "variant_key": VARIANT_KEYS[:-2],
+        "has_label": [True, True, False],
+        "display_name": TEXTS,
+    },
+    "variant_read_counts": {
+        **SHARED,
+        "collection_date": DATES,
+        "variant_key": VARIANT_KEYS,
+        "alt_reads": [None, -1, 0, 5, 50, 2**31 - 1],
+        "read_depth": [None, 0, 100, 100, 2**31 - 1],
+        "local_copies": NUMBERS,
+    },
 }
 ROW_COUNTS = {"receptor_results": 1_500, "copy_number_calls": 400, "sequence_variants": 1_500}
 
@@ -187,7 +201,7 @@ def random_responses(rng: random.Random) -> list[dict]:
     return responses + rng.choices(responses, k=20)
 
 
-def write_awkward_study(sample: Path, folder: Path, seed: int = 1) -> str:
+def write_awkward_study(sample: Path, folder: Path, redescribed: bool = True, seed: int = 1) -> str:
     """Copy a sample study to ``folder`` and add two files of awkward rows to each table."""
     rng = random.Random(seed)
     study = StudyFolder(folder, first_row=10**7)
@@ -204,5 +218,6 @@ def write_awkward_study(sample: Path, folder: Path, seed: int = 1) -> str:
         {"source_table": table, "data_index": name, "caption": caption, "hidden": False}
         | dict(zip(lookup_columns, lookup or ()))
         for table, name, caption, lookup in EXTRA_DESCRIPTIONS
+        if redescribed
     ]
     return study.add("column_models", *descriptions).path

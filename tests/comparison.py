@@ -65,6 +65,14 @@ def assert_matches_sql(df: DataFrame, data_dir: Path | str, name: str) -> int:
     return len(expected)
 
 
+def scanned(df: DataFrame, metric: str) -> int:
+    """Run ``df``, with adaptive execution off, and add up a metric of its file scans."""
+    df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size())]
+    return sum(s.metrics().apply(metric).value() for s in scans if "Scan parquet" in s.nodeName())
+
+
 def read_parts(folder: Path, separator: str = "\t") -> tuple[list[str], list[list[str]]]:
     """The header and rows of a delimited output, read without Spark in the order of its files."""
     csv.field_size_limit(2**30)

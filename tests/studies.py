@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from datetime import datetime
 from itertools import count
 from pathlib import Path
 
@@ -26,6 +28,8 @@ LISTS = {
     "doc_type": ["Pathology Report", "Sequencing Report"],
 }
 DAY = "2020-01-01"
+MIDNIGHT = datetime(2020, 1, 1)
+SIGNS = {"+": "Positive", "-": "Negative"}
 
 
 def code(list_name: str, label: str | None) -> int | None:
@@ -37,6 +41,12 @@ def result(participant, marker, status, date=DAY, **more) -> dict:
     return {**keys, "marker_id": code("marker", marker), "status": status, **more}
 
 
+def receptors(participant, signs: str, date=DAY) -> list[dict]:
+    """The results for ER, PR and HER2, spelled like ``+--``. Any other sign gives no result."""
+    marked = zip(("ER", "PR", "HER2"), signs)
+    return [result(participant, name, SIGNS[sign], date) for name, sign in marked if sign in SIGNS]
+
+
 def copy_number(participant, gene, outcome, date=DAY, reported=True, **more) -> dict:
     keys = {"participant_id": participant, "collection_date": date, "gene_id": code("gene", gene)}
     return {**keys, "copy_number_result": outcome, "reported": reported, **more}
@@ -72,6 +82,19 @@ def entry(list_name, number, label, **more) -> dict:
     return {**identity, "code": number, "has_label": True, "display_name": label, **more}
 
 
+def described(table, name, caption, **more) -> dict:
+    return {"source_table": table, "data_index": name, "caption": caption, "hidden": False, **more}
+
+
+def body(rows, columns=(), fields=()) -> str:
+    return json.dumps({"columnModel": columns, "metaData": {"fields": fields}, "rows": rows})
+
+
+def response(number, text, year=2020, table="receptor_results") -> dict:
+    saved = {"response_id": number, "source_table": table, "body": text}
+    return saved | {"fetched_at": year and datetime(year, 1, 1)}
+
+
 class StudyFolder:
     """A study on disk in which every call of :meth:`add` lands one new file."""
 

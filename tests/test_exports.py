@@ -19,11 +19,7 @@ from oncoweave.plans.quality.keys import quarantine_bad_keys
 from oncoweave.sources.study import Study
 from oncoweave.sources.tables import LOOKUP_ENTRIES
 from tests.comparison import as_text, assert_rows, bag, read_parts
-from tests.studies import DAY, copy_number, library, result, specimen
-
-
-def described(table, name, caption, **more):
-    return {"source_table": table, "data_index": name, "caption": caption, "hidden": False, **more}
+from tests.studies import DAY, copy_number, described, library, result, specimen
 
 
 def test_the_files_hold_exactly_the_returned_rows(spark, awkward_study, out):
