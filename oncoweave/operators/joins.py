@@ -15,6 +15,10 @@ from oncoweave.operators.columns import (
     rename_columns,
     require_columns,
 )
+from oncoweave.workspace import materialize_measured, task_count
+
+# About so many rows come out of one lane of a join that multiplies rows.
+LANE_ROWS = 250_000
 
 
 def join_on(
@@ -50,6 +54,37 @@ def matching(
     return join_on(rows, wanted, keys, "left_semi", null_safe)
 
 
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool = False
+) -> DataFrame:
+    """An inner :func:`join_on` that stays balanced where a key gives far more rows than it takes.
+
+    Adaptive execution sees only a join's inputs. Here each key is cut into a grid with as many
+    lanes as its output needs, which for an ordinary key is one. Both tables are read twice.
+    """
+    if not null_safe:
+        left, right = left.where(all_present(keys)), right.where(all_present(keys))
+    grids, seen = materialize_measured(
+        _grids(left, right, keys), lanes=F.sum(F.col("_left_lanes") * F.col("_right_lanes"))
+    )
+
+    def in_lanes(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Give each row one lane of its own side, and repeat it in all lanes of the other."""
+        lane = [*map(column, keys)]
+        if seen["lanes"]:
+            spread = F.pmod(F.xxhash64(*map(column, rows.columns)), F.col(f"{own}_lanes"))
+            rows = join_on(rows, grids, keys, "left", null_safe=True).withColumn(own, spread)
+            rows = rows.withColumn(other, F.expr(f"explode_outer(sequence(0, {other}_lanes - 1))"))
+            lane += ["_left", "_right"]
+        laned = rows.withColumn("_lane", F.struct(*lane))
+        # The partitions are fixed, so that Spark does not merge them for having small inputs.
+        tasks = max(task_count(rows.sparkSession), seen["lanes"] or 0)
+        return laned.drop("_left", "_right", "_left_lanes", "_right_lanes").repartition(tasks, "_lane")
+
+    theirs = in_lanes(right, "_right", "_left").drop(*keys)
+    return in_lanes(left, "_left", "_right").join(theirs, "_lane").drop("_lane")
+
+
 def join_tables(
     left: DataFrame,
     right: DataFrame,
@@ -69,7 +104,7 @@ def join_tables(
     left = left.withColumns(dict(zip(keys, map(column, left_keys))))
     right = right.withColumns(dict(zip(keys, map(column, right_keys))))
     right = right.drop(*(theirs for ours, theirs in pairs if ours == theirs))
-    return join_on(*_tell_apart(left, right, keys), keys, null_safe=null_safe).drop(*keys)
+    return join_many_to_many(*_tell_apart(left, right, keys), keys, null_safe).drop(*keys)
 
 
 def align_outer(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -82,6 +117,20 @@ def align_outer(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return reduce(align, tables)
 
 
+def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that need several lanes, and how many on each side. Square lanes copy the least."""
+    sides = (
+        project_columns(rows, keys).withColumn("_is_left", F.lit(is_left))
+        for rows, is_left in ((left, True), (right, False))
+    )
+    sizes = reduce(DataFrame.union, sides).groupBy(*map(column, keys))
+    on_left, on_right = (F.expr(f"double(count_if({test}))") for test in ("_is_left", "!_is_left"))
+    lanes = F.ceil(on_left * on_right / LANE_ROWS)
+    left_lanes = F.least(lanes, F.ceil(on_left / LANE_ROWS**0.5))
+    grid = left_lanes.alias("_left_lanes"), F.ceil(F.try_divide(lanes, left_lanes)).alias("_right_lanes")
+    return sizes.agg(*grid).where("_left_lanes * _right_lanes > 1")
+
+
 def _tell_apart(
     left: DataFrame, right: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

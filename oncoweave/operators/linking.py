@@ -14,11 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oncoweave.operators.columns import all_present
-from oncoweave.operators.joins import join_on, matching
-from oncoweave.workspace import materialize, materialize_counted, task_count
-
-# Over how many tasks the libraries of one participant and specimen id can be spread.
-LANES = 64
+from oncoweave.operators.joins import join_many_to_many, join_on, matching
+from oncoweave.workspace import concurrently, materialize, materialize_counted
 
 
 @dataclass(frozen=True)
@@ -41,17 +38,17 @@ class Linkage:
         All columns of libraries and results are kept. If those two tables have no repeated rows,
         neither has the output.
         """
-        # Libraries with the same keys travel as a few lanes and are joined back last, because that
-        # step can multiply rows. Its partitions are fixed, so that Spark does not merge them for
-        # having small inputs.
+        # The libraries are joined back last, because that is the step that multiplies rows.
         keys = (self.participant, self.specimen)
-        lane = F.struct(*keys, F.expr(f"pmod(hash(*), {LANES}) AS _number"))
-        libraries = libraries.withColumn("_lane", lane)
-        found = self.results_for(libraries.select("_lane.*").distinct(), specimens, results)
-        found = found.withColumn("_lane", F.struct(*keys, "_number")).drop(*keys, "_number")
-        tasks = task_count(libraries.sparkSession)
-        spread = libraries.repartition(tasks, "_lane")
-        return spread.join(found.repartition(tasks, "_lane"), "_lane").drop("_lane")
+        ids = libraries.select(*keys).distinct()
+        sides = concurrently(
+            libraries.sparkSession,
+            [
+                lambda: materialize(libraries),
+                lambda: materialize(self.results_for(ids, specimens, results)),
+            ],
+        )
+        return join_many_to_many(*sides, keys, self.null_safe)
 
     def link_few(self, libraries: DataFrame, specimens: DataFrame, results: DataFrame) -> DataFrame:
         """Like :meth:`link`, for a small part of all libraries: unrelated rows are not shuffled."""

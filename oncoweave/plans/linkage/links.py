@@ -28,7 +28,7 @@ from oncoweave.sources.tables import (
     SEQUENCING_LIBRARIES,
     SPECIMENS,
 )
-from oncoweave.workspace import materialize, output_folder
+from oncoweave.workspace import output_folder
 
 RAW_KEYS = ("participant_id", "specimen_id", "collection_date")
 LIBRARY_COLUMNS = ("participant_id", "specimen_id", "library_id")
@@ -56,9 +56,9 @@ def libraries_to_link(
     libraries: DataFrame, lookups: Lookups, library_type: str | None, sample: str | None = None
 ) -> DataFrame:
     """The ids of the libraries of one type and sample; an absent or empty filter keeps all."""
-    typed = lookups.decode(libraries, "library_type_id", LIBRARY_TYPE, "library_type")
-    of_type = filter_equals(typed, "library_type", library_type)
-    return filter_equals(of_type, "sample_code", sample).select(*LIBRARY_COLUMNS)
+    if library_type:
+        libraries = lookups.where_decoded(libraries, "library_type_id", LIBRARY_TYPE, [library_type])
+    return filter_equals(libraries, "sample_code", sample).select(*LIBRARY_COLUMNS)
 
 
 def results_to_link(results: DataFrame, lookups: Lookups) -> DataFrame:
@@ -159,6 +159,6 @@ def link_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_links(links: DataFrame, captions: dict[str, str], folder: str) -> DataFrame:
-    links = materialize(links.select(*captions))
+    links = links.select(*captions)
     write_delimited(links, files.join(folder, "links"), header=[*captions.values()], replace=True)
     return links
