@@ -31,6 +31,19 @@ def participant_number(text: Column | str, strict: bool = False) -> Column:
     return F.coalesce(number, _refuse("participant id", text)) if strict else number
 
 
+def may_spell_number_in(text: Column | str, low: int, high: int) -> Column:
+    """A test on raw ids that Parquet can apply, and that all from ``low`` to below ``high`` pass.
+
+    An id with leading spaces or zeros sorts before ``1``. The others sort like their numbers as
+    long as they have equally many digits, and trailing spaces sort before ``!``.
+    """
+    text, first, last = column(text), str(max(low, 0)), str(max(high - 1, 0))
+    from_first, to_last = text >= first, text < f"{last}!"
+    if len(first) == len(last):
+        return (text < "1") | (from_first & to_last)
+    return from_first | to_last if len(last) == len(first) + 1 else text.isNotNull()
+
+
 def parse_date(
     text: Column | str, extra_formats: Sequence[str] = (), strict: bool = False
 ) -> Column:

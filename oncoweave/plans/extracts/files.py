@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncoweave import files
-from oncoweave.operators.filters import slice_cohort
 from oncoweave.plans.views.observations import BIOPSY, memberships
 from oncoweave.plans.views.statuses import classified_biopsies
 from oncoweave.sinks import delimited
@@ -42,7 +41,7 @@ def write_entity_reports(
     """Write each cohort member's statuses and subtypes to ``timelines/participant=<number>``."""
     study = Study(spark, data_dir)
     members = memberships(study).where(F.col("cohort") == cohort)
-    biopsies = slice_cohort(classified_biopsies(study), "participant", members)
+    biopsies = classified_biopsies(study, members)
     path = files.join(output_folder(spark, output_dir, "write_entity_reports"), "timelines")
     delimited.write_reports_by(biopsies, path, "participant", ["biopsy_date"], replace=True)
     return delimited.read_delimited(spark, path, biopsies.schema).select(*biopsies.columns)

@@ -11,10 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oncoweave.functions.keys import key_problem, parse_date, participant_number
+from oncoweave.functions.keys import (
+    key_problem,
+    may_spell_number_in,
+    parse_date,
+    participant_number,
+)
 from oncoweave.operators.columns import all_present, computed_once, stack_tables
 from oncoweave.operators.dedupe import keep_last
-from oncoweave.operators.filters import filter_reported
+from oncoweave.operators.filters import filter_range, filter_reported, slice_cohort
 from oncoweave.operators.lookups import Lookups
 from oncoweave.sources.study import Study
 from oncoweave.sources.tables import (
@@ -34,6 +39,9 @@ LOCUS = ("position_start", "position_end", "reference_base", "variant_base")
 VARIANT = ("gene", *LOCUS)
 ASSAY_ROW_COUNTS = ("marker_rows", "copy_number_rows", "variant_rows")
 
+# Participants, as a list of numbers or a table with the column ``participant``.
+Members = Sequence[int] | DataFrame
+
 # The markers and genes that the main report shows by default.
 MARKER_PANEL = ("ER", "PR", "HER2", "Ki-67", "PD-L1", "AR")
 COPY_NUMBER_PANEL = ("ERBB2", "CCND1", "CDKN2A")
@@ -41,7 +49,12 @@ VARIANT_PANEL = ("BRCA1", "BRCA2", "PIK3CA", "TP53")
 
 
 def with_keys(rows: DataFrame, table: TableSpec) -> DataFrame:
-    """Add ``participant`` and ``biopsy_date``, each null where its text is not valid."""
+    """Add ``participant`` and ``biopsy_date``, each null where its text is not valid.
+
+    A table that stores both already is left as it is.
+    """
+    if _has_typed_keys(rows):
+        return rows
     return computed_once(
         rows,
         participant=participant_number("participant_id"),
@@ -78,8 +91,25 @@ def having_biopsy(rows: DataFrame, table: TableSpec) -> DataFrame:
 
 def having_participant(rows: DataFrame) -> DataFrame:
     """The rows that have a ``participant``, dated or not."""
-    numbered = computed_once(rows, participant=participant_number("participant_id"))
-    return numbered.where("participant IS NOT NULL")
+    if not _has_typed_keys(rows):
+        rows = computed_once(rows, participant=participant_number("participant_id"))
+    return rows.where("participant IS NOT NULL")
+
+
+def in_id_range(rows: DataFrame, low: int, high: int) -> DataFrame:
+    """The rows of the participants from ``low`` to just below ``high``, narrowed in the scan."""
+    if _has_typed_keys(rows):
+        return filter_range(rows, "participant", low, high)
+    likely = rows.where(may_spell_number_in("participant_id", low, high))
+    return filter_range(likely, participant_number("participant_id"), low, high)
+
+
+def of_participants(rows: DataFrame, numbers: Sequence[int]) -> DataFrame:
+    """The rows of the listed participants, narrowed in the scan."""
+    if _has_typed_keys(rows):
+        return rows.where(F.col("participant").isin(*numbers))
+    likely = may_spell_number_in("participant_id", min(numbers, default=0), max(numbers, default=0) + 1)
+    return rows.where(likely).where(participant_number("participant_id").isin(*numbers))
 
 
 def having_marker(
@@ -94,10 +124,20 @@ def having_gene(rows: DataFrame, lookups: Lookups, panel: Sequence[str] | None =
     return _having_label(rows, lookups, "gene", GENE, panel)
 
 
-def marker_results(study: Study, panel: Sequence[str] | None = None) -> DataFrame:
-    """All receptor results with a biopsy and a marker, superseded ones included."""
-    rows = having_marker(study.read(RECEPTOR_RESULTS), study.lookups, panel)
-    return having_biopsy(rows, RECEPTOR_RESULTS)
+def marker_results(
+    study: Study, panel: Sequence[str] | None = None, members: Members | None = None
+) -> DataFrame:
+    """The receptor results with a biopsy and a marker, superseded ones included.
+
+    ``members`` narrows them down to some participants.
+    """
+    rows = study.read(RECEPTOR_RESULTS)
+    if isinstance(members, Sequence):
+        rows = of_participants(rows, members)
+    results = having_biopsy(having_marker(rows, study.lookups, panel), RECEPTOR_RESULTS)
+    if isinstance(members, DataFrame):
+        return slice_cohort(results, "participant", members)
+    return results
 
 
 def reported_calls(study: Study, table: TableSpec, panel: Sequence[str] | None = None) -> DataFrame:
@@ -132,6 +172,10 @@ def assay_row_counts(study: Study) -> DataFrame:
     return rows.groupBy(*BIOPSY).agg(*(F.count(count).alias(count) for count in ASSAY_ROW_COUNTS))
 
 
+def _has_typed_keys(rows: DataFrame) -> bool:
+    return set(BIOPSY) <= set(rows.columns)
+
+
 def _having_label(
     rows: DataFrame, lookups: Lookups, name: str, lookup: Lookup, panel: Sequence[str] | None
 ) -> DataFrame:

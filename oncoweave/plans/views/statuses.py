@@ -15,7 +15,7 @@ from oncoweave.functions.subtypes import Receptors
 from oncoweave.operators.columns import where_any_present
 from oncoweave.operators.dedupe import keep_last
 from oncoweave.operators.pivot import Cell, pivot_cells
-from oncoweave.plans.views.observations import BIOPSY, MARKER_PANEL, marker_results
+from oncoweave.plans.views.observations import BIOPSY, MARKER_PANEL, Members, marker_results
 from oncoweave.sources.study import Study
 
 RECEPTORS = ("ER", "PR", "HER2")
@@ -23,9 +23,12 @@ RECEPTOR_COLUMNS = tuple(map(identifier, RECEPTORS))
 RESULT_KEY = (*BIOPSY, "marker")
 
 
-def recoded_results(study: Study, panel: Sequence[str] | None = None) -> DataFrame:
-    """All results with a biopsy and a marker, with ``status`` recoded."""
-    return marker_results(study, panel).withColumn("status", STANDARD_VOCABULARY.recode("status"))
+def recoded_results(
+    study: Study, panel: Sequence[str] | None = None, members: Members | None = None
+) -> DataFrame:
+    """The results with a biopsy and a marker, with ``status`` recoded."""
+    results = marker_results(study, panel, members)
+    return results.withColumn("status", STANDARD_VOCABULARY.recode("status"))
 
 
 def long_statuses(study: Study, panel: Sequence[str] | None = None) -> DataFrame:
@@ -34,9 +37,11 @@ def long_statuses(study: Study, panel: Sequence[str] | None = None) -> DataFrame
     return keep_last(results, RESULT_KEY)
 
 
-def wide_statuses(study: Study, panel: Sequence[str] = RECEPTORS) -> DataFrame:
+def wide_statuses(
+    study: Study, panel: Sequence[str] = RECEPTORS, members: Members | None = None
+) -> DataFrame:
     """One row per biopsy that has a status in ``panel``, with a column such as ``er`` for each."""
-    wide = spread_statuses(recoded_results(study, panel), panel)
+    wide = spread_statuses(recoded_results(study, panel, members), panel)
     return where_any_present(wide, map(identifier, panel))
 
 
@@ -46,9 +51,13 @@ def spread_statuses(results: DataFrame, panel: Sequence[str]) -> DataFrame:
     return pivot_cells(results, BIOPSY, "marker", cells)
 
 
-def classified_biopsies(study: Study) -> DataFrame:
-    """Every biopsy with a status in the default panel, with its statuses and ``subtype``."""
-    return wide_statuses(study, sorted(MARKER_PANEL)).withColumn("subtype", Receptors().subtype())
+def classified_biopsies(study: Study, members: Members | None = None) -> DataFrame:
+    """Every biopsy with a status in the default panel, with its statuses and ``subtype``.
+
+    With ``members``, the others' results are dropped before they are shuffled.
+    """
+    statuses = wide_statuses(study, sorted(MARKER_PANEL), members)
+    return statuses.withColumn("subtype", Receptors().subtype())
 
 
 def typed_biopsies(study: Study) -> DataFrame:
