@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oncoweave.sinks.tables import publish_table
-from oncoweave.sources.responses import parse_responses, response_rows, row_value, unsound_responses
+from oncoweave.sources.responses import (
+    describe_responses,
+    parse_responses,
+    response_rows,
+    row_value,
+    unsound_responses,
+)
 from oncoweave.sources.study import Study
 from oncoweave.sources.tables import SAVED_RESPONSES
 from oncoweave.workspace import concurrently, output_folder
@@ -55,7 +61,7 @@ def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``share`` is relative to all sound responses of the source table.
     """
-    parsed = parse_responses(Study(spark, data_dir).read(SAVED_RESPONSES), with_rows=False)
+    parsed = describe_responses(Study(spark, data_dir).read(SAVED_RESPONSES))
     forms = (
         parsed.where("sound")
         .selectExpr("source_table", "fetched_at", f"inline({_FORMS})")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,7 +10,12 @@ from oncoweave.functions.text import spelled_code
 from oncoweave.operators.dedupe import keep_last
 from oncoweave.operators.sequences import Ordering
 from oncoweave.plans.responses.ingest import responses_of
-from oncoweave.sources.responses import parse_responses, response_rows, row_value
+from oncoweave.sources.responses import (
+    describe_responses,
+    parse_responses,
+    response_rows,
+    row_value,
+)
 from oncoweave.sources.study import Study
 from oncoweave.sources.tables import SAVED_RESPONSES
 from oncoweave.specs import Lookup
@@ -39,16 +44,19 @@ def ingest_envelopes(
 def response_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build ``column_models`` from the descriptions in each table's newest sound response.
 
-    ``row_ord`` counts the columns within each table.
+    ``row_ord`` counts through the tables in the order of their names, and through their columns.
     """
-    parsed = parse_responses(Study(spark, data_dir).read(SAVED_RESPONSES), with_rows=False)
+    parsed = describe_responses(Study(spark, data_dir).read(SAVED_RESPONSES))
     fetched = parsed.where("sound").withColumn("fetch", F.struct("fetched_at", "response_id"))
+    # One row per column of each table, however many responses there are.
+    in_order = Window.partitionBy(F.lit(0)).orderBy("source_table", "place")
     return (
         keep_last(fetched, ["source_table"], "fetch")
         .selectExpr("source_table", "posexplode(columns) AS (place, c)")
         .where("c.data_index IS NOT NULL AND c.caption IS NOT NULL")
+        .withColumn("row_ord", F.row_number().over(in_order).cast("long"))
         .selectExpr(
-            "place + 1L AS row_ord",
+            "row_ord",
             "source_table",
             "c.data_index",
             "c.caption",
@@ -61,13 +69,23 @@ def response_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_entries_from(responses: DataFrame, lookup: Lookup) -> DataFrame:
-    """The saved ``responses`` of one lookup list as rows of ``lookup_entries``."""
-    return _rows_in_fetch_order(responses).select(
+    """The saved ``responses`` of one lookup list with integer keys, as rows of ``lookup_entries``."""
+    return list_table_from(responses, lookup).select(
         "row_ord",
         F.lit(lookup.schema).alias("list_schema"),
         F.lit(lookup.list_name).alias("list_name"),
         F.lit(lookup.key_column).alias("key_column"),
-        spelled_code(row_value(lookup.key_column)).alias("code"),
+        spelled_code(lookup.key_column).alias("code"),
+        "has_label",
+        "display_name",
+    )
+
+
+def list_table_from(responses: DataFrame, lookup: Lookup) -> DataFrame:
+    """The saved ``responses`` of one lookup list as a table of its own, whose keys may be text."""
+    return _rows_in_fetch_order(responses).select(
+        "row_ord",
+        row_value(lookup.key_column).alias(lookup.key_column),
         F.map_contains_key("row", "display_name").alias("has_label"),
         row_value("display_name").alias("display_name"),
     )

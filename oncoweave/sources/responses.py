@@ -26,8 +26,8 @@ SMALL_READ_BATCHES = {"spark.sql.parquet.columnarReaderBatchSize": "64"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_response_files(spark: SparkSession, folder: str, source_table: str) -> DataFrame:
-    """Read a folder of ``*.json`` files, each one saved response of ``source_table``.
+def read_response_files(spark: SparkSession, paths: str | list[str], source_table: str) -> DataFrame:
+    """Read a folder or list of ``*.json`` files, each one saved response of ``source_table``.
 
     A file named by a number, such as ``17.json``, has that ``response_id``. Any other gets an id
     from its name. ``fetched_at`` is the time at which the file was last modified, in UTC.
@@ -35,7 +35,7 @@ def read_response_files(spark: SparkSession, folder: str, source_table: str) ->
     name = F.col("_metadata.file_name")
     number = F.regexp_extract(name, r"\A(0|[1-9][0-9]{0,17})\.json\z", 1).try_cast("long")
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return spark.read.text(folder, wholetext=True, pathGlobFilter="*.json").select(
+    return spark.read.text(paths, wholetext=True, pathGlobFilter="*.json").select(
         F.coalesce(number, F.xxhash64(name)).alias("response_id"),
         F.lit(source_table).alias("source_table"),
         F.convert_timezone(None, F.lit("UTC"), modified).alias("fetched_at"),
@@ -43,7 +43,7 @@ def read_response_files(spark: SparkSession, folder: str, source_table: str) ->
     )
 
 
-def parse_responses(responses: DataFrame, with_rows: bool = True) -> DataFrame:
+def parse_responses(responses: DataFrame) -> DataFrame:
     """Parse each response once into a table in the shared folder, however often it was saved.
 
     A body is ``sound`` if it is exactly one JSON object whose ``columnModel``, ``metaData.fields``
@@ -53,9 +53,23 @@ def parse_responses(responses: DataFrame, with_rows: bool = True) -> DataFrame:
     """
     # Copies are equal in every column. Hashing collapses them as they are read, whereas choosing
     # one row per id would sort all of their bodies.
-    parsed = _parse(responses.distinct())
     with default_settings(responses.sparkSession, SMALL_READ_BATCHES):
-        return materialize(parsed if with_rows else parsed.drop("rows"))
+        return materialize(_parse(responses.distinct()))
+
+
+def describe_responses(responses: DataFrame) -> DataFrame:
+    """Like :func:`parse_responses`, with a ``row_count`` and the ``row_keys`` in place of ``rows``.
+
+    That is small, so copies are collapsed after parsing and no sound body is shuffled.
+    """
+    described = _parse(responses).withColumns(
+        {
+            "row_count": F.array_size("rows"),
+            "row_keys": F.expr("array_distinct(flatten(transform(rows, row -> map_keys(row))))"),
+        }
+    )
+    with default_settings(responses.sparkSession, SMALL_READ_BATCHES):
+        return materialize(described.drop("rows").distinct())
 
 
 def unsound_responses(parsed: DataFrame) -> DataFrame:
