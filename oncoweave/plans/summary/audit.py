@@ -30,7 +30,7 @@ def summary_changes_since_freeze(
     says whether the cell's biopsy was ``added``, ``removed`` or only ``changed``.
     """
     study = Study(spark, data_dir)
-    builder = SummaryBuilder(study.lookups, settings)
+    builder = SummaryBuilder.for_study(study, settings)
     frozen = entered_before(date.fromisoformat(freeze))
     names = builder.layout.value_columns
     cells = F.array(*(column(name).cast("string") for name in names))

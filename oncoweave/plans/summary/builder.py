@@ -6,12 +6,12 @@ in a single pre-aggregated shuffle, where separate pivots would need two outer j
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oncoweave.functions.keys import participant_number
+from oncoweave.functions.names import quoted
 from oncoweave.functions.subtypes import UNDETERMINED, Receptors
 from oncoweave.operators.columns import (
     any_present,
@@ -20,7 +20,7 @@ from oncoweave.operators.columns import (
     where_any_present,
 )
 from oncoweave.operators.dedupe import keep_last
-from oncoweave.operators.filters import filter_range, filter_reported
+from oncoweave.operators.filters import filter_reported
 from oncoweave.operators.lookups import Lookups
 from oncoweave.operators.pivot import pivot_cells
 from oncoweave.plans.summary.layout import Assay, Layout
@@ -29,10 +29,14 @@ from oncoweave.plans.views.observations import (
     BIOPSY,
     LOCUS,
     having_biopsy,
+    in_id_range,
     key_faults,
+    of_participants,
     with_key_problems,
 )
 from oncoweave.plans.views.statuses import RECEPTORS
+from oncoweave.sources.study import Study
+from oncoweave.sources.tables import LOOKUP_ENTRIES, OBSERVATION_TABLES
 from oncoweave.specs import TableSpec
 
 # Gives the rows of an observation table: all of them, one load's, or a stream's.
@@ -42,10 +46,24 @@ RowSource = Callable[[TableSpec], DataFrame]
 class SummaryBuilder:
     """Turns observation rows into the report that ``settings`` describe."""
 
-    def __init__(self, lookups: Lookups, settings: SummarySettings | None = None):
+    def __init__(
+        self,
+        lookups: Lookups,
+        settings: SummarySettings | None = None,
+        tables: Sequence[TableSpec] = OBSERVATION_TABLES,
+    ):
         self.lookups = lookups
         self.settings = settings or SummarySettings()
-        self.layout = Layout(self.settings)
+        self.layout = Layout(self.settings, tables)
+
+    @classmethod
+    def for_study(cls, study: Study, settings: SummarySettings | None = None) -> SummaryBuilder:
+        """A builder whose panels may also show columns that were added to the study's tables."""
+        settings = settings or SummarySettings()
+        study.check_columns([*OBSERVATION_TABLES, LOOKUP_ENTRIES])
+        panels = (settings.markers, settings.copy_numbers, settings.variants)
+        tables = map(study.including, OBSERVATION_TABLES, (panel.values for panel in panels))
+        return cls(study.lookups, settings, list(tables))
 
     def build(self, source: RowSource) -> DataFrame:
         """The report: one row per biopsy with at least one value."""
@@ -97,13 +115,13 @@ class SummaryBuilder:
         return F.col("subtype").eqNullSafe(UNDETERMINED) & shown.lacks_information()
 
     def _selected(self, assay: Assay, source: RowSource) -> DataFrame:
-        member, number = assay.member, participant_number("participant_id")
+        member = assay.member
         rows = filter_reported(source(assay.table), assay.panel.reported_only)
         rows = self.lookups.where_label(rows, member.name, member.lookup, assay.panel.members)
         if self.settings.id_range:
-            rows = filter_range(rows, number, *self.settings.id_range)
+            rows = in_id_range(rows, *self.settings.id_range)
         if self.settings.participants is not None:
-            rows = rows.where(number.isin(*self.settings.participants))
+            rows = of_participants(rows, self.settings.participants)
         return rows
 
     def _long_form(self, assay: Assay, source: RowSource) -> DataFrame:
@@ -120,5 +138,5 @@ class SummaryBuilder:
             f"{bool(assay.locus)} AS by_locus",
             *assay.locus,
             "row_ord",
-            *(f"{value} AS {assay.value_column(value)}" for value in values),
+            *(f"{quoted(value)} AS {quoted(assay.value_column(value))}" for value in values),
         )

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from oncoweave.functions.names import collisions, identifier, suffix_shared
 from oncoweave.operators.pivot import Cell, cell_caption
 from oncoweave.plans.summary.settings import Panel, SummarySettings
 from oncoweave.plans.views.observations import BIOPSY, BIOPSY_CAPTIONS, LOCUS
-from oncoweave.sources.tables import COPY_NUMBER_CALLS, RECEPTOR_RESULTS, SEQUENCE_VARIANTS
+from oncoweave.sources.tables import OBSERVATION_TABLES
 from oncoweave.specs import ColumnDescription, TableSpec
 
 SUBTYPE_CAPTION = "Subtype"
@@ -61,12 +62,13 @@ class Layout:
     name that two panels share gets ``_x`` in the earlier one and ``_y`` in the later one.
     """
 
-    def __init__(self, settings: SummarySettings):
-        self.markers = Assay("marker", RECEPTOR_RESULTS, "marker_id", settings.markers)
+    def __init__(self, settings: SummarySettings, tables: Sequence[TableSpec] = OBSERVATION_TABLES):
+        results, copy_numbers, variants = tables
+        self.markers = Assay("marker", results, "marker_id", settings.markers)
         self.assays = (
             self.markers,
-            Assay("copies", COPY_NUMBER_CALLS, "gene_id", settings.copy_numbers),
-            Assay("call", SEQUENCE_VARIANTS, "gene_id", settings.variants, LOCUS),
+            Assay("copies", copy_numbers, "gene_id", settings.copy_numbers),
+            Assay("call", variants, "gene_id", settings.variants, LOCUS),
         )
         cells, captions = [], []
         for assay in self.assays:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncoweave import files
 from oncoweave.functions.status import Vocabulary
-from oncoweave.operators.columns import project_columns
+from oncoweave.operators.columns import project_columns, stack_tables
 from oncoweave.operators.filters import slice_cohort, slice_entity
 from oncoweave.operators.joins import join_on
 from oncoweave.operators.sequences import by_time
@@ -20,8 +21,6 @@ from oncoweave.plans.views.observations import BIOPSY, memberships
 from oncoweave.sinks.delimited import write_report, write_reports_by
 from oncoweave.sinks.tables import publish_table
 from oncoweave.sources.study import Study
-from oncoweave.sources.tables import OBSERVATION_TABLES
-from oncoweave.specs import TableSpec
 from oncoweave.workspace import concurrently, materialize, materialize_measured, output_folder
 
 log = logging.getLogger(__name__)
@@ -37,6 +36,54 @@ RESEARCH_SETTINGS = SummarySettings(
 )
 
 
+class ReportRun:
+    """One build of the main report, from which any number of files are written.
+
+    ``summary`` holds the report, for just ``members`` if that table is given. The rows that were
+    left out only for a bad id or date go to ``quarantine.parquet`` in ``folder``, and biopsies with
+    too little information for a subtype are counted in a warning.
+    """
+
+    def __init__(
+        self,
+        study: Study,
+        settings: SummarySettings | None,
+        folder: str,
+        members: DataFrame | None = None,
+    ):
+        self.builder = builder = SummaryBuilder.for_study(study, settings)
+        self._folder = folder
+        observations = builder.observations(study.read)
+        if members is not None:
+            observations = slice_cohort(observations, "participant", members)
+        unclassified = F.count_if(builder.is_unclassified())
+        (self.summary, seen), _ = concurrently(
+            study.spark,
+            [
+                lambda: materialize_measured(builder.report(observations), open=unclassified),
+                lambda: publish_table(builder.rejected(study.read), folder, "quarantine"),
+            ],
+        )
+        if seen["open"]:
+            log.warning(
+                "%d biopsies have too little information for a subtype; audit_unclassified lists "
+                "them, and unmapped_status_values shows spellings that the vocabulary lacks",
+                seen["open"],
+            )
+
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Write rows of the report as TSV, sorted by participant and date."""
+        path = files.join(self._folder, name)
+        write_report(rows, path, BIOPSY, self.builder.layout.captions, replace=True)
+
+    def write_timeline(self, participant: int) -> DataFrame:
+        """Write one participant's rows, with the number in the name instead of in a column."""
+        timeline = slice_entity(self.summary, "participant", participant)
+        path = files.join(self._folder, f"participant_{participant}")
+        write_report(timeline, path, BIOPSY[1:], self.builder.layout.captions[1:], replace=True)
+        return timeline
+
+
 def participant_summary(
     spark: SparkSession,
     data_dir: str,
@@ -49,29 +96,40 @@ def participant_summary(
     ``quarantine.parquet`` gets the rows that were left out only for a bad id or date. A rerun
     replaces both. Biopsies with too little information for a subtype are counted in a warning.
     """
-    study = Study(spark, data_dir)
-    builder = SummaryBuilder(study.lookups, settings)
-    study.check_columns(OBSERVATION_TABLES)
     folder = output_folder(spark, output_dir, "participant_summary")
-    report = builder.build(study.read)
+    run = ReportRun(Study(spark, data_dir), settings, folder)
+    run.write("summary", run.summary)
+    return run.summary
 
-    def write_summary() -> DataFrame:
-        summary, seen = materialize_measured(report, open=F.count_if(builder.is_unclassified()))
-        if seen["open"]:
-            log.warning(
-                "%d biopsies have too little information for a subtype; audit_unclassified lists "
-                "them, and unmapped_status_values shows spellings that the vocabulary lacks",
-                seen["open"],
-            )
-        path = files.join(folder, "summary")
-        write_report(summary, path, BIOPSY, builder.layout.captions, replace=True)
-        return summary
 
-    def write_quarantine() -> DataFrame:
-        return publish_table(builder.rejected(study.read), folder, "quarantine")
+def summary_report_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cohort: Sequence[int] = (132, 133, 135, 136, 137, 147),
+    participant: int | None = 111,
+    settings: SummarySettings | None = None,
+) -> DataFrame:
+    """Build the main report once, and write it for everyone, for a cohort and for one participant.
 
-    summary, _ = concurrently(spark, [write_summary, write_quarantine])
-    return summary
+    The files are ``summary``, ``cohort`` and ``participant_<number>``, beside the quarantine, and a
+    rerun replaces them. An empty cohort or a number of 0 or less switches that report off. The
+    result has the rows of each ``report``; ``warned`` marks too little information for a subtype.
+    """
+    folder = output_folder(spark, output_dir, "summary_report_run")
+    run = ReportRun(Study(spark, data_dir), settings, folder)
+    reports, writes = {"all": run.summary}, [partial(run.write, "summary", run.summary)]
+    if cohort:
+        reports["cohort"] = slice_cohort(run.summary, "participant", cohort)
+        writes.append(partial(run.write, "cohort", reports["cohort"]))
+    if (participant or 0) > 0:
+        reports["single"] = slice_cohort(run.summary, "participant", [participant])
+        writes.append(partial(run.write_timeline, participant))
+    concurrently(spark, writes)
+    warned = run.builder.is_unclassified().alias("warned")
+    return stack_tables(
+        rows.select(F.lit(name).alias("report"), "*", warned) for name, rows in reports.items()
+    )
 
 
 def participant_summary_id_range(
@@ -106,13 +164,18 @@ def cohort_summary_reports(
     The reports go to ``cohorts/cohort=<name>``, and a rerun replaces them all. ``members_dir``
     names a folder with another ``cohort_members`` table, such as the output of ``select_cohort``.
     """
-    study = Study(spark, data_dir)
-    builder = SummaryBuilder(study.lookups, settings)
-    members = memberships(Study(spark, members_dir or data_dir))
-    joined = join_on(materialize(builder.build(study.read)), members, ["participant"])
-    reports = project_columns(joined, ["cohort", *builder.layout.columns])
-    path = files.join(output_folder(spark, output_dir, "cohort_summary_reports"), "cohorts")
-    write_reports_by(reports, path, "cohort", BIOPSY, builder.layout.captions, replace=True)
+    folder = output_folder(spark, output_dir, "cohort_summary_reports")
+    run, members = concurrently(
+        spark,
+        [
+            lambda: ReportRun(Study(spark, data_dir), settings, folder),
+            lambda: materialize(memberships(Study(spark, members_dir or data_dir))),
+        ],
+    )
+    layout, joined = run.builder.layout, join_on(run.summary, members, ["participant"])
+    reports = project_columns(joined, ["cohort", *layout.columns])
+    path = files.join(folder, "cohorts")
+    write_reports_by(reports, path, "cohort", BIOPSY, layout.captions, replace=True)
     return reports
 
 
@@ -130,20 +193,11 @@ def single_participant_report(
     """
     study = Study(spark, data_dir)
     only_them = replace(settings or SummarySettings(), id_range=(participant, participant + 1))
-    builder = SummaryBuilder(study.lookups, only_them)
-
-    def likely_rows(table: TableSpec) -> DataFrame:
-        # Every spelling of the number contains its digits, and Parquet can test for those.
-        return study.read(table).where(F.col("participant_id").contains(str(participant)))
-
-    timeline = slice_entity(builder.build(likely_rows), "participant", participant)
     if participant <= 0:
-        return timeline.limit(0)
-    timeline = materialize(timeline)
+        report = SummaryBuilder.for_study(study, only_them).build(study.read)
+        return report.drop("participant").limit(0)
     folder = output_folder(spark, output_dir, "single_participant_report")
-    path = files.join(folder, f"participant_{participant}")
-    write_report(timeline, path, ["biopsy_date"], builder.layout.captions[1:], replace=True)
-    return timeline
+    return ReportRun(study, only_them, folder).write_timeline(participant)
 
 
 def per_participant_reports(
@@ -159,17 +213,12 @@ def per_participant_reports(
     result holds their rows, with ``line_no`` as each row's place in its report.
     """
     study = Study(spark, data_dir)
-    builder = SummaryBuilder(study.lookups, settings)
-    members = memberships(study).where(F.col("cohort") == cohort)
-    theirs = slice_cohort(builder.observations(study.read), "participant", members)
+    folder = output_folder(spark, output_dir, "per_participant_reports")
+    run = ReportRun(study, settings, folder, memberships(study).where(F.col("cohort") == cohort))
+    layout, path = run.builder.layout, files.join(folder, "participants")
+    write_reports_by(run.summary, path, "participant", BIOPSY[1:], layout.captions[1:], replace=True)
     numbered = by_time(["participant"], "biopsy_date").apply(
-        builder.report(theirs),
-        lambda rows, timeline: timeline.running_count(rows, "line_no"),
-    )
-    path = files.join(output_folder(spark, output_dir, "per_participant_reports"), "participants")
-    reports = project_columns(numbered, builder.layout.columns)
-    write_reports_by(
-        reports, path, "participant", ["biopsy_date"], builder.layout.captions[1:], replace=True
+        run.summary, lambda rows, timeline: timeline.running_count(rows, "line_no")
     )
     numbered = numbered.withColumn("line_no", F.col("line_no").cast("int"))
-    return project_columns(numbered, ["participant", "line_no", *builder.layout.columns[1:]])
+    return project_columns(numbered, ["participant", "line_no", *layout.columns[1:]])
