@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +22,17 @@ from oncoweave.sources.tables import RECEPTOR_RESULTS, SAVED_RESPONSES
 from oncoweave.workspace import concurrently, output_folder
 
 
-def responses_of(study: Study, table: str, json_dir: str | None = None) -> DataFrame:
-    """The saved responses of one source table, from the study or from a folder of JSON files."""
-    if json_dir:
-        return read_response_files(study.spark, json_dir, table)
-    return study.read(SAVED_RESPONSES).where(F.col("source_table") == table)
+def responses_of(
+    study: Study, table: str, json_dir: str | None = None, only: list[str] | None = None
+) -> DataFrame:
+    """The saved responses of one source table, from the study or from a folder of JSON files.
+
+    ``only`` restricts them to some of the files.
+    """
+    if not json_dir:
+        return study.read(SAVED_RESPONSES, only).where(F.col("source_table") == table)
+    responses = read_response_files(study.spark, only or json_dir, table)
+    return responses.limit(0) if only == [] else responses
 
 
 def load_responses(
@@ -57,7 +62,7 @@ def load_responses(
         [
             lambda: store.append("rows", to_rows(parsed), split_by),
             lambda: store.append("quarantine", unsound_responses(parsed)),
-            lambda: store.append("ledger", ledger),
+            lambda: store.append("ledger", ledger, bucket_by=["response_id"]),
         ],
     )
 
@@ -73,7 +78,7 @@ def ingest_saved_responses(
     """
     responses = responses_of(Study(spark, data_dir), RECEPTOR_RESULTS.name, json_dir)
     store = Store(spark, output_folder(spark, output_dir, "ingest_saved_responses"))
-    with store.load(f"ingest {uuid.uuid4()}"):
+    with store.load():
         load_responses(store, responses, _typed_marker_rows)
     return store.read("rows")
 

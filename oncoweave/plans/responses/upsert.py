@@ -2,31 +2,31 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncoweave.operators.columns import all_present, stack_tables
-from oncoweave.operators.dedupe import keep_last
 from oncoweave.operators.lookups import Lookups
 from oncoweave.plans.responses.ingest import responses_of
-from oncoweave.plans.views.observations import marker_results, with_keys
+from oncoweave.plans.views.observations import having_biopsy, having_marker, with_keys
 from oncoweave.plans.views.statuses import RESULT_KEY
 from oncoweave.sinks.store import Store
-from oncoweave.sinks.tables import publish_table
+from oncoweave.sources.arrivals import Arrivals
 from oncoweave.sources.responses import parse_responses, response_rows, row_value, unsound_responses
 from oncoweave.sources.study import Study
-from oncoweave.sources.tables import MARKER, RECEPTOR_RESULTS
-from oncoweave.workspace import concurrently, output_folder
-
-# A fetched row's origin. Structs compare field by field with null first, so the largest is newest.
-_ORIGIN = "struct<fetched_at: timestamp_ntz, response_id: bigint, row_no: int>"
+from oncoweave.sources.tables import MARKER, RECEPTOR_RESULTS, SAVED_RESPONSES
+from oncoweave.workspace import concurrently, materialize, output_folder
 
-_FETCHED_ROW_WINS = """CASE
-    WHEN stored.action IS NULL THEN true
-    WHEN stored.action = 'kept' THEN NOT coalesce(stored.entered_at > origin.fetched_at, false)
-    ELSE origin > stored.origin END"""
+# Each key keeps the newest row of both sides, so the order in which they arrive cannot matter.
+# Structs compare field by field with null first, so the largest is the newest.
+_SIDES = {
+    "stored": "struct<row_ord: bigint, entered_at: timestamp_ntz, status: string>",
+    "fetched": "struct<fetched_at: timestamp_ntz, response_id: bigint, row_no: int, status: string>",
+}
+_ACTION = """CASE
+    WHEN stored IS NULL THEN 'inserted'
+    WHEN fetched IS NULL OR stored.entered_at > fetched.fetched_at THEN 'kept'
+    ELSE 'updated' END"""
 
 
 def upsert_marker_results(
@@ -34,64 +34,67 @@ def upsert_marker_results(
 ) -> DataFrame:
     """Merge the marker rows of saved responses into the stored current results.
 
-    The first run fills the store's table ``results`` with the last raw status per biopsy and
-    marker. Every run then applies the newest fetched row of each key, unless the stored row was
-    entered after it was fetched. ``action`` says whether a row was ``kept``, ``updated`` or
-    ``inserted``. The merge is applied completely or not at all, and repeating it changes nothing.
-    Unsound responses and fetched rows without a key go to ``quarantine.parquet``.
+    The store's table ``results`` has one raw status per biopsy and marker: that of the newest
+    fetched row, unless the study's last row was entered after that was fetched. ``action`` says
+    whether a row was ``kept``, ``updated`` or ``inserted``. Unsound responses and fetched rows
+    without a key go to the table ``quarantine``.
+
+    A rerun reads only the files that are new on either side, and gives what a first run would. Each
+    merge is applied completely or not at all.
     """
     study = Study(spark, data_dir)
     store = Store(spark, output_folder(spark, output_dir, "upsert_marker_results"))
-    responses = responses_of(study, RECEPTOR_RESULTS.name, json_dir)
-    preparations = [lambda: parse_responses(responses), lambda: _seed(store, study)]
-    parsed, _ = concurrently(spark, preparations)
-    fetched = _keyed_rows(parsed, study.lookups)
+    saved = json_dir or study.path(SAVED_RESPONSES)
+    new = Arrivals(store, {"results": study.path(RECEPTOR_RESULTS), "responses": saved})
+
+    def store_results() -> None:
+        if new.paths("results") or store.is_new:
+            rows = having_marker(study.read(RECEPTOR_RESULTS, new.paths("results")), study.lookups)
+            stored = F.struct("row_ord", "entered_at", "status").alias("stored")
+            with store.load():
+                _merge(store, having_biopsy(rows, RECEPTOR_RESULTS).select(*RESULT_KEY, stored))
+
+    if new.digest or store.is_new:
+        responses = responses_of(study, RECEPTOR_RESULTS.name, json_dir, new.paths("responses"))
+        parsed, _ = concurrently(spark, [lambda: parse_responses(responses), store_results])
+        with store.load():
+            _merge_fetched(store, parsed, study.lookups)
+            new.record()
+    return store.read("results").drop(*_SIDES)
+
+
+def _merge_fetched(store: Store, parsed: DataFrame, lookups: Lookups) -> None:
+    names = ("participant_id", "result_date", "marker_id", "status")
+    rows = response_rows(parsed).withColumns({name: row_value(name) for name in names})
+    rows = lookups.label(with_keys(rows, RECEPTOR_RESULTS), "marker_id", MARKER, "marker")
     has_key = all_present(RESULT_KEY)
-
-    def merge() -> None:
-        with store.load(f"fetched {uuid.uuid4()}"):
-            changes = _changes(store.read("results"), fetched.where(has_key))
-            store.merge("results", changes, RESULT_KEY)
+    fetched = F.struct("fetched_at", "response_id", "row_no", "status").alias("fetched")
 
     def quarantine() -> None:
         unsound = unsound_responses(parsed).withColumn("problem", F.lit("unsound_response"))
-        keyless = fetched.where(~has_key).selectExpr(
+        keyless = rows.where(~has_key).selectExpr(
             "response_id", "source_table", "fetched_at", "row_no", "row", "'no_key' AS problem"
         )
-        publish_table(stack_tables([unsound, keyless]), store.folder, "quarantine")
+        faults = store.unseen("quarantine", stack_tables([unsound, keyless]), ["response_id"])
+        store.append("quarantine", faults, bucket_by=["response_id"])
 
-    concurrently(spark, [merge, quarantine])
-    return store.read("results").select(*RESULT_KEY, "status", "action", "origin.response_id")
+    usable = rows.where(has_key).select(*RESULT_KEY, fetched)
+    concurrently(store.spark, [lambda: _merge(store, usable), quarantine])
 
 
-def _seed(store: Store, study: Study) -> None:
+def _merge(store: Store, rows: DataFrame) -> None:
+    """Decide anew for the keys of ``rows``, which come from one of the two sides."""
+    absent = {side: kind for side, kind in _SIDES.items() if side not in rows.columns}
+    rows = rows.withColumns({side: F.lit(None).cast(kind) for side, kind in absent.items()})
     if store.has_table("results"):
-        return
-    current = keep_last(marker_results(study), RESULT_KEY).selectExpr(
-        *RESULT_KEY, "status", "entered_at", "'kept' AS action", f"CAST(NULL AS {_ORIGIN}) origin"
-    )
-    with store.load("stored results"):
-        store.merge("results", current, RESULT_KEY)
-
-
-def _keyed_rows(parsed: DataFrame, lookups: Lookups) -> DataFrame:
-    names = ("participant_id", "result_date", "marker_id", "status")
-    rows = response_rows(parsed).withColumns({name: row_value(name) for name in names})
-    return lookups.label(with_keys(rows, RECEPTOR_RESULTS), "marker_id", MARKER, "marker")
-
-
-def _changes(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-    rows = fetched.withColumn("origin", F.struct("fetched_at", "response_id", "row_no"))
-    newest = keep_last(rows.select(*RESULT_KEY, "status", "origin"), RESULT_KEY, "origin")
-    rivals = stored.select(*RESULT_KEY, F.struct("action", "entered_at", "origin").alias("stored"))
-    return (
-        newest.join(rivals, list(RESULT_KEY), "left")
-        .where(_FETCHED_ROW_WINS)
-        .selectExpr(
-            *RESULT_KEY,
-            "status",
-            "stored.entered_at",
-            "IF(stored.action IN ('kept', 'updated'), 'updated', 'inserted') AS action",
-            "origin",
-        )
+        rows = materialize(rows)
+        rows = rows.unionByName(store.related("results", rows, RESULT_KEY).select(*rows.columns))
+    newest = rows.groupBy(*RESULT_KEY).agg(*(F.max(side).alias(side) for side in _SIDES))
+    decided = newest.withColumn("action", F.expr(_ACTION)).selectExpr(
+        *RESULT_KEY,
+        "IF(action = 'kept', stored.status, fetched.status) AS status",
+        "action",
+        "IF(action = 'kept', NULL, fetched.response_id) AS response_id",
+        *_SIDES,
     )
+    store.merge("results", decided, RESULT_KEY, bucket_by=RESULT_KEY)

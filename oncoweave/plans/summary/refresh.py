@@ -16,9 +16,12 @@ from oncoweave.plans.summary.builder import SummaryBuilder
 from oncoweave.plans.summary.settings import SummarySettings
 from oncoweave.plans.views.observations import BIOPSY
 from oncoweave.sinks.store import Store
+from oncoweave.sources.arrivals import Arrivals
 from oncoweave.sources.study import Study
 from oncoweave.sources.tables import OBSERVATION_TABLES
-from oncoweave.workspace import output_folder
+from oncoweave.workspace import materialize, output_folder
+
+_SOURCE_ROW = (*BIOPSY, "attribute", "row_ord")
 
 
 class StoredSummary:
@@ -26,7 +29,8 @@ class StoredSummary:
 
     A report row does not show which source rows made it, and a row that arrives late can be older
     than one already merged. So the store also keeps the narrow ``observations``, and the biopsies
-    that a load touches are rebuilt from those.
+    that a load touches are rebuilt from those. Each source row is stored once, however often it is
+    merged.
     """
 
     def __init__(self, store: Store, builder: SummaryBuilder):
@@ -38,9 +42,11 @@ class StoredSummary:
         """Within a load, insert, update or delete the biopsies that new ``observations`` touch."""
         store, builder = self._store, self._builder
         is_first = not store.has_table("observations")
-        relevant = store.append("observations", observations)
         if not is_first:
-            relevant = matching(store.read("observations"), relevant, BIOPSY)
+            observations = store.unseen("observations", materialize(observations), _SOURCE_ROW)
+        relevant = store.append("observations", observations, bucket_by=BIOPSY)
+        if not is_first:
+            relevant = store.related("observations", relevant, BIOPSY)
         store.merge("summary", builder.pivot(relevant), BIOPSY, deleted=~builder.has_values())
 
     def read(self) -> DataFrame:
@@ -56,27 +62,34 @@ def incremental_summary_refresh(
 ) -> DataFrame:
     """Merge newly entered results into a stored main report, and return that report.
 
-    ``cutoffs`` are past ISO dates that split the rows into loads by ``entered_at``; rows without an
-    entry time go with the first. The output folder records the merged loads, so a rerun starts at
-    the first unfinished one. The last load has no end, and is merged again whenever the tables have
-    changed, which is harmless. Adding a cutoff now and then keeps that load small.
-
-    A row that only lands after its own load was merged is not picked up. Where that happens, use
-    ``stream_participant_summary``, which goes by files instead of entry times.
+    A run takes in the files that earlier runs have not, so a row is merged whenever it lands and
+    whatever its entry time says. ``cutoffs`` are ISO dates that split these rows into loads by
+    ``entered_at``; rows without an entry time go with the first. The output folder records the
+    merged loads, so after a stop the run starts again at the first unfinished one.
     """
     study = Study(spark, data_dir)
-    builder = SummaryBuilder(study.lookups, settings)
+    builder = SummaryBuilder.for_study(study, settings)
     store = Store(spark, output_folder(spark, output_dir, "incremental_summary_refresh"))
     summary = StoredSummary(store, builder)
+    new = Arrivals(store, {table.name: study.path(table) for table in OBSERVATION_TABLES})
+    if not new.digest and not store.is_new:
+        return summary.read()
+
+    landed = {
+        assay.table: study.read(assay.table, new.paths(assay.table.name))
+        for assay in builder.layout.assays
+    }
     bounds = [None, *sorted(set(map(date.fromisoformat, cutoffs))), None]
     for start, end in pairwise(bounds):
-        name = f"entered {start or ''}..{end or study.change_stamp(OBSERVATION_TABLES)}"
+        name = f"files {new.digest}, entered {start or ''}..{end or ''}"
         if name in store.loads:
             continue
-        entered = _entered_between(start, end)
-        arrived = builder.observations(lambda table, test=entered: study.read(table).where(test))
+        entered = {table: rows.where(_entered_between(start, end)) for table, rows in landed.items()}
         with store.load(name):
-            summary.merge(arrived)
+            if not (store.has_table("summary") and all(rows.isEmpty() for rows in entered.values())):
+                summary.merge(builder.observations(entered.get))
+            if end is None:
+                new.record()
     return summary.read()
 
 

@@ -3,6 +3,9 @@
 A load only ever adds folders, called pieces. It becomes visible when its manifest, a small JSON
 file that lists the pieces of every table, is published. A stop at any earlier point leaves the
 tables as they were. A store takes one writer at a time.
+
+A table that later loads look into is partitioned by a hash of the columns that they look up. Spark
+then reads only the buckets that a load touches.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ import copy
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
@@ -22,25 +25,31 @@ from oncoweave import files
 from oncoweave.operators.dedupe import keep_last
 from oncoweave.operators.joins import join_on, matching
 from oncoweave.sinks.tables import write_parquet
+from oncoweave.workspace import task_count
 
 # So many pieces of one generation are rewritten as one piece of the next. Both the number of pieces
 # and the times that a row is rewritten then grow only with the logarithm of the number of loads.
 PIECES_PER_GENERATION = 16
-REMEMBERED_LOADS = 10_000
 
 
 @dataclass
 class _Table:
     schema: str
     keys: list[str]
+    bucket_by: list[str] = field(default_factory=list)
+    buckets: int = field(default=1, compare=False)
     # Each piece's folder and generation, oldest first.
-    pieces: dict[str, int] = field(default_factory=dict)
+    pieces: dict[str, int] = field(default_factory=dict, compare=False)
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets)).cast("int")
 
 
 @dataclass
 class _Manifest:
     number: int = 0
     loads: list[str] = field(default_factory=list)
+    batches: int = 0
     settings: dict[str, str] = field(default_factory=dict)
     tables: dict[str, _Table] = field(default_factory=dict)
 
@@ -55,9 +64,18 @@ class Store:
 
     @property
     def loads(self) -> list[str]:
-        """The names of the finished loads, in order."""
+        """The names of all finished loads that have one, in order."""
         return list(self._manifest.loads)
 
+    @property
+    def batches(self) -> int:
+        """How many batches of a stream have been loaded."""
+        return self._manifest.batches
+
+    @property
+    def is_new(self) -> bool:
+        return not self._manifest.number
+
     def has_table(self, table: str) -> bool:
         return table in self._manifest.tables
 
@@ -68,8 +86,11 @@ class Store:
             raise ValueError(f"{self.folder} was built with other {name} settings: {earlier}")
 
     @contextmanager
-    def load(self, name: str) -> Iterator[None]:
-        """Group the changes made in the block into one load. Reads in the block see them."""
+    def load(self, name: str | None = None, is_batch: bool = False) -> Iterator[None]:
+        """Group the changes made in the block into one load. Reads in the block see them.
+
+        A ``name`` can be used only once. A stream's batches need none, since they are counted.
+        """
         if name in self._manifest.loads:
             raise ValueError(f"Load {name!r} is already in {self.folder}")
         before = self._manifest
@@ -77,19 +98,31 @@ class Store:
         after.number += 1
         try:
             yield
-            after.loads = [*before.loads, name][-REMEMBERED_LOADS:]
+            after.loads += [name] if name else []
+            after.batches += is_batch
             text = json.dumps(asdict(after))
             files.publish_text(self.spark, self._manifest_path(after.number), text)
         except BaseException:
             self._manifest = before
             raise
 
-    def append(self, table: str, rows: DataFrame, split_by: str | None = None) -> DataFrame:
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        split_by: str | None = None,
+        bucket_by: Sequence[str] = (),
+    ) -> DataFrame:
         """Add rows to a table and return them as written."""
-        return self._scan(table, [self._add(table, rows, [], split_by)])
+        return self._scan(table, [self._add(table, rows, [], bucket_by, split_by)])
 
     def merge(
-        self, table: str, changes: DataFrame, keys: Sequence[str], deleted: Column | None = None
+        self,
+        table: str,
+        changes: DataFrame,
+        keys: Sequence[str],
+        deleted: Column | None = None,
+        bucket_by: Sequence[str] = (),
     ) -> None:
         """Insert or update one row per key, or delete the key where ``deleted`` is true.
 
@@ -97,48 +130,70 @@ class Store:
         """
         flag = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
         versioned = changes.withColumns({"_load": F.lit(self._manifest.number), "_deleted": flag})
-        self._add(table, versioned, list(keys))
+        self._add(table, versioned, keys, bucket_by)
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table."""
+        return self._current(table, lambda pieces: self._scan(table, pieces))
+
+    def related(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The table's current rows whose ``keys`` occur in ``rows``, read from just their buckets.
+
+        ``keys`` must include the columns that the table is bucketed by, with the same types.
+        """
+        stored, touched = self._table(table), None
+        if stored.bucket_by:
+            touched = rows.agg(F.collect_set(stored.bucket())).first()[0]
+        return self._current(
+            table, lambda pieces: matching(self._scan(table, pieces, touched), rows, keys, True)
+        )
+
+    def unseen(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those ``rows`` whose ``keys`` do not occur in the table yet."""
+        if not self.has_table(table):
+            return rows
+        seen = self.related(table, rows, keys).select(*keys)
+        return join_on(rows, seen, keys, "left_anti", null_safe=True)
+
+    def _table(self, table: str) -> _Table:
         if not self.has_table(table):
             raise ValueError(f"Unknown table {table!r} in {self.folder}")
+        return self._manifest.tables[table]
+
+    def _current(self, table: str, scan: Callable[[list[str]], DataFrame]) -> DataFrame:
         keys, (first, *later) = self._table(table).keys, self._table(table).pieces
         if not keys:
-            return self._scan(table, [first, *later])
-        current = self._scan(table, [first])
+            return scan([first, *later])
+        current = scan([first])
         if later:
             # The first piece is the bulk of the table, and small changes do not move it.
-            changes = self._scan(table, later)
+            changes = scan(later)
             untouched = join_on(current, changes.select(*keys), keys, "left_anti", null_safe=True)
             current = untouched.unionByName(keep_last(changes, keys, "_load"))
         return current.where("NOT _deleted").drop("_load", "_deleted")
 
-    def unseen(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those ``rows`` whose ``keys`` do not occur in the table yet."""
-        if not self.has_table(table):
-            return rows
-        # Narrowing the table down first spares it a shuffle when there are few rows.
-        seen = matching(self.read(table), rows, keys, null_safe=True)
-        return join_on(rows, seen.select(*keys), keys, "left_anti", null_safe=True)
-
-    def _table(self, table: str) -> _Table:
-        return self._manifest.tables[table]
-
     def _add(
         self,
         table: str,
         rows: DataFrame,
-        keys: list[str],
+        keys: Sequence[str],
+        bucket_by: Sequence[str],
         split_by: str | None = None,
         generation: int = 0,
     ) -> str:
         schema = rows.schema.toNullable().toDDL()
-        stored = self._manifest.tables.setdefault(table, _Table(schema, keys))
-        if (stored.schema, stored.keys) != (schema, keys):
-            raise ValueError(f"Table {table!r} is stored as {stored.schema}, keys {stored.keys}")
-        piece = f"{self._manifest.number:08d}-{uuid.uuid4().hex}"
-        write_parquet(rows, files.join(self.folder, table, piece), split_by)
+        shape = _Table(schema, list(keys), list(bucket_by), task_count(self.spark))
+        stored = self._manifest.tables.setdefault(table, shape)
+        if stored != shape:
+            layout = f"keys {stored.keys}, buckets by {stored.bucket_by}"
+            raise ValueError(f"Table {table!r} is stored as {stored.schema}, {layout}")
+        piece = f"piece={self._manifest.number:08d}-{uuid.uuid4().hex}"
+        path = files.join(self.folder, table, piece)
+        if bucket_by:
+            dealt = rows.withColumn("bucket", stored.bucket()).hint("rebalance", "bucket")
+            dealt.write.partitionBy("bucket").parquet(path)
+        else:
+            write_parquet(rows, path, split_by)
         stored.pieces[piece] = generation
 
         peers = [name for name, age in stored.pieces.items() if age == generation]
@@ -146,13 +201,21 @@ class Store:
             combined = self._scan(table, peers)
             combined = keep_last(combined, keys, "_load") if keys else combined
             stored.pieces = {name: age for name, age in stored.pieces.items() if age != generation}
-            self._add(table, combined, keys, split_by, generation + 1)
+            self._add(table, combined, keys, bucket_by, split_by, generation + 1)
         return piece
 
-    def _scan(self, table: str, pieces: Sequence[str]) -> DataFrame:
-        paths = [files.join(self.folder, table, piece) for piece in pieces]
-        reader = self.spark.read.schema(self._table(table).schema)
-        return reader.parquet(*paths, recursiveFileLookup=True)
+    def _scan(
+        self, table: str, pieces: Sequence[str], buckets: Sequence[int] | None = None
+    ) -> DataFrame:
+        stored, folder = self._table(table), files.join(self.folder, table)
+        paths = [files.join(folder, piece) for piece in pieces]
+        if not stored.bucket_by:
+            return self.spark.read.schema(stored.schema).parquet(*paths, recursiveFileLookup=True)
+        reader = self.spark.read.schema(f"{stored.schema}, piece string, bucket int")
+        rows = reader.option("basePath", folder).parquet(*paths)
+        if buckets is not None:
+            rows = rows.where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        return rows.drop("piece", "bucket")
 
     def _manifest_path(self, number: int) -> str:
         return files.join(self.folder, "_loads", f"{number:08d}.json")

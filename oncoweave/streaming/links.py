@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncoweave.operators.columns import all_present, stack_tables
-from oncoweave.operators.joins import matching
 from oncoweave.operators.linking import Linkage
 from oncoweave.plans.linkage.links import (
     LIBRARY_COLUMNS,
@@ -23,9 +22,16 @@ from oncoweave.sinks.store import Store
 from oncoweave.sources.study import Study
 from oncoweave.sources.tables import RECEPTOR_RESULTS, SEQUENCING_LIBRARIES, SPECIMENS
 from oncoweave.streaming.runner import CATCH_UP, Pace, run_into_store
-from oncoweave.workspace import concurrently, materialize, output_folder
+from oncoweave.workspace import concurrently, materialize, materialize_measured, output_folder
 
 _SIDES = {"libraries": LIBRARY_COLUMNS, "specimens": SPECIMEN_COLUMNS, "results": RESULT_COLUMNS}
+# Each stored table's side, and the key by which arriving rows look it up.
+_TABLES = {
+    "libraries": ("libraries", "specimen_id"),
+    "libraries_by_owner": ("libraries", "participant_id"),
+    "specimens": ("specimens", "specimen_id"),
+    "results": ("results", "participant_id"),
+}
 _LINKAGE = Linkage(*RAW_KEYS)
 
 
@@ -66,30 +72,41 @@ def _tagged(side: str, rows: DataFrame) -> DataFrame:
 
 def _add_links(store: Store, batch: DataFrame) -> None:
     """Store the batch's unseen rows, and append the links that they complete."""
-    batch = materialize(batch.distinct())
-    earlier = [store.read(side) for side in _SIDES if store.has_table(side)]
+    batch, seen = materialize_measured(batch.distinct(), sides=F.collect_set("side"))
+    earlier = Store(store.spark, store.folder)
+    sides = list(_SIDES) if earlier.is_new else seen["sides"]
 
     def keep(side: str) -> DataFrame:
         rows = batch.where(F.col("side") == side).select(*_SIDES[side])
-        return store.append(side, store.unseen(side, rows, _SIDES[side]))
+        rows = store.unseen(side, rows, _SIDES[side])
+        for table, (holds, key) in _TABLES.items():
+            if holds == side:
+                rows = store.append(table, rows, bucket_by=[key])
+        return rows
 
-    new = concurrently(store.spark, [partial(keep, side) for side in _SIDES])
-    links = _new_links(store, earlier, new) if earlier else _LINKAGE.link(*new)
-    store.append("links", links.select(*LINK_CAPTIONS))
+    new = dict(zip(sides, concurrently(store.spark, [partial(keep, side) for side in sides])))
+    if new:
+        links = _LINKAGE.link(**new) if earlier.is_new else _new_links(store, earlier, new)
+        store.append("links", links.select(*LINK_CAPTIONS))
 
 
-def _new_links(store: Store, earlier: list[DataFrame], new: list[DataFrame]) -> DataFrame:
+def _new_links(store: Store, earlier: Store, new: dict[str, DataFrame]) -> DataFrame:
     """A link is one distinct row from each side, and it is new if any of the three is.
 
-    It is produced only for the first side on which that is so, and therefore never twice.
+    It is produced only for the first side on which that is so, and therefore never twice. Each
+    search starts at the new rows and follows their keys into the stored tables.
     """
-    old_libraries, old_specimens, _ = earlier
-    new_libraries, new_specimens, new_results = new
-    specimens, results = store.read("specimens"), store.read("results")
-    cases = [
-        (new_libraries, specimens, results),
-        (matching(old_libraries, new_specimens, ["specimen_id"]), new_specimens, results),
-        (matching(old_libraries, new_results, ["participant_id"]), old_specimens, new_results),
-    ]
-    searches = [partial(_LINKAGE.link_few, *sides) for sides in cases]
-    return stack_tables(concurrently(store.spark, searches))
+
+    def related(source: Store, table: str, rows: DataFrame) -> DataFrame:
+        return materialize(source.related(table, rows, [_TABLES[table][1]]))
+
+    def search(side: str) -> DataFrame:
+        rows = new[side]
+        table = "libraries" if side == "specimens" else "libraries_by_owner"
+        libraries = rows if side == "libraries" else related(earlier, table, rows)
+        if side == "results":
+            return _LINKAGE.link(libraries, related(earlier, "specimens", libraries), rows)
+        specimens = rows if side == "specimens" else related(store, "specimens", libraries)
+        return _LINKAGE.link(libraries, specimens, related(store, "results", libraries))
+
+    return stack_tables(concurrently(store.spark, [partial(search, side) for side in new]))

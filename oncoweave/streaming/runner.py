@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -47,18 +48,30 @@ def run_into_store(
     """Call ``apply_batch`` on the new or changed rows of each batch, as one load of ``store``.
 
     Spark's checkpoint lives in the store's folder. After a stop Spark replays the open batch, and
-    the store knows whether that batch had already been applied.
+    the store knows whether that batch had already been applied. A checkpoint other than the one
+    that filled the store is refused, since its batch numbers stand for other rows.
     """
-    spark = store.spark
+    spark, checkpoint = store.spark, files.join(store.folder, "_checkpoint")
+    identity = files.join(checkpoint, "metadata")
+
+    def require_own_checkpoint() -> None:
+        store.require_setting("checkpoint", json.loads(files.read_text(spark, identity))["id"])
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        name = f"batch {number}"
-        if name in store.loads:
+        require_own_checkpoint()
+        if number == store.batches - 1:
             # Spark saves a batch's state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
-            return
-        with short_lived_scratch(), store.load(name):
-            apply_batch(batch)
+        elif number == store.batches:
+            with short_lived_scratch(), store.load(is_batch=True):
+                apply_batch(batch)
+        else:
+            raise ValueError(f"{checkpoint} is at batch {number}, but its store at {store.batches}")
+
+    if files.exists(spark, identity):
+        require_own_checkpoint()
+    elif store.batches:
+        raise ValueError(f"{store.folder} has lost its checkpoint; restore it or start a new store")
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     partitions = {"spark.sql.shuffle.partitions": str(task_count(spark))}
@@ -66,7 +79,7 @@ def run_into_store(
     with default_settings(spark, {**_STATE_SETTINGS, **partitions}):
         query = (
             stream.writeStream.outputMode("update")
-            .option("checkpointLocation", files.join(store.folder, "_checkpoint"))
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(on_batch)
             .start()
@@ -76,7 +89,7 @@ def run_into_store(
     finally:
         query.stop()
 
-    if not store.loads:
+    if store.is_new:
         no_rows = [F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema]
-        with store.load("empty tables"):
+        with store.load():
             apply_batch(spark.range(0).select(*no_rows))

@@ -1,12 +1,15 @@
 """Reading, loading and merging saved responses. The bodies are made up for the tests."""
 
-import json
 from datetime import datetime
 
 from oncoweave.operators import sequences
 from oncoweave.plans.extracts.columns import decode_lookups
 from oncoweave.plans.responses.cells import export_saved_responses
-from oncoweave.plans.responses.conversion import ingest_envelopes, lookup_entries_from
+from oncoweave.plans.responses.conversion import (
+    ingest_envelopes,
+    list_table_from,
+    lookup_entries_from,
+)
 from oncoweave.plans.responses.ingest import ingest_saved_responses
 from oncoweave.plans.responses.upsert import upsert_marker_results
 from oncoweave.sinks.store import Store
@@ -15,16 +18,7 @@ from oncoweave.sources.study import Study
 from oncoweave.sources.tables import SAVED_RESPONSES
 from oncoweave.specs import Lookup
 from tests.comparison import assert_rows
-from tests.studies import result
-
-
-def body(rows, columns=(), fields=()):
-    return json.dumps({"columnModel": columns, "metaData": {"fields": fields}, "rows": rows})
-
-
-def response(number, text, year=2020, table="receptor_results"):
-    saved = {"response_id": number, "source_table": table, "body": text}
-    return saved | {"fetched_at": year and datetime(year, 1, 1)}
+from tests.studies import body, response, result
 
 
 def test_only_exactly_one_well_formed_object_is_sound(spark, study):
@@ -126,6 +120,12 @@ def test_upsert_can_be_repeated_and_takes_later_responses(spark, study, out):
     study.add("saved_responses", response(4, body([result("4", "ER", "newer")]), 2022))
     assert_rows(merged(), [*settled, (4, "newer", "inserted", 4)])
     assert_rows(
-        spark.read.parquet(str(out / "quarantine.parquet")).select("response_id", "problem"),
+        Store(spark, out).read("quarantine").select("response_id", "problem"),
         [(1, "no_key"), (3, "unsound_response")],
     )
+
+
+def test_a_saved_list_keeps_its_text_keys(spark, tmp_path):
+    (tmp_path / "1.json").write_text(body([{"k": "007", "display_name": "a"}, {"k": "VK-1"}]))
+    table = list_table_from(read_response_files(spark, str(tmp_path), "list"), Lookup("l", key="k"))
+    assert_rows(table, [(1, "007", True, "a"), (2, "VK-1", False, None)])

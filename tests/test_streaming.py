@@ -68,7 +68,7 @@ def test_late_rows_and_restarts_do_not_matter(spark, study, out, monkeypatch, na
     monkeypatch.undo()
     deliver()
     final = job(spark, study.path, out)
-    assert Store(spark, out).loads == ["batch 0", "batch 1", "batch 2"]
+    assert Store(spark, out).batches == 3
 
     if name == "stream_new_variant_alerts":
         expected = query(study.path, statement(name))
@@ -94,7 +94,7 @@ def test_a_polling_stream_takes_files_as_they_land(spark, study, out):
 
     def wait_for_loads(count):
         deadline = time.monotonic() + 120
-        while len(Store(spark, out).loads) < count:
+        while Store(spark, out).batches < count:
             assert job.is_alive() and time.monotonic() < deadline
             time.sleep(0.1)
 
