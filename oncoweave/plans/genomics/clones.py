@@ -1,32 +1,20 @@
-"""Grouping a participant's somatic variants into clones, and ordering the clones into a tree.
+"""The clones of each participant's tumor, from routine calls or from deep counts of tracked variants.
 
-Variants of one clone are in the same cells, so their cell fractions rise and fall together, and a
-clone is never in more cells than its ancestor. The method is a coarse screen built on those two
-facts; it does not weigh read depth or compare alternative trees.
-
-1. An allele fraction becomes a *cell fraction* by correcting for the biopsy's purity and the gene's
-   copy number.
-2. A participant's biopsies are divided into at most ``PHASES`` consecutive phases.
-3. In each phase a variant has a level: absent, minor, major or clonal. Calls get missed, so a
-   variant counts as present between two sightings, and one that is clonal in most biopsies is on
-   the *trunk*, that is, clonal throughout.
-4. Variants with the same levels in all phases are a clone.
-5. A clone's parent is the smallest other clone that is at least as high in every phase.
-
-Every step over variants or biopsies is an aggregate or a join. Only clones are gathered per
-participant, and there are fewer than ``4 ** PHASES`` of those.
+Both jobs use every biopsy, and weigh each reading by its depth. A clone without a parent is a
+founder; several founders suggest unrelated tumors or a swapped sample. With few biopsies several
+trees fit the data, and the one with the longest chains is reported.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncoweave.functions.measurements import as_fraction
+from oncoweave.operators.clones import reconstruct_clones
 from oncoweave.operators.columns import all_present
 from oncoweave.operators.dedupe import keep_last
 from oncoweave.operators.joins import join_on
-from oncoweave.operators.sequences import by_time
 from oncoweave.plans.views.observations import (
     BIOPSY,
     LOCUS,
@@ -37,117 +25,82 @@ from oncoweave.plans.views.observations import (
 )
 from oncoweave.sinks.tables import publish_table
 from oncoweave.sources.study import Study
-from oncoweave.sources.tables import SEQUENCE_VARIANTS
+from oncoweave.sources.tables import SEQUENCE_VARIANTS, TRACKED_VARIANT, VARIANT_READ_COUNTS
 from oncoweave.workspace import materialize, output_folder
 
-PHASES = 3
-# The cell fractions from which a variant counts as major and as clonal.
-MAJOR, CLONAL = 0.3, 0.7
 MIN_PURITY = 0.2
+# The depth assumed for a call that does not state a usable one.
+USUAL_DEPTH = 300
 
 
 def tumor_clone_reconstruction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dropout: float = 0.1
 ) -> DataFrame:
     """Assign each participant's somatic variants to clones, and give each clone its parent.
 
-    Clones are numbered from 1, the most widespread first, so a parent has a lower number than its
-    children. A clone without a parent is a founder; several founders suggest unrelated tumors or a
-    swapped sample. ``cell_fraction`` is the variant's mean over the biopsies that show it. The
-    tree, with each clone's course over the phases, is also written to ``clones.parquet``.
+    Allele fractions are corrected for the biopsy's purity and the gene's copy number. A variant
+    that is not called counts as absent, though calls get missed with the chance ``dropout``. Clones
+    are numbered from 1, the most widespread first. ``cell_fraction`` is the variant's mean over the
+    biopsies that show it, and ``clones.parquet`` gets each clone's course.
     """
-    courses = materialize(_courses(_cell_fractions(Study(spark, data_dir))))
+    readings = _called_readings(Study(spark, data_dir))
     folder = output_folder(spark, output_dir, "tumor_clone_reconstruction")
-    clones = publish_table(_clone_trees(courses), folder, "clones")
-    return join_on(courses, clones, ["participant", "levels"]).select(
-        "participant", *VARIANT, "clone_no", "parent_clone_no", "clone_size", "cell_fraction"
+    return _assign(readings, VARIANT, dropout, folder)
+
+
+def tracked_clone_trees(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Assign each tracked variant to a clone by its deep read counts, and give each clone its parent.
+
+    Only the last count of a biopsy and variant name is used, and only if its numbers are possible.
+    Absent variants are counted too, so a missing count says nothing. Shares are of all cells in a
+    biopsy, not only the tumor's. ``clones.parquet`` gets each clone's course.
+    """
+    study = Study(spark, data_dir)
+    counts = having_biopsy(study.read(VARIANT_READ_COUNTS), VARIANT_READ_COUNTS)
+    named = study.lookups.label(counts, "variant_key", TRACKED_VARIANT, "variant_name")
+    readings = (
+        keep_last(named.where("variant_name IS NOT NULL"), [*BIOPSY, "variant_name"])
+        .where("read_depth >= 1 AND alt_reads BETWEEN 0 AND read_depth")
+        .where("local_copies BETWEEN 1 AND 100")
+        .withColumn("exposure", F.expr("read_depth / local_copies"))
     )
+    folder = output_folder(spark, output_dir, "tracked_clone_trees")
+    return _assign(readings, ("variant_name",), None, folder)
 
 
-def _cell_fractions(study: Study) -> DataFrame:
-    """Each current somatic call with its biopsy's ``phase`` and its share of tumor ``cells``."""
+def _assign(
+    readings: DataFrame, names: tuple[str, ...], dropout: float | None, folder: str
+) -> DataFrame:
+    identified = F.xxhash64(F.to_json(F.struct(*names))).alias("variant")
+    readings = materialize(readings.select(*BIOPSY, *names, identified, "alt_reads", "exposure"))
+    members, courses = reconstruct_clones(readings, dropout)
+    publish_table(courses, folder, "clones")
+    mean = F.expr("round(avg(least(alt_reads / exposure, 1)), 6) AS cell_fraction")
+    variants = readings.groupBy("participant", "variant", *names).agg(mean)
+    return join_on(variants, members, ["participant", "variant"]).select(
+        "participant", *names, "clone_no", "parent_clone_no", "clone_size", "cell_fraction"
+    )
+
+
+def _called_readings(study: Study) -> DataFrame:
+    """Each current somatic call with its ``alt_reads``, and its ``exposure`` among tumor cells."""
     complete = having_gene(study.read(SEQUENCE_VARIANTS), study.lookups).where(all_present(LOCUS))
+    depth = F.expr(f"IF(read_depth > 0, read_depth, {USUAL_DEPTH}) AS depth")
     calls = materialize(
         keep_last(having_biopsy(complete, SEQUENCE_VARIANTS), [*BIOPSY, *VARIANT])
         .where("result_type = 'Somatic'")
-        .select(*BIOPSY, *VARIANT, as_fraction("allele_fraction").alias("fraction"))
+        .select(*BIOPSY, *VARIANT, as_fraction("allele_fraction").alias("fraction"), depth)
         .where("fraction > 0")
     )
-    copies = current_copy_numbers(study).where("copy_number BETWEEN 0 AND 1000")
-    calls_with_copies = join_on(
-        calls, copies.select(*BIOPSY, "gene", "copy_number"), [*BIOPSY, "gene"], "left"
-    )
-    # One mutated copy among all copies of the locus in tumor and normal cells. Decimals add up the
-    # same in any order, so that no level depends on partitioning.
-    alleles = "purity * greatest(coalesce(copy_number, 2), 1) + 2 * (1 - purity)"
-    cells = F.expr(f"least(1, fraction * ({alleles}) / purity)").cast("decimal(7, 6)")
-    return join_on(calls_with_copies, _phased_biopsies(calls), BIOPSY).withColumn("cells", cells)
-
-
-def _phased_biopsies(calls: DataFrame) -> DataFrame:
     # The most abundant variant is taken to be on one of two alleles in every tumor cell.
     purity = F.expr(f"least(1, greatest(2 * max(fraction), {MIN_PURITY}D)) AS purity")
-    numbered = by_time(["participant"], "biopsy_date").apply(
-        calls.groupBy(*BIOPSY).agg(purity),
-        lambda rows, timeline: timeline.running_count(rows, "place"),
-    )
-    totals = numbered.groupBy("participant").agg(F.count("*").alias("biopsies"))
-    return (
-        join_on(numbered, totals, ["participant"])
-        .withColumn("phases", F.expr(f"int(least(biopsies, {PHASES}))"))
-        .withColumn("phase", F.expr("(place - 1) * phases DIV biopsies"))
-    )
-
-
-def _courses(cell_fractions: DataFrame) -> DataFrame:
-    """One row per participant and variant with its ``fractions`` and ``levels`` by phase."""
-    cells, phase = F.col("cells"), F.col("phase")
-    by_phase = F.array(*(F.avg(F.when(phase == number, cells)) for number in range(PHASES)))
-    variants = cell_fractions.groupBy("participant", *VARIANT).agg(
-        F.slice(by_phase, 1, F.max("phases")).cast("array<double>").alias("seen"),
-        F.avg(cells).cast("double").alias("cell_fraction"),
-        F.min(phase).alias("first_phase"),
-        F.max(phase).alias("last_phase"),
-        (2 * F.count_if(cells >= CLONAL) > F.max("biopsies")).alias("on_trunk"),
-    )
-    on_trunk = F.col("on_trunk")
-
-    def filled(seen: Column, number: Column) -> Column:
-        missed = on_trunk | number.between(F.col("first_phase"), F.col("last_phase"))
-        return F.coalesce(seen, F.when(missed, F.col("cell_fraction")), F.lit(0.0))
-
-    def level(fraction: Column) -> Column:
-        clonal = on_trunk | (fraction >= CLONAL)
-        return F.when(clonal, 3).when(fraction >= MAJOR, 2).when(fraction > 0, 1).otherwise(0)
-
-    return (
-        variants.withColumn("fractions", F.transform("seen", filled))
-        .withColumn("levels", F.transform("fractions", level))
-        .select("participant", *VARIANT, "cell_fraction", "fractions", "levels")
-    )
-
-
-def _clone_trees(courses: DataFrame) -> DataFrame:
-    means = F.array_compact(F.array(*(F.avg(F.get("fractions", n)) for n in range(PHASES))))
-    height = F.aggregate("levels", F.lit(0), lambda total, level: total + level).alias("height")
-    ranked = F.collect_list(F.struct(height, "clone_size", "levels", "clone_fractions"))
-    numbered = (
-        courses.groupBy("participant", "levels")
-        .agg(F.count("*").alias("clone_size"), means.alias("clone_fractions"))
-        .groupBy("participant")
-        .agg(F.sort_array(ranked, asc=False).alias("clones"))
-        .selectExpr("*", "posexplode(clones) AS (place, clone)")
-    )
-
-    def number_if_ancestor(levels: Column, place: Column) -> Column:
-        at_least = F.zip_with(levels, "clone.levels", lambda theirs, own: theirs >= own)
-        return F.when((place < F.col("place")) & F.array_min(at_least), place + 1)
-
-    return numbered.select(
-        "participant",
-        (F.col("place") + 1).alias("clone_no"),
-        F.array_max(F.transform("clones.levels", number_if_ancestor)).alias("parent_clone_no"),
-        "clone.clone_size",
-        "clone.levels",
-        "clone.clone_fractions",
+    calls = join_on(calls, calls.groupBy(*BIOPSY).agg(purity), BIOPSY)
+    copies = current_copy_numbers(study).where("copy_number BETWEEN 0 AND 1000")
+    calls = join_on(calls, copies.select(*BIOPSY, "gene", "copy_number"), [*BIOPSY, "gene"], "left")
+    # One mutated copy among all copies of the locus in tumor and normal cells.
+    alleles = "purity * greatest(coalesce(copy_number, 2), 1) + 2 * (1 - purity)"
+    return calls.selectExpr(
+        "*", "fraction * depth AS alt_reads", f"depth * purity / ({alleles}) AS exposure"
     )

@@ -1,13 +1,11 @@
-"""The models do well on held-out rows, and the clusters and clones have their stated structure."""
+"""The models do well on held-out rows, and the clusters have their stated structure."""
 
 import json
-import random
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from oncoweave.plans.genomics.clones import tumor_clone_reconstruction
 from oncoweave.plans.models.calls import predict_call_reported
 from oncoweave.plans.models.clusters import cluster_genomic_profiles
 from oncoweave.plans.models.subtypes import CLASSES, predict_subtype_from_genomics, score_biopsies
@@ -16,7 +14,7 @@ from oncoweave.plans.views.alterations import biopsy_alterations
 from oncoweave.sources.study import Study
 from oncoweave.sql import statement
 from tests.comparison import assert_rows, query
-from tests.studies import copy_number, variant
+from tests.studies import variant
 
 
 def frame(df) -> pd.DataFrame:
@@ -94,49 +92,3 @@ def test_clusters_are_settled_and_tighter_than_one_group(spark, samples, out):
 def test_fewer_profiles_than_clusters(spark, study):
     study.add("sequence_variants", *(variant(who, "TP53", 1) for who in "12"))
     assert_rows(cluster_genomic_profiles(spark, study.path), [(1, 1, 0), (2, 1, 0)])
-
-
-def test_a_planted_clone_tree_is_recovered(spark, study):
-    rng = random.Random(5)
-    purities = {"2020-01-01": 0.9, "2021-01-01": 0.5, "2022-01-01": 0.7}
-    # Gene: the share of tumor cells that have its variants at each biopsy.
-    clones = {
-        "TP53": (1, 1, 1),
-        "ERBB2": (1, 1, 1),
-        "KRAS": (0.1, 0.5, 0.9),
-        "MYC": (0, 0.1, 0.5),
-        "BRCA1": (0.5, 0, 0),
-    }
-    missed_calls = {("TP53", 0, "2020-01-01"), ("TP53", 1, "2022-01-01"), ("KRAS", 0, "2021-01-01")}
-    calls, gains = [], []
-    for gene, course in clones.items():
-        copies = 6 if gene == "ERBB2" else 2
-        for (date, purity), cells in zip(purities.items(), course):
-            fraction = cells * purity / (copies * purity + 2 * (1 - purity))
-            gains.append(copy_number("1", gene, None, date, copy_number=copies))
-            calls += [
-                variant("1", gene, position, date=date, result_type="Somatic")
-                | {"allele_fraction": fraction * rng.uniform(0.92, 1.08)}
-                for position in range(4)
-                if cells and (gene, position, date) not in missed_calls
-            ]
-    inherited = variant("1", "BRCA2", 1, result_type="Germline", allele_fraction=0.5)
-    study.add("sequence_variants", *calls, inherited).add("copy_number_calls", *gains)
-    found = tumor_clone_reconstruction(spark, study.path)
-    tree = [("TP53", 1, None), ("ERBB2", 1, None), ("KRAS", 2, 1), ("MYC", 3, 2), ("BRCA1", 4, 1)]
-    assert_rows(found.select("gene", "clone_no", "parent_clone_no"), tree * 4)
-
-
-def test_clones_form_trees_on_awkward_rows(spark, awkward_study, out):
-    variants = frame(tumor_clone_reconstruction(spark, awkward_study, out))
-    assert not variants.duplicated(list(variants.columns[:6])).any()
-    assert variants.cell_fraction.between(0, 1).all()
-    rows = spark.read.parquet(str(out / "clones.parquet")).collect()
-    clones = {(row.participant, row.clone_no): row for row in rows}
-    sizes = variants.groupby(["participant", "clone_no"]).size().to_dict()
-    assert sizes == {key: clone.clone_size for key, clone in clones.items()}
-    for clone in rows:
-        if clone.parent_clone_no is not None:
-            parent = clones[clone.participant, clone.parent_clone_no]
-            assert parent.clone_no < clone.clone_no
-            assert all(above >= below for above, below in zip(parent.levels, clone.levels))

@@ -5,6 +5,7 @@ import pytest
 from oncoweave.jobs import find_jobs
 from oncoweave.operators import lookups, sequences
 from oncoweave.sql import has_statement
+from tests.awkward_rows import write_awkward_study
 from tests.comparison import assert_matches_sql
 
 JOBS = find_jobs()
@@ -16,15 +17,18 @@ TESTED_BY_OTHER_MEANS = {
     "cluster_genomic_profiles",
     "predict_call_reported",
     "predict_subtype_from_genomics",
+    "tracked_clone_trees",
     "tumor_clone_reconstruction",
 }
+# A statement has fixed columns, so for these jobs it assumes the sample studies' own catalog.
+FOLLOWING_THE_CATALOG = {"export_table", "scan_labeled"}
 
 
 def test_only_estimates_and_models_lack_a_statement():
     assert {name for name in JOBS if not has_statement(name)} == TESTED_BY_OTHER_MEANS
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - TESTED_BY_OTHER_MEANS))
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - TESTED_BY_OTHER_MEANS - FOLLOWING_THE_CATALOG))
 def test_job_matches_its_statement(spark, awkward_study, name):
     assert assert_matches_sql(JOBS[name](spark, awkward_study), awkward_study, name) > 0
 
@@ -42,3 +46,9 @@ def test_splitting_crowded_keys_changes_no_result(spark, awkward_study, monkeypa
 def test_joining_long_lookup_lists_changes_no_result(spark, awkward_study, monkeypatch, name):
     monkeypatch.setattr(lookups, "INLINE_LIMIT", 10)
     assert_matches_sql(JOBS[name](spark, awkward_study), awkward_study, name)
+
+
+def test_jobs_that_follow_the_catalog_match_their_statements(spark, samples, tmp_path):
+    study = write_awkward_study(samples / "sf0.001", tmp_path, redescribed=False)
+    for name in FOLLOWING_THE_CATALOG:
+        assert assert_matches_sql(JOBS[name](spark, study), study, name) > 0
