@@ -3,7 +3,8 @@
 The method is prefix and position filtering (Xiao et al., "Efficient Similarity Joins for Near
 Duplicate Detection", 2008), written as joins so that no set is ever gathered in one row. It misses
 no pair. With items ordered from rare to common, two similar sets must share one of their first few
-items, so common items never bring sets together.
+items, so common items never bring sets together. Where even the first items are common, two similar
+sets must share two of them, and only such a pair brings them together.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ from oncoweave.operators.joins import join_on
 from oncoweave.operators.sequences import Ordering
 from oncoweave.workspace import materialize
 
+# An item in more sets than this is common. Sets above the size have too many pairs to list.
+COMMON_ITEM, LARGE_SET = 16, 128
+
 # Equal sets of one owner are compared only once, as one kind.
 _KIND = ("owner", "digest", "size")
 _KIND_A = tuple(f"{name}_a" for name in _KIND)
@@ -43,7 +47,8 @@ def similar_sets(items: DataFrame, min_similarity: float, min_size: int = 1) ->
     ranked = _rank_shared_items(join_on(items, examples, ["owner", "set_id"]).drop("set_id"))
 
     members = ranked.select(*_KIND, "item")
-    offered = join_on(_candidates(ranked, threshold), members.toDF(*_KIND_A, "item"), _KIND_A)
+    candidates = _candidates(_keys(ranked, threshold), threshold)
+    offered = join_on(candidates, members.toDF(*_KIND_A, "item"), _KIND_A)
     matches = (
         join_on(offered, members.toDF(*_KIND_B, "item"), [*_KIND_B, "item"])
         .groupBy(*_KIND_A, *_KIND_B)
@@ -93,7 +98,29 @@ def _rank_shared_items(items: DataFrame) -> DataFrame:
         "struct(-frequency AS rarity, item) AS place",
     )
     common_first = Ordering(_KIND, "place", F.expr("struct(place.rarity, shiftright(item, 54))"))
-    return common_first.apply(shared, lambda rows, order: order.running_count(rows, "remaining"))
+    return materialize(
+        common_first.apply(shared, lambda rows, order: order.running_count(rows, "remaining"))
+    )
+
+
+def _keys(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """What sets meet on: rare items, and in place of common ones, hashes of two of them.
+
+    A pair stands for the two rarest items that two sets share, so what is ``remaining`` for it is
+    its first item and all from its second on. Common items stay as they are for sets so small that
+    one item can make them similar, and for those that may be similar to a large set.
+    """
+    common, size = -F.col("place.rarity") > COMMON_ITEM, F.col("size")
+    singles = ranked.where(~common | (size <= int(1 / threshold)) | (size > int(threshold * LARGE_SET)))
+    early = ranked.where(common & (size <= LARGE_SET)).where(
+        _reaches("remaining + 1", "size + remaining + 1", threshold)
+    )
+    seconds = early.selectExpr(*_KIND, "item AS second", "remaining AS from_second")
+    pairs = join_on(early, seconds, _KIND).where("from_second < remaining")
+    pairs = pairs.withColumns(
+        {"item": F.xxhash64("item", "second"), "remaining": F.col("from_second") + 1}
+    )
+    return singles.unionByName(pairs.select(*ranked.columns))
 
 
 def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from oncoweave.operators import sequences
+from oncoweave.operators import joins, sequences, similarity
 from oncoweave.operators.graphs import connected_components, trace_roots
 from oncoweave.operators.itemsets import frequent_itemsets
 from oncoweave.operators.linking import Linkage
@@ -120,10 +120,10 @@ def test_similar_sets_misses_no_pair(spark, rng, threshold):
         for set_id in range(200)
     }
     expected = [
-        (*a, *b, len(sets[a] & sets[b]), similarity)
+        (*a, *b, len(sets[a] & sets[b]), jaccard)
         for a, b in combinations(sorted(sets), 2)
         if a[0] != b[0] and min(len(sets[a]), len(sets[b])) >= 4
-        if (similarity := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= threshold
+        if (jaccard := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= threshold
     ]
     assert any(pair[-1] == 0.6 for pair in expected)
     rows = [(*key, item) for key, items in sets.items() for item in items]
@@ -148,3 +148,41 @@ def test_frequent_itemsets_copes_with_a_very_long_transaction(spark):
     baskets = [list(range(1_000)), [1, 2], *([n] for n in range(1_000))]
     found = frequent_itemsets(spark.createDataFrame(zip(baskets), "x array<int>"), "x", 2)
     assert_rows(found.where("size(x) > 1"), [((1, 2), 2)])
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.6])
+def test_tiny_ordinary_and_large_sets_of_common_items_all_meet(spark, rng, monkeypatch, threshold):
+    monkeypatch.setattr(similarity, "LARGE_SET", 8)
+    sets = [set(rng.sample(range(24), rng.randint(1, 14))) for _ in range(150)]
+    expected = [
+        (a, b)
+        for a, b in combinations(range(150), 2)
+        if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold
+    ]
+    rows = [(owner, 0, item) for owner, items in enumerate(sets) for item in items]
+    found = similar_sets(spark.createDataFrame(rows, "owner int, set_id int, item long"), threshold)
+    assert_rows(found.select("owner_a", "owner_b"), expected)
+
+
+def test_common_items_bring_few_sets_together(spark, rng, monkeypatch):
+    rows = [(owner, 0, item) for owner in range(4000) for item in rng.sample(range(500), 12)]
+    candidates, counts = similarity._candidates, []
+
+    def counting(*arguments):
+        counts.append(candidates(*arguments).count())
+        return candidates(*arguments)
+
+    monkeypatch.setattr(similarity, "_candidates", counting)
+    similar_sets(spark.createDataFrame(rows, "owner int, set_id int, item long"), 0.6)
+    assert 0 < counts[0] < 5 * 4000
+
+
+@pytest.mark.parametrize(("lefts", "rights"), [(400, 400), (2, 80_000)])
+def test_one_key_spreads_over_as_many_tasks_as_its_output_needs(spark, monkeypatch, lefts, rights):
+    monkeypatch.setattr(joins, "LANE_ROWS", 1000)
+    left = spark.range(-2, lefts).selectExpr("IF(id < 0, id, NULL) AS key", "id AS a")
+    right = spark.range(-1, rights).selectExpr("IF(id < 0, id, NULL) AS key", "id AS b")
+    pairs = joins.join_many_to_many(left, right, ["key"], null_safe=True)
+    pairs = pairs.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert len(pairs) == len(pairs.drop_duplicates(["a", "b"])) == lefts * rights + 1
+    assert pairs.task.nunique() > 64 and pairs.task.value_counts().max() < 10_000
