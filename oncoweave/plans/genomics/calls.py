@@ -108,4 +108,4 @@ def mutation_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     total = F.sum("count").over(Window.partitionBy())
     ranks = burden.groupBy("somatic_variants").count()
     ranks = ranks.select("somatic_variants", (so_far / total).alias("percentile"))
-    return burden.join(F.broadcast(ranks), "somatic_variants").select(*burden.columns, "percentile")
+    return burden.join(ranks, "somatic_variants").select(*burden.columns, "percentile")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from oncoweave.functions.text import text_array
 from oncoweave.operators.columns import all_present
 from oncoweave.operators.itemsets import frequent_itemsets
-from oncoweave.plans.views.alterations import MAX_VOCABULARY, participant_alterations
+from oncoweave.plans.views.alterations import participant_alterations
 from oncoweave.plans.views.observations import (
     BIOPSY,
     LOCUS,
@@ -26,7 +26,7 @@ from oncoweave.plans.views.observations import (
 from oncoweave.plans.views.statuses import typed_biopsies
 from oncoweave.sources.study import Study
 from oncoweave.sources.tables import GENE, SEQUENCE_VARIANTS
-from oncoweave.workspace import collect_at_most, materialize_counted
+from oncoweave.workspace import materialize_counted
 
 
 def gene_prevalence_by_subtype(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,8 @@ def gene_cooccurrence(spark: SparkSession, data_dir: str, min_carriers: int = 3)
     carried = _somatic_calls(Study(spark, data_dir)).groupBy("participant")
     profiles, population = materialize_counted(carried.agg(F.collect_set("gene").alias("genes")))
     per_gene = profiles.select(F.explode("genes").alias("gene")).groupBy("gene").count()
-    carriers = dict(collect_at_most(per_gene, MAX_VOCABULARY, "genes"))
+    # One row per gene: the gene list bounds this, and it does not grow with the study.
+    carriers = dict(per_gene.collect())
     genes = sorted(carriers) or [""]
     encoder = CountVectorizerModel.from_vocabulary(genes, inputCol="genes", outputCol="profile")
     matrix = (

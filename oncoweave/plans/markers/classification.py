@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from oncoweave.errors import DataQualityError
 from oncoweave.functions.subtypes import Receptors
+from oncoweave.operators.sequences import Ordering
 from oncoweave.plans.views.observations import BIOPSY, memberships
 from oncoweave.plans.views.statuses import RECEPTOR_COLUMNS, classified_biopsies, wide_statuses
 from oncoweave.sources.study import Study
@@ -68,12 +69,19 @@ def stratified_review_sample(spark: SparkSession, data_dir: str, size: int = 50)
 
     Those with the smallest SHA-256 digest of ``<participant>|<date>`` are drawn, so the sample does
     not depend on row order and barely changes as the study grows. For sizes up to 1,000, Spark has
-    each task pass on only its own best rows.
+    each task pass on only its own best rows; a larger sample is ranked in segments.
     """
     biopsies = classified_biopsies(Study(spark, data_dir))
     ticket = F.expr("sha2(concat(participant, '|', string(biopsy_date)), 256)")
-    draw_no = F.row_number().over(Window.partitionBy("subtype").orderBy(ticket))
-    drawn = biopsies.withColumn("draw_no", draw_no).where(F.col("draw_no") <= size)
+    if size <= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        draw_no = F.row_number().over(Window.partitionBy("subtype").orderBy(ticket))
+        ranked = biopsies.withColumn("draw_no", draw_no)
+    else:
+        ranked = Ordering(["subtype"], "ticket", F.substring("ticket", 1, 4)).apply(
+            biopsies.withColumn("ticket", ticket),
+            lambda rows, order: order.running_count(rows, "draw_no"),
+        )
+    drawn = ranked.where(F.col("draw_no") <= size).withColumn("draw_no", F.expr("int(draw_no)"))
     four_strata = biopsies.groupBy("subtype").agg(F.count("*").alias("stratum_size"))
     return drawn.join(F.broadcast(four_strata), "subtype").select(
         "subtype", "draw_no", *BIOPSY, "stratum_size"

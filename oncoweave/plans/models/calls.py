@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from oncoweave.functions.measurements import as_fraction
 from oncoweave.operators.lookups import Lookups
+from oncoweave.operators.sequences import Ordering
 from oncoweave.plans.models.training import (
     fit_classifier,
     load_model,
@@ -26,7 +27,6 @@ from oncoweave.workspace import materialize, output_folder
 BANDS = ("fraction_band", "depth_band")
 FEATURES = ("gene", "variant_type", "protein_variant_type", "result_type", *BANDS)
 FEATURE_SLOTS = 2**13
-SCORE_STEPS = 2_000
 
 
 def predict_call_reported(
@@ -78,14 +78,14 @@ def _with_features(calls: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def _area_under_curve(scored: DataFrame) -> tuple[int, float | None]:
-    """The number of rows and their ROC area, from a histogram of scores rather than a sort."""
-    histogram = scored.groupBy(F.floor(F.col("score") * SCORE_STEPS)).agg(
-        F.expr("count_if(reported)"), F.expr("count_if(NOT reported)")
+    """The number of rows and their exact ROC area: how often a reported call outranks another."""
+    per_score = scored.groupBy("split", "score").agg(
+        F.expr("count_if(reported) AS reported"), F.expr("count_if(NOT reported) AS unreported")
     )
-    positives = negatives = ordered_pairs = 0
-    for _, reported, unreported in sorted(histogram.collect()):
-        ordered_pairs += reported * (negatives + unreported / 2)
-        positives += reported
-        negatives += unreported
-    pairs = positives * negatives
-    return positives + negatives, ordered_pairs / pairs if pairs else None
+    ranked = Ordering(["split"], "score", F.round("score", 5)).apply(
+        per_score, lambda rows, order: order.running_total(rows, "so_far", F.col("unreported"))
+    )
+    return ranked.selectExpr(
+        "coalesce(sum(reported + unreported), 0)",
+        "try_divide(sum(reported * (so_far - unreported / 2)), 1D * sum(reported) * sum(unreported))",
+    ).first()

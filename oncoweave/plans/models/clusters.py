@@ -7,10 +7,10 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oncoweave.plans.views.alterations import MAX_VOCABULARY, participant_alterations
+from oncoweave.plans.views.alterations import participant_alterations
 from oncoweave.sinks.tables import publish_table
 from oncoweave.sources.study import Study
-from oncoweave.workspace import collect_at_most, materialize, output_folder
+from oncoweave.workspace import materialize, output_folder
 
 
 def cluster_genomic_profiles(
@@ -27,7 +27,8 @@ def cluster_genomic_profiles(
     """
     participants = materialize(participant_alterations(Study(spark, data_dir)))
     occurring = participants.select(F.explode("alterations")).distinct()
-    vocabulary = sorted(row[0] for row in collect_at_most(occurring, MAX_VOCABULARY, "alterations"))
+    # At most three rows per gene, and the gene list does not grow with the study.
+    vocabulary = sorted(row[0] for row in occurring.collect())
     if vocabulary:
         encoder = CountVectorizerModel.from_vocabulary(vocabulary, "alterations", "features")
         profiles = encoder.transform(participants)

@@ -14,9 +14,6 @@ from oncoweave.plans.views.observations import BIOPSY, having_biopsy, having_par
 from oncoweave.sources.study import Study
 from oncoweave.sources.tables import COPY_NUMBER_CALLS, GENE, SEQUENCE_VARIANTS
 
-# Well above three alterations for each gene of the genome.
-MAX_VOCABULARY = 250_000
-
 
 def alteration_calls(study: Study) -> DataFrame:
     """Every reported call with its raw keys, and its ``alteration`` if it amounts to one."""
