@@ -5,11 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from oncoweave.jobs import find_jobs
 from oncoweave.operators.joins import join_on
 from oncoweave.plans.exports.scans import scan_filtered_table, scan_labeled
+from oncoweave.plans.extracts.rows import slice_cohort
+from oncoweave.plans.linkage.links import libraries_to_link
 from oncoweave.plans.markers.classification import biopsy_subtypes, stratified_review_sample
 from oncoweave.plans.summary.builder import SummaryBuilder
 from oncoweave.sources.study import Study
+from oncoweave.sources.tables import SEQUENCING_LIBRARIES
 
 
 @pytest.fixture
@@ -51,6 +55,30 @@ def test_decoding_and_label_filters_move_no_rows(spark, data, plan_of):
     assert "Exchange" not in plan and "GreaterThanOrEqual(copy_number,4.0)" in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "pushed"),
+    [
+        ("filter_equals", r"(In|EqualTo)\(library_type_id"),
+        ("filter_in_panel", r"In\(marker_id"),
+        ("filter_id_range", r"GreaterThanOrEqual\(participant_id,100"),
+        ("slice_entity", r"GreaterThanOrEqual\(participant_id,111"),
+    ],
+)
+def test_filters_reach_the_scan(spark, data, plan_of, name, pushed):
+    assert re.search(rf"PushedFilters: \[[^\n]*{pushed}", plan_of(find_jobs()[name](spark, data)))
+
+
+def test_the_linkage_reads_only_libraries_of_its_type(spark, data, plan_of):
+    study = Study(spark, data)
+    plan = plan_of(libraries_to_link(study.read(SEQUENCING_LIBRARIES), study.lookups, "Exome"))
+    assert re.search(r"PushedFilters: \[[^\n]*(In|EqualTo)\(library_type_id", plan)
+
+
+def test_a_cohort_is_cut_out_below_the_pivot(spark, data, plan_of):
+    plan = plan_of(slice_cohort(spark, data))
+    assert plan.index("partial_max") < plan.index("LeftSemi")
+
+
 def test_a_stratum_is_trimmed_before_it_is_shuffled(spark, data, plan_of):
     plan = plan_of(stratified_review_sample(spark, data))
     assert re.search(r"WindowGroupLimit.*50, Partial", plan)
