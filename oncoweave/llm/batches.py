@@ -60,9 +60,9 @@ def map_column(
     outputs: str,
     keep: Sequence[str],
 ) -> DataFrame:
-    """The columns ``keep``, then the ``outputs`` that ``function`` derives row by row from ``source``.
+    """The columns ``keep``, then the ``outputs`` that ``function`` derives from ``source``.
 
-    An output takes the place of a kept column of the same name.
+    It returns one value per row and output. An output replaces a kept column of the same name.
     """
     added = StructType.fromDDL(outputs)
     kept = [column(name) for name in keep if name.lower() not in added.names]

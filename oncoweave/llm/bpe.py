@@ -118,7 +118,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] = ("doc_id
     """The columns ``keep`` and the ``token_ids`` of ``text``, for every row, repeated or not.
 
     A null or empty text has no ids. Texts and words of any length are encoded whole. The text of
-    a special token becomes its id. The tokenizer, which is broadcast, is as large as its vocabulary.
+    a special token becomes its id. The broadcast tokenizer is bounded by its vocabulary.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     outputs = "token_ids array<int>"
@@ -138,7 +138,7 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] = ("doc_id
 def encode_and_decode(
     docs: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """:func:`encode` and :func:`decode` in one pass, to see what a vocabulary makes of each text."""
+    """:func:`encode` and :func:`decode` in one pass, to see what a vocabulary makes of texts."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def both(texts: pa.Array) -> list[pa.Array]:

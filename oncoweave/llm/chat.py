@@ -65,7 +65,7 @@ class Template:
 def canonical_turns(
     records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, keep: Sequence[str] = ("conv_id",)
 ) -> DataFrame:
-    """The columns ``keep``, and the ``fingerprint``, ``layout`` and ``turns`` of each JSON ``record``.
+    """``keep``, and the ``fingerprint``, ``layout`` and ``turns`` of each JSON ``record``.
 
     Every row stays, repeated or not. A record that fits no layout has null for the last two; count
     those by fingerprint to see which declarations are missing. So has a record that is null, not
@@ -114,10 +114,10 @@ def format_turns(
         spans = F.when(turn["trained"], longer).otherwise(state["spans"])
         return F.struct((end + len(template.end)).alias("length"), spans.alias("spans"))
 
-    turns = F.transform("turns", escaped)
-    texts = F.transform(turns, lambda turn: F.concat(turn["head"], turn["text"], F.lit(template.end)))
-    nothing = "struct(0L AS length, CAST(array() AS array<struct<start: long, end: long>>) AS spans)"
-    spans = F.aggregate(turns, F.expr(nothing), advance)["spans"]
+    turns, end = F.transform("turns", escaped), F.lit(template.end)
+    texts = F.transform(turns, lambda turn: F.concat(turn["head"], turn["text"], end))
+    no_spans = F.array().cast("array<struct<start: long, end: long>>").alias("spans")
+    spans = F.aggregate(turns, F.struct(F.expr("0L AS length"), no_spans), advance)["spans"]
     return conversations.withColumns({"formatted": F.array_join(texts, ""), "loss_spans": spans})
 
 

@@ -14,6 +14,7 @@ from oncoweave.session import default_settings
 
 # A Parquet file below this size usually has one row group, which only one task can read.
 ROW_GROUP_BYTES = 128 << 20
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
@@ -31,7 +32,7 @@ def read_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark frees the shuffle files of each step once its table is written."""
-    return default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    return default_settings(spark, {SHUFFLE_CLEANUP: "true"})
 
 
 def whole_text() -> Column:
@@ -53,5 +54,5 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def number_array(numbers: Iterable[int]) -> Column:
-    """A constant array. Sent as one text, it costs one call to the JVM instead of one per number."""
+    """A constant array. Sent as one text, it costs one call to the JVM and not one per number."""
     return F.from_json(F.lit(json.dumps([int(number) for number in numbers])), "array<long>")

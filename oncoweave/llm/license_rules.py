@@ -70,8 +70,8 @@ NAMES = (
 # The words before a name that put a text under that license, unless they are negated.
 GRANT = (
     "(?:spdx license identifier|(?<!not )(?<!never )(?<!no longer )"
-    "(?:(?:licensed|released|distributed|published|available|modify it) under|subject to|covered by)"
-    "(?: the terms(?: and conditions)? of)?(?: the| an?)?)"
+    "(?:(?:licensed|released|distributed|published|available|modify it) under"
+    "|subject to|covered by)(?: the terms(?: and conditions)? of)?(?: the| an?)?)"
 )
 
 # Identifier and pattern of each known sentence: the notices, then key phrases of license texts.

@@ -82,14 +82,14 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     joined = rows.join(bitmaps, DOCUMENT, "left").selectExpr(
         "doc", "keep", r"split(coalesce(doc.text, ''), '\n') AS lines"
     )
-    kept = f"""flatten(transform(
-        transform(sequence(0, int(size(lines) DIV {WORD_BITS})), word -> coalesce(keep[word], -1L)),
-        (bits, word) -> filter(
-            slice(lines, word * {WORD_BITS} + 1, {WORD_BITS}), (line, n) -> getbit(bits, n) = 1)))"""
+    words = f"transform(sequence(0, int(size(lines) DIV {WORD_BITS})), n -> coalesce(keep[n], -1L))"
+    kept = f"""flatten(transform({words}, (bits, word) -> filter(
+        slice(lines, word * {WORD_BITS} + 1, {WORD_BITS}), (line, n) -> getbit(bits, n) = 1)))"""
+    dropped = "aggregate(map_values(keep), 0L, (n, bits) -> n + bit_count(~bits))"
     return joined.selectExpr(
         "doc",
         "bigint(size(lines)) AS n_lines",
-        "coalesce(aggregate(map_values(keep), 0L, (n, bits) -> n + bit_count(~bits)), 0) AS n_dropped",
+        f"coalesce({dropped}, 0) AS n_dropped",
         rf"IF(keep IS NULL, coalesce(doc.text, ''), array_join({kept}, '\n')) AS kept_text",
     )
 
@@ -107,8 +107,8 @@ def _text_hash() -> Column:
 
 
 def _occurrences(docs: DataFrame, rule: LineRule) -> DataFrame:
-    lines = docs.where("doc_id IS NOT NULL").select("doc_id", _text_hash(), "text")
-    lines = lines.select(*DOCUMENT, F.posexplode(F.split(whole_text(), "\n")).alias("position", "raw"))
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", _text_hash(), "text").fillna("")
+    lines = texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("position", "raw"))
     line = F.btrim("raw", F.lit(BLANKS))
     # lower is much faster than translate, but the same only on ASCII.
     key = F.when(F.length(line) == F.octet_length(line), F.lower(line)).otherwise(

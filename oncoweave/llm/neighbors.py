@@ -63,7 +63,8 @@ def build_index(embeddings: DataFrame, settings: GraphSettings = GraphSettings()
         }
         degree = pa.scalar(settings.degree, pa.int32())
         facts = {"dimensions": [key[0]], "shard": [key[1]], "degree": [degree]}
-        return pa.table(facts | {name: as_lists(flat, [len(flat)]) for name, flat in arrays.items()})
+        lists = {name: as_lists(flat, [len(flat)]) for name, flat in arrays.items()}
+        return pa.table(facts | lists)
 
     prepare_workers(embeddings.sparkSession)
     dealt = _deal(_usable(embeddings), settings.shard_rows, "shard")
@@ -104,7 +105,8 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Tab
         shard[name][0].values.to_numpy() for name in ("vec_ids", "copies", "vectors", "links")
     )
     vectors, queries = vectors.reshape(len(copies), -1), _matrix(block)
-    found = SmallWorld(_unit(vectors), shard["degree"][0].as_py(), links).search(_unit(queries), beam)
+    graph = SmallWorld(_unit(vectors), shard["degree"][0].as_py(), links)
+    found = graph.search(_unit(queries), beam)
 
     vectors, queries = _rescaled(vectors), _rescaled(queries)
     lengths = np.linalg.norm(vectors, axis=1)[found] * np.linalg.norm(queries, axis=1)[:, None]
@@ -129,7 +131,10 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 
 
 def _with_summary(rows: DataFrame, source: DataFrame, summary: Column) -> DataFrame:
-    """Add an aggregate of ``source`` per length: no more rows than the longest vector has numbers."""
+    """Add an aggregate of ``source`` per vector length.
+
+    That table has no more rows than the longest vector has numbers, so it is broadcast.
+    """
     return rows.join(F.broadcast(source.groupBy("dimensions").agg(summary)), "dimensions")
 
 
@@ -146,7 +151,7 @@ def _for_each(rows: DataFrame, part: str, dealt: DataFrame) -> DataFrame:
 
 
 def _spread(df: DataFrame, *key: str) -> GroupedData:
-    """Group by ``key``. Groups are small in bytes but long in work, so Spark must not merge them."""
+    """Group by ``key``. Groups are small but long in work, so Spark must not merge them."""
     spread = df.repartition(4 * task_count(df.sparkSession), *key)
     return spread.toDF(*df.columns).groupBy(*key)
 

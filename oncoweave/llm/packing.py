@@ -68,7 +68,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     sequences. A length that is null or not within 1 to ``capacity`` is an error.
     """
     spark = pieces.sparkSession
-    rows = pieces.drop("sequence_id", "offset").selectExpr("struct(*) AS row", "bigint(length) AS size")
+    unplaced = pieces.drop("sequence_id", "offset")
+    rows = unplaced.selectExpr("struct(*) AS row", "bigint(length) AS size")
     ranked = number_rows(materialize(rows), [F.desc("size"), "row.doc_id", "row.piece"], "id")
     items = ranked.selectExpr("true AS is_piece", "id", "size")
 

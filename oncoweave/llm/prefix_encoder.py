@@ -73,7 +73,7 @@ class SuffixAutomaton:
 
 
 class PrefixEncoder:
-    """Encodes words with ``merges``: rows of (left id, right id, merged id) in order of priority."""
+    """Encodes words with ``merges``: rows of (left id, right id, merged id) by priority."""
 
     def __init__(self, merges: np.ndarray, size: int):
         left, right, made = merges.T

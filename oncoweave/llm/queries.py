@@ -43,7 +43,7 @@ def training_examples(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Each document's chance of being toxic, with its telling terms and nearest examples as JSON."""
+    """Each document's chance of being toxic, with the evidence for it as JSON."""
     scores = score_toxicity(read_documents(spark, corpus_dir), training_examples(spark, corpus_dir))
     return scores.select(
         "doc_id",
@@ -65,7 +65,7 @@ def document_licenses(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known kinds."""
     counts = (
         F.expr(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}")
         for kind in KNOWN
@@ -100,5 +100,6 @@ def line_dedup_digests(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def _spelled(spans: Column) -> Column:
-    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    parts = ("kind", "start", "end")
+    each = F.transform(spans, lambda span: F.concat_ws(":", *(span[part] for part in parts)))
     return F.array_join(each, ",")

@@ -81,8 +81,8 @@ def serial_correlation_test(token: str, encoding: str) -> Outcome:
     places = _places(encoding)
     values = [places[letter][0] - (len(places) - 1) / 2 for letter in token]
     correlation = sum(a * b for a, b in pairwise(values)) / sum(value**2 for value in values)
-    scale = math.sqrt(len(token))
-    return Outcome(abs(correlation) * scale, (CORRELATION - correlation) * scale, CORRELATION * scale)
+    score, margin = (value * math.sqrt(len(token)) for value in (correlation, CORRELATION))
+    return Outcome(abs(score), margin - score, margin)
 
 
 def surprise(token: str) -> float:

@@ -40,7 +40,7 @@ KNOWN = {
 }
 RANDOM = "random"
 CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
-# Words and numbers are no candidates: somewhere a digit must meet a letter, or a capital follow one.
+# Words and numbers are left out: a digit must meet a letter, or a capital follow a small one.
 MIXED = r"[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z]"
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -73,7 +73,9 @@ def find_secrets(
     return map_column(docs, whole_text(), find, outputs, keep)
 
 
-def redact_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE
+) -> DataFrame:
     """All rows and columns of ``docs``, with ``[SECRET]`` in place of each stretch of secrets.
 
     Other texts are unchanged, and a null text stays null.

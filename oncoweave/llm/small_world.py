@@ -14,7 +14,7 @@ WORKING_NUMBERS = 1 << 21
 
 
 class SmallWorld:
-    """The graph on ``vectors``, with ``degree`` links per node and twice that in the lowest layer."""
+    """The graph on ``vectors``, with ``degree`` links per node and twice that in layer 0."""
 
     def __init__(self, vectors: np.ndarray, degree: int, links: np.ndarray | None = None):
         shapes = [(len(vectors), 2 * degree)]

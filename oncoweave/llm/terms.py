@@ -63,7 +63,7 @@ def telling_terms(examples: DataFrame, min_odds_ratio: float, limit: int) -> lis
 
     tallies, n_terms = materialize_counted(_tally(examples))
     weak, is_sure = 2 * math.log(toxic + clean), F.col("g") >= 2 * math.log(1 + n_terms)
-    rated = tallies.withColumn("g", significance(F.col("in_toxic"), toxic)).where(F.col("g") >= weak)
+    rated = tallies.withColumn("g", significance(F.col("in_toxic"), toxic)).where(f"g >= {weak}")
     sure = term_vectors(examples.where("toxic"), strongest(rated.where(is_sure)), ["text", "toxic"])
     rest, unexplained = materialize_counted(sure.where("size(terms) = 0"))
     retried = rated.join(_tally(rest).selectExpr("term", "in_toxic AS in_rest"), "term", "left")

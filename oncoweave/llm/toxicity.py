@@ -97,7 +97,7 @@ def is_held_out(doc_id: Column) -> Column:
 def labelled_examples(
     docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
 ) -> DataFrame:
-    """``doc_id``, ``text`` and ``toxic`` of a repeatable sample of at most ``max_examples`` documents.
+    """``doc_id``, ``text`` and ``toxic`` of a repeatable sample of at most ``max_examples``.
 
     Labels other than 0 and 1, and those without a document, are ignored. An id counts once; it is
     toxic if any of its labels says so.

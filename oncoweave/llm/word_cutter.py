@@ -60,7 +60,8 @@ class WordCutter:
         if not self.drops_space:
             return self._cut_each(texts)
         hard = pc.match_substring_regex(texts, self._unsettled).to_numpy(zero_copy_only=False)
-        spaced = pc.replace_substring_regex(pc.utf8_lower(texts.filter(~hard)), WORD_PATTERN, r"\0 ")
+        folded = pc.utf8_lower(texts.filter(~hard))
+        spaced = pc.replace_substring_regex(folded, WORD_PATTERN, r"\0 ")
         easy = pc.ascii_split_whitespace(spaced).cast(WORDS)
         places = np.where(hard, len(easy) + np.cumsum(hard), np.cumsum(~hard)) - 1
         return pa.concat_arrays([easy, self._cut_each(texts.filter(hard))]).take(places)
@@ -75,7 +76,8 @@ class WordCutter:
                 words.append(SPECIAL_MARK + part.encode())
             elif part:
                 normal = self._normalizer.normalize_str(part) if self._normalizer else part
-                words += [as_bytes(word) for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
+                pieces = self._pre_tokenizer.pre_tokenize_str(normal)
+                words += [as_bytes(word) for word, _ in pieces]
         return words
 
 

@@ -69,7 +69,9 @@ def test_prefix_table_equals_merging_for_any_merge_list(seed):
     chance, merges = random.Random(seed), {}
     while len(merges) < 30:
         made = 3 + len(merges)
-        merges.setdefault((int(made * chance.random() ** 2), int(made * chance.random() ** 2)), made)
+        merges.setdefault(
+            (int(made * chance.random() ** 2), int(made * chance.random() ** 2)), made
+        )
     encoder = PrefixEncoder(np.array([(*parts, made) for parts, made in merges.items()]), 33)
     words = [chance.choices([0, 0, 1, 2], k=chance.randint(1, 2 * SHORT_WORD)) for _ in range(60)]
     ids, counts = encoder.encode(np.concatenate(words), np.array([len(word) for word in words]))

@@ -17,12 +17,19 @@ CONVERSATIONS = "conv_id long, turns array<struct<role: string, text: string>>"
 ASKED, ANSWERED, SYSTEM = ("user", "Hi"), ("assistant", "Hello"), ("system", "Be brief")
 RECORDS = [
     (
-        {"messages": [{"role": "user", "content": "Hi"}, {"role": "assistant", "content": "Hello"}]},
+        {
+            "messages": [
+                {"role": "user", "content": "Hi"}, {"role": "assistant", "content": "Hello"}
+            ]
+        },
         "messages",
         [ASKED, ANSWERED],
     ),
     (
-        {"system": "Be brief", "messages": [{"role": "user", "content": [{"text": "Hi"}, {"id": 1}]}]},
+        {
+            "system": "Be brief",
+            "messages": [{"role": "user", "content": [{"text": "Hi"}, {"id": 1}]}],
+        },
         "messages",
         [SYSTEM, ASKED],
     ),
@@ -77,7 +84,10 @@ def test_hostile_texts_read_back_exactly(spark, template):
     bits = [template.begin, template.body, template.end, "\\", "\\0", "2", "<", "turn>", "\n", "😀"]
     roles = ["user", "assistant", "assistant", template.body + "\\"]
     chats = [
-        [(chance.choice(roles), "".join(chance.choices(bits, k=chance.randrange(9)))) for _ in range(n % 7)]
+        [
+            (chance.choice(roles), "".join(chance.choices(bits, k=chance.randrange(9))))
+            for _ in range(n % 7)
+        ]
         for n in range(300)
     ]
     chats.append([("assistant", "long " * 300_000)])
@@ -85,7 +95,9 @@ def test_hostile_texts_read_back_exactly(spark, template):
     for row in format_turns(table, template).collect():
         turns = chats[row.conv_id]
         assert template.parse(row.formatted) == turns
-        assert row.formatted.count(template.begin) == row.formatted.count(template.end) == len(turns)
+        assert row.formatted.count(template.begin) == row.formatted.count(
+            template.end
+        ) == len(turns)
         masked = [template.unescape(row.formatted[start:end]) for start, end in row.loss_spans]
         assert masked == [text for role, text in turns if role == "assistant"]
 

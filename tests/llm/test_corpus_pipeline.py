@@ -23,7 +23,9 @@ def write_corpus(folder, rows: list[tuple], labels: dict[int, int]) -> str:
 
 def test_planted_cases_are_handled_and_clean_documents_left_alone(spark, tmp_path, out):
     chance = random.Random(1)
-    clean = {n: prose(chance, 100) for n in range(100)} | {100: None, 101: "", 102: prose(chance, 30_000)}
+    clean = {n: prose(chance, 100) for n in range(100)} | {
+        100: None, 101: "", 102: prose(chance, 30_000)
+    }
     toxic = {n: prose(chance, 100) + " xorbish" for n in range(200, 230)}
     footed = {n: prose(chance, 50) for n in range(300, 306)}
     copies = {400: clean[1], 401: edited(chance, clean[2], 1)}

@@ -42,7 +42,9 @@ def minimal_tuples(text: str, method: OrderMinHash) -> list[list[int]]:
     return tuples
 
 
-def likenesses(spark, text: str, others: list[str], method=OrderMinHash(entries=256)) -> list[float]:
+def likenesses(
+    spark, text: str, others: list[str], method=OrderMinHash(entries=256)
+) -> list[float]:
     signed = fingerprint_documents(documents(spark, enumerate(others)), method)
     compared = signed.select("doc_id", likeness(F.col("signature"), method.signature(F.lit(text))))
     return [value for _, value in sorted(compared.collect())]
@@ -62,7 +64,9 @@ def test_signature_hashes_the_minimal_kmers_in_text_order(spark, method):
 def test_likeness_falls_with_the_number_of_edits(spark):
     chance = random.Random(2)
     text = prose(chance, 2000)
-    same, few, many, all_ = likenesses(spark, text, [edited(chance, text, n) for n in (0, 20, 300, 2000)])
+    same, few, many, all_ = likenesses(
+        spark, text, [edited(chance, text, n) for n in (0, 20, 300, 2000)]
+    )
     assert same == 1 and 0.8 < few < 1 and 0.1 < many < 0.5 and all_ == 0
 
 
@@ -70,7 +74,9 @@ def test_order_and_repetition_count_although_the_words_are_the_same(spark):
     tokens = [f"w{number}" for number in range(3000)]
     others = [tokens[::-1], tokens[1500:] + tokens[:1500], tokens * 2]
     method = OrderMinHash(k=1, entries=256)
-    reversed_, swapped, doubled = likenesses(spark, " ".join(tokens), [*map(" ".join, others)], method)
+    reversed_, swapped, doubled = likenesses(
+        spark, " ".join(tokens), [*map(" ".join, others)], method
+    )
     assert reversed_ == 0
     assert swapped == pytest.approx(0.5, abs=0.12)
     assert doubled == pytest.approx(0.25, abs=0.12)

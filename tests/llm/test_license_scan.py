@@ -21,7 +21,8 @@ GRANT = """ * Redistribution and use in source and binary forms, with or without
 SOURCE = " * 1. Redistributions of source code must retain the above copyright\n *    notice."
 BINARY = " * 2. Redistributions in binary form must reproduce the above copyright notice."
 ADVERTISING = " * 3. All advertising materials mentioning features or use of this software say so."
-ENDORSEMENT = " * 4. No name may be used to endorse or promote products\n * derived from this software."
+ENDORSEMENT = """ * 4. No name may be used to endorse or promote products
+ * derived from this software."""
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of it:
 
 The above copyright notice and this permission notice shall be included in all
@@ -42,7 +43,9 @@ CASES = {
     "Released under the MIT Licence.": ("MIT", "permissive"),
     'Licensed under the Apache License, Version 2.0 (the "License");': ("Apache-2.0", "permissive"),
     "// SPDX-License-Identifier: GPL-2.0-or-later\nint x;": ("GPL-2.0", "copyleft"),
-    "It is subject to the terms of the Mozilla Public\nLicense, v. 2.0. Hi": ("MPL-2.0", "copyleft"),
+    "It is subject to the terms of the Mozilla Public\nLicense, v. 2.0. Hi": (
+        "MPL-2.0", "copyleft"
+    ),
     "Distributed under GPLv3": ("GPL-3.0", "copyleft"),
     GNU.format("", 3): ("GPL-3.0", "copyleft"),
     GNU.format("Lesser ", 2.1): ("LGPL-2.1", "copyleft"),
@@ -63,7 +66,9 @@ CASES = {
     ),
     MIT: ("MIT", "permissive"),
     ZLIB: ("Zlib", "permissive"),
-    lines("(c) Example. All rights reserved.", GRANT, SOURCE, BINARY): ("BSD-2-Clause", "permissive"),
+    lines("(c) Example. All rights reserved.", GRANT, SOURCE, BINARY): (
+        "BSD-2-Clause", "permissive"
+    ),
     lines(GRANT, SOURCE, BINARY, ENDORSEMENT): ("BSD-3-Clause", "permissive"),
     lines(GRANT, SOURCE, BINARY, ADVERTISING, ENDORSEMENT): ("BSD-4-Clause", "permissive"),
     lines(GRANT, SOURCE, BINARY, ENDORSEMENT, GRANT, SOURCE, BINARY): (
@@ -82,7 +87,9 @@ CASES = {
 
 
 def test_notices_texts_and_near_misses(spark):
-    cases = CASES | {prose(random.Random(1), 200_000) + " Available under CC0": ("CC0-1.0", "public_domain")}
+    cases = CASES | {
+        prose(random.Random(1), 200_000) + " Available under CC0": ("CC0-1.0", "public_domain")
+    }
     rows = [*enumerate(cases), (None, MIT), (None, MIT)]
     docs = with_clashing_columns(documents(spark, rows))
     scanned = scan_licenses(docs)
@@ -110,7 +117,9 @@ def test_sample_corpus_against_searching_for_its_notices(spark, samples):
         "MIT License": "MIT",
     }
     docs = pd.read_parquet(samples / "sf0.01" / "documents.parquet")
-    expected = [",".join(name for phrase, name in notices.items() if phrase in text) for text in docs.text]
+    expected = [
+        ",".join(name for phrase, name in notices.items() if phrase in text) for text in docs.text
+    ]
     found = document_licenses(spark, str(samples / "sf0.01")).select("doc_id", "licenses")
     assert any(expected)
     assert_rows(found, zip(docs.doc_id, expected))

@@ -44,7 +44,14 @@ def by_counting(rows: list[tuple[int, str]], rule: LineRule) -> list[tuple]:
 @pytest.mark.parametrize("rule", [LineRule(), LineRule(1, 2, keep_largest_id=False)])
 def test_hot_common_and_rare_lines(spark, rule):
     chance = random.Random(1)
-    hot = [FOOTER, f"\t{FOOTER.replace('This', 'THIS')}\v\r", FOOTER.upper(), FOOTER[1:], "", "\xa0" + FOOTER]
+    hot = [
+        FOOTER,
+        f"\t{FOOTER.replace('This', 'THIS')}\v\r",
+        FOOTER.upper(),
+        FOOTER[1:],
+        "",
+        "\xa0" + FOOTER,
+    ]
     pool = hot * 200 + [prose(chance, 10) for _ in range(2500)]
     sizes = [1, 2, 63, 64, 65, 128, 200] * 30
     rows = [(n - 50, "\n".join(chance.choices(pool, k=size))) for n, size in enumerate(sizes)]
@@ -62,7 +69,14 @@ def test_bitmaps_hold_only_the_words_that_drop_a_line(spark):
 
 def test_odd_rows(spark):
     other = FOOTER[::-1]
-    same = [(6, None), (7, ""), (None, FOOTER), (5, f"{FOOTER}\n{FOOTER}"), *[(8, other)] * 5, (9, other)]
+    same = [
+        (6, None),
+        (7, ""),
+        (None, FOOTER),
+        (5, f"{FOOTER}\n{FOOTER}"),
+        *[(8, other)] * 5,
+        (9, other),
+    ]
     changed = [(1, FOOTER, ""), (1, FOOTER, ""), (2, f"a\n{FOOTER}", "a"), (2, f"{FOOTER}\nb", "b")]
     changed += [(3, f"{FOOTER}\n", ""), (4, f"\n{FOOTER}\n", "\n")]
     docs = documents(spark, same + [row[:2] for row in changed]).selectExpr("*", "-1L AS n_chars")

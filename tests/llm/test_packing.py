@@ -92,11 +92,20 @@ def test_sequences_hold_every_token_of_odd_rows(spark, library):
     pieces = with_clashing_columns(packing.cut_into_pieces(docs, load_tokenizer(), capacity=64))
     packed = packing.pack_pieces(pieces, capacity=64)
     placed = packed.collect()
-    ids = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in packing.assemble_sequences(packed).collect()}
+    ids = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4")
+        for row in packing.assemble_sequences(packed).collect()
+    }
     assert count_valid_sequences(placed, 64) == len(ids)
-    found = Counter((row.doc_id, row.start, *ids[row.sequence_id][row.offset :][: row.length]) for row in placed)
-    encoded = [(n, [*library.encode(text or "", add_special_tokens=False).ids, 0]) for n, text in rows]
-    assert found == Counter((n, at, *all_[at : at + 64]) for n, all_ in encoded for at in range(0, len(all_), 64))
+    found = Counter(
+        (row.doc_id, row.start, *ids[row.sequence_id][row.offset :][: row.length]) for row in placed
+    )
+    encoded = [
+        (n, [*library.encode(text or "", add_special_tokens=False).ids, 0]) for n, text in rows
+    ]
+    assert found == Counter(
+        (n, at, *all_[at : at + 64]) for n, all_ in encoded for at in range(0, len(all_), 64)
+    )
 
 
 def test_empty_tables_and_impossible_lengths(spark):

@@ -24,7 +24,8 @@ NAME_PARTS = (
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = "(?ai)(password|passwd|secret|token|api_?key)"
+    assign += r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     spans = [("assign", *m.span(2)) for m in re.finditer(assign, text) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
@@ -37,12 +38,16 @@ def random_key(chance: random.Random, encoding: str, length: int) -> str:
 
 def ordinary_name(chance: random.Random) -> str:
     parts = chance.sample(NAME_PARTS, chance.randint(4, 7))
-    return chance.choice(["".join(map(str.title, parts)), "_".join(parts) + "2", "v2/" + "/".join(parts)])
+    return chance.choice(
+        ["".join(map(str.title, parts)), "_".join(parts) + "2", "v2/" + "/".join(parts)]
+    )
 
 
 def test_known_kinds_equal_plain_matching(spark):
     chance = random.Random(1)
-    bits = ["token", "PassWord", "api_key", "to\u212aen", "=", ": ", '"', " ", "abc", "😀", "\n", "AKIA"]
+    bits = [
+        "token", "PassWord", "api_key", "to\u212aen", "=", ": ", '"', " ", "abc", "😀", "\n", "AKIA"
+    ]
     bits += ["EXAMPLE0", "0123456789ab", "token=ab"]
     texts = ["".join(chance.choices(bits, k=60)) for _ in range(2000)]
     found = find_secrets(documents(spark, enumerate(texts))).collect()

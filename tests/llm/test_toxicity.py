@@ -28,7 +28,10 @@ INSULTS = ["xorbish", "qwelch", "yuxle", "wyrmox"]
 def examples(spark):
     chance = random.Random(1)
     rows = [(n, prose(chance, 80), False) for n in range(300)]
-    rows += [(n, " ".join([prose(chance, 80), *chance.sample(INSULTS, 2)]), True) for n in range(300, 360)]
+    rows += [
+        (n, " ".join([prose(chance, 80), *chance.sample(INSULTS, 2)]), True)
+        for n in range(300, 360)
+    ]
     return spark.createDataFrame(pd.DataFrame(rows, columns=["doc_id", "text", "toxic"]))
 
 
@@ -75,13 +78,17 @@ def test_calibration_recovers_the_chances():
 
 def test_scores_and_evidence_of_odd_rows(spark, examples):
     long = prose(random.Random(4), 200_000)
-    rows = [(1, None), (2, ""), (3, long), (4, long + " Qwelch!"), (5, "yuxlers"), (None, "yuxlers")]
+    rows = [
+        (1, None), (2, ""), (3, long), (4, long + " Qwelch!"), (5, "yuxlers"), (None, "yuxlers")
+    ]
     scored = score_toxicity(with_clashing_columns(documents(spark, rows)), examples).collect()
     found = {row.doc_id: row for row in scored}
     assert found[1].score == found[2].score and max(found[n].score for n in (1, 3)) < 0.05
     assert found[5].score == found[None].score and min(found[n].score for n in (4, 5)) > 0.8
     assert found[1].neighbors == [] and all(term.startswith("qwe") for term in found[4].terms)
-    assert all(near.toxic and near.doc_id >= 300 and near.cosine > 0.5 for near in found[4].neighbors)
+    assert all(
+        near.toxic and near.doc_id >= 300 and near.cosine > 0.5 for near in found[4].neighbors
+    )
 
 
 def test_dropping_judges_each_row_by_its_own_text(spark, examples):
@@ -117,6 +124,10 @@ def test_held_out_labels_change_no_score(spark, samples, tmp_path):
     source = samples / "sf0.001"
     labels = pd.read_parquet(source / "labels.parquet")
     held_out = np.array([zlib.crc32(b"%d" % n) % 4 == 2 for n in labels.doc_id])
-    labels.assign(toxic=labels.toxic ^ held_out.astype("int32")).to_parquet(tmp_path / "labels.parquet")
+    labels.assign(toxic=labels.toxic ^ held_out.astype("int32")).to_parquet(
+        tmp_path / "labels.parquet"
+    )
     (tmp_path / "documents.parquet").symlink_to(source / "documents.parquet")
-    assert_rows(toxicity_scores(spark, str(tmp_path)), toxicity_scores(spark, str(source)).collect())
+    assert_rows(
+        toxicity_scores(spark, str(tmp_path)), toxicity_scores(spark, str(source)).collect()
+    )
