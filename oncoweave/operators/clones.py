@@ -1,4 +1,4 @@
-"""Grouping a tumor's variants into clones by their course over all biopsies, and ordering the clones.
+"""Grouping a tumor's variants into a tree of clones, by their course over all biopsies.
 
 Variants of one clone are in the same cells, so in every biopsy their prevalences differ only by
 counting noise. The square root of a count has the same noise at any level, so two courses are
@@ -40,10 +40,10 @@ def reconstruct_clones(
 ) -> tuple[DataFrame, DataFrame]:
     """Each variant's clone, and each clone's ``prevalence`` per ``biopsy_date``.
 
-    ``readings`` is a written table with one row per ``participant``, ``biopsy_date`` and ``variant``.
-    ``exposure`` is the positive number of ``alt_reads`` to expect if every cell had the variant. A
-    missing reading says nothing, unless ``dropout`` is given: then the variant is absent, except
-    that it is overlooked with that chance.
+    ``readings`` is a written table with one row per ``participant``, ``biopsy_date`` and
+    ``variant``. ``exposure`` is the positive number of ``alt_reads`` to expect if every cell had
+    the variant. A missing reading says nothing, unless ``dropout`` is given: then the variant is
+    absent, except that it is overlooked with that chance.
 
     Both results have ``clone_no``, ``parent_clone_no`` and ``clone_size``. Clones are numbered from
     1 by falling total prevalence, so a parent has a lower number than its children.
@@ -160,9 +160,9 @@ def _tree(courses: DataFrame, groups: DataFrame, absence: float) -> DataFrame:
     )
     numbers = numbered.select(*_GROUP, "clone_no")
     contained = _compare(courses, courses, absence).where(_fits("excess", GROUP_TOLERANCE))
-    contained = join_on(contained, numbers, _GROUP)
+    others = numbers.toDF("participant", "other", "other_no")
     parents = (
-        join_on(contained, numbers.toDF("participant", "other", "other_no"), ["participant", "other"])
+        join_on(join_on(contained, numbers, _GROUP), others, ["participant", "other"])
         .where("other_no < clone_no")
         .groupBy(*_GROUP)
         .agg(F.max("other_no").alias("parent_clone_no"))

@@ -75,11 +75,12 @@ def join_many_to_many(
             spread = F.pmod(F.xxhash64(*map(column, rows.columns)), F.col(f"{own}_lanes"))
             rows = join_on(rows, grids, keys, "left", null_safe=True).withColumn(own, spread)
             rows = rows.withColumn(other, F.expr(f"explode_outer(sequence(0, {other}_lanes - 1))"))
+            rows = rows.drop("_left_lanes", "_right_lanes")
             lane += ["_left", "_right"]
-        laned = rows.withColumn("_lane", F.struct(*lane))
+        laned = rows.withColumn("_lane", F.struct(*lane)).drop(own, other)
         # The partitions are fixed, so that Spark does not merge them for having small inputs.
         tasks = max(task_count(rows.sparkSession), seen["lanes"] or 0)
-        return laned.drop("_left", "_right", "_left_lanes", "_right_lanes").repartition(tasks, "_lane")
+        return laned.repartition(tasks, "_lane")
 
     theirs = in_lanes(right, "_right", "_left").drop(*keys)
     return in_lanes(left, "_left", "_right").join(theirs, "_lane").drop("_lane")
@@ -127,8 +128,9 @@ def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     on_left, on_right = (F.expr(f"double(count_if({test}))") for test in ("_is_left", "!_is_left"))
     lanes = F.ceil(on_left * on_right / LANE_ROWS)
     left_lanes = F.least(lanes, F.ceil(on_left / LANE_ROWS**0.5))
-    grid = left_lanes.alias("_left_lanes"), F.ceil(F.try_divide(lanes, left_lanes)).alias("_right_lanes")
-    return sizes.agg(*grid).where("_left_lanes * _right_lanes > 1")
+    right_lanes = F.ceil(F.try_divide(lanes, left_lanes))
+    grids = sizes.agg(left_lanes.alias("_left_lanes"), right_lanes.alias("_right_lanes"))
+    return grids.where("_left_lanes * _right_lanes > 1")
 
 
 def _tell_apart(

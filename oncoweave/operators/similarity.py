@@ -111,7 +111,8 @@ def _keys(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     one item can make them similar, and for those that may be similar to a large set.
     """
     common, size = -F.col("place.rarity") > COMMON_ITEM, F.col("size")
-    singles = ranked.where(~common | (size <= int(1 / threshold)) | (size > int(threshold * LARGE_SET)))
+    extreme = (size <= int(1 / threshold)) | (size > int(threshold * LARGE_SET))
+    singles = ranked.where(~common | extreme)
     early = ranked.where(common & (size <= LARGE_SET)).where(
         _reaches("remaining + 1", "size + remaining + 1", threshold)
     )

@@ -29,9 +29,9 @@ def publish_participant_store(
 ) -> DataFrame:
     """Store the observation tables sorted by typed keys, and list what each id range holds.
 
-    The output folder is itself a study: give it to a report as ``data_dir``. A report on an id range
-    or one participant then skips the row groups of all others, and parses no id or date. Rows keep
-    all their columns; those without a biopsy go to ``quarantine.parquet``. A rerun replaces it all.
+    The output folder is itself a study: give it to a report as ``data_dir``. A report on an id
+    range or one participant then skips the row groups of all others, and parses no id or date. Rows
+    keep all columns; those without a biopsy go to ``quarantine.parquet``. A rerun replaces all.
     """
     study = Study(spark, data_dir)
     study.check_columns(OBSERVATION_TABLES)

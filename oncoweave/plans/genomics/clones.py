@@ -1,4 +1,4 @@
-"""The clones of each participant's tumor, from routine calls or from deep counts of tracked variants.
+"""The clones of each participant's tumor, from routine calls or from deep read counts.
 
 Both jobs use every biopsy, and weigh each reading by its depth. A clone without a parent is a
 founder; several founders suggest unrelated tumors or a swapped sample. With few biopsies several
@@ -51,7 +51,7 @@ def tumor_clone_reconstruction(
 def tracked_clone_trees(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Assign each tracked variant to a clone by its deep read counts, and give each clone its parent.
+    """Assign each tracked variant to a clone by its read counts, and give each clone its parent.
 
     Only the last count of a biopsy and variant name is used, and only if its numbers are possible.
     Absent variants are counted too, so a missing count says nothing. Shares are of all cells in a

@@ -57,7 +57,9 @@ def libraries_to_link(
 ) -> DataFrame:
     """The ids of the libraries of one type and sample; an absent or empty filter keeps all."""
     if library_type:
-        libraries = lookups.where_decoded(libraries, "library_type_id", LIBRARY_TYPE, [library_type])
+        libraries = lookups.where_decoded(
+            libraries, "library_type_id", LIBRARY_TYPE, [library_type]
+        )
     return filter_equals(libraries, "sample_code", sample).select(*LIBRARY_COLUMNS)
 
 

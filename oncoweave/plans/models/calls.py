@@ -85,7 +85,8 @@ def _area_under_curve(scored: DataFrame) -> tuple[int, float | None]:
     ranked = Ordering(["split"], "score", F.round("score", 5)).apply(
         per_score, lambda rows, order: order.running_total(rows, "so_far", F.col("unreported"))
     )
+    ordered_pairs = "sum(reported * (so_far - unreported / 2))"
     return ranked.selectExpr(
         "coalesce(sum(reported + unreported), 0)",
-        "try_divide(sum(reported * (so_far - unreported / 2)), 1D * sum(reported) * sum(unreported))",
+        f"try_divide({ordered_pairs}, 1D * sum(reported) * sum(unreported))",
     ).first()

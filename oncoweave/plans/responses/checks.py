@@ -53,7 +53,9 @@ def check_response_columns(
     problems = (
         responses.where("sound")
         .withColumn("wanted", F.coalesce(lists[F.col("source_table")], text_array(always_needed)))
-        .withColumn("described", F.expr("filter(columns, c -> isnotnull(c.data_index || c.caption))"))
+        .withColumn(
+            "described", F.expr("filter(columns, c -> isnotnull(c.data_index || c.caption))")
+        )
         .withColumn("visible", F.expr("filter(described, c -> NOT c.hidden)"))
         .withColumn("caption", F.expr("explode(array_union(wanted, visible.caption))"))
         .withColumn("shown", F.expr("filter(visible, c -> c.caption = caption)"))
@@ -62,5 +64,7 @@ def check_response_columns(
         .where("problem IS NOT NULL")
     )
     if strict and (first := problems.orderBy("response_id", "caption").first()):
-        raise DataQualityError(f"Response {first.response_id}: {first.caption!r} is {first.problem}")
+        raise DataQualityError(
+            f"Response {first.response_id}: {first.caption!r} is {first.problem}"
+        )
     return problems

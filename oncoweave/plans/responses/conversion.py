@@ -69,7 +69,7 @@ def response_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_entries_from(responses: DataFrame, lookup: Lookup) -> DataFrame:
-    """The saved ``responses`` of one lookup list with integer keys, as rows of ``lookup_entries``."""
+    """The saved ``responses`` of a list with integer keys, as rows of ``lookup_entries``."""
     return list_table_from(responses, lookup).select(
         "row_ord",
         F.lit(lookup.schema).alias("list_schema"),

@@ -20,8 +20,8 @@ from oncoweave.workspace import concurrently, materialize, output_folder
 # Each key keeps the newest row of both sides, so the order in which they arrive cannot matter.
 # Structs compare field by field with null first, so the largest is the newest.
 _SIDES = {
-    "stored": "struct<row_ord: bigint, entered_at: timestamp_ntz, status: string>",
-    "fetched": "struct<fetched_at: timestamp_ntz, response_id: bigint, row_no: int, status: string>",
+    "stored": "struct<row_ord: long, entered_at: timestamp_ntz, status: string>",
+    "fetched": "struct<fetched_at: timestamp_ntz, response_id: long, row_no: int, status: string>",
 }
 _ACTION = """CASE
     WHEN stored IS NULL THEN 'inserted'

@@ -11,7 +11,6 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oncoweave.operators.joins import matching
 from oncoweave.plans.summary.builder import SummaryBuilder
 from oncoweave.plans.summary.settings import SummarySettings
 from oncoweave.plans.views.observations import BIOPSY
@@ -84,9 +83,11 @@ def incremental_summary_refresh(
         name = f"files {new.digest}, entered {start or ''}..{end or ''}"
         if name in store.loads:
             continue
-        entered = {table: rows.where(_entered_between(start, end)) for table, rows in landed.items()}
+        test = _entered_between(start, end)
+        entered = {table: rows.where(test) for table, rows in landed.items()}
+        has_work = store.is_new or not all(rows.isEmpty() for rows in entered.values())
         with store.load(name):
-            if not (store.has_table("summary") and all(rows.isEmpty() for rows in entered.values())):
+            if has_work:
                 summary.merge(builder.observations(entered.get))
             if end is None:
                 new.record()

@@ -216,7 +216,9 @@ def per_participant_reports(
     folder = output_folder(spark, output_dir, "per_participant_reports")
     run = ReportRun(study, settings, folder, memberships(study).where(F.col("cohort") == cohort))
     layout, path = run.builder.layout, files.join(folder, "participants")
-    write_reports_by(run.summary, path, "participant", BIOPSY[1:], layout.captions[1:], replace=True)
+    write_reports_by(
+        run.summary, path, "participant", BIOPSY[1:], layout.captions[1:], replace=True
+    )
     numbered = by_time(["participant"], "biopsy_date").apply(
         run.summary, lambda rows, timeline: timeline.running_count(rows, "line_no")
     )

@@ -108,7 +108,9 @@ def of_participants(rows: DataFrame, numbers: Sequence[int]) -> DataFrame:
     """The rows of the listed participants, narrowed in the scan."""
     if _has_typed_keys(rows):
         return rows.where(F.col("participant").isin(*numbers))
-    likely = may_spell_number_in("participant_id", min(numbers, default=0), max(numbers, default=0) + 1)
+    likely = may_spell_number_in(
+        "participant_id", min(numbers, default=0), max(numbers, default=0) + 1
+    )
     return rows.where(likely).where(participant_number("participant_id").isin(*numbers))
 
 

@@ -26,7 +26,9 @@ SMALL_READ_BATCHES = {"spark.sql.parquet.columnarReaderBatchSize": "64"}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_response_files(spark: SparkSession, paths: str | list[str], source_table: str) -> DataFrame:
+def read_response_files(
+    spark: SparkSession, paths: str | list[str], source_table: str
+) -> DataFrame:
     """Read a folder or list of ``*.json`` files, each one saved response of ``source_table``.
 
     A file named by a number, such as ``17.json``, has that ``response_id``. Any other gets an id

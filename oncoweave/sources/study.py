@@ -85,7 +85,8 @@ class Study:
         declared descriptions, and ``columns`` take the place of both.
         """
         table = _declared(name, namespace) or TableSpec(name, namespace or _home_of(name), "")
-        declared = {field.name: field for field in table.schema and StructType.fromDDL(table.schema)}
+        known = StructType.fromDDL(table.schema) if table.schema else StructType()
+        declared = {field.name: field for field in known}
         fields = [declared.get(field.name, field) for field in self._stored_schema(table)]
         schema = StructType(fields).toDDL() if fields else table.schema
         if not columns and self.has(COLUMN_MODELS):
@@ -120,7 +121,7 @@ class Study:
         )
 
     def check_columns(self, tables: Sequence[TableSpec]) -> None:
-        """Fail now if any of ``tables`` lacks a declared column. They are looked at side by side."""
+        """Fail now if any of ``tables`` lacks a declared column. All are checked at once."""
         concurrently(self.spark, [partial(self._checked_schema, table) for table in tables])
 
     def change_stamp(self, tables: Sequence[TableSpec]) -> str:
@@ -141,7 +142,7 @@ class Study:
     def _checked_schema(self, table: TableSpec) -> StructType:
         schema, stored = StructType.fromDDL(table.schema), self._stored_schema(table)
         if stored.names and (absent := [name for name in schema.names if name not in stored.names]):
-            raise ValueError(f"Unknown column(s) {absent} in {table.name}, which has {stored.names}")
+            raise ValueError(f"Unknown column(s) {absent}; {table.name} has {stored.names}")
         added = {f.name: f.dataType.simpleString() for f in stored if f.name not in schema.names}
         if TYPED_KEYS.items() <= added.items():
             return StructType([*schema, *(stored[name] for name in TYPED_KEYS)])

@@ -3,7 +3,17 @@
 from datetime import datetime
 
 from tests.comparison import assert_rows, read_parts
-from tests.studies import DAY, MIDNIGHT, copy_number, entry, library, receptors, result, specimen, variant
+from tests.studies import (
+    DAY,
+    MIDNIGHT,
+    copy_number,
+    entry,
+    library,
+    receptors,
+    result,
+    specimen,
+    variant,
+)
 
 
 def test_sort_is_by_number_then_time_then_order_of_entry(run, study):
@@ -14,7 +24,9 @@ def test_sort_is_by_number_then_time_then_order_of_entry(run, study):
         result("9", "PR", "second", "2020/01/15", row_ord=901),
         result("09", "PR", "first", "2020/01/15", row_ord=900),
     )
-    assert [row.status for row in run("sort_by_key").collect()] == ["first", "second", "third", "fourth"]
+    assert [row.status for row in run("sort_by_key").collect()] == [
+        "first", "second", "third", "fourth"
+    ]
 
 
 def test_joins_use_every_record_and_match_missing_ids_on_request(run, study):
@@ -33,14 +45,20 @@ def test_joins_use_every_record_and_match_missing_ids_on_request(run, study):
         specimen("9", None, row_ord=14),
     )
     owners = {21: "1", 22: "1", 23: None, 24: "9"}
-    study.add("receptor_results", *(result(who, "ER", "same", row_ord=n) for n, who in owners.items()))
+    study.add(
+        "receptor_results", *(result(who, "ER", "same", row_ord=n) for n, who in owners.items())
+    )
 
     by_id = [(library_row, row) for library_row in (1, 3) for row in (11, 12, 13)]
     assert_rows(run("join_specimens").select("row_ord_x", "row_ord_y"), [*by_id, (2, 14)])
-    assert_rows(run("join_specimens", match_missing_ids=False).select("row_ord_x", "row_ord_y"), by_id)
+    assert_rows(
+        run("join_specimens", match_missing_ids=False).select("row_ord_x", "row_ord_y"), by_id
+    )
 
     def joined(**options):
-        return run("join_observations", **options).select("library_row", "specimen_row", "result_row")
+        return run("join_observations", **options).select(
+            "library_row", "specimen_row", "result_row"
+        )
 
     plain = [(1, 11, 21), (1, 11, 22), (1, 12, 21), (1, 12, 22)]
     without_owner, without_id = [(3, 11, 23), (3, 12, 23)], [(2, 14, 21), (2, 14, 22)]
@@ -50,23 +68,40 @@ def test_joins_use_every_record_and_match_missing_ids_on_request(run, study):
 
 
 def test_row_filters(run, study):
-    study.add("receptor_results", *(result(who, "ER", "x") for who in ("99", " 0100", "199 ", "200", "1000", "15x")))
+    study.add(
+        "receptor_results",
+        *(result(who, "ER", "x") for who in ("99", " 0100", "199 ", "200", "1000", "15x")),
+    )
     assert_rows(run("filter_id_range").select("participant_id"), [(" 0100",), ("199 ",)])
-    study.add("copy_number_calls", *(copy_number("1", "MYC", "Gain", reported=flag) for flag in (True, False, None)))
+    study.add(
+        "copy_number_calls",
+        *(copy_number("1", "MYC", "Gain", reported=flag) for flag in (True, False, None)),
+    )
     assert_rows(run("filter_reported").select("reported"), [(True,)])
-    study.add("sequencing_libraries", library("1", "L1", "X"), library("1", "L2", "X", "Transcriptome"))
+    study.add(
+        "sequencing_libraries", library("1", "L1", "X"), library("1", "L2", "X", "Transcriptome")
+    )
     assert_rows(run("filter_equals").select("library_id", "library_type_id"), [("L1", "Exome")])
-    assert (run("filter_equals", value="exome").count(), run("filter_equals", value="").count()) == (0, 2)
+    assert (
+        run("filter_equals", value="exome").count(), run("filter_equals", value="").count()
+    ) == (0, 2)
 
 
 def test_document_filters_include_their_start_and_keep_repeats(run, study):
-    filed = [(1, MIDNIGHT), (1, MIDNIGHT), (2, datetime(2019, 12, 31, 23)), (2, None), (9, MIDNIGHT)]
+    filed = [
+        (1, MIDNIGHT), (1, MIDNIGHT), (2, datetime(2019, 12, 31, 23)), (2, None), (9, MIDNIGHT)
+    ]
     study.add("document_store", *({"doc_type_id": kind, "entered_at": at} for kind, at in filed))
     assert_rows(run("scan_document_store").select("doc_type_id"), [(1,), (1,)])
 
 
 def test_two_ways_to_drop_repeats(run, study):
-    study.add("specimens", specimen("1", None), specimen("1", None, entered_at=MIDNIGHT), specimen("01", None))
+    study.add(
+        "specimens",
+        specimen("1", None),
+        specimen("1", None, entered_at=MIDNIGHT),
+        specimen("01", None),
+    )
     assert_rows(run("distinct_rows").select("participant_id"), [("1",), ("01",)])
     study.add(
         "copy_number_calls",
@@ -84,7 +119,9 @@ def test_conversions_show_raw_and_clean_values_side_by_side(run, study):
         result("7.0", "ER", "N/A", "2021-02-29"),
     )
     assert_rows(run("cast_entity_id").drop("row_ord"), [(" 007", 7), ("7.0", None)])
-    assert_rows(run("parse_dates").select("biopsy_date"), [(datetime(2020, 1, 1, 14, 30),), (None,)])
+    assert_rows(
+        run("parse_dates").select("biopsy_date"), [(datetime(2020, 1, 1, 14, 30),), (None,)]
+    )
     assert_rows(run("recode_values").drop("row_ord"), [("Equivocal", "Negative"), ("N/A", "N/A")])
 
 
@@ -95,16 +132,30 @@ def test_hidden_columns_and_captions(run):
 
 
 def test_the_last_labeled_entry_defines_a_code(run, study):
-    study.add("lookup_entries", entry("gene", 1, "p53"), entry("gene", 1, "no", has_label=False), entry("gene", 2, None))
+    study.add(
+        "lookup_entries",
+        entry("gene", 1, "p53"),
+        entry("gene", 1, "no", has_label=False),
+        entry("gene", 2, None),
+    )
     study.add("copy_number_calls", *({"gene_id": code} for code in (1, 1, 2, 77)))
-    dictionary = run("build_lookup_dictionary").where("code < 3 AND list_name IN ('gene', 'marker')")
+    dictionary = run("build_lookup_dictionary").where(
+        "code < 3 AND list_name IN ('gene', 'marker')"
+    )
     assert_rows(
         dictionary.drop("list_schema", "key_column"),
-        [("gene", 1, "p53", 2), ("gene", 2, None, 2), ("marker", 1, "ER", 1), ("marker", 2, "PR", 1)],
+        [
+            ("gene", 1, "p53", 2),
+            ("gene", 2, None, 2),
+            ("marker", 1, "ER", 1),
+            ("marker", 2, "PR", 1),
+        ],
     )
     assert_rows(run("build_lookup"), [(1, "p53", 2), (2, None, 1)])
     listed = run("scan_lookup", table="copy_number_calls").where("code IN (1, 3)")
-    assert_rows(listed.select("display_name", "uses"), [("TP53", 2), ("p53", 2), ("no", 2), ("BRCA1", 0)])
+    assert_rows(
+        listed.select("display_name", "uses"), [("TP53", 2), ("p53", 2), ("no", 2), ("BRCA1", 0)]
+    )
 
 
 def test_pivots(run, study):
@@ -112,9 +163,15 @@ def test_pivots(run, study):
     study.add("receptor_results", *receptors("2", "+.."), result("2", "ER", None))
     assert_rows(run("pivot_single", panel=["Ki-67", "ER"]), [(1, MIDNIGHT, "Positive", "Positive")])
     assert_rows(run("classify_subtype"), [(1, MIDNIGHT, "Positive", "Negative", None, "Luminal A")])
-    study.add("sequence_variants", variant("1", "TP53", 1, result_type="Somatic"), variant("1", "TP53", 2, "Deletion"))
+    study.add(
+        "sequence_variants",
+        variant("1", "TP53", 1, result_type="Somatic"),
+        variant("1", "TP53", 2, "Deletion"),
+    )
     wide = run("pivot_multi", panel=["TP53"])
-    assert wide.columns[2:] == ["TP53 Protein Variant Type", "TP53 Result Type", "TP53 Variant Type"]
+    assert wide.columns[2:] == [
+        "TP53 Protein Variant Type", "TP53 Result Type", "TP53 Variant Type"
+    ]
     assert_rows(wide, [(1, MIDNIGHT, None, "Somatic", "Deletion")])
     assert run("sort_columns").columns[2:] == ["ERBB2", "CDKN2A", "CCND1"]
 
@@ -125,13 +182,22 @@ def test_dumps_and_exports_keep_difficult_text(run, study, out):
     assert run("write_csv", output_dir=out).first().description == text
     assert run("write_tsv", output_dir=out).first().specimen_id == text
     assert read_parts(out / "specimens")[1][0][1:4] == [text, "007", DAY]
-    study.add("sequence_variants", *[variant(" 07", "TP53", 1, sample_code="", variant_type_id=9)] * 2)
-    exported = run("export_table_tsv").select("participant_id", "sample_code", "gene", "variant_type")
+    study.add(
+        "sequence_variants", *[variant(" 07", "TP53", 1, sample_code="", variant_type_id=9)] * 2
+    )
+    exported = run("export_table_tsv").select(
+        "participant_id", "sample_code", "gene", "variant_type"
+    )
     assert_rows(exported, [(" 07", None, "TP53", "9")] * 2)
 
 
 def test_cohorts_and_single_participants_keep_all_their_dates(run, study, out):
-    study.add("receptor_results", *receptors("1", "+.-"), *receptors("01", "---", "2021-01-01"), *receptors("11", "+.+"))
+    study.add(
+        "receptor_results",
+        *receptors("1", "+.-"),
+        *receptors("01", "---", "2021-01-01"),
+        *receptors("11", "+.+"),
+    )
     lines = [("1", "pilot"), (" 1", "pilot"), ("11", "Pilot")]
     study.add("cohort_members", *({"participant_id": who, "cohort": name} for who, name in lines))
     theirs = [("Luminal A",), ("Triple Negative",)]

@@ -22,20 +22,38 @@ def test_current_calls_their_cells_and_the_burden(run, study):
     assert_rows(calls, [(1, 1, "Somatic"), (1, 2, "Somatic"), (2, 1, "Germline")])
     assert_rows(
         run("gene_variant_cells").drop("participant", "biopsy_date"),
-        [("TP53", "Deletion", "Missense", "Somatic", 2, True), ("MYC", "SNV", None, "Germline", 1, False)],
+        [
+            ("TP53", "Deletion", "Missense", "Somatic", 2, True),
+            ("MYC", "SNV", None, "Germline", 1, False),
+        ],
+    )
+    assert_rows(
+        run("mutation_burden").drop("biopsy_date"),
+        [(1, 2, 1, 1.0), (2, 0, 0, 2 / 3), (3, 0, 0, 2 / 3)],
     )
-    assert_rows(run("mutation_burden").drop("biopsy_date"), [(1, 2, 1, 1.0), (2, 0, 0, 2 / 3), (3, 0, 0, 2 / 3)])
 
 
 def test_prevalence_counts_only_sequenced_biopsies_with_a_subtype(run, study):
-    study.add("receptor_results", *(row for who in "123" for row in receptors(who, "---")), *receptors("4", "+.."))
-    study.add("sequence_variants", somatic(1, "MYC"), somatic(1, "MYC", 2), somatic(2, "MYC", reported=False), somatic(4, "MYC"))
+    study.add(
+        "receptor_results",
+        *(row for who in "123" for row in receptors(who, "---")),
+        *receptors("4", "+.."),
+    )
+    study.add(
+        "sequence_variants",
+        somatic(1, "MYC"),
+        somatic(1, "MYC", 2),
+        somatic(2, "MYC", reported=False),
+        somatic(4, "MYC"),
+    )
     assert_rows(run("gene_prevalence_by_subtype"), [("Triple Negative", "MYC", 1, 2, 0.5)])
 
 
 def test_hotspots_are_the_five_with_most_carriers(run, study):
     shared = (somatic(who, "TP53", position) for who in (1, 2) for position in range(1, 8))
-    study.add("sequence_variants", *shared, somatic(3, "TP53", 7, date=None), *[somatic(4, "TP53", 9)] * 3)
+    study.add(
+        "sequence_variants", *shared, somatic(3, "TP53", 7, date=None), *[somatic(4, "TP53", 9)] * 3
+    )
     assert_rows(
         run("variant_hotspots").select("hotspot_no", "position_start", "carriers", "share"),
         [(1, 7, 3, 0.75), *((position + 1, position, 2, 0.5) for position in range(1, 5))],
@@ -50,11 +68,25 @@ def test_cooccurrence_needs_three_common_carriers(run, study):
 
 
 def test_frequent_sets_include_their_subsets(run, study):
-    study.add("sequence_variants", *(somatic(n, "TP53") for n in range(20)), *(somatic(n, "KRAS") for n in range(9)))
+    study.add(
+        "sequence_variants",
+        *(somatic(n, "TP53") for n in range(20)),
+        *(somatic(n, "KRAS") for n in range(9)),
+    )
     results = [("MYC", "Gain"), ("EGFR", "Loss"), ("ERBB2", "Neutral")]
-    study.add("copy_number_calls", *(copy_number(str(n), *call) for n in range(10) for call in results))
-    sets = ["EGFR Loss;MYC Gain", "EGFR Loss;TP53 variant", "MYC Gain;TP53 variant", "EGFR Loss;MYC Gain;TP53 variant"]
-    assert_rows(run("frequent_alteration_sets"), [(members, members.count(";") + 1, 10, 0.5) for members in sets])
+    study.add(
+        "copy_number_calls", *(copy_number(str(n), *call) for n in range(10) for call in results)
+    )
+    sets = [
+        "EGFR Loss;MYC Gain",
+        "EGFR Loss;TP53 variant",
+        "MYC Gain;TP53 variant",
+        "EGFR Loss;MYC Gain;TP53 variant",
+    ]
+    assert_rows(
+        run("frequent_alteration_sets"),
+        [(members, members.count(";") + 1, 10, 0.5) for members in sets],
+    )
 
 
 def test_swaps_need_four_inherited_variants_and_three_fifths_in_common(run, study):
@@ -64,5 +96,7 @@ def test_swaps_need_four_inherited_variants_and_three_fifths_in_common(run, stud
         for who, positions in inherited.items()
         for position in positions
     )
-    study.add("sequence_variants", *calls, *(somatic(5, "TP53", position) for position in (1, 2, 3, 4)))
+    study.add(
+        "sequence_variants", *calls, *(somatic(5, "TP53", position) for position in (1, 2, 3, 4))
+    )
     assert_rows(run("sample_swap_candidates"), [(1, MIDNIGHT, 2, MIDNIGHT, 3, 0.6)])

@@ -5,13 +5,24 @@ from tests.studies import DAY, MIDNIGHT, library, receptors, result, specimen
 
 
 def test_attrition_names_the_step_at_which_a_library_drops_out(run, study):
-    used = {"linked": ("1", "X"), "no id": ("1", None), "respelled": ("01", "X"), "unknown": ("1", "x")}
-    study.add("sequencing_libraries", *(library(who, name, id_) for name, (who, id_) in used.items()))
-    study.add("specimens", specimen("1", "X"), specimen("2", "X", "2021-01-01"), specimen("3", None))
+    used = {
+        "linked": ("1", "X"), "no id": ("1", None), "respelled": ("01", "X"), "unknown": ("1", "x")
+    }
+    study.add(
+        "sequencing_libraries", *(library(who, name, id_) for name, (who, id_) in used.items())
+    )
+    study.add(
+        "specimens", specimen("1", "X"), specimen("2", "X", "2021-01-01"), specimen("3", None)
+    )
     study.add("receptor_results", result("1", None, None))
     assert_rows(
         run("link_attrition").drop("row_ord"),
-        [("linked", 2, "linked"), ("no id", 1, "linked_without_id"), ("respelled", 2, "no_result"), ("unknown", 0, "no_specimen")],
+        [
+            ("linked", 2, "linked"),
+            ("no id", 1, "linked_without_id"),
+            ("respelled", 2, "no_result"),
+            ("unknown", 0, "no_specimen"),
+        ],
     )
 
 
@@ -26,21 +37,42 @@ def test_cleaned_links_ignore_spelling_and_never_match_missing_ids(run, study):
         library("1", None, "X1"),
     )
     study.add("specimens", *(specimen("9", id_, "2020/01/01") for id_ in ("X1 ", None, "", "Ä")))
-    study.add("receptor_results", result("1", "ER", "Positive"), result(" 1", "ER", "Equivocal"), result("1", "EGFR", None))
+    study.add(
+        "receptor_results",
+        result("1", "ER", "Positive"),
+        result(" 1", "ER", "Equivocal"),
+        result("1", "EGFR", None),
+    )
     link = ("L1", "X1", 1, MIDNIGHT)
     assert_rows(run("link_samples_cleaned"), [(*link, "ER", "Negative"), (*link, "EGFR", None)])
 
 
 def test_one_sample_is_chosen_by_the_library_alone(run, study):
-    made = [("L1", "Transcriptome", "CTRL-A"), ("L2", "Exome", "CTRL-A"), ("L3", "Transcriptome", "ctrl-a")]
-    study.add("sequencing_libraries", *(library("1", id_, "X", kind, sample_code=s) for id_, kind, s in made))
-    study.add("specimens", specimen("2", "X")).add("receptor_results", result("1", "ER", "raw", sample_code="B"))
+    made = [
+        ("L1", "Transcriptome", "CTRL-A"),
+        ("L2", "Exome", "CTRL-A"),
+        ("L3", "Transcriptome", "ctrl-a"),
+    ]
+    study.add(
+        "sequencing_libraries",
+        *(library("1", id_, "X", kind, sample_code=s) for id_, kind, s in made),
+    )
+    study.add("specimens", specimen("2", "X")).add(
+        "receptor_results", result("1", "ER", "raw", sample_code="B")
+    )
     assert_rows(run("link_one_sample"), [("1", DAY, "L1", "X", "ER", "raw")])
 
 
 def test_receptor_group_comes_from_the_last_records_and_her2_first(run, study):
-    study.add("sequencing_libraries", library("2", "L1", "Y"), library("1", "L1", "X"), library("1", "L2", None))
-    study.add("specimens", specimen("1", "X", "2019-01-01"), specimen("1", "X"), specimen("1", None))
+    study.add(
+        "sequencing_libraries",
+        library("2", "L1", "Y"),
+        library("1", "L1", "X"),
+        library("1", "L2", None),
+    )
+    study.add(
+        "specimens", specimen("1", "X", "2019-01-01"), specimen("1", "X"), specimen("1", None)
+    )
     study.add("receptor_results", *receptors("1", "+.+"))
     assert_rows(
         run("library_receptor_groups"),
@@ -49,19 +81,33 @@ def test_receptor_group_comes_from_the_last_records_and_her2_first(run, study):
 
 
 def test_best_library_has_most_reads_and_then_the_smallest_id(run, study):
-    made = [("L0", "Exome", 99), ("L0", "Exome", None), ("L2", "Exome", 5), ("L1", "Exome", 5), ("L3", "Transcriptome", None)]
+    made = [
+        ("L0", "Exome", 99),
+        ("L0", "Exome", None),
+        ("L2", "Exome", 5),
+        ("L1", "Exome", 5),
+        ("L3", "Transcriptome", None),
+    ]
     study.add(
         "sequencing_libraries",
         *(library("1", id_, None, kind, sample_code="A", read_count=n) for id_, kind, n in made),
         library("1", "L4", None, sample_code="B", read_count=1),
         library("1", "L5", None, sample_code=""),
     )
-    assert_rows(run("paired_libraries"), [(1, "A", "L1", 5, "L3", None, True), (1, "B", "L4", 1, None, None, False)])
+    assert_rows(
+        run("paired_libraries"),
+        [(1, "A", "L1", 5, "L3", None, True), (1, "B", "L4", 1, None, None, False)],
+    )
 
 
 def test_each_other_owner_is_a_mismatch_and_chains_form_groups(run, study):
     study.add("specimens", *(specimen(*row) for row in ("1A", "2A", "2A", "3B", "7C", "8 ", "9 ")))
-    study.add("sequencing_libraries", library("1", "L1", "A"), library("2", "L2", "B"), library("07", "L3", "C"))
+    study.add(
+        "sequencing_libraries",
+        library("1", "L1", "A"),
+        library("2", "L2", "B"),
+        library("07", "L3", "C"),
+    )
     mismatches = run("specimen_owner_mismatches").drop("row_ord")
     assert_rows(mismatches, [("L1", "A", 1, 2, True), ("L2", "B", 2, 3, False)])
     assert_rows(run("participant_mixup_groups"), [(1, 1, 3), (2, 1, 3), (3, 1, 3)])
@@ -81,7 +127,9 @@ def test_only_several_primary_specimens_make_a_key_ambiguous(run, study):
 
 def test_lineage_ends_at_a_root_at_an_unknown_id_or_never(run, study):
     parents = {"B": "A", "C": "B", "D": "gone", "E": "F", "F": "F"}
-    derived = (specimen("1", id_, None, parent_specimen_id=parent) for id_, parent in parents.items())
+    derived = (
+        specimen("1", id_, None, parent_specimen_id=parent) for id_, parent in parents.items()
+    )
     study.add("specimens", specimen("1", "A"), *derived)
     rooted = [(id_, "rooted", "A", depth, MIDNIGHT) for depth, id_ in enumerate("ABC")]
     cyclic = [(id_, "cyclic", None, None, None) for id_ in "EF"]

@@ -45,23 +45,35 @@ def test_each_row_gets_the_first_fate_that_applies(run, study):
 
 def test_the_research_report_has_its_own_vocabulary_and_takes_unreported_calls(run, study):
     study.add("receptor_results", result("1", "EGFR", "3+"), result("1", "ER", "Equivocal"))
-    study.add("copy_number_calls", copy_number("1", "EGFR", "Gain"), copy_number("1", "EGFR", "Loss", reported=False))
+    study.add(
+        "copy_number_calls",
+        copy_number("1", "EGFR", "Gain"),
+        copy_number("1", "EGFR", "Loss", reported=False),
+    )
     study.add("sequence_variants", variant("1", "KRAS", 1, result_type="Somatic", reported=None))
     report = run("custom_panel_summary").select("egfr_x", "er", "egfr_y", "kras")
     assert_rows(report, [("Positive", "Equivocal", "Loss", "Somatic")])
 
 
 def test_one_run_writes_three_reports_with_quarantine_and_warning(spark, run, study, out, caplog):
-    study.add("receptor_results", *receptors("1", "--+"), *receptors("2", "+.."), *receptors("x", "+.."))
+    study.add(
+        "receptor_results", *receptors("1", "--+"), *receptors("2", "+.."), *receptors("x", "+..")
+    )
     study.add("copy_number_calls", copy_number("3", "ERBB2", "Gain"))
     reports = run("summary_report_run", output_dir=out, cohort=[2, 2, 3, 9], participant=1)
     assert_rows(
         reports.select("report", "participant", "warned"),
-        [("all", 1, True), ("single", 1, True), *((name, n, False) for name in ("all", "cohort") for n in (2, 3))],
+        [
+            ("all", 1, True),
+            ("single", 1, True),
+            *((name, n, False) for name in ("all", "cohort") for n in (2, 3)),
+        ],
     )
     assert [row[0] for row in read_parts(out / "summary")[1]] == ["1", "2", "3"]
     assert [row[0] for row in read_parts(out / "cohort")[1]] == ["2", "3"]
     assert read_parts(out / "participant_1")[0][:2] == ["Date", "AR"]
     assert spark.read.parquet(str(out / "quarantine.parquet")).first().participant_id == "x"
     assert "1 biopsies have too little information" in caplog.text
-    assert run("summary_report_run", cohort=[], participant=0).select("report").distinct().count() == 1
+    assert run(
+        "summary_report_run", cohort=[], participant=0
+    ).select("report").distinct().count() == 1

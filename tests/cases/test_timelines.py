@@ -17,7 +17,10 @@ def test_variants_are_compared_with_the_previous_sequenced_biopsy(run, study):
         variant("1", "KRAS", 1),
         variant("1", "MYC", 1, date=january(2), reported=False),
         variant("1", "MYC", None, date=january(3)),
-        *(variant("1", gene, at, date=january(4)) for gene, at in [("TP53", 1), ("TP53", 2), ("MYC", 1), ("MYC", 1)]),
+        *(
+            variant("1", gene, at, date=january(4))
+            for gene, at in [("TP53", 1), ("TP53", 2), ("MYC", 1), ("MYC", 1)]
+        ),
         variant("2", "TP53", 1),
     )
     assert_rows(run("variant_gain_loss"), [(1, datetime(2020, 1, 4), MIDNIGHT, 2, 1, 1, ["MYC"])])
@@ -25,11 +28,22 @@ def test_variants_are_compared_with_the_previous_sequenced_biopsy(run, study):
 
 def test_transitions_and_conversions_skip_open_biopsies(run, study):
     course = {1: "+--", 3: "...", 11: "---", 12: "---"}
-    study.add("receptor_results", *(row for day, signs in course.items() for row in receptors("1", signs, january(day))))
-    study.add("receptor_results", *receptors("2", "---"), *receptors("2", "+--"), *receptors("2", "---", january(6)))
+    study.add(
+        "receptor_results",
+        *(row for day, signs in course.items() for row in receptors("1", signs, january(day))),
+    )
+    study.add(
+        "receptor_results",
+        *receptors("2", "---"),
+        *receptors("2", "+--"),
+        *receptors("2", "---", january(6)),
+    )
     assert_rows(
         run("subtype_transitions"),
-        [("Luminal A", "Triple Negative", 2, 2, 7.5), ("Triple Negative", "Triple Negative", 1, 1, 1.0)],
+        [
+            ("Luminal A", "Triple Negative", 2, 2, 7.5),
+            ("Triple Negative", "Triple Negative", 1, 1, 1.0),
+        ],
     )
     assert_rows(
         run("receptor_conversions").drop("biopsy_date"),
@@ -38,7 +52,12 @@ def test_transitions_and_conversions_skip_open_biopsies(run, study):
 
 
 def test_profile_takes_each_receptor_from_its_latest_clear_result(run, study):
-    study.add("receptor_results", *receptors("1", "++."), *receptors("1", "-..", january(2)), result("1", "PR", "N/A", january(2)))
+    study.add(
+        "receptor_results",
+        *receptors("1", "++."),
+        *receptors("1", "-..", january(2)),
+        result("1", "PR", "N/A", january(2)),
+    )
     study.add(
         "sequence_variants",
         *(variant("1", gene, 1, date=january(3)) for gene in ("TP53", "BRCA1", "KRAS")),
@@ -56,19 +75,34 @@ def test_an_episode_ends_after_more_than_fourteen_days(run, study):
     study.add("copy_number_calls", copy_number("1", None, None, f"{january(15)} 23:00:00"))
     study.add("sequence_variants", variant("1", None, 1, date=january(29), reported=False))
     episodes = run("biopsy_episodes").drop("participant", "start_date")
-    assert_rows(episodes, [(1, datetime(2020, 1, 29), 3, 2, 1, 1), (2, datetime(2020, 2, 13), 1, 1, 0, 0)])
+    assert_rows(
+        episodes, [(1, datetime(2020, 1, 29), 3, 2, 1, 1), (2, datetime(2020, 2, 13), 1, 1, 0, 0)]
+    )
 
 
 def test_nearest_marker_date_prefers_the_earlier_and_reaches_thirty_days(run, study):
-    study.add("receptor_results", *receptors("1", "+--"), *receptors("1", "+..", january(2)), *receptors("1", "---", january(3)))
-    study.add("sequence_variants", *(variant("1", "MYC", 1, date=day) for day in (january(2), "2020-02-02", "2020-02-03")))
+    study.add(
+        "receptor_results",
+        *receptors("1", "+--"),
+        *receptors("1", "+..", january(2)),
+        *receptors("1", "---", january(3)),
+    )
+    study.add(
+        "sequence_variants",
+        *(variant("1", "MYC", 1, date=day) for day in (january(2), "2020-02-02", "2020-02-03")),
+    )
     nearest = run("nearest_marker_date").select("subtype", "days_apart")
     assert_rows(nearest, [("Luminal A", -1), ("Triple Negative", -30), (None, None)])
 
 
 def test_a_pathology_report_covers_the_thirty_days_before_it(run, study):
     study.add("receptor_results", *(result(who, "ER", "x") for who in "12234"))
-    filed = [("1", january(31), 1), ("2", "2020-02-01", 1), ("3", "2019-12-31", 1), ("4", january(1), 2)]
-    study.add("document_store", *(dict(zip(("participant_id", "document_date", "doc_type_id"), row)) for row in filed))
+    filed = [
+        ("1", january(31), 1), ("2", "2020-02-01", 1), ("3", "2019-12-31", 1), ("4", january(1), 2)
+    ]
+    study.add(
+        "document_store",
+        *(dict(zip(("participant_id", "document_date", "doc_type_id"), row)) for row in filed),
+    )
     uncovered = run("biopsies_without_report").drop("biopsy_date")
     assert_rows(uncovered, [(2, 2, datetime(2020, 2, 1)), (3, 1, None), (4, 1, None)])

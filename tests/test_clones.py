@@ -78,7 +78,9 @@ def test_trees_over_4_8_and_50_biopsies_and_clones_that_never_meet(spark, study)
         for n, gene in enumerate(PARENTS)
     ]
     found = tumor_clone_reconstruction(spark, study.add("sequence_variants", *calls, *apart).path)
-    tree = tree_by_name(found.select("participant", "gene", "clone_no", "parent_clone_no").collect())
+    tree = tree_by_name(
+        found.select("participant", "gene", "clone_no", "parent_clone_no").collect()
+    )
     planted = {(who, gene): parent for who in (4, 8, 50) for gene, parent in PARENTS.items()}
     assert tree == planted | {(1, gene): None for gene in PARENTS}
 
@@ -99,11 +101,15 @@ def test_tracked_counts_resolve_seventy_clones(spark, study):
     wrong = [count | {"alt_reads": 900} for count in counts[::50]]
     impossible = [count | {"alt_reads": 1001} for count in counts[:5]]
     study.add("variant_read_counts", *wrong, *counts, *impossible)
-    study.add("variant_catalog", *({"variant_key": k, "has_label": True, "display_name": k} for k in keys))
+    study.add(
+        "variant_catalog", *({"variant_key": k, "has_label": True, "display_name": k} for k in keys)
+    )
     found = tracked_clone_trees(spark, study.path).selectExpr(
         "participant", "split(variant_name, ' ')[0]", "clone_no", "parent_clone_no"
     )
-    assert tree_by_name(found.collect()) == {(1, name): "trunk" for name in courses} | {(1, "trunk"): None}
+    assert tree_by_name(found.collect()) == {
+        (1, name): "trunk" for name in courses
+    } | {(1, "trunk"): None}
 
 
 @pytest.mark.parametrize("job", [tumor_clone_reconstruction, tracked_clone_trees])

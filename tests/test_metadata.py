@@ -73,29 +73,39 @@ def test_an_absent_column_is_an_error(spark, study, name):
 
 
 def test_text_keys_match_exactly_and_never_multiply_rows(spark, study, out):
-    labels = [("7", True, "old"), ("7", True, "seven"), ("7", False, "ignored"), ("VK-1", True, None)]
+    labels = [
+        ("7", True, "old"), ("7", True, "seven"), ("7", False, "ignored"), ("VK-1", True, None)
+    ]
     fields = ("variant_key", "has_label", "display_name")
     study.add("variant_catalog", *(dict(zip(fields, row)) for row in [*labels, (None, True, "x")]))
     decoded = {"7": "seven", "007": "007", "VK-1": None, "vk-1": "vk-1", None: None}
     study.add("variant_read_counts", *({"variant_key": key} for key in decoded))
     exported = export_with_text_lookup(spark, study.path, out)
     assert_rows(exported.select("variant"), zip(decoded.values()))
-    assert read_parts(out / "variant_read_counts")[0][2:5] == ["Sample Code", "Variant", "Alt Reads"]
+    assert read_parts(out / "variant_read_counts")[0][2:5] == [
+        "Sample Code", "Variant", "Alt Reads"
+    ]
 
 
 @pytest.mark.parametrize("inline_limit", [50_000, 1])
-def test_label_filters_agree_whether_a_list_is_inlined_or_joined(spark, study, monkeypatch, inline_limit):
+def test_label_filters_agree_whether_a_list_is_inlined_or_joined(
+    spark, study, monkeypatch, inline_limit
+):
     monkeypatch.setattr(lookups, "INLINE_LIMIT", inline_limit)
     study.add("lookup_entries", entry("gene", 50, None), entry("marker", 50, None))
     study.add("copy_number_calls", copy_number("1", "ERBB2", "Gain"), {"gene_id": 50})
-    assert_rows(filter_by_lookup_label(spark, study.path, ["ERBB2", None]).select("gene_id"), [(5,)])
+    assert_rows(
+        filter_by_lookup_label(spark, study.path, ["ERBB2", None]).select("gene_id"), [(5,)]
+    )
     study.add("receptor_results", *({"marker_id": code} for code in (1, 2, 50, 98, 99, None)))
     found = filter_in_panel(spark, study.path, ["ER", "2", "50", "098", "99", None])
     assert_rows(found.select("marker"), [("ER",), ("99",)])
 
 
 def test_the_pushed_id_range_loses_no_spelling(spark):
-    spellings = [(n, f"{zeros}{n}{end}") for n in range(1200) for zeros in ("", " 00") for end in ("", " ")]
+    spellings = [
+        (n, f"{zeros}{n}{end}") for n in range(1200) for zeros in ("", " 00") for end in ("", " ")
+    ]
     rows = spark.createDataFrame(spellings, "number int, participant_id string").coalesce(1).cache()
     for low, high in [(100, 200), (111, 112), (0, 7), (-5, 30), (95, 120), (5, 1100), (9, 3)]:
         found = [row.number for row in in_id_range(rows, low, high).collect()]
@@ -105,7 +115,9 @@ def test_the_pushed_id_range_loses_no_spelling(spark):
 def test_the_participant_store_keeps_every_dated_row_and_follows_a_rerun(spark, study, out):
     publish_participant_store(spark, study.path, out)
     rows = [result("0104", "EGFR", "a"), result("104", None, "a"), result("199", "ER", None)]
-    study.add("receptor_results", *rows, result("200", "ER", "b", row_ord=999), result("x", "ER", "c"))
+    study.add(
+        "receptor_results", *rows, result("200", "ER", "b", row_ord=999), result("x", "ER", "c")
+    )
     inventory = publish_participant_store(spark, study.path, out)
     assert_rows(
         inventory.drop("source_table", "last_row_ord"),
@@ -115,7 +127,9 @@ def test_the_participant_store_keeps_every_dated_row_and_follows_a_rerun(spark,
     assert_rows(quarantine.select("participant_id", "id_problem"), [("x", "malformed")])
 
 
-def test_a_report_from_the_participant_store_is_equal_and_reads_less(spark, samples, out, configure, monkeypatch):
+def test_a_report_from_the_participant_store_is_equal_and_reads_less(
+    spark, samples, out, configure, monkeypatch
+):
     monkeypatch.setattr("oncoweave.plans.exports.participant_store.task_count", lambda _: 16)
     raw, stored = Study(spark, samples / "sf0.01"), Study(spark, out)
     publish_participant_store(spark, raw.data_dir, out)

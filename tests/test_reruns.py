@@ -17,11 +17,19 @@ from tests.studies import DAY, body, library, response, result, specimen
 
 def test_refresh_merges_late_rows_and_stores_each_row_once(spark, study, out):
     recent = datetime(2024, 6, 1)
-    study.add("receptor_results", result("1", "ER", "Positive"), result("2", "ER", "kept", entered_at=recent))
+    study.add(
+        "receptor_results",
+        result("1", "ER", "Positive"),
+        result("2", "ER", "kept", entered_at=recent),
+    )
     incremental_summary_refresh(spark, study.path, out)
     folder = study.folder("receptor_results")
     shutil.copyfile(max(folder.iterdir()), folder / "delivered-again.parquet")
-    study.add("receptor_results", result("1", "ER", "Negative"), result("3", "ER", "late", entered_at=datetime(2019, 1, 1)))
+    study.add(
+        "receptor_results",
+        result("1", "ER", "Negative"),
+        result("3", "ER", "late", entered_at=datetime(2019, 1, 1)),
+    )
     refreshed = incremental_summary_refresh(spark, study.path, out)
     assert_rows(refreshed.select("participant", "er"), [(1, "Negative"), (2, "kept"), (3, "late")])
     assert Store(spark, out).read("observations").count() == 4
@@ -36,9 +44,16 @@ def test_upsert_takes_in_later_rows_of_the_study(spark, study, out):
     merged = upsert_marker_results(spark, study.path, out)
     assert_rows(
         merged.select("participant", "status", "action"),
-        [(1, "later", "kept"), (2, "corrected", "kept"), (3, "fetched", "updated"), (4, "later", "kept")],
+        [
+            (1, "later", "kept"),
+            (2, "corrected", "kept"),
+            (3, "fetched", "updated"),
+            (4, "later", "kept"),
+        ],
+    )
+    assert_matches_sql(
+        upsert_marker_results(spark, study.path, out), study.path, "upsert_marker_results"
     )
-    assert_matches_sql(upsert_marker_results(spark, study.path, out), study.path, "upsert_marker_results")
 
 
 def test_only_new_files_arrive(spark, study, out):
@@ -77,7 +92,11 @@ def test_a_store_refuses_a_lost_or_foreign_checkpoint(spark, study, tmp_path):
 
 
 def test_a_link_appears_when_a_lone_row_completes_it(spark, study, out):
-    study.add("sequencing_libraries", library("1", "L1", "X1")).add("specimens", specimen("1", "X1"))
+    study.add("sequencing_libraries", library("1", "L1", "X1")).add(
+        "specimens", specimen("1", "X1")
+    )
     assert stream_link_samples(spark, study.path, out).collect() == []
     study.add("receptor_results", result("1", "ER", "Positive"))
-    assert_rows(stream_link_samples(spark, study.path, out), [("1", DAY, "L1", "X1", "ER", "Positive")])
+    assert_rows(
+        stream_link_samples(spark, study.path, out), [("1", DAY, "L1", "X1", "ER", "Positive")]
+    )

@@ -28,7 +28,9 @@ def test_only_estimates_and_models_lack_a_statement():
     assert {name for name in JOBS if not has_statement(name)} == TESTED_BY_OTHER_MEANS
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - TESTED_BY_OTHER_MEANS - FOLLOWING_THE_CATALOG))
+@pytest.mark.parametrize(
+    "name", sorted(JOBS.keys() - TESTED_BY_OTHER_MEANS - FOLLOWING_THE_CATALOG)
+)
 def test_job_matches_its_statement(spark, awkward_study, name):
     assert assert_matches_sql(JOBS[name](spark, awkward_study), awkward_study, name) > 0
 
