@@ -27,7 +27,7 @@ from oncoweave.workspace import output_folder, short_lived_scratch
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Drop the documents that resemble the corpus's toxic examples. Null and empty texts stay."""
+    """Drop the documents that resemble the corpus's toxic examples. A null text counts as empty."""
     return drop_toxic(docs, training_examples(spark, corpus_dir))
 
 

@@ -15,7 +15,7 @@ from itertools import product
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_hexdigest
 
@@ -88,7 +88,7 @@ def canonical_turns(
         return [pa.array(fingerprints), pa.array(names, pa.string()), pa.array(turns, TURNS)]
 
     outputs = "fingerprint string, layout string, turns array<struct<role: string, text: string>>"
-    return map_column(records, F.col("record"), convert, outputs, keep)
+    return map_column(records, F.make_valid_utf8("record"), convert, outputs, keep)
 
 
 def format_turns(
@@ -124,10 +124,10 @@ def format_turns(
 def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """``conv_id``, ``part`` and ``turns`` from a table with one row per turn.
 
-    A conversation is cut into parts by its ``turn`` numbers, so that an endless one never has to
-    fit in a row; formatted parts can be concatenated. Rows with the same number all stay, ordered
-    by role and text. Rows without a number come last, and those without a ``conv_id`` are one
-    conversation. A null role or text is empty.
+    A conversation is cut into parts of at most ``turns_per_part``, so that an endless one never has
+    to fit in a row; formatted parts can be concatenated in the order of ``part``. Rows with the
+    same ``turn`` all stay, ordered by role and text. Rows without one come last, and those without
+    a ``conv_id`` are one conversation. A null role or text is empty.
     """
     last = (1 << 63) - 1
     numbered = rows.selectExpr(
@@ -135,8 +135,13 @@ def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataF
         f"coalesce(turn, {last}) AS turn",
         "struct(coalesce(role, '') AS role, coalesce(text, '') AS text) AS said",
     )
-    return numbered.groupBy("conv_id", F.expr(f"turn DIV {turns_per_part} AS part")).agg(
-        F.expr("sort_array(collect_list(struct(turn, said))).said AS turns")
+    spanned = numbered.withColumn("span", F.expr(f"turn DIV {turns_per_part}"))
+    place = F.row_number().over(Window.partitionBy("conv_id", "span").orderBy("turn", "said"))
+    return (
+        spanned.withColumn("place", place)
+        .groupBy("conv_id", "span", F.expr(f"(place - 1) DIV {turns_per_part} AS overflow"))
+        .agg(F.expr("sort_array(collect_list(struct(place, said))).said AS turns"))
+        .selectExpr("conv_id", "struct(span, overflow) AS part", "turns")
     )
 
 

@@ -36,8 +36,8 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def whole_text() -> Column:
-    """The column ``text``, with null as the empty text."""
-    return F.coalesce(F.col("text"), F.lit(""))
+    """The column ``text``, with null as the empty text and U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:

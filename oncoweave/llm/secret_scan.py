@@ -88,7 +88,7 @@ def redact_secrets(
         changed = pa.array([row in found for row in range(len(texts))])
         return [pc.replace_with_mask(texts, changed, pa.array(redacted, texts.type))]
 
-    redacted = map_column(docs, F.col("text"), redact, "text string", docs.columns)
+    redacted = map_column(docs, F.make_valid_utf8("text"), redact, "text string", docs.columns)
     return with_text(redacted.select(*map(column, docs.columns)), F.col("text"))
 
 

@@ -117,6 +117,13 @@ def test_bytes_survive_encoding_and_decoding(spark):
     assert_rows(bpe.decode(encoded, tokenizer), [(doc_id, text or "") for doc_id, text in rows])
 
 
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
+    tokenizer, _ = both(BYTE_LEVEL)
+    # The text is corrupted on purpose for this test.
+    docs = spark.sql("SELECT 1L AS doc_id, string(X'61FF62') AS text")
+    assert bpe.encode_and_decode(docs, tokenizer).first().decoded == "a\N{REPLACEMENT CHARACTER}b"
+
+
 def test_decoding_skips_null_and_unknown_ids(spark):
     rows = [(1, None), (2, []), (3, [320, None, -1, 10**8, 49407])]
     ids = spark.createDataFrame(rows, "doc_id long, token_ids array<int>")

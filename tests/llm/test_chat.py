@@ -127,7 +127,8 @@ def test_rows_are_gathered_in_order_and_in_bounded_parts(spark):
     parts = gather_turns(with_clashing_columns(table), turns_per_part=2).orderBy("conv_id", "part")
     assert [(row.conv_id, row.turns) for row in parts.collect()] == [
         (None, [("user", "lost")]),
-        (1, [("user", "a"), ("user", "a"), ("user", "b")]),
+        (1, [("user", "a"), ("user", "a")]),
+        (1, [("user", "b")]),
         (1, [("user", "c")]),
         (1, [("", "")]),
     ]

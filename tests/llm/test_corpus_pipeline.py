@@ -5,8 +5,10 @@ import random
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from oncoweave import workspace
 from tests.llm.corpora import edited, prose
 
 FOOTER = "Subscribe to our newsletter for more stories like this"
@@ -21,6 +23,22 @@ def write_corpus(folder, rows: list[tuple], labels: dict[int, int]) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def losing_executors(spark, monkeypatch):
+    """Drop all shuffle output and cached blocks before every table that a stage writes."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    shared_folder = workspace.shared_folder
+
+    def lose_everything(session):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return shared_folder(session)
+
+    monkeypatch.setattr(workspace, "shared_folder", lose_everything)
+
+
+@pytest.mark.usefixtures("losing_executors")
 def test_planted_cases_are_handled_and_clean_documents_left_alone(spark, tmp_path, out):
     chance = random.Random(1)
     clean = {n: prose(chance, 100) for n in range(100)} | {
