@@ -15,6 +15,7 @@ from oncoweave.sinks.store import Store
 from oncoweave.workspace import materialize_measured
 
 _LEDGER = "source_files"
+_IDENTITY = ("path", "length", "modificationTime")
 
 
 class Arrivals:
@@ -26,7 +27,7 @@ class Arrivals:
     def __init__(self, store: Store, sources: Mapping[str, str]):
         listing = store.spark.read.format("binaryFile")
         present = stack_tables(
-            listing.load(path).drop("content").withColumn("source", F.lit(name))
+            listing.load(path).select(*_IDENTITY, F.lit(name).alias("source"))
             for name, path in sources.items()
         )
         if store.has_table(_LEDGER):

@@ -47,6 +47,8 @@ class Study:
         """
         path, extension = self._locate(table.name, table.namespace)
         reader = self.spark.read.schema(self._checked_schema(table))
+        if only and files.is_folder(self.spark, path):
+            reader = reader.option("basePath", path)
         rows = reader.load(list(only or [path]), **FILE_FORMATS[extension])
         return rows if only is None or only else rows.limit(0)
 

@@ -1,5 +1,7 @@
 """Every job with an exact result returns what its SQL statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from oncoweave.jobs import find_jobs
@@ -28,11 +30,23 @@ def test_only_estimates_and_models_lack_a_statement():
     assert {name for name in JOBS if not has_statement(name)} == TESTED_BY_OTHER_MEANS
 
 
-@pytest.mark.parametrize(
-    "name", sorted(JOBS.keys() - TESTED_BY_OTHER_MEANS - FOLLOWING_THE_CATALOG)
-)
-def test_job_matches_its_statement(spark, awkward_study, name):
-    assert assert_matches_sql(JOBS[name](spark, awkward_study), awkward_study, name) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_study):
+    """The outcome for each selected job. One small job leaves most cores idle, so several run."""
+
+    def compare(name: str) -> int:
+        session = spark.newSession()
+        return assert_matches_sql(JOBS[name](session, awkward_study), awkward_study, name)
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - TESTED_BY_OTHER_MEANS - FOLLOWING_THE_CATALOG))
+def test_job_matches_its_statement(comparisons, name):
+    assert comparisons[name].result() > 0
 
 
 @pytest.mark.parametrize(
