@@ -35,20 +35,16 @@ class Linkage:
     def link(self, libraries: DataFrame, specimens: DataFrame, results: DataFrame) -> DataFrame:
         """Pair each library with its participant's results on the dates of its specimen id.
 
-        All columns of libraries and results are kept. If those two tables have no repeated rows,
-        neither has the output.
+        All columns of libraries and results are kept, and equal rows are reported once.
         """
         # The libraries are joined back last, because that is the step that multiplies rows.
-        keys = (self.participant, self.specimen)
-        ids = libraries.select(*keys).distinct()
-        sides = concurrently(
+        keys, dates = (self.participant, self.specimen), self._dates(specimens)
+        written, placeholders = concurrently(
             libraries.sparkSession,
-            [
-                lambda: materialize(libraries),
-                lambda: materialize(self.results_for(ids, specimens, results)),
-            ],
+            [lambda: materialize(libraries.distinct()), lambda: self._placeholders(dates)],
         )
-        return join_many_to_many(*sides, keys, self.null_safe)
+        found = self._search(written.select(*keys).distinct(), dates, placeholders, results)
+        return join_many_to_many(written, materialize(found.distinct()), keys, self.null_safe)
 
     def link_few(self, libraries: DataFrame, specimens: DataFrame, results: DataFrame) -> DataFrame:
         """Like :meth:`link`, for a small part of all libraries: unrelated rows are not shuffled."""
@@ -60,32 +56,32 @@ class Linkage:
         )
 
     def results_for(self, ids: DataFrame, specimens: DataFrame, results: DataFrame) -> DataFrame:
-        """Like :meth:`link`, for a table with only a few rows per participant and specimen id."""
+        """Like :meth:`link`, for distinct pairs of a participant and a specimen id."""
+        dates = self._dates(specimens)
+        return self._search(ids, dates, self._placeholders(dates), results)
+
+    def _dates(self, specimens: DataFrame) -> DataFrame:
         dates = specimens.select(self.specimen, self.date).distinct()
-        if not self.null_safe:
-            dates = dates.where(all_present(dates.columns))
+        return dates if self.null_safe else dates.where(all_present(dates.columns))
+
+    def _placeholders(self, dates: DataFrame) -> DataFrame | None:
         counts = dates.groupBy(self.specimen).count()
         placeholders, found = materialize_counted(counts.where(F.col("count") > self.date_limit))
-        if found:
-            dated = self._dates_by_either_route(ids, dates, results, placeholders)
-        else:
-            dated = self._join(ids, dates, self.specimen)
-        return self._join(dated, results, self.participant, self.date)
+        return placeholders if found else None
 
-    def _dates_by_either_route(
-        self, ids: DataFrame, dates: DataFrame, results: DataFrame, placeholders: DataFrame
+    def _search(
+        self, ids: DataFrame, dates: DataFrame, placeholders: DataFrame | None, results: DataFrame
     ) -> DataFrame:
         """A real id takes its few dates; for a placeholder, the participant's dates are checked."""
+        if placeholders is None:
+            dated = self._join(ids, dates, self.specimen)
+            return self._join(dated, results, self.participant, self.date)
         real = self._join(ids, placeholders, self.specimen, how="left_anti")
         vague = self._join(ids, placeholders, self.specimen, how="left_semi")
         vague_dates = self._join(dates, placeholders, self.specimen, how="left_semi")
-        result_dates = results.select(self.participant, self.date).distinct()
-        pairs = vague.select(self.participant, self.specimen).distinct()
-        possible = self._join(result_dates, pairs, self.participant)
+        possible = self._join(results, vague, self.participant)
         confirmed = self._join(possible, vague_dates, self.specimen, self.date, how="left_semi")
-        return self._join(real, dates, self.specimen).unionByName(
-            self._join(confirmed, vague, self.participant, self.specimen)
-        )
+        return self._search(real, dates, None, results).unionByName(confirmed)
 
     def _join(self, rows: DataFrame, side: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
         return join_on(rows, side, keys, how, self.null_safe)

@@ -23,6 +23,7 @@ from oncoweave.sinks.delimited import write_delimited
 from oncoweave.sources.study import Study
 from oncoweave.sources.tables import (
     LIBRARY_TYPE,
+    LOOKUP_ENTRIES,
     MARKER,
     RECEPTOR_RESULTS,
     SEQUENCING_LIBRARIES,
@@ -84,13 +85,14 @@ def link_samples(
     specimens without one. ``link_samples_cleaned`` is the stricter alternative.
     """
     study = Study(spark, data_dir)
+    study.check_columns([SEQUENCING_LIBRARIES, SPECIMENS, RECEPTOR_RESULTS, LOOKUP_ENTRIES])
     libraries = study.read(SEQUENCING_LIBRARIES)
     linkage = Linkage(*RAW_KEYS, null_safe=match_missing)
     link = linkage.link_few if sample else linkage.link
     links = link(
-        libraries_to_link(libraries, study.lookups, library_type, sample).distinct(),
+        libraries_to_link(libraries, study.lookups, library_type, sample),
         study.read(SPECIMENS),
-        results_to_link(study.read(RECEPTOR_RESULTS), study.lookups).distinct(),
+        results_to_link(study.read(RECEPTOR_RESULTS), study.lookups),
     )
     return _write_links(links, LINK_CAPTIONS, output_folder(spark, output_dir, "link_samples"))
 
@@ -122,7 +124,7 @@ def link_samples_cleaned(
         study.read(SPECIMENS), specimen_key=specimen_key, biopsy_date=parse_date("collection_date")
     )
     links = Linkage("participant", "specimen_key", "biopsy_date").link(
-        libraries.select("library_id", "specimen_key", "participant").distinct(),
+        libraries.select("library_id", "specimen_key", "participant"),
         specimens,
         long_statuses(study),
     )
