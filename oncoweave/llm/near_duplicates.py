@@ -4,10 +4,12 @@ Candidate pairs never become rows, since a family of copies has quadratically ma
 
 1. Documents with equal shingle sets are linked to the first of them, which stands in for all.
 2. Band buckets that overlap are merged into *neighborhoods*, so a text travels about once.
-3. Each neighborhood is dealt into blocks of bounded size, and a task verifies the candidates in a
+3. In a large neighborhood, those who provably have too many shingles of their own drop out. That
+   disposes of documents which only share a boilerplate passage.
+4. Each neighborhood is dealt into blocks of bounded size, and a task verifies the candidates in a
    block. A few members visit every block, which joins the parts of a large family.
-4. Where a neighborhood has several blocks, those that still hold different classes meet in pairs.
-   So every candidate is either verified or known to be in one class already.
+5. Where a neighborhood has several blocks, those that still hold different classes meet in pairs.
+   So every candidate is verified, ruled out, or known to be in one class already.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from oncoweave.workspace import materialize, materialize_measured
 
 # A block holds about so many shingles. Each document counts some more, to bound their number too.
 BLOCK_WEIGHT = 1_000_000
-DOCUMENT_WEIGHT = 500
+_WEIGHT = "sum(n_shingles + 500)"
 # The share of a block that is taken by the members who visit all blocks.
 VISITOR_SHARE = 0.05
 
@@ -52,15 +54,18 @@ def near_duplicate_classes(
         copies = join_on(linkable.drop("bands"), firsts.drop("bands"), ["digest"])
 
         members = _neighborhoods(firsts.selectExpr("first AS doc_id", "explode(bands) AS key"))
-        weights = linkable.selectExpr("doc_id", f"n_shingles + {DOCUMENT_WEIGHT} AS weight")
-        members, most = materialize_measured(
-            _deal(members.join(weights, "doc_id"), ["hub"], block_weight), blocks=F.max("blocks")
-        )
+        members = members.join(linkable.drop("bands"), "doc_id")
+        members, crowded = _deal_neighborhoods(members, block_weight)
         texts = materialize(texts.join(members, "doc_id", "left_semi"))
+        members = members.withColumn("central", F.lit(False))
+        if crowded:
+            screened = _screen(members.where("blocks > 1"), texts, rule)
+            members = members.where("blocks = 1").unionByName(screened).drop("blocks")
+            members, crowded = _deal_neighborhoods(members, block_weight)
 
         within = _verify(_single_blocks(members), texts, rule)
         classes = connected_components(copies.select("doc_id", "first").union(within))
-        if (most["blocks"] or 0) > 1:
+        if crowded:
             across = _verify(_block_pairs(members, classes, block_weight), texts, rule)
             classes = connected_components(classes.union(across))
 
@@ -113,12 +118,54 @@ def _neighborhoods(keys: DataFrame) -> DataFrame:
 
 def _deal(members: DataFrame, group: list[str], block_weight: int) -> DataFrame:
     """Add how many ``blocks`` each group needs, and the member's own ``block``."""
-    sizes = members.groupBy(*group).agg(F.ceil(F.sum("weight") / block_weight).alias("blocks"))
+    sizes = members.groupBy(*group).agg(F.expr(f"ceil({_WEIGHT} / {block_weight}) AS blocks"))
     return join_on(members, sizes, group).withColumn("block", F.expr("pmod(hash(doc_id), blocks)"))
 
 
+def _deal_neighborhoods(members: DataFrame, block_weight: int) -> tuple[DataFrame, bool]:
+    """The members with their blocks, and whether any neighborhood has more than one."""
+    dealt, seen = materialize_measured(
+        _deal(members, ["hub"], block_weight), crowded=F.expr("count_if(blocks > 1) > 0")
+    )
+    return dealt, seen["crowded"]
+
+
+def _screen(members: DataFrame, texts: DataFrame, rule: MinHashRule) -> DataFrame:
+    """Drop the members that cannot have a link, and mark the most ``central`` one of each hub.
+
+    A shingle that no other member has can be in no intersection, but is in every union. The
+    central member has the fewest such shingles, so nobody can be more similar to anyone than
+    sharing all the rest with it would make them.
+    """
+
+    def shingle(batch: pa.Array) -> list[pa.Array]:
+        sets = [rule.shingles(text) for text in batch.to_pylist()]
+        lists = as_lists(np.concatenate(sets).view(np.int64), [len(each) for each in sets])
+        return [pa.array(map(xxh3_128_digest, sets), pa.binary()), lists]
+
+    placed = members.select("hub", "doc_id").join(texts, "doc_id")
+    sets = map_column(placed, F.col("text"), shingle, "digest binary, items array<long>", ["hub"])
+    owned = (
+        sets.selectExpr("hub", "xxhash64(digest) AS owner", "explode(items) AS shingle")
+        .groupBy("hub", "shingle")
+        .agg(F.min("owner").alias("owner"), F.count("*").alias("owners"))
+        .where("owners = 1")
+        .groupBy("hub", "owner")
+        .agg(F.count("*").alias("own"))
+    )
+    keyed = members.withColumn("owner", F.xxhash64("digest"))
+    counted = materialize(join_on(keyed, owned, ["hub", "owner"], "left").fillna({"own": 0}))
+    centers = counted.groupBy("hub").agg(F.expr("min(struct(own, n_shingles, doc_id)) AS center"))
+    return (
+        join_on(counted, centers, ["hub"])
+        .where(f"100 * (n_shingles - own) >= {rule.percent} * (n_shingles + center.own)")
+        .withColumn("central", F.expr("doc_id = center.doc_id"))
+        .select(*members.columns)
+    )
+
+
 def _single_blocks(members: DataFrame) -> DataFrame:
-    visitor = f"pmod(xxhash64(doc_id), ceil(blocks / {VISITOR_SHARE})) = 0"
+    visitor = f"central OR pmod(xxhash64(doc_id), ceil(blocks / {VISITOR_SHARE})) = 0"
     visits = f"explode(IF({visitor}, sequence(0, blocks - 1), array(block))) AS visited"
     return members.selectExpr("hub", "doc_id", visits).selectExpr(
         "hub", "string(visited) AS tile", "doc_id", "doc_id AS class", "false AS opposite"
@@ -133,9 +180,9 @@ def _block_pairs(members: DataFrame, classes: DataFrame, block_weight: int) -> D
     labeled = materialize(
         members.where("blocks > 1")
         .join(classes, F.col("doc_id") == F.col("node"), "left")
-        .selectExpr("hub", "doc_id", "weight", "coalesce(component, doc_id) AS class")
+        .selectExpr("hub", "doc_id", "n_shingles", "coalesce(component, doc_id) AS class")
     )
-    party = F.expr(f"IF(2 * sum(weight) > {block_weight}, string(class), 'mixed') AS party")
+    party = F.expr(f"IF(2 * {_WEIGHT} > {block_weight}, string(class), 'mixed') AS party")
     labeled = join_on(labeled, labeled.groupBy("hub", "class").agg(party), ["hub", "class"])
     dealt = materialize(_deal(labeled, ["hub", "party"], block_weight))
     others = dealt.selectExpr("hub", "party AS other_party", "blocks AS other_blocks").distinct()

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from oncoweave.llm import minhash
+from oncoweave.llm import minhash, near_duplicates
 from oncoweave.llm.minhash import MinHashRule, merge_classes
 from oncoweave.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from oncoweave.llm.queries import duplicate_classes
@@ -55,6 +55,23 @@ def test_classes_equal_all_pairs_however_the_work_is_split(spark, tangled, block
     assert_rows(classes, by_all_pairs(tangled))
 
 
+def test_a_hot_passage_and_a_hot_family_send_each_text_to_few_tasks(spark, monkeypatch):
+    chance = random.Random(5)
+    passage, base = prose(chance, 60), prose(chance, 100)
+    texts = [f"{passage} {prose(chance, chance.randint(3, 30))}" for _ in range(600)]
+    texts += [edited(chance, base, chance.choice([1, 1, 1, 8])) for _ in range(600)]
+    verify, sent = near_duplicates._verify, []
+
+    def counting(tiles, *arguments):
+        sent.append(tiles.count())
+        return verify(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    classes = near_duplicate_classes(documents(spark, enumerate(texts)), block_weight=10_000)
+    assert_rows(classes, by_all_pairs(dict(enumerate(texts))))
+    assert sum(sent) < 3 * len(texts), sent
+
+
 def test_threshold_short_texts_and_odd_rows(spark):
     long = prose(random.Random(2), 200_000)
     rows = [
