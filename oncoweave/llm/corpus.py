@@ -40,12 +40,17 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
-def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """Replace ``text``, and bring ``n_chars`` up to date if the table has that column."""
-    docs = docs.withColumn("text", text)
-    if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.length(whole_text()).cast(docs.schema["n_chars"].dataType))
+def apply_revisions(rows: DataFrame) -> DataFrame:
+    """The fields of the struct ``doc``, with the ``revised`` text wherever that is not null.
+
+    A field ``n_chars`` follows the revision. All other rows come out exactly as they went in.
+    """
+    fields, revised = rows.schema["doc"].dataType, F.col("revised")
+    updates = {"text": revised, "n_chars": F.length(revised)}
+    values = {name: F.col("doc")[name] for name in fields.names}
+    for name in values.keys() & updates.keys():
+        values[name] = F.coalesce(updates[name].cast(fields[name].dataType), values[name])
+    return rows.select(*(value.alias(name) for name, value in values.items()))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oncoweave.llm.corpus import whole_text, with_text
+from oncoweave.llm.corpus import apply_revisions, whole_text
 from oncoweave.workspace import materialize, materialize_counted, task_count
 
 BLANKS = " \t\n\v\f\r"
@@ -97,9 +97,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     """All rows and columns of ``docs``, without the repeated lines. A null text stays null."""
     applied = apply_bitmaps(docs, keep_bitmaps(docs, rule))
-    text = F.when(F.col("doc.text").isNotNull(), F.col("kept_text"))
-    cleaned = applied.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
-    return with_text(cleaned, F.col("text"))
+    return apply_revisions(applied.selectExpr("doc", "IF(n_dropped > 0, kept_text, NULL) revised"))
 
 
 def _text_hash() -> Column:

@@ -21,9 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oncoweave.functions.names import column
 from oncoweave.llm.batches import map_batches, map_column
-from oncoweave.llm.corpus import whole_text, with_text
+from oncoweave.llm.corpus import apply_revisions, whole_text
 from oncoweave.llm.randomness import least_surprise, surprise
 
 FALSE_DISCOVERY_RATE = 0.01
@@ -84,12 +83,11 @@ def redact_secrets(
 
     def redact(texts: pa.Array) -> list[pa.Array]:
         found = _all_spans(texts, cutoffs)
-        redacted = [_redact(texts[row].as_py(), found[row]) for row in sorted(found)]
-        changed = pa.array([row in found for row in range(len(texts))])
-        return [pc.replace_with_mask(texts, changed, pa.array(redacted, texts.type))]
+        redacted = {row: _redact(texts[row].as_py(), spans) for row, spans in found.items()}
+        return [pa.array(map(redacted.get, range(len(texts))), pa.string())]
 
-    redacted = map_column(docs, F.make_valid_utf8("text"), redact, "text string", docs.columns)
-    return with_text(redacted.select(*map(column, docs.columns)), F.col("text"))
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    return apply_revisions(map_column(rows, whole_text(), redact, "revised string", ["doc"]))
 
 
 def fit_cutoffs(docs: DataFrame, false_discovery_rate: float) -> dict[int, float]:

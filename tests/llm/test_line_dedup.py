@@ -80,9 +80,9 @@ def test_odd_rows(spark):
     changed = [(1, FOOTER, ""), (1, FOOTER, ""), (2, f"a\n{FOOTER}", "a"), (2, f"{FOOTER}\nb", "b")]
     changed += [(3, f"{FOOTER}\n", ""), (4, f"\n{FOOTER}\n", "\n")]
     docs = documents(spark, same + [row[:2] for row in changed]).selectExpr("*", "-1L AS n_chars")
-    expected = same + [row[::2] for row in changed]
+    expected = [(*row, -1) for row in same] + [(n, text, len(text)) for n, _, text in changed]
     cleaned = drop_repeated_lines(with_clashing_columns(docs))
-    assert_rows(cleaned, [(n, text, len(text or ""), *CLASHING) for n, text in expected])
+    assert_rows(cleaned, [(*row, *CLASHING) for row in expected])
     assert drop_repeated_lines(documents(spark, [])).collect() == []
 
 

@@ -110,7 +110,8 @@ def test_redaction_of_odd_rows(spark):
     }
     rows = [*enumerate(cases), (None, "0a" * 12), (None, "0a" * 12)]
     docs = with_clashing_columns(documents(spark, rows).selectExpr("*", "-1L AS n_chars"))
-    expected = [(n, cases[text], len(cases[text] or ""), *CLASHING) for n, text in rows]
+    lengths = {text: -1 if text == after else len(after) for text, after in cases.items()}
+    expected = [(n, cases[text], lengths[text], *CLASHING) for n, text in rows]
     assert_rows(redact_secrets(docs), expected)
     assert redact_secrets(documents(spark, [])).collect() == []
 
