@@ -62,15 +62,16 @@ def cut_into_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give each row a ``sequence_id`` and an ``offset`` there, replacing columns of those names.
 
-    ``pieces`` has ``doc_id``, ``piece``, ``length`` and any other columns, which are carried along.
+    ``pieces`` has ``doc_id``, ``piece``, ``length`` and any other columns, which are shuffled once.
     Sequences are numbered from 0 and filled from offset 0 without holes. Every row is placed once,
     repeated or not; equal lengths are ranked by ``doc_id`` and ``piece``. No rows give no
     sequences. A length that is null or not within 1 to ``capacity`` is an error.
     """
     spark = pieces.sparkSession
     unplaced = pieces.drop("sequence_id", "offset")
-    rows = unplaced.selectExpr("struct(*) AS row", "bigint(length) AS size")
-    ranked = number_rows(materialize(rows), [F.desc("size"), "row.doc_id", "row.piece"], "id")
+    rows = materialize(unplaced.selectExpr("struct(*) row", "monotonically_increasing_id() tag"))
+    sizes = rows.selectExpr("bigint(row.length) AS size", "row.doc_id", "row.piece", "tag")
+    ranked = number_rows(sizes, [F.desc("size"), "doc_id", "piece"], "id")
     items = ranked.selectExpr("true AS is_piece", "id", "size")
 
     # While all sequences are empty, the best fit for the n-th largest piece is the n-th of them.
@@ -94,9 +95,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         items = matched.where("sequence_id IS NULL").drop("sequence_id")
 
     filled = F.sum("size").over(Window.partitionBy("sequence_id").orderBy("id"))
-    return ranked.join(reduce(DataFrame.union, placed), "id").select(
-        "row.*", "sequence_id", (filled - F.col("size")).alias("offset")
+    places = ranked.join(reduce(DataFrame.union, placed), "id").select(
+        "tag", "sequence_id", (filled - F.col("size")).alias("offset")
     )
+    return rows.join(places, "tag").select("row.*", "sequence_id", "offset")
 
 
 def plan_sequences(docs: DataFrame, tokenizer: Tokenizer, capacity: int = CAPACITY) -> DataFrame:
