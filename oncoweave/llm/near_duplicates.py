@@ -133,9 +133,8 @@ def _deal_neighborhoods(members: DataFrame, block_weight: int) -> tuple[DataFram
 def _screen(members: DataFrame, texts: DataFrame, rule: MinHashRule) -> DataFrame:
     """Drop the members that cannot have a link, and mark the most ``central`` one of each hub.
 
-    A shingle that no other member has can be in no intersection, but is in every union. The
-    central member has the fewest such shingles, so nobody can be more similar to anyone than
-    sharing all the rest with it would make them.
+    A member's ``own`` shingles, which no other has, are in none of its intersections but in all of
+    its unions. The central member has the fewest, and so is the best partner anyone can hope for.
     """
 
     def shingle(batch: pa.Array) -> list[pa.Array]:
