@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oncoweave import files
+from oncoweave.functions.names import quoted
 from oncoweave.operators.columns import project_columns
 from oncoweave.operators.dedupe import keep_last
 from oncoweave.sinks.delimited import write_delimited, write_report
@@ -39,7 +40,8 @@ def export_study_catalog(
     """
     study = Study(spark, data_dir)
     folder = output_folder(spark, output_dir, "export_study_catalog")
-    exports = [partial(_export_unless_finished, study, table, folder) for table in LAB_TABLES]
+    study.check_columns(LAB_TABLES)
+    exports = [partial(_export_unless_finished, study, table, folder) for table in _stored(study)]
     *lines, _ = concurrently(spark, [*exports, partial(_report_problems, study, folder)])
     listed = F.from_json(F.lit(json.dumps(sum(lines, []))), f"array<struct<{_MANIFEST_SCHEMA}>>")
     manifest = spark.tvf.inline(listed)
@@ -50,7 +52,7 @@ def export_study_catalog(
 
 def catalog_problems(study: Study) -> DataFrame:
     """Descriptions that name no column of a lab table, or share a caption within their table."""
-    stored = [f"{table.name}/{name}" for table in LAB_TABLES for name in study.read(table).columns]
+    stored = [f"{spec.name}/{name}" for spec in _stored(study) for name in study.read(spec).columns]
     known = F.concat_ws("/", "source_table", "data_index").isin(stored)
     models = study.read(COLUMN_MODELS)
     effective = keep_last(models.where(known & ~F.col("hidden")), ["source_table", "data_index"])
@@ -61,6 +63,11 @@ def catalog_problems(study: Study) -> DataFrame:
     return unknown.unionByName(colliding.selectExpr(*described, "'caption_collides' AS problem"))
 
 
+def _stored(study: Study) -> list[TableSpec]:
+    """The lab tables, with any columns that were added to their files."""
+    return [study.current(table.name, columns=table.columns) for table in LAB_TABLES]
+
+
 def _report_problems(study: Study, folder: str) -> None:
     seen = Observation()
     problems = catalog_problems(study).observe(seen, F.count("*").alias("problems"))
@@ -93,7 +100,7 @@ def _export(
     rows = study.read(table)
     counts = ["count(1) AS rows"]
     for number, column in enumerate(columns, start=1):
-        counts.append(f"count({column.name}) AS filled_{number}")
+        counts.append(f"count({quoted(column.name)}) AS filled_{number}")
         if column.is_coded:
             rows = study.lookups.label(rows, column.name, column.lookup, f"_label_{number}")
             counts.append(f"count(_label_{number}) AS labeled_{number}")

@@ -47,10 +47,13 @@ class Study:
         """
         path, extension = self._locate(table.name, table.namespace)
         reader = self.spark.read.schema(self._checked_schema(table))
-        if only and files.is_folder(self.spark, path):
+        if only is None:
+            return reader.load(path, **FILE_FORMATS[extension])
+        if not only:
+            return self.read(table).limit(0)
+        if files.is_folder(self.spark, path):
             reader = reader.option("basePath", path)
-        rows = reader.load(list(only or [path]), **FILE_FORMATS[extension])
-        return rows if only is None or only else rows.limit(0)
+        return reader.load(list(only), **FILE_FORMATS[extension])
 
     def path(self, table: TableSpec) -> str:
         return self._locate(table.name, table.namespace)[0]
@@ -87,15 +90,13 @@ class Study:
         declared descriptions, and ``columns`` take the place of both.
         """
         table = _declared(name, namespace) or TableSpec(name, namespace or _home_of(name), "")
+        columns = tuple(columns or self._current_descriptions(table))
+        stored = self._stored_schema(table)
+        if any(column.name not in stored.names for column in columns):
+            stored = self._stored_schema(table, of_all_files=True)
         known = StructType.fromDDL(table.schema) if table.schema else StructType()
-        declared = {field.name: field for field in known}
-        fields = [declared.get(field.name, field) for field in self._stored_schema(table)]
-        schema = StructType(fields).toDDL() if fields else table.schema
-        if not columns and self.has(COLUMN_MODELS):
-            columns = self.describe(name)
-            if not columns and not self._descriptions(name).isEmpty():
-                return replace(table, schema=schema, columns=())
-        return replace(table, schema=schema, columns=tuple(columns or table.columns))
+        fields = [known[field.name] if field.name in known.names else field for field in stored]
+        return replace(table, schema=StructType(fields or known.fields).toDDL(), columns=columns)
 
     def including(self, table: TableSpec, names: Sequence[str]) -> TableSpec:
         """``table``, extended by what was added to it since, if it does not know all ``names``."""
@@ -133,6 +134,12 @@ class Study:
     def _descriptions(self, name: str) -> DataFrame:
         return self.read(COLUMN_MODELS).where(F.col("source_table") == name)
 
+    def _current_descriptions(self, table: TableSpec) -> tuple[ColumnDescription, ...]:
+        if not self.has(COLUMN_MODELS):
+            return table.columns
+        visible = self.describe(table.name)
+        return visible if visible or not self._descriptions(table.name).isEmpty() else table.columns
+
     def _own_list(self, lookup: Lookup) -> DataFrame | None:
         """The table that is named like the list and has its key and labels, if there is one."""
         table = TableSpec(lookup.list_name, lookup.schema or _home_of(lookup.list_name), "")
@@ -150,14 +157,14 @@ class Study:
             return StructType([*schema, *(stored[name] for name in TYPED_KEYS)])
         return schema
 
-    def _stored_schema(self, table: TableSpec) -> StructType:
-        """The schema of the table's first file, with no fields if there is no file yet."""
+    def _stored_schema(self, table: TableSpec, of_all_files: bool = False) -> StructType:
+        """The schema of the table's first file or of all, with no fields if it has no file yet."""
         key = (table.name, table.namespace)
-        if key not in self._stored_schemas:
+        if of_all_files or key not in self._stored_schemas:
             path, extension = self._locate(*key)
-            schema = StructType()
+            reader, schema = self.spark.read.option("mergeSchema", of_all_files), StructType()
             if files.has_data(self.spark, path):
-                schema = self.spark.read.load(path, **FILE_FORMATS[extension]).schema
+                schema = reader.load(path, **FILE_FORMATS[extension]).schema
             self._stored_schemas[key] = schema
         return self._stored_schemas[key]
 

@@ -6,6 +6,7 @@ import pytest
 
 from oncoweave.jobs import find_jobs
 from oncoweave.operators import lookups
+from oncoweave.plans.exports.catalog import export_study_catalog
 from oncoweave.plans.exports.participant_store import publish_participant_store
 from oncoweave.plans.exports.scans import scan_labeled
 from oncoweave.plans.exports.tables import export_table, export_with_text_lookup
@@ -46,6 +47,18 @@ def test_exports_follow_new_captions_hidden_flags_and_columns(spark, with_added_
         export_table(spark, with_added_column.path, out, "receptor_results")
 
 
+def test_a_column_that_only_later_files_have_is_found(spark, study):
+    late = pa.table({"row_ord": [1], "lab no": ["L9"]})
+    pq.write_table(late, study.folder("specimens") / "part-9999.parquet")
+    study.add("column_models", described("specimens", "lab no", "Lab"))
+    assert scan_labeled(spark, study.path, "specimens").collect() == [("L9",)]
+
+
+def test_the_catalog_export_includes_added_columns(spark, with_added_column, out):
+    export_study_catalog(spark, with_added_column.path, out)
+    assert read_parts(out / "receptor_results") == (["Outcome", "Lab"], [["Positive", "L9"]])
+
+
 def test_an_added_column_can_be_a_value_of_the_report(spark, with_added_column):
     settings = SummarySettings.from_dict({"markers": {"values": ["Lab"]}})
     assert participant_summary(spark, with_added_column.path, settings=settings).first().er == "L9"
