@@ -47,8 +47,11 @@ def map_batches(
     names = schema.names
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Sharing one allocator with numpy lowers the peak, and an idle worker should hold nothing.
+        pa.set_memory_pool(pa.system_memory_pool())
         for batch in batches:
             yield pa.record_batch(list(function(*batch.columns)), names=names)
+        pa.system_memory_pool().release_unused()
 
     return df.mapInArrow(apply, schema)
 
