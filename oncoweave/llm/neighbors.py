@@ -68,7 +68,9 @@ def build_index(embeddings: DataFrame, settings: GraphSettings = GraphSettings()
 
     prepare_workers(embeddings.sparkSession)
     dealt = _deal(_usable(embeddings), settings.shard_rows, "shard")
-    return _spread(dealt, "dimensions", "shard").applyInArrow(build, INDEX)
+    # Ranges give every task equally many shards, where hashes would give some tasks several more.
+    spread = dealt.repartitionByRange(task_count(dealt.sparkSession), "dimensions", "shard")
+    return spread.groupBy("dimensions", "shard").applyInArrow(build, INDEX)
 
 
 def search_index(
