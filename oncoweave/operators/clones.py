@@ -6,7 +6,8 @@ compared by a chi-squared sum over square roots, each weighted by its read depth
 
 1. The best-covered variants of each biopsy *lead*, and the others join the first leader that they
    fit. This repeats with more leaders until no variant is left.
-2. Groups whose pooled courses fit each other merge, and each variant moves to the nearest group.
+2. Groups merge if their pooled courses fit and they share most of their biopsies. Then each
+   variant moves to the nearest group.
 3. A clone's parent is the smallest larger clone that it never significantly exceeds.
 
 Courses stay in long form, one row per biopsy, and meet only in the biopsies that they share. So the
@@ -35,9 +36,7 @@ _GROUP = ("participant", "id")
 _BIOPSY = ("participant", "biopsy_date")
 
 
-def reconstruct_clones(
-    readings: DataFrame, dropout: float | None = None
-) -> tuple[DataFrame, DataFrame]:
+def reconstruct_clones(readings: DataFrame, dropout: float = 0.0) -> tuple[DataFrame, DataFrame]:
     """Each variant's clone, and each clone's ``prevalence`` per ``biopsy_date``.
 
     ``readings`` is a written table with one row per ``participant``, ``biopsy_date`` and
@@ -48,25 +47,25 @@ def reconstruct_clones(
     Both results have ``clone_no``, ``parent_clone_no`` and ``clone_size``. Clones are numbered from
     1 by falling total prevalence, so a parent has a lower number than its children.
     """
-    absence = -2 * math.log(dropout) if dropout else 0.0
     variants = _courses(readings.withColumn("id", F.col("variant")))
 
-    groups = _follow_leaders(variants, absence)
+    groups = _follow_leaders(variants, dropout)
     courses = _courses(join_on(readings, groups, _VARIANT))
-    fitting = _compare(courses, courses, absence).where(_fits("misfit", GROUP_TOLERANCE))
+    alike = _fits("misfit", GROUP_TOLERANCE) & F.expr("2 * unshared < compared")
+    fitting = _compare(courses, courses, dropout).where(alike)
     merged = fitting.groupBy(*_GROUP).agg(F.max_by("other", "other_rank").alias("into"))
     groups = join_on(groups, merged, _GROUP).selectExpr(*_VARIANT, "into AS id")
 
     courses = _courses(join_on(readings, groups, _VARIANT))
-    closeness = F.struct(~_fits("misfit", GROUP_TOLERANCE), F.expr("distance / compared"), "other")
+    closeness = F.struct(~alike, F.expr("distance / compared"), "other")
     groups = materialize(
-        _compare(variants, courses, absence)
+        _compare(variants, courses, dropout)
         .groupBy("participant", F.col("id").alias("variant"))
         .agg(F.min_by("other", closeness).alias("id"))
     )
 
     courses = _courses(join_on(readings, groups, _VARIANT))
-    tree = materialize(_tree(courses, groups, absence))
+    tree = materialize(_tree(courses, groups, dropout))
     prevalences = courses.select(*_GROUP, "biopsy_date", "prevalence")
     return join_on(groups, tree, _GROUP).drop("id"), join_on(tree, prevalences, _GROUP).drop("id")
 
@@ -98,12 +97,14 @@ def _courses(readings: DataFrame) -> DataFrame:
     )
 
 
-def _compare(courses: DataFrame, others: DataFrame, absence: float) -> DataFrame:
+def _compare(courses: DataFrame, others: DataFrame, dropout: float) -> DataFrame:
     """One row per course ``id`` and ``other`` course with which it shares a biopsy.
 
     Over the ``compared`` biopsies, ``misfit`` is their chi-squared, ``excess`` the part of it where
-    the first is the higher, and ``distance`` the misfit if the other were known exactly. Each
-    variant of a course that lacks one of the other's biopsies adds ``absence``.
+    the first is the higher, and ``distance`` the misfit if the other were known exactly. Given a
+    ``dropout``, the biopsies that only one of the two has are ``unshared``, and each variant that
+    is missing from one adds to the sums. For the misfit, as many as dropout can explain are
+    excused.
     """
     theirs = others.selectExpr(
         *_BIOPSY, "level AS other_level", "spread AS other_spread", "rank AS other_rank"
@@ -111,16 +112,24 @@ def _compare(courses: DataFrame, others: DataFrame, absence: float) -> DataFrame
     gap = F.col("level") - F.col("other_level")
     square = gap * gap / (F.col("spread") + F.col("other_spread"))
     only_own, only_other = (F.col(f"{side}.seen") - F.count("*") for side in ("rank", "other_rank"))
-    lacking = absence * only_own * F.col("other_rank.size")
-    unshared = lacking + absence * only_other * F.col("rank.size")
+    size, other_size = F.col("rank.size"), F.col("other_rank.size")
+    absence = -2 * math.log(dropout) if dropout else 0.0
+    unshared = (only_own + only_other) * int(dropout > 0)
+
+    def unexplained(missing: Column, present: Column) -> Column:
+        return absence * F.greatest(missing - 2 * dropout * present, F.lit(1))
+
+    surprise = only_own * unexplained(other_size, size) + only_other * unexplained(size, other_size)
+    higher = F.sum(F.when(gap > 0, square).otherwise(0))
     return (
         join_on(courses, theirs, _BIOPSY)
         .groupBy(*_GROUP, "rank", "other_rank")
         .agg(
-            (F.count("*") + (only_own + only_other if absence else 0)).alias("compared"),
-            (F.sum(square) + unshared).alias("misfit"),
-            (F.sum(F.when(gap > 0, square).otherwise(0)) + lacking).alias("excess"),
-            (F.sum(gap * gap / F.col("noise")) + unshared).alias("distance"),
+            unshared.alias("unshared"),
+            (F.count("*") + unshared).alias("compared"),
+            (F.sum(square) + surprise).alias("misfit"),
+            (higher + absence * only_own * other_size).alias("excess"),
+            (F.sum(gap * gap / F.col("noise")) + surprise).alias("distance"),
         )
         .withColumn("other", F.col("other_rank.id"))
     )
@@ -132,14 +141,15 @@ def _fits(misfit: str, deviations: float) -> Column:
     return F.cbrt(F.col(misfit) / F.col("compared")) <= 1 - variance + deviations * F.sqrt(variance)
 
 
-def _follow_leaders(waiting: DataFrame, absence: float) -> DataFrame:
+def _follow_leaders(waiting: DataFrame, dropout: float) -> DataFrame:
     """The ``id`` of each ``variant``'s leader."""
     place = F.row_number().over(Window.partitionBy(*_BIOPSY).orderBy(F.desc("rank.seen"), "id"))
+    alike = _fits("misfit", LEADER_TOLERANCE) & F.expr(f"unshared <= {2 * dropout} * compared")
     groups, leaders_per_biopsy = [], 8
     while True:
         leading = waiting.withColumn("place", place).where(F.col("place") <= leaders_per_biopsy)
         leaders = join_on(waiting, leading.select(*_GROUP).distinct(), _GROUP, "left_semi")
-        fitting = _compare(waiting, leaders, absence).where(_fits("misfit", LEADER_TOLERANCE))
+        fitting = _compare(waiting, leaders, dropout).where(alike)
         choices = stack_tables([fitting, waiting.select(*_GROUP)]).groupBy(*_GROUP)
         chosen, seen = materialize_measured(
             choices.agg(F.max_by("other", "other_rank").alias("leader")),
@@ -152,14 +162,14 @@ def _follow_leaders(waiting: DataFrame, absence: float) -> DataFrame:
         leaders_per_biopsy *= 8
 
 
-def _tree(courses: DataFrame, groups: DataFrame, absence: float) -> DataFrame:
+def _tree(courses: DataFrame, groups: DataFrame, dropout: float) -> DataFrame:
     sizes = groups.groupBy(*_GROUP).agg(F.count("*").alias("clone_size"))
     totals = courses.selectExpr(*_GROUP, "struct(-rank.total AS rarity, id) AS place").distinct()
     numbered = Ordering(["participant"], "place", F.col("place.rarity")).apply(
         join_on(totals, sizes, _GROUP), lambda rows, order: order.running_count(rows, "clone_no")
     )
     numbers = numbered.select(*_GROUP, "clone_no")
-    contained = _compare(courses, courses, absence).where(_fits("excess", GROUP_TOLERANCE))
+    contained = _compare(courses, courses, dropout).where(_fits("excess", GROUP_TOLERANCE))
     others = numbers.toDF("participant", "other", "other_no")
     parents = (
         join_on(join_on(contained, numbers, _GROUP), others, ["participant", "other"])

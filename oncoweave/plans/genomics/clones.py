@@ -67,12 +67,10 @@ def tracked_clone_trees(
         .withColumn("exposure", F.expr("read_depth / local_copies"))
     )
     folder = output_folder(spark, output_dir, "tracked_clone_trees")
-    return _assign(readings, ("variant_name",), None, folder)
+    return _assign(readings, ("variant_name",), 0.0, folder)
 
 
-def _assign(
-    readings: DataFrame, names: tuple[str, ...], dropout: float | None, folder: str
-) -> DataFrame:
+def _assign(readings: DataFrame, names: tuple[str, ...], dropout: float, folder: str) -> DataFrame:
     identified = F.xxhash64(F.to_json(F.struct(*names))).alias("variant")
     readings = materialize(readings.select(*BIOPSY, *names, identified, "alt_reads", "exposure"))
     members, courses = reconstruct_clones(readings, dropout)

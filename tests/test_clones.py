@@ -85,6 +85,33 @@ def test_trees_over_4_8_and_50_biopsies_and_clones_that_never_meet(spark, study)
     assert tree == planted | {(1, gene): None for gene in PARENTS}
 
 
+def test_absence_parts_clones_unless_missed_calls_explain_it(spark, study):
+    """All calls have the same fraction, so only the biopsies in which they are seen differ."""
+    rng = random.Random(3)
+
+    def calls(who, gene, biopsies, count=1, missed=0.0):
+        return [
+            variant(who, gene, position, date=day(n), result_type="Somatic", allele_fraction=0.4)
+            for position in range(count)
+            for n in biopsies
+            if rng.random() >= missed
+        ]
+
+    for who in "34":
+        private = [*calls(who, "KRAS", [0]), *calls(who, "MYC", [1])]
+        study.add("sequence_variants", *calls(who, "TP53", range(int(who))), *private)
+    study.add(
+        "sequence_variants", *calls("5", "TP53", range(4), 8), *calls("5", "KRAS", [1, 2, 3], 8)
+    )
+    study.add("sequence_variants", *calls("6", "TP53", range(6), 100, missed=0.04))
+    found = tumor_clone_reconstruction(spark, study.path)
+    tree = tree_by_name(
+        found.select("participant", "gene", "clone_no", "parent_clone_no").collect()
+    )
+    branches = [(3, "KRAS"), (3, "MYC"), (4, "KRAS"), (4, "MYC"), (5, "KRAS")]
+    assert tree == {(who, "TP53"): None for who in range(3, 7)} | dict.fromkeys(branches, "TP53")
+
+
 def test_tracked_counts_resolve_seventy_clones(spark, study):
     """Each branch of the trunk flares up in two biopsies. Some counts are missing or superseded."""
     rng = np.random.default_rng(2)
