@@ -2,7 +2,8 @@
 
 Both jobs use every biopsy, and weigh each reading by its depth. A clone without a parent is a
 founder; several founders suggest unrelated tumors or a swapped sample. With few biopsies several
-trees fit the data, and the one with the longest chains is reported.
+trees fit the data, and the one with the longest chains is reported. Each child fits within its
+parent, but it is not checked that siblings do so together.
 """
 
 from __future__ import annotations
