@@ -3,14 +3,25 @@
 Nodes come in random order and each layer holds the first so many of them, so a layer is one flat
 array of neighbor numbers, padded with -1, and node 0 is the entry point. Many searches advance side
 by side, and nodes are inserted in batches, which keeps the work in array operations.
+
+Unit vectors are in the same order by squared distance as by cosine. Distances come from
+differences, which tell close vectors apart even in single precision, where all cosines would be 1.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
+from oncoweave.llm.batches import ranges
+
 # Searches run in groups whose working arrays hold about so many numbers.
 WORKING_NUMBERS = 1 << 21
+# Distances are measured on so many numbers at a time, which stay in the processor's cache.
+CACHED_NUMBERS = 1 << 16
+EXPANDED_AT_ONCE = 4
+# A place in a beam is one number that sorts by distance: 32 bits of that, 31 of the node, and a
+# last one that is set until the node is expanded. An empty place comes last and has node -1.
+EMPTY = np.iinfo(np.int64).max - 1
 
 
 class SmallWorld:
@@ -23,7 +34,7 @@ class SmallWorld:
         ends = np.cumsum([nodes * width for nodes, width in shapes])
         self.links = np.full(ends[-1], -1, np.int32) if links is None else links
         self._layers = [part.reshape(to) for part, to in zip(np.split(self.links, ends), shapes)]
-        self._vectors, self._degree = vectors, degree
+        self._vectors, self._degree = vectors.astype(np.float32), degree
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> SmallWorld:
@@ -38,7 +49,7 @@ class SmallWorld:
         """For each unit vector the ``beam`` nearest nodes found, nearest first, padded with -1."""
         step, results = self._group_size(beam), []
         for start in range(0, len(queries), step):
-            group = queries[start : start + step]
+            group = queries[start : start + step].astype(np.float32)
             found = np.zeros((len(group), 1), np.int32)
             for level, layer in reversed(list(enumerate(self._layers))):
                 found = self._search_layer(layer, group, found[:, 0], 1 if level else beam)
@@ -52,28 +63,45 @@ class SmallWorld:
     def _search_layer(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> np.ndarray:
-        """Beam search: expand the nearest unexpanded node, until the beam holds none."""
-        found = np.full((len(queries), beam), -1, np.int32)
-        distances = np.full(found.shape, np.inf)
-        found[:, 0], distances[:, 0] = entries, _distances(self._vectors[entries], queries)
-        unexpanded = found >= 0
-        # The last column stands for the padding, which counts as visited.
-        visited = np.zeros((len(queries), len(layer) + 1), bool)
-        visited[np.arange(len(queries)), entries] = visited[:, -1] = True
-
-        while (rows := np.flatnonzero(unexpanded.any(axis=1))).size:
-            nearest = unexpanded[rows].argmax(axis=1)
-            unexpanded[rows, nearest] = False
-            met = layer[found[rows, nearest]]
-            fresh = ~visited[rows[:, None], met]
-            visited[rows[:, None], met] = True
-            measured = np.full(met.shape, np.inf)
-            askers = queries[np.repeat(rows, fresh.sum(axis=1))]
-            measured[fresh] = _distances(self._vectors[met[fresh]], askers)
-            order = np.hstack([distances[rows], measured]).argsort(axis=1, kind="stable")[:, :beam]
-            for kept, new in ((found, met), (distances, measured), (unexpanded, fresh)):
-                kept[rows] = np.take_along_axis(np.hstack([kept[rows], new]), order, axis=1)
-        return found
+        """Beam search: expand the nearest few unexpanded nodes, until the beam holds none."""
+        beams = np.full((len(queries), beam), EMPTY)
+        # Each search has a cell per node, and one for the padding, which counts as visited.
+        stride = len(layer) + 1
+        unvisited = np.ones(len(queries) * stride, bool)
+        unvisited[stride - 1 :: stride] = False
+        cells = np.arange(len(queries)) * stride + entries
+        while True:
+            unvisited[cells] = False
+            self._offer(beams, queries, *np.divmod(cells, stride))
+            rows, places = np.nonzero(beams & 1 == 1)
+            if not rows.size:
+                return _node_at(beams)
+            nearest = np.ones(len(rows), bool)
+            nearest[EXPANDED_AT_ONCE:] = rows[EXPANDED_AT_ONCE:] != rows[:-EXPANDED_AT_ONCE]
+            rows, places = rows[nearest], places[nearest]
+            beams[rows, places] -= 1
+            met = (layer[_node_at(beams[rows, places])] + stride * rows[:, None]).ravel()
+            met = np.sort(met.compress(unvisited.take(met)).astype(np.int32))
+            cells = met.compress(np.diff(met, prepend=-1) > 0)
+
+    def _offer(
+        self, beams: np.ndarray, queries: np.ndarray, rows: np.ndarray, nodes: np.ndarray
+    ) -> None:
+        """Put each of ``nodes`` into the beam of its row if it is near enough. ``rows`` ascend."""
+        distances = np.empty(len(rows), np.float32)
+        step = max(CACHED_NUMBERS // queries.shape[1], 1)
+        for part in (slice(start, start + step) for start in range(0, len(rows), step)):
+            pairs = self._vectors.take(nodes[part], axis=0), queries.take(rows[part], axis=0)
+            distances[part] = _distances(*pairs)
+        offers = distances.view(np.int32).astype(np.int64) << 32 | (nodes << 1 | 1)
+        better = np.flatnonzero(offers < beams[:, -1].take(rows))
+        changed, counts = np.unique(rows[better], return_counts=True)
+        beam = beams.shape[1]
+        merged = np.full((len(changed), beam + counts.max(initial=0)), EMPTY)
+        merged[:, :beam] = beams[changed]
+        merged.put(ranges(np.arange(len(changed)) * merged.shape[1] + beam, counts), offers[better])
+        merged.sort(axis=1)
+        beams[changed] = merged[:, :beam]
 
     def _insert(self, nodes: np.ndarray, beam: int) -> None:
         found = np.zeros((len(nodes), 1), np.int32)
@@ -83,8 +111,9 @@ class SmallWorld:
             found = self._search_layer(layer, self._vectors[nodes], found[:, 0], width)
             if joining.size:
                 # The graph cannot yet lead to the other nodes of the batch.
-                closeness = self._vectors[joining] @ self._vectors[joining].T
-                mates = joining[np.argsort(-closeness, axis=1)[:, : self._degree]]
+                batch, count = self._vectors[joining].astype(float), min(self._degree, len(joining))
+                remoteness = (batch**2).sum(axis=1) - 2 * batch @ batch.T
+                mates = joining[np.argpartition(remoteness, count - 1, axis=1)[:, :count]]
                 candidates = np.hstack([found[: len(joining)], mates])
                 layer[joining, : self._degree] = self._select(joining, candidates, self._degree)
                 self._link_back(layer, joining, beam)
@@ -110,21 +139,30 @@ class SmallWorld:
     def _select(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """Choose links, preferring candidates nearer to the node than to any link chosen before.
 
-        That keeps the links that lead out of a tight cluster. The nearest others fill the rest.
+        That keeps the links that lead out of a tight cluster. For the same reason, only one
+        candidate in the node's very direction is preferred. The nearest others fill the rest.
         """
         candidates = np.where(candidates == nodes[:, None], -1, candidates)
-        closeness = np.einsum("ncd,nd->nc", self._vectors[candidates], self._vectors[nodes])
-        closeness[candidates < 0] = -np.inf
-        order = np.argsort(-closeness, axis=1, kind="stable")
-        candidates, closeness = (np.take_along_axis(x, order, 1) for x in (candidates, closeness))
-        vectors = self._vectors[candidates]
-        shadows = vectors @ vectors.transpose(0, 2, 1) > closeness[:, None, :]
-        passed_over = candidates < 0
+        own = self._vectors[nodes, None]
+        distances = _distances(self._vectors.take(candidates, axis=0), own)
+        distances[candidates < 0] = np.inf
+        order = np.argsort(distances, axis=1, kind="stable")
+        candidates, distances = (np.take_along_axis(x, order, 1) for x in (candidates, distances))
+        # With the node as origin, b is nearer to a than to the node if a·b exceeds half of a·a.
+        offsets = self._vectors.take(candidates, axis=0) - own
+        shadows = offsets @ offsets.transpose(0, 2, 1) > distances[:, :, None] / 2
+        preferred = candidates >= 0
+        preferred[:, 1:] &= distances[:, 1:] > 0
         for place in range(candidates.shape[1] - 1):
-            passed_over[:, place + 1 :] |= shadows[:, place, place + 1 :] & ~passed_over[:, [place]]
-        best = np.argsort(passed_over, axis=1, kind="stable")[:, :count]
+            preferred[:, place + 1 :] &= ~(shadows[:, place, place + 1 :] & preferred[:, [place]])
+        best = np.argsort(~preferred, axis=1, kind="stable")[:, :count]
         return np.take_along_axis(candidates, best, axis=1)
 
 
+def _node_at(places: np.ndarray) -> np.ndarray:
+    return places.astype(np.int32) >> 1
+
+
 def _distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return 1 - np.einsum("nd,nd->n", first, second)
+    differences = first - second
+    return np.einsum("...d,...d->...", differences, differences)
