@@ -129,22 +129,36 @@ def gather_turns(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataF
     same ``turn`` all stay, ordered by role and text. Rows without one come last, and those without
     a ``conv_id`` are one conversation. A null role or text is empty.
     """
-    last = (1 << 63) - 1
-    numbered = rows.selectExpr(
-        "conv_id",
-        f"coalesce(turn, {last}) AS turn",
-        "struct(coalesce(role, '') AS role, coalesce(text, '') AS text) AS said",
-    )
-    spanned = numbered.withColumn("span", F.expr(f"turn DIV {turns_per_part}"))
     place = F.row_number().over(Window.partitionBy("conv_id", "span").orderBy("turn", "said"))
     return (
-        spanned.withColumn("place", place)
+        _spanned(rows, turns_per_part)
+        .withColumn("place", place)
         .groupBy("conv_id", "span", F.expr(f"(place - 1) DIV {turns_per_part} AS overflow"))
         .agg(F.expr("sort_array(collect_list(struct(place, said))).said AS turns"))
         .selectExpr("conv_id", "struct(span, overflow) AS part", "turns")
     )
 
 
+def long_conversations(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The ``conv_id`` of each conversation that :func:`gather_turns` cuts into several parts.
+
+    Only these need another shuffle to be put together again. No text is read to find them.
+    """
+    several = F.expr(f"min(span) < max(span) OR count(1) > {turns_per_part} AS several")
+    counted = _spanned(rows, turns_per_part).groupBy("conv_id").agg(several)
+    return counted.where("several").select("conv_id")
+
+
+def _spanned(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    last = (1 << 63) - 1
+    numbered = rows.selectExpr(
+        "conv_id",
+        f"coalesce(turn, {last}) AS turn",
+        "struct(coalesce(role, '') AS role, coalesce(text, '') AS text) AS said",
+    )
+    return numbered.withColumn("span", F.expr(f"turn DIV {turns_per_part}"))
+
+
 def _parse(text: str | None) -> tuple[Any, set[str]]:
     try:
         record = json.loads(text or "null")

@@ -8,7 +8,13 @@ import random
 
 import pytest
 
-from oncoweave.llm.chat import Template, canonical_turns, format_turns, gather_turns
+from oncoweave.llm.chat import (
+    Template,
+    canonical_turns,
+    format_turns,
+    gather_turns,
+    long_conversations,
+)
 from oncoweave.llm.chat_layouts import LAYOUTS, exchange, field_paths
 from tests.comparison import assert_rows
 from tests.llm.corpora import with_clashing_columns
@@ -132,3 +138,14 @@ def test_rows_are_gathered_in_order_and_in_bounded_parts(spark):
         (1, [("user", "c")]),
         (1, [("", "")]),
     ]
+
+
+def test_long_conversations_are_those_with_several_parts(spark):
+    numbers = {1: [0, 1], 2: [1, 2], 3: [0, 0, 0], 4: [None, None], 5: [7], None: [0, None]}
+    # The turns are made up.
+    rows = [(conv_id, turn, "user", "hi") for conv_id, turns in numbers.items() for turn in turns]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    cut = gather_turns(table, 2).groupBy("conv_id").count().where("count > 1").select("conv_id")
+    found = long_conversations(with_clashing_columns(table), 2)
+    assert set(found.collect()) == set(cut.collect()) == {(2,), (3,), (None,)}
+    assert long_conversations(table.limit(0)).collect() == []
