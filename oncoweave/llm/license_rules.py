@@ -1,7 +1,8 @@
 """The sentences that state licenses, and the rules that say which sequences of them mean what.
 
 Patterns are written for normalized sentences: lower case, American spelling, and single spaces in
-place of all punctuation, so that version 2.0 reads ``2 0``. Licenses go by their SPDX identifiers.
+place of all punctuation, so that version 2.0 reads ``2 0``. Licenses go by their SPDX identifiers,
+cut short where a notice gives no version or does not say whether later ones apply.
 """
 
 from __future__ import annotations
@@ -27,42 +28,70 @@ def _version(major: int, minor: int = 0) -> str:
     return rf"(?:version |v ?)?{major}{ending}\b"
 
 
-def _gnu(short: str, long: str, major: int, minor: int = 0) -> str:
-    publisher = "(?:as published by the free software foundation )?(?:either )?"
-    name = f"(?:gnu )?(?:{long}general public license |{short} ?)"
-    return f"{name}{publisher}{_version(major, minor)}"
+def _gnu(short: str, long: str, major: int, minor: int = 0) -> list[tuple[str, str, str]]:
+    """The names of one version: with later ones, without them, and with that left unsaid."""
+    publisher = "(?: as published by the free software foundation)?"
+    title = f"(?:gnu )?(?:{long} license|{short.lower()}){publisher}(?: either)?"
+    name = f"{title} ?{_version(major, minor)}"
+    later = f"(?: of the license)?{publisher} or(?: at your option)?(?: any)? (?:later|newer)"
+    endings = {"-or-later": f"{later}(?: version)?", "-only": " only", "": f"(?!{later}| only)"}
+    return [
+        (f"{short}-{major}.{minor}{suffix}", "copyleft", name + ending)
+        for suffix, ending in endings.items()
+    ]
 
 
-def _creative_commons(*terms: str) -> str:
+def _creative_commons(category: str, *terms: str) -> list[tuple[str, str, str]]:
+    """The names of each version of the attribution license with these further ``terms``."""
     words = {"nc": "non ?commercial", "nd": r"no ?deriv\w*", "sa": "share ?alike"}
     wanted = "".join(f" (?:{term}|{words[term]})" for term in terms)
     any_term = "|".join([*words, *words.values()])
-    return rf"(?:cc by|creative commons attribution){wanted}\b(?! (?:{any_term})\b)"
+    name = rf"(?:cc by|creative commons attribution){wanted}\b(?! (?:{any_term})\b)"
+    endings = {
+        f"-{major}.{minor}": f"(?: license)? {_version(major, minor)}"
+        for major, minor in ((1, 0), (2, 0), (2, 5), (3, 0), (4, 0))
+    }
+    endings[""] = f"(?!{'|'.join(endings.values())})"
+    family = "-".join(["cc", "by", *terms]).upper()
+    return [(family + suffix, category, name + ending) for suffix, ending in endings.items()]
 
 
 # Identifier, category and the ways in which a notice or an SPDX tag names the license.
 NAMES = (
-    ("MIT", "permissive", "(?:mit|expat)"),
+    ("MIT", "permissive", r"(?:mit(?! 0\b| no attribution)|expat)"),
+    ("MIT-0", "permissive", "mit (?:0|no attribution)"),
     ("Apache-2.0", "permissive", f"apache (?:software )?(?:license )?{_version(2)}"),
+    ("BSD-4-Clause", "permissive", "(?:bsd 4 clause|4 clause bsd|original bsd)"),
     ("BSD-3-Clause", "permissive", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)"),
     ("BSD-2-Clause", "permissive", "(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
+    ("0BSD", "permissive", "(?:0bsd|zero clause bsd|bsd zero clause)"),
     ("ISC", "permissive", "isc"),
     ("Zlib", "permissive", "zlib"),
     ("BSL-1.0", "permissive", "(?:boost software license|bsl 1 0)"),
+    ("Artistic-2.0", "permissive", f"artistic (?:license )?{_version(2)}"),
     ("MPL-2.0", "copyleft", f"(?:mozilla public license|mpl) {_version(2)}"),
+    ("MPL-1.1", "copyleft", f"(?:mozilla public license|mpl) {_version(1, 1)}"),
     ("EPL-2.0", "copyleft", f"(?:eclipse public license|epl) {_version(2)}"),
     ("EPL-1.0", "copyleft", f"(?:eclipse public license|epl) {_version(1)}"),
-    ("AGPL-3.0", "copyleft", _gnu("agpl", "affero ", 3)),
-    ("LGPL-3.0", "copyleft", _gnu("lgpl", "lesser ", 3)),
-    ("LGPL-2.1", "copyleft", _gnu("lgpl", "lesser ", 2, 1)),
-    ("GPL-3.0", "copyleft", _gnu("gpl", "", 3)),
-    ("GPL-2.0", "copyleft", _gnu("gpl", "", 2)),
-    ("CC-BY", "permissive", _creative_commons()),
-    ("CC-BY-SA", "copyleft", _creative_commons("sa")),
-    ("CC-BY-ND", "restricted", _creative_commons("nd")),
-    ("CC-BY-NC", "restricted", _creative_commons("nc")),
-    ("CC-BY-NC-SA", "restricted", _creative_commons("nc", "sa")),
-    ("CC-BY-NC-ND", "restricted", _creative_commons("nc", "nd")),
+    ("EUPL-1.2", "copyleft", f"(?:european union public license|eupl) {_version(1, 2)}"),
+    ("ODbL-1.0", "copyleft", "(?:(?:open data commons )?open database license|odbl)"),
+    ("OFL-1.1", "copyleft", f"(?:sil open font license|ofl) {_version(1, 1)}"),
+    *_gnu("AGPL", "affero general public", 3),
+    *_gnu("LGPL", "lesser general public", 3),
+    *_gnu("LGPL", "lesser general public", 2, 1),
+    *_gnu("LGPL", "library general public", 2),
+    *_gnu("GPL", "general public", 3),
+    *_gnu("GPL", "general public", 2),
+    *_gnu("GFDL", "free documentation", 1, 3),
+    *_gnu("GFDL", "free documentation", 1, 2),
+    *_creative_commons("permissive"),
+    *_creative_commons("copyleft", "sa"),
+    *_creative_commons("restricted", "nd"),
+    *_creative_commons("restricted", "nc"),
+    *_creative_commons("restricted", "nc", "sa"),
+    *_creative_commons("restricted", "nc", "nd"),
+    ("BUSL-1.1", "restricted", f"(?:business source license|busl) {_version(1, 1)}"),
+    ("SSPL-1.0", "restricted", "(?:server side public license|sspl)"),
     ("CC0-1.0", "public_domain", "(?:cc0|creative commons zero)"),
     ("Unlicense", "public_domain", "unlicense"),
 )
@@ -71,15 +100,42 @@ NAMES = (
 GRANT = (
     "(?:spdx license identifier|(?<!not )(?<!never )(?<!no longer )"
     "(?:(?:licensed|released|distributed|published|available|modify it) under"
-    "|subject to|covered by)(?: the terms(?: and conditions)? of)?(?: the| an?)?)"
+    "|subject to|covered by)(?: the terms(?: and conditions)? of)?"
+    "(?: either(?: of)?| both)?(?: the| an?)?)"
 )
+# The words between two names in a list of licenses.
+JOINER = "(?: 1 0| international| unported| licenses?){0,3}(?: and)?(?: or)?(?: the| an?)?"
+# What leads up to a name under which a text is put: a grant, or the previous such name. The word
+# GRANTED goes between the two groups. Normalized text has no capitals, so it cannot fake that.
+GRANTED = "GRANTED"
+GRANTED_NAME = rf"( {GRANT}|\G(?!^){JOINER}) ({'|'.join(name for _, _, name in NAMES)})\b"
+NOTICES = {f"notice:{name}": f"{GRANTED} {pattern}" for name, _, pattern in NAMES}
+
+# The headings of the licenses whose texts go on to allow verbatim copies of themselves.
+GNU_HEADINGS = {
+    "AGPL-3.0": "gnu affero general public license version 3 19 november 2007",
+    "LGPL-3.0": "gnu lesser general public license version 3 29 june 2007",
+    "LGPL-2.1": "gnu lesser general public license version 2 1 february 1999",
+    "GPL-3.0": "gnu general public license version 3 29 june 2007",
+    "GPL-2.0": "gnu general public license version 2 june 1991",
+    "GFDL-1.3": "gnu free documentation license version 1 3 3 november 2008",
+}
 
-# Identifier and pattern of each known sentence: the notices, then key phrases of license texts.
-SENTENCES = {f"notice:{name}": f"{GRANT} {pattern}" for name, _, pattern in NAMES} | {
+# Identifier and pattern of the headings and key phrases of license texts.
+PHRASES = {f"heading:{name}": heading for name, heading in GNU_HEADINGS.items()} | {
     RESERVED: "all rights reserved",
     "no_copying": r"unauthorized (?:copying|use|reproduction)(?: \w+){0,12} is strictly prohibited",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "this permission notice shall be included in all copies or substantial portions",
+    "good_not_evil": "the software shall be used for good not evil",
+    "no_selling": "the license does not grant to you the right to sell the software",
+    "verbatim": "everyone is permitted to copy and distribute verbatim copies of this license",
+    "apache_heading": "apache license version 2 0 january 2004",
+    "apache_terms": "terms and conditions for use reproduction and distribution",
+    "mozilla_heading": "(?<=^ )mozilla public license version 2 0(?= ?$)",
+    "mozilla_contributor": "creates contributes to the creation of or owns covered software",
+    "boost_grant": "granted free of charge to any person or organization obtaining a copy",
+    "boost_notice": "the copyright notices in the software and this entire statement",
     "isc_grant": "distribute this software for any purpose with or without fee is hereby granted",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification",
     "bsd_source": "redistributions of source code must retain the above copyright notice",
@@ -91,11 +147,12 @@ SENTENCES = {f"notice:{name}": f"{GRANT} {pattern}" for name, _, pattern in NAME
     "unencumbered": "this is free and unencumbered software",
     "public_domain": "(?<!not )(?:released into|dedicated to|placed in) the public domain",
 }
+SENTENCES = NOTICES | PHRASES
 
 # Every known sentence has one of these. Texts and sentences without any are passed over.
 CUES = (
     "licen", "under", "subject", "covered", "reserved", "prohibited", "permission",
-    "software", "redistribution", "domain",
+    "software", "distribution", "domain",
 )
 
 # Rules apply in this order and use up their sentences, so longer ones come before their parts.
@@ -104,12 +161,18 @@ RULES = (
     Rule("BSD-4-Clause", "permissive", (*_BSD, "bsd_advertising", "bsd_endorsement")),
     Rule("BSD-3-Clause", "permissive", (*_BSD, "bsd_endorsement")),
     Rule("BSD-2-Clause", "permissive", _BSD),
+    Rule("JSON", "restricted", ("mit_grant", "mit_notice", "good_not_evil")),
     Rule("MIT", "permissive", ("mit_grant", "mit_notice")),
+    Rule("Apache-2.0", "permissive", ("apache_heading", "apache_terms")),
+    Rule("MPL-2.0", "copyleft", ("mozilla_heading", "mozilla_contributor")),
+    Rule("BSL-1.0", "permissive", ("boost_grant", "boost_notice")),
+    *(Rule(name, "copyleft", (f"heading:{name}", "verbatim")) for name in GNU_HEADINGS),
     Rule("ISC", "permissive", ("isc_grant",)),
     Rule("Zlib", "permissive", ("zlib_grant", "zlib_origin")),
     Rule("Unlicense", "public_domain", ("unencumbered", "public_domain")),
     *(Rule(name, category, (f"notice:{name}",)) for name, category, _ in NAMES),
     Rule("LicenseRef-Public-Domain", "public_domain", ("public_domain",)),
+    Rule("LicenseRef-Commons-Clause", "restricted", ("no_selling",)),
     Rule("LicenseRef-Proprietary", "proprietary", ("no_copying",)),
     Rule("LicenseRef-All-Rights-Reserved", "proprietary", (RESERVED,)),
 )

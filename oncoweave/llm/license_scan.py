@@ -8,20 +8,33 @@ expression on one row: there is no shuffle and no Python on the executors.
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oncoweave.llm.corpus import let, whole_text
-from oncoweave.llm.license_rules import CATEGORIES, CUES, RESERVED, RULES, SENTENCES, Rule
+from oncoweave.llm.license_rules import (
+    CATEGORIES,
+    CUES,
+    GRANTED,
+    GRANTED_NAME,
+    NOTICES,
+    PHRASES,
+    RESERVED,
+    RULES,
+    Rule,
+)
 
 UNKNOWN = "?"
 # So many other sentences may stand between two of a rule.
 MAX_GAP = 2
 # A stop or a blank line ends a sentence, but neither a wrapped line nor the stop in "v. 2.0".
 SENTENCE_END = r"(?<!\b[vV])[.!?]\s|\n[ \t\r#*/;-]*\n"
+# A field of package metadata or of a file's header, as in "License: MIT".
+LICENSE_FIELD = r"""(?im)^[^\w\n]{0,16}licen[cs]e["']? *[:=]"""
 ANY_CUE = f"(?i){'|'.join(CUES)}"
 
 
@@ -31,7 +44,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     ``sentence_ids`` lists the known sentences of the whole text in order, ``licenses`` is sorted,
     and the category is the most restrictive among them. It is ``unknown`` if known sentences fit no
     rule, and ``none`` without any, as for a null or empty text. Every row stays, repeated or not.
-    "All rights reserved" just before a license is part of that license.
+    "All rights reserved" just before a license is part of that license. All licenses in a list
+    count, also where it offers a choice.
     """
     sentences = F.filter(F.split(whole_text(), SENTENCE_END), lambda part: part.rlike(r"\p{L}"))
     identified = F.flatten(F.transform(sentences, _identify))
@@ -47,20 +61,34 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def normalize(sentence: Column) -> Column:
-    """Lower case, American spelling, and one space for each run of other signs."""
-    plain = F.lower(F.regexp_replace(sentence, "[^A-Za-z0-9]+", " "))
-    return F.regexp_replace(F.regexp_replace(plain, "licenc", "licens"), "authoris", "authoriz")
+    """Lower case and American spelling, with one space before each word and no other signs.
+
+    A license field becomes a grant and the plus in ``GPLv3+`` becomes "or later". Then each name of
+    a license that the sentence grants is marked.
+    """
+    spelled = F.regexp_replace(sentence, LICENSE_FIELD, " licensed under ")
+    spelled = F.concat(F.lit(" "), F.regexp_replace(spelled, r"(?<=\d)\+", " or later "))
+    plain = F.lower(F.regexp_replace(spelled, "[^A-Za-z0-9]+", " "))
+    plain = F.regexp_replace(F.regexp_replace(plain, "licenc", "licens"), "authoris", "authoriz")
+    return F.regexp_replace(plain, GRANTED_NAME, f"$1 {GRANTED} $2")
+
+
+def _places(normal: Column, sentences: Mapping[str, str]) -> Column:
+    """The ``id`` of each of ``sentences`` that occurs in ``normal``, and ``at`` which place."""
+    places = (
+        F.struct(F.regexp_instr(normal, F.lit(rf" {pattern}\b")), F.lit(name))
+        for name, pattern in sentences.items()
+    )
+    named = F.array(*places).cast("array<struct<at: int, id: string>>")
+    return F.filter(named, lambda place: place["at"] > 0)
 
 
 def _identify(sentence: Column) -> Column:
     """The identifiers that a sentence matches, in the order of their places in it."""
 
     def matches(normal: Column) -> Column:
-        places = []
-        for name, pattern in SENTENCES.items():
-            at = F.regexp_instr(normal, F.lit(rf"\b{pattern}\b"))
-            places.append(F.struct(at.alias("at"), F.lit(name).alias("id")))
-        return F.sort_array(F.filter(F.array(*places), lambda place: place["at"] > 0))["id"]
+        notices = F.when(normal.contains(GRANTED), _places(normal, NOTICES)).otherwise(F.array())
+        return F.sort_array(F.concat(notices, _places(normal, PHRASES)))["id"]
 
     found = F.when(sentence.rlike(ANY_CUE), let(normalize(sentence), matches))
     return let(found, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(F.array(F.lit(UNKNOWN))))
@@ -75,20 +103,23 @@ def _apply_rules(ids: Column, rules: Sequence[Rule]) -> Column:
 
     spelled = F.concat(F.lit(" "), F.array_join(ids, " "))
     start = F.struct(spelled.alias("rest"), _no_names().alias("found"))
-    found = F.aggregate(F.array(*map(_compile, rules)), start, apply)["found"]
-    return F.sort_array(F.array_distinct(found))
+    fields = "array<struct<license: string, first: string, pattern: string, leftover: string>>"
+    compiled = F.from_json(F.lit(json.dumps([_compile(rule) for rule in rules])), fields)
+    possible = F.filter(compiled, lambda rule: F.array_contains(ids, rule["first"]))
+    return F.sort_array(F.array_distinct(F.aggregate(possible, start, apply)["found"]))
 
 
-def _compile(rule: Rule) -> Column:
+def _compile(rule: Rule) -> dict[str, str]:
     """A pattern over space-separated identifiers, and what is left of a match: the gaps."""
     gap = rf"((?: \S+){{0,{MAX_GAP}}}?)"
     wanted = gap.join(rf" {re.escape(name)}(?!\S)" for name in rule.sentences)
     leftover = "".join(f" {UNKNOWN}${group}" for group in range(1, len(rule.sentences)))
-    return F.struct(
-        F.lit(rule.license).alias("license"),
-        F.lit(f"(?: {RESERVED})?{wanted}").alias("pattern"),
-        F.lit(f"{leftover} {UNKNOWN}").alias("leftover"),
-    )
+    return {
+        "license": rule.license,
+        "first": rule.sentences[0],
+        "pattern": f"(?: {RESERVED})?{wanted}",
+        "leftover": f"{leftover} {UNKNOWN}",
+    }
 
 
 def _category(rules: Sequence[Rule]) -> Column:

@@ -4,7 +4,7 @@ import random
 
 import pandas as pd
 
-from oncoweave.llm.license_rules import RULES, SENTENCES
+from oncoweave.llm.license_rules import NAMES, RULES, SENTENCES
 from oncoweave.llm.license_scan import scan_licenses
 from oncoweave.llm.queries import document_licenses
 from tests.comparison import assert_rows
@@ -32,6 +32,29 @@ ZLIB = """Permission is granted to anyone to use this software for any purpose.
 GNU = """# This program is free software: you can redistribute it and/or modify it under
 # the terms of the GNU {}General Public License as published by the Free Software
 # Foundation, either version {} of the License, or (at your option) any later version."""
+GNU_TEXT = """GNU {}GENERAL PUBLIC LICENSE
+Version {}
+
+Copyright (C) Free Software Foundation, Inc.
+Everyone is permitted to copy and distribute verbatim copies
+of this license document, but changing it is not allowed."""
+APACHE_TEXT = """Apache License
+Version 2.0, January 2004
+
+TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"""
+MOZILLA_TEXT = """Mozilla Public License Version 2.0
+==================================
+
+1. Definitions
+--------------
+
+1.1. "Contributor"
+    means each individual or legal entity that creates, contributes to
+    the creation of, or owns Covered Software."""
+BOOST_TEXT = """Permission is hereby granted, free of charge, to any person or organization
+obtaining a copy of the software, all subject to the following:
+
+The copyright notices in the Software and this entire statement must be included."""
 
 
 def lines(*parts: str) -> str:
@@ -42,18 +65,18 @@ def lines(*parts: str) -> str:
 CASES = {
     "Released under the MIT Licence.": ("MIT", "permissive"),
     'Licensed under the Apache License, Version 2.0 (the "License");': ("Apache-2.0", "permissive"),
-    "// SPDX-License-Identifier: GPL-2.0-or-later\nint x;": ("GPL-2.0", "copyleft"),
+    "// SPDX-License-Identifier: GPL-2.0-or-later\nint x;": ("GPL-2.0-or-later", "copyleft"),
     "It is subject to the terms of the Mozilla Public\nLicense, v. 2.0. Hi": (
         "MPL-2.0", "copyleft"
     ),
     "Distributed under GPLv3": ("GPL-3.0", "copyleft"),
-    GNU.format("", 3): ("GPL-3.0", "copyleft"),
-    GNU.format("Lesser ", 2.1): ("LGPL-2.1", "copyleft"),
-    GNU.format("Affero ", 3): ("AGPL-3.0", "copyleft"),
-    "Licensed under CC BY 4.0.": ("CC-BY", "permissive"),
-    "Licensed under CC BY-NC 4.0.": ("CC-BY-NC", "restricted"),
+    GNU.format("", 3): ("GPL-3.0-or-later", "copyleft"),
+    GNU.format("Lesser ", 2.1): ("LGPL-2.1-or-later", "copyleft"),
+    GNU.format("Affero ", 3): ("AGPL-3.0-or-later", "copyleft"),
+    "Licensed under CC BY 4.0.": ("CC-BY-4.0", "permissive"),
+    "Licensed under CC BY-NC 4.0.": ("CC-BY-NC-4.0", "restricted"),
     "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License.": (
-        "CC-BY-NC-SA",
+        "CC-BY-NC-SA-4.0",
         "restricted",
     ),
     "This is free and unencumbered software released into the public domain.": (
@@ -64,6 +87,29 @@ CASES = {
         "LicenseRef-All-Rights-Reserved",
         "proprietary",
     ),
+    "Available under the Creative Commons Attribution-ShareAlike License 3.0": (
+        "CC-BY-SA-3.0", "copyleft"
+    ),
+    "SPDX-License-Identifier: (MIT AND GPL-3.0-only)": ("GPL-3.0-only,MIT", "copyleft"),
+    "SPDX-License-Identifier: GPL-2.0+ OR CC0-1.0 OR MIT": (
+        "CC0-1.0,GPL-2.0-or-later,MIT", "copyleft"
+    ),
+    "Licensed under either the MIT License or the Apache License 2.0.": (
+        "Apache-2.0,MIT", "permissive"
+    ),
+    "Released under the MIT License, unlike its GPLv3 rival.": ("MIT", "permissive"),
+    '{\n  "name": "example",\n  "license": "ISC"\n}': ("ISC", "permissive"),
+    "Her driving license: MIT paid for it.": ("", "none"),
+    "MIT or GPLv3 software. Permission GRANTED mit.": ("", "none"),
+    GNU_TEXT.format("", "2, June 1991"): ("GPL-2.0", "copyleft"),
+    GNU_TEXT.format("LESSER ", "3, 29 June 2007"): ("LGPL-3.0", "copyleft"),
+    APACHE_TEXT: ("Apache-2.0", "permissive"),
+    MOZILLA_TEXT: ("MPL-2.0", "copyleft"),
+    BOOST_TEXT: ("BSL-1.0", "permissive"),
+    lines(MIT, "The Software shall be used for Good, not Evil."): ("JSON", "restricted"),
+    lines(MIT, "The License does not grant to you, the right to Sell the Software."): (
+        "LicenseRef-Commons-Clause,MIT", "restricted"
+    ),
     MIT: ("MIT", "permissive"),
     ZLIB: ("Zlib", "permissive"),
     lines("(c) Example. All rights reserved.", GRANT, SOURCE, BINARY): (
@@ -98,6 +144,13 @@ def test_notices_texts_and_near_misses(spark):
     assert_rows(found, [(doc_id, *cases[text]) for doc_id, text in rows])
 
 
+def test_each_identifier_in_a_tag_is_read_as_itself_alone(spark):
+    rows = [(n, f"SPDX-License-Identifier: {name}") for n, (name, _, _) in enumerate(NAMES)]
+    scanned = scan_licenses(documents(spark, rows))
+    found = scanned.selectExpr("doc_id", "array_join(licenses, ',')", "license_category")
+    assert_rows(found, [(n, name, category) for n, (name, category, _) in enumerate(NAMES)])
+
+
 def test_sentences_are_listed_in_order(spark):
     scanned = scan_licenses(documents(spark, [(1, lines(BINARY, "Other words.", SOURCE))]))
     assert scanned.first().sentence_ids == ["bsd_binary", "bsd_source"]
@@ -111,7 +164,7 @@ def test_rules_use_all_known_sentences_and_no_others():
 def test_sample_corpus_against_searching_for_its_notices(spark, samples):
     notices = {
         "Apache License, Version 2.0": "Apache-2.0",
-        "CC BY-NC 4.0": "CC-BY-NC",
+        "CC BY-NC 4.0": "CC-BY-NC-4.0",
         "GNU General Public License, version 3": "GPL-3.0",
         "All rights reserved": "LicenseRef-All-Rights-Reserved",
         "MIT License": "MIT",
