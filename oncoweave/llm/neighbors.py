@@ -70,7 +70,7 @@ def build_index(embeddings: DataFrame, settings: GraphSettings = GraphSettings()
     dealt = _deal(_usable(embeddings), settings.shard_rows, "shard")
     # Ranges give every task equally many shards, where hashes would give some tasks several more.
     spread = dealt.repartitionByRange(task_count(dealt.sparkSession), "dimensions", "shard")
-    return spread.groupBy("dimensions", "shard").applyInArrow(build, INDEX)
+    return spread.distinct().groupBy("dimensions", "shard").applyInArrow(build, INDEX)
 
 
 def search_index(
@@ -90,7 +90,7 @@ def search_index(
         return _search_shard(shard, block, k, max(settings.search_beam, k + 1))
 
     prepare_workers(index.sparkSession)
-    asked = _deal(_usable(queries), settings.query_block_rows, "block")
+    asked = _deal(_usable(queries).distinct(), settings.query_block_rows, "block")
     key = ("dimensions", "shard", "block")
     hits = (
         _spread(_for_each(index, "block", asked), *key)
@@ -141,9 +141,12 @@ def _with_summary(rows: DataFrame, source: DataFrame, summary: Column) -> DataFr
 
 
 def _deal(vectors: DataFrame, rows: int, part: str) -> DataFrame:
-    """Add the column ``part``, which deals the vectors of each length into parts of ``rows``."""
+    """Add the column ``part``, which deals the vectors of each length into parts of ``rows``.
+
+    Id and vector are hashed together, so that neither fills a part by being frequent.
+    """
     sized = _with_summary(vectors, vectors, F.ceil(F.count("*") / rows).alias("parts"))
-    return sized.withColumn(part, F.expr("pmod(xxhash64(vec_id), parts)")).drop("parts")
+    return sized.withColumn(part, F.expr("pmod(xxhash64(vec_id, vector), parts)")).drop("parts")
 
 
 def _for_each(rows: DataFrame, part: str, dealt: DataFrame) -> DataFrame:
