@@ -23,6 +23,7 @@ from oncoweave.llm.batches import map_batches, offsets_of, ranges
 from oncoweave.llm.bpe import Tokenizer
 from oncoweave.llm.corpus import number_array, whole_text
 from oncoweave.llm.ordering import number_rows
+from oncoweave.operators.joins import join_on, matching
 from oncoweave.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -122,6 +123,29 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def fill_plan(
+    plan: DataFrame, docs: DataFrame, tokenizer: Tokenizer, capacity: int = CAPACITY
+) -> DataFrame:
+    """The sequences of a stored :func:`plan_sequences`, as :func:`assemble_sequences` gives them.
+
+    A part of a plan gives just its sequences, and no rows give none. Computing the result fails if
+    a planned piece is not in ``docs`` with the same tokens. Repeated rows and null ids are filled
+    like all others.
+    """
+    key = ["doc_id", "piece", "length", "ids_crc32"]
+    planned = matching(docs.select("doc_id", "text"), plan, ["doc_id"], null_safe=True)
+    pieces = cut_into_pieces(planned, tokenizer, capacity).withColumn("ids_crc32", F.crc32("ids"))
+    filled = join_on(
+        plan.select(*key, "sequence_id", "offset"),
+        pieces.select(*key, "ids").dropDuplicates(key),
+        key,
+        "left",
+        null_safe=True,
+    )
+    stale = F.raise_error(F.format_string("Document %s does not fit the plan", "doc_id"))
+    return assemble_sequences(filled.withColumn("ids", F.coalesce("ids", stale)))
+
+
 def _count_sizes(items: DataFrame, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """How many pieces, and how many gaps, there are of each size."""
     pieces, gaps = np.zeros((2, capacity + 1), np.int64)
