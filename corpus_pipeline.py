@@ -1,6 +1,6 @@
 """From raw documents to a plan of training sequences, in five stages.
 
-    spark-submit corpus_pipeline.py CORPUS_DIR OUTPUT_DIR
+    spark-submit corpus_pipeline.py CORPUS_DIR OUTPUT_DIR [--sequences]
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
 All but the last return the columns that they were given. What becomes of null, empty and repeated
@@ -18,7 +18,7 @@ from oncoweave.llm.bpe import load_tokenizer
 from oncoweave.llm.corpus import read_documents
 from oncoweave.llm.line_dedup import drop_repeated_lines
 from oncoweave.llm.near_duplicates import drop_near_duplicates
-from oncoweave.llm.packing import plan_sequences
+from oncoweave.llm.packing import fill_plan, plan_sequences
 from oncoweave.llm.queries import training_examples
 from oncoweave.llm.secret_scan import redact_secrets
 from oncoweave.llm.toxicity import drop_toxic
@@ -76,9 +76,20 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def training_sequences(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The token sequences that a finished :func:`run` into ``output_dir`` has planned."""
+    docs, plan = (spark.read.parquet(files.join(output_dir, name)) for name, _ in STAGES[-2:])
+    return fill_plan(plan, docs, load_tokenizer())
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="where each stage's table is written")
+    parser.add_argument("--sequences", action="store_true", help="also write the token sequences")
     arguments = parser.parse_args()
-    run(build_session(), arguments.corpus_dir, arguments.output_dir)
+    session = build_session()
+    run(session, arguments.corpus_dir, arguments.output_dir)
+    if arguments.sequences:
+        sequences = training_sequences(session, arguments.output_dir)
+        sequences.write.parquet(files.join(arguments.output_dir, "sequences"))
