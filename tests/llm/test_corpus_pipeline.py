@@ -61,7 +61,10 @@ def test_planted_cases_are_handled_and_clean_documents_left_alone(spark, tmp_pat
     assert dict(zip(last.doc_id, last.text)) == expected
     assert last.n_chars.tolist() == [len(text or "") for text in last.text]
     assert sorted(plan[plan.piece == 0].doc_id) == sorted(expected)
-    assert plan.groupby("sequence_id").length.sum().max() == 2048
+    lengths = plan.groupby("sequence_id").length.sum()
+    assert lengths.max() == 2048
+    sequences = corpus_pipeline.training_sequences(spark, str(out)).collect()
+    assert {row.sequence_id: len(row.ids) // 4 for row in sequences} == lengths.to_dict()
 
 
 def test_an_empty_corpus_gives_an_empty_plan(spark, tmp_path):
