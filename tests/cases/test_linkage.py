@@ -35,6 +35,10 @@ def test_cleaned_links_ignore_spelling_and_never_match_missing_ids(run, study):
         library("1", "L3", " "),
         library("1", "L4", "ä"),
         library("1", None, "X1"),
+        library("1", "lower case", "x1"),
+        library("1", "padded", " X1"),
+        library("01", "leading zero", "X1"),
+        library("1", "other type", "X1", "Transcriptome"),
     )
     study.add("specimens", *(specimen("9", id_, "2020/01/01") for id_ in ("X1 ", None, "", "Ä")))
     study.add(
@@ -43,8 +47,12 @@ def test_cleaned_links_ignore_spelling_and_never_match_missing_ids(run, study):
         result(" 1", "ER", "Equivocal"),
         result("1", "EGFR", None),
     )
-    link = ("L1", "X1", 1, MIDNIGHT)
-    assert_rows(run("link_samples_cleaned"), [(*link, "ER", "Negative"), (*link, "EGFR", None)])
+    expected = [
+        (name, "X1", 1, MIDNIGHT, *status)
+        for name in ("L1", "lower case", "padded", "leading zero", "other type")
+        for status in (("ER", "Negative"), ("EGFR", None))
+    ]
+    assert_rows(run("link_samples_cleaned"), expected)
 
 
 def test_one_sample_is_chosen_by_the_library_alone(run, study):
