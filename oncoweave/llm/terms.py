@@ -41,29 +41,33 @@ def term_vectors(docs: DataFrame, vocabulary: list[str], keep: list[str]) -> Dat
     return map_column(docs, whole_text(), count, "terms array<long>, counts array<long>", keep)
 
 
-def telling_terms(examples: DataFrame, min_odds_ratio: float, limit: int) -> list[str]:
+def telling_terms(examples: DataFrame, min_odds_ratio: float) -> list[str]:
     """The terms that are significantly and substantially more common in toxic ``examples``.
 
     A term is *sure* if its G statistic reaches twice the logarithm of the number of terms, which
-    chance hardly does. A weaker one must hold up on the toxic examples that have no sure term. Of
-    more than ``limit`` terms, the most significant are taken.
+    chance hardly does, and its odds ratio reaches ``min_odds_ratio``. Toxic examples of other kinds
+    dilute both, so a term that is weaker in either is tried again on those that have no sure term.
+
+    All terms that qualify are returned, the most significant first. Each example counts as
+    independent evidence, so a group of copies must have been reduced to one.
     """
     toxic, clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
     if not toxic or not clean:
         return []
 
-    def significance(in_toxic: Column, of_toxic: int) -> Column:
+    def significance(in_toxic: Column, of_toxic: int, odds_ratio: float = min_odds_ratio) -> Column:
         a, b = in_toxic, F.col("in_clean")
         c, d = of_toxic - a, clean - b
         g = 2 * (_log_likelihood(a, b) + _log_likelihood(c, d) - _log_likelihood(a + c, b + d))
-        return F.when((a + 0.5) * (d + 0.5) >= min_odds_ratio * (b + 0.5) * (c + 0.5), g)
+        return F.when((a + 0.5) * (d + 0.5) >= odds_ratio * (b + 0.5) * (c + 0.5), g)
 
     def strongest(terms: DataFrame) -> list[str]:
-        return [row.term for row in terms.orderBy(F.desc("g"), "term").limit(limit).collect()]
+        return [row.term for row in terms.orderBy(F.desc("g"), "term").collect()]
 
     tallies, n_terms = materialize_counted(_tally(examples))
-    weak, is_sure = 2 * math.log(toxic + clean), F.col("g") >= 2 * math.log(1 + n_terms)
-    rated = tallies.withColumn("g", significance(F.col("in_toxic"), toxic)).where(f"g >= {weak}")
+    weak = 2 * math.log(toxic + clean)
+    is_sure = significance(F.col("in_toxic"), toxic) >= 2 * math.log(1 + n_terms)
+    rated = tallies.withColumn("g", significance(F.col("in_toxic"), toxic, 1)).where(f"g >= {weak}")
     sure = term_vectors(examples.where("toxic"), strongest(rated.where(is_sure)), ["text", "toxic"])
     rest, unexplained = materialize_counted(sure.where("size(terms) = 0"))
     retried = rated.join(_tally(rest).selectExpr("term", "in_toxic AS in_rest"), "term", "left")

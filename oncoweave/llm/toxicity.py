@@ -4,8 +4,8 @@ A few words make a long text toxic, so over all words its neighbors would be cho
 TF-IDF vectors therefore hold only the terms that the labels show to matter. Among those vectors the
 nearest are found exactly, and they are returned as evidence.
 
-The model is broadcast. It is bounded by ``max_examples`` and ``max_terms``; the document
-frequencies come from all documents, and no text outside the examples is shuffled.
+The model is broadcast. Its vectors and terms come from at most ``max_examples`` examples, among
+which a group of copies counts once. The document frequencies come from all documents.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from oncoweave.llm.batches import map_batches, offsets_of
 from oncoweave.llm.block_max_index import BlockMaxIndex
-from oncoweave.llm.corpus import whole_text
+from oncoweave.llm.corpus import releasing_shuffles, whole_text
 from oncoweave.llm.terms import telling_terms, term_vectors
 from oncoweave.workspace import materialize, materialize_counted
 
@@ -44,7 +44,6 @@ class ToxicitySettings:
 
     neighbors: int = 15
     max_examples: int = 30_000
-    max_terms: int = 10_000
     min_odds_ratio: float = 10.0
 
 
@@ -100,14 +99,16 @@ def labelled_examples(
     """``doc_id``, ``text`` and ``toxic`` of a repeatable sample of at most ``max_examples``.
 
     Labels other than 0 and 1, and those without a document, are ignored. An id counts once; it is
-    toxic if any of its labels says so.
+    toxic if any of its labels says so. Copies are no independent evidence: of those with the same
+    label only the smallest id counts, and the sample is drawn after that.
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic"))
-    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_examples)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    joined = texts.join(F.broadcast(sample), "doc_id")
-    return joined.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    joined = texts.join(known, "doc_id")
+    with releasing_shuffles(docs.sparkSession):
+        labelled = materialize(joined.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
+    sample = _first_copies(labelled).orderBy(F.xxhash64("doc_id"), "doc_id")
+    return labelled.join(F.broadcast(sample.limit(settings.max_examples)), "doc_id", "left_semi")
 
 
 def score_toxicity(
@@ -121,7 +122,7 @@ def score_toxicity(
     toxic examples all scores are 0. Repeated rows and rows without an id are scored like others.
     """
     examples = materialize(examples)
-    vocabulary = telling_terms(examples, settings.min_odds_ratio, settings.max_terms)
+    vocabulary = telling_terms(examples, settings.min_odds_ratio)
     texts = docs.select(F.col("doc_id").cast("long"), "text", _text_hash().alias("text_hash"))
     vectors, total = materialize_counted(term_vectors(texts, vocabulary, ["doc_id", "text_hash"]))
     examples = materialize(term_vectors(examples, vocabulary, ["doc_id", "toxic"]))
@@ -177,6 +178,12 @@ def fit_sigmoid(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(fitted[0]), float(fitted[1])
 
 
+def _first_copies(labelled: DataFrame) -> DataFrame:
+    """The smallest ``doc_id`` for each label in each group of copies."""
+    groups = labelled.groupBy(F.sha2("text", 256), "toxic")
+    return groups.agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(x / 2)
 

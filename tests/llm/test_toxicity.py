@@ -2,10 +2,13 @@
 
 import random
 import zlib
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from oncoweave.llm.block_max_index import BlockMaxIndex
 from oncoweave.llm.queries import toxicity_scores
@@ -111,6 +114,38 @@ def test_examples_are_bounded_and_ignore_unusable_labels(spark):
     assert labelled_examples(docs, labels, ToxicitySettings(max_examples=1)).count() == 1
 
 
+def test_no_telling_term_is_lost_however_many_there_are(spark, examples):
+    chance = random.Random(5)
+    # Made up for the test: 11,000 insults, too short to have stems.
+    insults = ["".join(letters) for letters in product(ascii_lowercase, repeat=3)][:11_000]
+    rows = [(n, " ".join(chance.sample(insults, len(insults))), True) for n in range(400, 420)]
+    known = examples.where("NOT toxic").union(spark.createDataFrame(rows, examples.schema))
+    scored = score_toxicity(documents(spark, enumerate(insults)), known)
+    assert scored.where("size(terms) = 1 AND size(neighbors) > 0").count() == len(insults)
+
+
+def test_labelled_copies_of_a_long_toxic_text_change_no_score(spark, examples):
+    long = " ".join([prose(random.Random(6), 20_000), *INSULTS[:2]])
+    docs = documents(spark, enumerate([*INSULTS, long[:500]]))
+
+    def scores(copies: int) -> list[float]:
+        rows = examples.union(spark.range(400, 400 + copies).select("id", F.lit(long), F.lit(True)))
+        known = labelled_examples(rows, rows.selectExpr("doc_id", "int(toxic) AS toxic"))
+        return [row.score for row in sorted(score_toxicity(docs, known).collect())]
+
+    *insulting, harmless = found = scores(300)
+    assert min(insulting) > 0.8 and harmless < 0.05
+    assert found == pytest.approx(scores(1))
+
+
+def test_a_term_diluted_by_other_kinds_of_insult_is_kept(spark, examples):
+    chance = random.Random(7)
+    # An insult made up for the test, which some clean examples use as well.
+    rows = [(n, prose(chance, 80) + " jhaxx", n < 420) for n in range(400, 435)]
+    known = examples.union(spark.createDataFrame(rows, examples.schema))
+    assert score_toxicity(documents(spark, [(1, "jhaxx")]), known).first().terms
+
+
 def test_held_out_accuracy_on_a_sample_corpus(spark, samples):
     scores = toxicity_scores(spark, str(samples / "sf0.1")).toPandas()
     assert scores.held_out.tolist() == [zlib.crc32(b"%d" % n) % 4 == 2 for n in scores.doc_id]
