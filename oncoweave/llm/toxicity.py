@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from oncoweave.llm.batches import map_batches, offsets_of
 from oncoweave.llm.block_max_index import BlockMaxIndex
 from oncoweave.llm.corpus import releasing_shuffles, whole_text
+from oncoweave.llm.near_duplicates import near_duplicate_classes
 from oncoweave.llm.terms import telling_terms, term_vectors
 from oncoweave.workspace import materialize, materialize_counted
 
@@ -99,8 +100,8 @@ def labelled_examples(
     """``doc_id``, ``text`` and ``toxic`` of a repeatable sample of at most ``max_examples``.
 
     Labels other than 0 and 1, and those without a document, are ignored. An id counts once; it is
-    toxic if any of its labels says so. Copies are no independent evidence: of those with the same
-    label only the smallest id counts, and the sample is drawn after that.
+    toxic if any of its labels says so. Exact and near copies are no independent evidence: of those
+    with the same label only the smallest id counts, and the sample is drawn after that.
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic"))
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
@@ -179,8 +180,13 @@ def fit_sigmoid(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def _first_copies(labelled: DataFrame) -> DataFrame:
-    """The smallest ``doc_id`` for each label in each group of copies."""
-    groups = labelled.groupBy(F.sha2("text", 256), "toxic")
+    """The smallest ``doc_id`` for each label in each class of near duplicates.
+
+    Labels stay apart, since one added insult makes a toxic near copy of a clean text. All texts
+    without words are copies of each other.
+    """
+    classes = near_duplicate_classes(labelled).join(labelled.select("doc_id", "toxic"), "doc_id")
+    groups = classes.groupBy(F.expr("IF(n_shingles > 0, component_id, NULL)"), "toxic")
     return groups.agg(F.min("doc_id").alias("doc_id")).select("doc_id")
 
 

@@ -21,7 +21,7 @@ from oncoweave.llm.toxicity import (
     score_toxicity,
 )
 from tests.comparison import assert_rows
-from tests.llm.corpora import CLASHING, documents, prose, with_clashing_columns
+from tests.llm.corpora import CLASHING, documents, edited, prose, with_clashing_columns
 
 # Made-up insults for these tests.
 INSULTS = ["xorbish", "qwelch", "yuxle", "wyrmox"]
@@ -114,6 +114,19 @@ def test_examples_are_bounded_and_ignore_unusable_labels(spark):
     assert labelled_examples(docs, labels, ToxicitySettings(max_examples=1)).count() == 1
 
 
+def test_copies_count_once_per_label_before_the_sample_is_drawn(spark):
+    chance = random.Random(8)
+    text = prose(chance, 400)
+    rows = [(n, prose(chance, 80), 0) for n in range(10)]
+    rows += [(n, edited(chance, text, n % 2), 0) for n in range(100, 300)]
+    rows += [(n, edited(chance, text, n % 2) + " xorbish", 1) for n in range(300, 320)]
+    rows += [(400, "", 1), (401, None, 1), (402, " ", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    known = labelled_examples(docs, docs, ToxicitySettings(max_examples=13))
+    firsts = {*range(10), 100, 300, 400}
+    assert_rows(known, [(n, bool(toxic), text) for n, text, toxic in rows if n in firsts])
+
+
 def test_no_telling_term_is_lost_however_many_there_are(spark, examples):
     chance = random.Random(5)
     # Made up for the test: 11,000 insults, too short to have stems.
@@ -155,6 +168,23 @@ def test_held_out_accuracy_on_a_sample_corpus(spark, samples):
     assert ((held.score - held.toxic) ** 2).mean() < 0.025
 
 
+def test_held_out_accuracy_when_a_third_of_the_labels_are_copies(spark, samples, tmp_path):
+    docs = pd.read_parquet(samples / "sf0.1" / "documents.parquet", columns=["doc_id", "text"])
+    labels = pd.read_parquet(samples / "sf0.1" / "labels.parquet", columns=["doc_id", "toxic"])
+    chance, text = random.Random(9), docs.set_index("doc_id").text[590]
+    ids = range(10**6, 10**6 + len(labels) // 2)
+    # Made up for the test: copies of one toxic document, most with a few words replaced.
+    texts = [edited(chance, text, n % 4) for n in ids]
+    copies = pd.DataFrame({"doc_id": ids, "text": texts, "toxic": 1})
+    for name, table in (("documents", docs), ("labels", labels)):
+        grown = pd.concat([table, copies[table.columns]], ignore_index=True)
+        grown.to_parquet(tmp_path / f"{name}.parquet")
+
+    held = toxicity_scores(spark, str(tmp_path)).where("held_out").toPandas().merge(labels)
+    assert held[held.toxic == 1].predicted.mean() > 0.88
+    assert held[held.toxic == 0].predicted.mean() < 0.02
+
+
 def test_held_out_labels_change_no_score(spark, samples, tmp_path):
     source = samples / "sf0.001"
     labels = pd.read_parquet(source / "labels.parquet")
