@@ -54,18 +54,20 @@ def find_secrets(
     docs: DataFrame,
     false_discovery_rate: float = FALSE_DISCOVERY_RATE,
     keep: Sequence[str] = ("doc_id",),
+    whole_matches: bool = False,
 ) -> DataFrame:
     """The columns ``keep`` and the ``spans`` of secrets in ``text``, for every row.
 
     A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points. Of an assignment it
-    covers the value. Spans are ordered by start, then by kind as listed in ``KNOWN``, with
-    ``random`` last; those of different kinds may overlap. A null or empty text has none. Texts of
-    any length are searched whole, and repeated rows count as often as they occur.
+    covers the value, or with ``whole_matches`` all from the keyword to the value's end. Spans are
+    ordered by start, then by kind as listed in ``KNOWN``, with ``random`` last; those of different
+    kinds may overlap. A null or empty text has none. Texts of any length are searched whole, and
+    repeated rows count as often as they occur.
     """
     cutoffs = fit_cutoffs(docs, false_discovery_rate)
 
     def find(texts: pa.Array) -> list[pa.Array]:
-        found = _all_spans(texts, cutoffs)
+        found = _all_spans(texts, cutoffs, whole_matches)
         return [pa.array([found.get(row, []) for row in range(len(texts))], SPANS)]
 
     outputs = "spans array<struct<kind: string, start: long, end: long>>"
@@ -108,21 +110,23 @@ def fit_cutoffs(docs: DataFrame, false_discovery_rate: float) -> dict[int, float
     return {band: least_surprise(counts, false_discovery_rate) for band, counts in bands.items()}
 
 
-def _all_spans(texts: pa.Array, cutoffs: Mapping[int, float]) -> dict[int, list[Span]]:
-    found = _known_spans(texts)
+def _all_spans(
+    texts: pa.Array, cutoffs: Mapping[int, float], whole_matches: bool = False
+) -> dict[int, list[Span]]:
+    found = _known_spans(texts, whole_matches)
     for row, span, band, level in list(_candidates(texts, found)):
         if level >= cutoffs.get(band, math.inf):
             found[row].append(span)
     return {row: sorted(spans, key=lambda span: span.start) for row, spans in found.items()}
 
 
-def _known_spans(texts: pa.Array) -> defaultdict[int, list[Span]]:
+def _known_spans(texts: pa.Array, whole_matches: bool = False) -> defaultdict[int, list[Span]]:
     found = defaultdict(list)
     for kind, (pattern, least) in KNOWN.items():
         for row, text in _rows_matching(texts, pattern):
             for match in re.finditer(pattern, text, re.ASCII):
                 if len(match[1]) >= least:
-                    found[row].append(Span(kind, *match.span(1)))
+                    found[row].append(Span(kind, *match.span(0 if whole_matches else 1)))
     return found
 
 

@@ -23,10 +23,10 @@ NAME_PARTS = (
 ).split()
 
 
-def plain_spans(text: str) -> list[tuple[str, int, int]]:
+def plain_spans(text: str, group: int = 2) -> list[tuple[str, int, int]]:
     assign = "(?ai)(password|passwd|secret|token|api_?key)"
     assign += r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assign, text) if len(m[2]) >= 6]
+    spans = [("assign", *m.span(group)) for m in re.finditer(assign, text) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -116,10 +116,24 @@ def test_redaction_of_odd_rows(spark):
     assert redact_secrets(documents(spark, [])).collect() == []
 
 
+def test_a_reported_assignment_starts_at_its_keyword(spark, tmp_path):
+    cases = {
+        None: "",
+        "token=short": "",
+        "😀 my_PassWord : 'made-up'": "assign:5:24",
+        f'token = "{"0a" * 12}"': "assign:0:33,hex:9:33",
+        f"AKIA{'EXAMPLE0' * 2}TOKEN=made-up": "access:0:25,assign:20:33",
+    }
+    documents(spark, enumerate(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = secret_spans(spark, str(tmp_path)).select("doc_id", "base_sha256", "spans")
+    digests = (sha256(spelled.encode()).hexdigest() for spelled in cases.values())
+    assert_rows(found, list(zip(range(len(cases)), digests, cases.values())))
+
+
 def test_digests_of_a_sample_corpus(spark, samples):
     docs = pd.read_parquet(samples / "sf0.01" / "documents.parquet")
     expected = []
-    for doc_id, spans in zip(docs.doc_id, map(plain_spans, docs.text)):
+    for doc_id, spans in zip(docs.doc_id, (plain_spans(text, group=0) for text in docs.text)):
         spelled = ",".join(":".join(map(str, span)) for span in spans)
         counts = (spelled.count(kind) for kind in ("assign", "access", "hex"))
         expected.append((doc_id, *counts, sha256(spelled.encode()).hexdigest(), spelled))
