@@ -11,29 +11,49 @@ compared by a chi-squared sum over square roots, each weighted by its read depth
 3. A clone's parent is the smallest larger clone that it never significantly exceeds.
 
 Courses stay in long form, one row per biopsy, and meet only in the biopsies that they share. So the
-work grows with the readings times the groups, and no task holds a participant.
+work grows with the readings times the groups.
+
+Most tumors are small. Their readings are shuffled once, into batches of whole participants, and
+take all steps there. A participant with more than ``CROWD_LIMIT`` readings takes the same steps as
+joins and aggregates, so that no task has to hold a large tumor.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
+from pyspark.sql.types import StructType
+
+from oncoweave.operators import clone_batches
+from oncoweave.operators.clone_batches import (
+    GROUP_TOLERANCE,
+    LEADER_TOLERANCE,
+    LEADERS,
+    RELATIVE_ERROR,
+    solve_batch,
+)
 from oncoweave.operators.columns import stack_tables
 from oncoweave.operators.joins import join_on
 from oncoweave.operators.sequences import Ordering
-from oncoweave.workspace import materialize, materialize_measured
+from oncoweave.workspace import materialize, materialize_counted, materialize_measured, task_count
+
+# The workers need not have this library installed.
+cloudpickle.register_pickle_by_value(clone_batches)
 
-# Besides counting noise, a reading may be off by this share of its value.
-RELATIVE_ERROR = 0.03
-# How many standard deviations of misfit are tolerated by a leader, and between whole groups.
-LEADER_TOLERANCE, GROUP_TOLERANCE = 2.0, 3.5
+CROWD_LIMIT = 20_000
+# A batch has about so many readings, and a task about so many batches at most.
+BATCH_READINGS, TASK_BATCHES = 25_000, 8
 
 _VARIANT = ("participant", "variant")
 _GROUP = ("participant", "id")
 _BIOPSY = ("participant", "biopsy_date")
+_READING = ("biopsy_date", "alt_reads", "exposure")
+_CLONE = ("clone_no", "parent_clone_no", "clone_size")
 
 
 def reconstruct_clones(readings: DataFrame, dropout: float = 0.0) -> tuple[DataFrame, DataFrame]:
@@ -45,8 +65,44 @@ def reconstruct_clones(readings: DataFrame, dropout: float = 0.0) -> tuple[DataF
     absent, except that it is overlooked with that chance.
 
     Both results have ``clone_no``, ``parent_clone_no`` and ``clone_size``. Clones are numbered from
-    1 by falling total prevalence, so a parent has a lower number than its children.
+    1 by falling total prevalence, so a parent has a lower number than its children. The first
+    result also has the variant's mean ``cell_fraction``, and any further columns of ``readings``,
+    which must be the same in all readings of a variant.
     """
+    sizes = readings.groupBy("participant").count()
+    crowded, found = materialize_counted(sizes.where(F.col("count") > CROWD_LIMIT))
+    if not found:
+        return _solve_in_batches(readings, dropout)
+    small = _solve_in_batches(join_on(readings, crowded, ["participant"], "left_anti"), dropout)
+    rest = materialize(join_on(readings, crowded, ["participant"], "left_semi"))
+    members, courses = map(stack_tables, zip(small, _solve_by_joins(rest, dropout)))
+    return members, courses
+
+
+def _solve_in_batches(readings: DataFrame, dropout: float) -> tuple[DataFrame, DataFrame]:
+    added = StructType.fromDDL(
+        "cell_fraction double, prevalence double,"
+        " clone_no int, parent_clone_no int, clone_size long"
+    )
+    schema = StructType([*readings.drop("alt_reads", "exposure").schema, *added]).toNullable()
+
+    def solve(batch: pa.Table) -> pa.Table:
+        return solve_batch(batch, dropout).select(schema.names)
+
+    batches = readings.count() // BATCH_READINGS + 1
+    tasks = max(task_count(readings.sparkSession), batches // TASK_BATCHES)
+    solved = materialize(
+        readings.withColumn("_batch", F.pmod(F.xxhash64("participant"), F.lit(batches)))
+        .repartition(tasks, "_batch")
+        .groupBy("_batch")
+        .applyInArrow(solve, schema)
+    )
+    members = solved.where("biopsy_date IS NULL").drop("biopsy_date", "prevalence")
+    courses = solved.where("biopsy_date IS NOT NULL")
+    return members, courses.select("participant", *_CLONE, "biopsy_date", "prevalence")
+
+
+def _solve_by_joins(readings: DataFrame, dropout: float) -> tuple[DataFrame, DataFrame]:
     variants = _courses(readings.withColumn("id", F.col("variant")))
 
     groups = _follow_leaders(variants, dropout)
@@ -67,7 +123,10 @@ def reconstruct_clones(readings: DataFrame, dropout: float = 0.0) -> tuple[DataF
     courses = _courses(join_on(readings, groups, _VARIANT))
     tree = materialize(_tree(courses, groups, dropout))
     prevalences = courses.select(*_GROUP, "biopsy_date", "prevalence")
-    return join_on(groups, tree, _GROUP).drop("id"), join_on(tree, prevalences, _GROUP).drop("id")
+    mean = F.expr("round(avg(least(alt_reads / exposure, 1)), 6) AS cell_fraction")
+    described = readings.groupBy(*readings.drop(*_READING).columns).agg(mean)
+    members = join_on(described, join_on(groups, tree, _GROUP), _VARIANT)
+    return members.drop("id"), join_on(tree, prevalences, _GROUP).drop("id")
 
 
 def _courses(readings: DataFrame) -> DataFrame:
@@ -111,28 +170,32 @@ def _compare(courses: DataFrame, others: DataFrame, dropout: float) -> DataFrame
     )
     gap = F.col("level") - F.col("other_level")
     square = gap * gap / (F.col("spread") + F.col("other_spread"))
-    only_own, only_other = (F.col(f"{side}.seen") - F.count("*") for side in ("rank", "other_rank"))
     size, other_size = F.col("rank.size"), F.col("other_rank.size")
     absence = -2 * math.log(dropout) if dropout else 0.0
-    unshared = (only_own + only_other) * int(dropout > 0)
 
     def unexplained(missing: Column, present: Column) -> Column:
         return absence * F.greatest(missing - 2 * dropout * present, F.lit(1))
 
-    surprise = only_own * unexplained(other_size, size) + only_other * unexplained(size, other_size)
-    higher = F.sum(F.when(gap > 0, square).otherwise(0))
-    return (
-        join_on(courses, theirs, _BIOPSY)
-        .groupBy(*_GROUP, "rank", "other_rank")
-        .agg(
+    def measures(shared: Column, total: Callable[[Column], Column]) -> list[Column]:
+        only_own, only_other = (F.col(f"{side}.seen") - shared for side in ("rank", "other_rank"))
+        unshared = (only_own + only_other) * int(dropout > 0)
+        surprise = only_own * unexplained(other_size, size)
+        surprise += only_other * unexplained(size, other_size)
+        higher = total(F.when(gap > 0, square).otherwise(0))
+        return [
             unshared.alias("unshared"),
-            (F.count("*") + unshared).alias("compared"),
-            (F.sum(square) + surprise).alias("misfit"),
+            (shared + unshared).alias("compared"),
+            (total(square) + surprise).alias("misfit"),
             (higher + absence * only_own * other_size).alias("excess"),
-            (F.sum(gap * gap / F.col("noise")) + surprise).alias("distance"),
-        )
-        .withColumn("other", F.col("other_rank.id"))
-    )
+            (total(gap * gap / F.col("noise")) + surprise).alias("distance"),
+        ]
+
+    # A course of one biopsy meets each other course once, so its pairs need no shuffle to add up.
+    met, pair = join_on(courses, theirs, _BIOPSY), (*_GROUP, "rank", "other_rank")
+    lasting = F.expr("rank.seen > 1 AND other_rank.seen > 1")
+    summed = met.where(lasting).groupBy(*pair).agg(*measures(F.count("*"), F.sum))
+    single = met.where(~lasting).select(*pair, *measures(F.lit(1), lambda term: term))
+    return summed.union(single).withColumn("other", F.col("other_rank.id"))
 
 
 def _fits(misfit: str, deviations: float) -> Column:
@@ -145,7 +208,7 @@ def _follow_leaders(waiting: DataFrame, dropout: float) -> DataFrame:
     """The ``id`` of each ``variant``'s leader."""
     place = F.row_number().over(Window.partitionBy(*_BIOPSY).orderBy(F.desc("rank.seen"), "id"))
     alike = _fits("misfit", LEADER_TOLERANCE) & F.expr(f"unshared <= {2 * dropout} * compared")
-    groups, leaders_per_biopsy = [], 8
+    groups, leaders_per_biopsy = [], LEADERS
     while True:
         leading = waiting.withColumn("place", place).where(F.col("place") <= leaders_per_biopsy)
         leaders = join_on(waiting, leading.select(*_GROUP).distinct(), _GROUP, "left_semi")
@@ -159,7 +222,7 @@ def _follow_leaders(waiting: DataFrame, dropout: float) -> DataFrame:
         if not seen["left"]:
             return stack_tables(groups)
         waiting = materialize(join_on(waiting, chosen.where("leader IS NULL"), _GROUP, "left_semi"))
-        leaders_per_biopsy *= 8
+        leaders_per_biopsy *= LEADERS
 
 
 def _tree(courses: DataFrame, groups: DataFrame, dropout: float) -> DataFrame:

@@ -72,13 +72,11 @@ def tracked_clone_trees(
 
 
 def _assign(readings: DataFrame, names: tuple[str, ...], dropout: float, folder: str) -> DataFrame:
-    identified = F.xxhash64(F.to_json(F.struct(*names))).alias("variant")
-    readings = materialize(readings.select(*BIOPSY, *names, identified, "alt_reads", "exposure"))
-    members, courses = reconstruct_clones(readings, dropout)
+    identified = F.xxhash64(F.to_json(F.struct(*names)))
+    readings = materialize(readings.select(*BIOPSY, *names, "alt_reads", "exposure"))
+    members, courses = reconstruct_clones(readings.withColumn("variant", identified), dropout)
     publish_table(courses, folder, "clones")
-    mean = F.expr("round(avg(least(alt_reads / exposure, 1)), 6) AS cell_fraction")
-    variants = readings.groupBy("participant", "variant", *names).agg(mean)
-    return join_on(variants, members, ["participant", "variant"]).select(
+    return members.select(
         "participant", *names, "clone_no", "parent_clone_no", "clone_size", "cell_fraction"
     )
 

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from oncoweave.operators import clones as clone_steps
 from oncoweave.plans.genomics.clones import tracked_clone_trees, tumor_clone_reconstruction
 from tests.comparison import assert_rows
 from tests.studies import copy_number, variant
@@ -153,3 +154,37 @@ def test_clones_form_trees_on_awkward_rows(spark, awkward_study, out, job):
         if clone.parent_clone_no is not None:
             parent = clones[clone.participant, clone.parent_clone_no]
             assert parent.clone_no < clone.clone_no and parent[-1] >= clone[-1] - 1e-5
+
+
+@pytest.mark.parametrize("job", [tumor_clone_reconstruction, tracked_clone_trees])
+def test_batches_and_joins_find_the_same_clones(spark, awkward_study, out, monkeypatch, job):
+    monkeypatch.setattr(clone_steps, "BATCH_READINGS", 300)
+    monkeypatch.setattr(clone_steps.clone_batches, "SLICE_PAIRS", 500)
+
+    def run(crowd_limit):
+        monkeypatch.setattr(clone_steps, "CROWD_LIMIT", crowd_limit)
+        folder = out / str(crowd_limit)
+        return job(spark, awkward_study, folder), spark.read.parquet(str(folder / "clones.parquet"))
+
+    batched = [table.collect() for table in run(10**9)]
+    assert all(batched)
+    for crowd_limit in (0, 30):
+        for table, expected in zip(run(crowd_limit), batched):
+            assert_rows(table, expected)
+
+
+def test_pairs_within_one_biopsy_are_not_shuffled(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    readings = spark.range(200).selectExpr(
+        "1 AS participant", "1 AS biopsy_date", "id", "id AS alt_reads", "500D AS exposure"
+    )
+    courses = clone_steps._courses(readings)
+    pairs = clone_steps._compare(courses, courses, 0.1).select("id", "other", "misfit")
+
+    def shuffled(plan) -> int:
+        rows, below = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+        own = rows.get().value() if rows.isDefined() else 0
+        return own + sum(shuffled(below.apply(place)) for place in range(below.size()))
+
+    assert len(pairs.collect()) == 200 * 200
+    assert shuffled(pairs._jdf.queryExecution().executedPlan()) <= 2 * 200
