@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from oncoweave.operators import clones as clone_steps
 from oncoweave.plans.genomics.clones import tracked_clone_trees, tumor_clone_reconstruction
@@ -188,3 +189,28 @@ def test_pairs_within_one_biopsy_are_not_shuffled(spark, configure):
 
     assert len(pairs.collect()) == 200 * 200
     assert shuffled(pairs._jdf.queryExecution().executedPlan()) <= 2 * 200
+
+
+def test_counts_of_small_tumors_are_written_only_once(spark, study, monkeypatch):
+    keys = [f"variant {number}" for number in range(30)]
+    counts = [
+        {"participant_id": who, "collection_date": day(n), "variant_key": key, "read_depth": 1000}
+        | {"local_copies": 2.0, "alt_reads": 400 if place % 2 else 100}
+        for who in "123"
+        for place, key in enumerate(keys)
+        for n in range(10)
+    ]
+    study.add("variant_read_counts", *counts).add(
+        "variant_catalog", *({"variant_key": k, "has_label": True, "display_name": k} for k in keys)
+    )
+    write, written = DataFrameWriter.parquet, []
+
+    def counting(writer, path):
+        write(writer, path)
+        written.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    found = tracked_clone_trees(spark, study.path)
+    tree = found.select("clone_no", "parent_clone_no", "clone_size", "cell_fraction")
+    assert_rows(tree, [(1, None, 15, 0.8), (2, 1, 15, 0.2)] * 45)
+    assert len(counts) <= sum(written) < 1.5 * len(counts)
