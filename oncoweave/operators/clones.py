@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from oncoweave.operators import clone_batches
+from oncoweave.operators.batching import BATCH, Batching
 from oncoweave.operators.clone_batches import (
     GROUP_TOLERANCE,
     LEADER_TOLERANCE,
@@ -40,7 +41,7 @@ from oncoweave.operators.clone_batches import (
 from oncoweave.operators.columns import stack_tables
 from oncoweave.operators.joins import join_on
 from oncoweave.operators.sequences import Ordering
-from oncoweave.workspace import materialize, materialize_counted, materialize_measured, task_count
+from oncoweave.workspace import materialize, materialize_measured, task_count
 
 # The workers need not have this library installed.
 cloudpickle.register_pickle_by_value(clone_batches)
@@ -56,7 +57,11 @@ _READING = ("biopsy_date", "alt_reads", "exposure")
 _CLONE = ("clone_no", "parent_clone_no", "clone_size")
 
 
-def reconstruct_clones(readings: DataFrame, dropout: float = 0.0) -> tuple[DataFrame, DataFrame]:
+def reconstruct_clones(
+    readings: DataFrame,
+    dropout: float = 0.0,
+    prepare: Callable[[DataFrame, Batching], DataFrame] | None = None,
+) -> tuple[DataFrame, DataFrame]:
     """Each variant's clone, and each clone's ``prevalence`` per ``biopsy_date``.
 
     ``readings`` is a written table with one row per ``participant``, ``biopsy_date`` and
@@ -68,14 +73,39 @@ def reconstruct_clones(readings: DataFrame, dropout: float = 0.0) -> tuple[DataF
     1 by falling total prevalence, so a parent has a lower number than its children. The first
     result also has the variant's mean ``cell_fraction``, and any further columns of ``readings``,
     which must be the same in all readings of a variant.
+
+    With ``prepare``, the table holds raw rows that each have a ``participant``, and ``prepare``
+    makes the readings from those of whole participants. It gathers them by the batching that it is
+    given and keeps that batching's keys, so that its steps and these share one shuffle.
     """
-    sizes = readings.groupBy("participant").count()
-    crowded, found = materialize_counted(sizes.where(F.col("count") > CROWD_LIMIT))
-    if not found:
-        return _solve_in_batches(readings, dropout)
-    small = _solve_in_batches(join_on(readings, crowded, ["participant"], "left_anti"), dropout)
-    rest = materialize(join_on(readings, crowded, ["participant"], "left_semi"))
-    members, courses = map(stack_tables, zip(small, _solve_by_joins(rest, dropout)))
+    is_crowded = F.col("count") > CROWD_LIMIT
+    sizes, seen = materialize_measured(
+        readings.groupBy("participant").count(),
+        small=F.sum(F.when(~is_crowded, F.col("count"))),
+        crowded=F.count_if(is_crowded),
+    )
+
+    def solve_small(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        batches = (seen["small"] or 0) // BATCH_READINGS + 1
+        batching = Batching(max(task_count(rows.sparkSession), batches // TASK_BATCHES))
+        rows = rows.withColumn(BATCH, F.pmod(F.xxhash64("participant"), F.lit(batches)))
+        gathered = prepare(rows, batching) if prepare else batching.gather(rows)
+        return _solve_in_batches(gathered, dropout)
+
+    def solve_crowded(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        if prepare:
+            # Many raw rows may leave few readings, so these are counted again.
+            return reconstruct_clones(materialize(prepare(rows, Batching())), dropout)
+        return _solve_by_joins(materialize(rows) if seen["small"] else rows, dropout)
+
+    if not seen["crowded"]:
+        return solve_small(readings)
+    if not seen["small"]:
+        return solve_crowded(readings)
+    crowded = materialize(sizes.where(is_crowded))
+    small = solve_small(join_on(readings, crowded, ["participant"], "left_anti"))
+    rest = solve_crowded(join_on(readings, crowded, ["participant"], "left_semi"))
+    members, courses = map(stack_tables, zip(small, rest))
     return members, courses
 
 
@@ -84,19 +114,13 @@ def _solve_in_batches(readings: DataFrame, dropout: float) -> tuple[DataFrame, D
         "cell_fraction double, prevalence double,"
         " clone_no int, parent_clone_no int, clone_size long"
     )
-    schema = StructType([*readings.drop("alt_reads", "exposure").schema, *added]).toNullable()
+    kept = readings.drop(BATCH, "alt_reads", "exposure")
+    schema = StructType([*kept.schema, *added]).toNullable()
 
     def solve(batch: pa.Table) -> pa.Table:
         return solve_batch(batch, dropout).select(schema.names)
 
-    batches = readings.count() // BATCH_READINGS + 1
-    tasks = max(task_count(readings.sparkSession), batches // TASK_BATCHES)
-    solved = materialize(
-        readings.withColumn("_batch", F.pmod(F.xxhash64("participant"), F.lit(batches)))
-        .repartition(tasks, "_batch")
-        .groupBy("_batch")
-        .applyInArrow(solve, schema)
-    )
+    solved = materialize(readings.groupBy(BATCH).applyInArrow(solve, schema))
     members = solved.where("biopsy_date IS NULL").drop("biopsy_date", "prevalence")
     courses = solved.where("biopsy_date IS NOT NULL")
     return members, courses.select("participant", *_CLONE, "biopsy_date", "prevalence")

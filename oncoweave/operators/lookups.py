@@ -60,9 +60,14 @@ class Lookups:
             rows = rows.where(F.col(name) == value)
         return rows
 
-    def label(self, df: DataFrame, name: str, lookup: Lookup, alias: str) -> DataFrame:
-        """Add the label of the code in ``name`` as ``alias``; null if the code has none."""
-        return self._translate(df, name, lookup, alias, keep_unlisted=False)
+    def label(
+        self, df: DataFrame, name: str, lookup: Lookup, alias: str, hot_codes: bool = True
+    ) -> DataFrame:
+        """Add the label of the code in ``name`` as ``alias``; null if the code has none.
+
+        Without ``hot_codes`` a join need not be splittable, which saves a shuffle of the list.
+        """
+        return self._translate(df, name, lookup, alias, keep_unlisted=False, hot_codes=hot_codes)
 
     def decode(
         self, df: DataFrame, name: str, lookup: Lookup, alias: str | None = None
@@ -135,7 +140,13 @@ class Lookups:
         return joined.withColumn(name, decoded).drop(*dictionary.columns)
 
     def _translate(
-        self, df: DataFrame, name: str, lookup: Lookup, alias: str, keep_unlisted: bool
+        self,
+        df: DataFrame,
+        name: str,
+        lookup: Lookup,
+        alias: str,
+        keep_unlisted: bool,
+        hot_codes: bool = True,
     ) -> DataFrame:
         code = self.code(df, name, lookup)
         unlisted = (column(name) if keep_unlisted else F.lit(None)).cast("string")
@@ -145,8 +156,8 @@ class Lookups:
         if listed and max(listed) - min(listed) < INLINE_LIMIT:
             fill = str if keep_unlisted else lambda _: None
             return df.withColumn(alias, _pick(code, listed, fill).otherwise(unlisted))
-        dictionary = self._dictionary(lookup)
-        joined = join_on(df.withColumn("_code", code), dictionary, ["_code"], "left")
+        dictionary, join = self._dictionary(lookup), join_on if hot_codes else DataFrame.join
+        joined = join(df.withColumn("_code", code), dictionary, ["_code"], "left")
         translated = F.when(F.col("_listed"), F.col("_label")).otherwise(unlisted)
         return joined.withColumn(alias, translated).drop(*dictionary.columns)
 

@@ -8,10 +8,11 @@ parent, but it is not checked that siblings do so together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oncoweave.functions.measurements import as_fraction
+from oncoweave.operators.batching import Batching
 from oncoweave.operators.clones import reconstruct_clones
 from oncoweave.operators.columns import all_present
 from oncoweave.operators.dedupe import keep_last
@@ -44,9 +45,11 @@ def tumor_clone_reconstruction(
     are numbered from 1, the most widespread first. ``cell_fraction`` is the variant's mean over the
     biopsies that show it, and ``clones.parquet`` gets each clone's course.
     """
-    readings = _called_readings(Study(spark, data_dir))
+    calls = _called_readings(Study(spark, data_dir))
+    readings = materialize(calls.select(*BIOPSY, *VARIANT, "alt_reads", "exposure"))
+    clones = reconstruct_clones(readings.withColumn("variant", _identity(VARIANT)), dropout)
     folder = output_folder(spark, output_dir, "tumor_clone_reconstruction")
-    return _assign(readings, VARIANT, dropout, folder)
+    return _report(*clones, VARIANT, folder)
 
 
 def tracked_clone_trees(
@@ -60,21 +63,37 @@ def tracked_clone_trees(
     """
     study = Study(spark, data_dir)
     counts = having_biopsy(study.read(VARIANT_READ_COUNTS), VARIANT_READ_COUNTS)
-    named = study.lookups.label(counts, "variant_key", TRACKED_VARIANT, "variant_name")
-    readings = (
-        keep_last(named.where("variant_name IS NOT NULL"), [*BIOPSY, "variant_name"])
-        .where("read_depth >= 1 AND alt_reads BETWEEN 0 AND read_depth")
-        .where("local_copies BETWEEN 1 AND 100")
-        .withColumn("exposure", F.expr("read_depth / local_copies"))
-    )
+    names = ("variant_name",)
+
+    def label(keys: DataFrame) -> DataFrame:
+        return study.lookups.label(
+            keys, "variant_key", TRACKED_VARIANT, "variant_name", hot_codes=False
+        )
+
+    def readings(rows: DataFrame, batching: Batching) -> DataFrame:
+        named = batching.gather_described(rows, "variant_key", label)
+        keys = [*BIOPSY, *names, *batching.keys]
+        return (
+            keep_last(named.where("variant_name IS NOT NULL"), keys)
+            .where("read_depth >= 1 AND alt_reads BETWEEN 0 AND read_depth")
+            .where("local_copies BETWEEN 1 AND 100")
+            .select(*keys, "alt_reads", F.expr("read_depth / local_copies AS exposure"))
+            .withColumn("variant", _identity(names))
+        )
+
+    needed = ("row_ord", *BIOPSY, "variant_key", "alt_reads", "read_depth", "local_copies")
+    clones = reconstruct_clones(materialize(counts.select(*needed)), prepare=readings)
     folder = output_folder(spark, output_dir, "tracked_clone_trees")
-    return _assign(readings, ("variant_name",), 0.0, folder)
+    return _report(*clones, names, folder)
 
 
-def _assign(readings: DataFrame, names: tuple[str, ...], dropout: float, folder: str) -> DataFrame:
-    identified = F.xxhash64(F.to_json(F.struct(*names)))
-    readings = materialize(readings.select(*BIOPSY, *names, "alt_reads", "exposure"))
-    members, courses = reconstruct_clones(readings.withColumn("variant", identified), dropout)
+def _identity(names: tuple[str, ...]) -> Column:
+    return F.xxhash64(F.to_json(F.struct(*names)))
+
+
+def _report(
+    members: DataFrame, courses: DataFrame, names: tuple[str, ...], folder: str
+) -> DataFrame:
     publish_table(courses, folder, "clones")
     return members.select(
         "participant", *names, "clone_no", "parent_clone_no", "clone_size", "cell_fraction"

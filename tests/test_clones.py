@@ -214,3 +214,61 @@ def test_counts_of_small_tumors_are_written_only_once(spark, study, monkeypatch)
     tree = found.select("clone_no", "parent_clone_no", "clone_size", "cell_fraction")
     assert_rows(tree, [(1, None, 15, 0.8), (2, 1, 15, 0.2)] * 45)
     assert len(counts) <= sum(written) < 1.5 * len(counts)
+
+
+def test_counts_are_shuffled_once_when_the_catalog_is_too_large_to_broadcast(
+    spark, study, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keys = [f"variant {number}" for number in range(20)]
+    counts = [
+        {"participant_id": who, "collection_date": day(n), "variant_key": key, "read_depth": 1000}
+        | {"local_copies": 2.0, "alt_reads": 400 if place % 2 else 100}
+        for who in "123"
+        for place, key in enumerate(keys)
+        for n in range(20)
+    ]
+    study.add("variant_read_counts", *counts).add(
+        "variant_catalog", *({"variant_key": k, "has_label": True, "display_name": k} for k in keys)
+    )
+    context = spark.sparkContext
+    context.addJobTag("tracked counts")
+    try:
+        found = tracked_clone_trees(spark, study.path)
+        assert_rows(found.select("clone_no", "parent_clone_no"), [(1, None), (2, 1)] * 30)
+    finally:
+        context.removeJobTag("tracked counts")
+
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = engine.statusTracker().getJobIdsForTag("tracked counts")
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    shuffled = sum(engine.statusStore().lastStageAttempt(s).shuffleWriteRecords() for s in stages)
+    assert len(counts) <= shuffled < 1.5 * len(counts)
+
+
+@pytest.mark.parametrize("crowd_limit", [100, 5])
+def test_the_last_count_goes_by_name_in_small_and_crowded_tumors(
+    spark, study, monkeypatch, crowd_limit
+):
+    monkeypatch.setattr(clone_steps, "CROWD_LIMIT", crowd_limit)
+    monkeypatch.setattr(clone_steps, "BATCH_READINGS", 2)
+    labels = [("a", "old"), ("a", "A"), ("alias", "A"), ("b", "B"), ("blank", "C"), ("blank", None)]
+    own = [("a", 100), ("alias", 400), ("b", 100), ("b", 1001), ("blank", 9), ("?", 9), (None, 9)]
+    counts = [*(("1", *count) for count in own), ("2", "a", 200), ("3", "a", 300), ("4", "b", 50)]
+    study.add(
+        "variant_catalog",
+        *({"variant_key": key, "has_label": True, "display_name": name} for key, name in labels),
+    ).add(
+        "variant_read_counts",
+        *(
+            {"participant_id": who, "collection_date": day(0), "variant_key": key}
+            | {"alt_reads": reads, "read_depth": 1000, "local_copies": 2.0}
+            for who, key, reads in counts
+        ),
+    )
+    found = tracked_clone_trees(spark, study.path)
+    assert_rows(
+        found.select("participant", "variant_name", "cell_fraction"),
+        [(1, "A", 0.8), (2, "A", 0.4), (3, "A", 0.6), (4, "B", 0.1)],
+    )
