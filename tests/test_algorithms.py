@@ -186,3 +186,24 @@ def test_one_key_spreads_over_as_many_tasks_as_its_output_needs(spark, monkeypat
     pairs = pairs.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
     assert len(pairs) == len(pairs.drop_duplicates(["a", "b"])) == lefts * rights + 1
     assert pairs.task.nunique() > 64 and pairs.task.value_counts().max() < 10_000
+
+
+def test_copies_of_a_huge_key_grow_with_its_rows_and_not_with_its_pairs(spark):
+    def copies(rows: int) -> int:
+        side = spark.range(rows).selectExpr("string(NULL) AS key")
+        grid = joins._grids(side, side, ["key"]).first()
+        return rows * (grid["_left_lanes"] + grid["_right_lanes"])
+
+    assert copies(1_000_000) <= 10 * copies(100_000)
+
+
+@pytest.mark.parametrize(("lefts", "rights"), [(300, 400), (2, 30_000), (30_000, 2)])
+def test_fuller_lanes_still_give_every_pair_once(spark, monkeypatch, lefts, rights):
+    monkeypatch.setattr(joins, "LANE_ROWS", 100)
+    monkeypatch.setattr(joins, "MAX_LANES", 16)
+    left = spark.range(-2, lefts).selectExpr("IF(id < 0, id, NULL) AS key", "id AS a")
+    right = spark.range(-1, rights).selectExpr("IF(id < 0, id, NULL) AS key", "id AS b")
+    pairs = joins.join_many_to_many(left, right, ["key"], null_safe=True)
+    pairs = pairs.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert len(pairs) == len(pairs.drop_duplicates(["a", "b"])) == lefts * rights + 1
+    assert 4 < pairs.task.nunique() < 32
